@@ -1,4 +1,4 @@
-"""Errors that stop a job before it writes anything."""
+"""Errors that stop a job."""
 
 
 class NotReadyError(RuntimeError):
@@ -11,3 +11,7 @@ class SchemaDriftError(NotReadyError):
     def __init__(self, source: str, missing: list[str]):
         super().__init__(f"Schema drift in {source}: required columns {missing} are missing")
         self.missing = missing
+
+
+class InconsistentTotalsError(RuntimeError):
+    """Tables that were built from the same cases don't add up to the same totals."""

@@ -49,6 +49,16 @@ def rounded_mean(total: str, count: str, halves: Halves, result_type: str = "DOU
     )
 
 
+def two_decimals(value: str) -> Column:
+    """A double as a decimal with two places.
+
+    A plain cast goes through the double's printed form, whose last digits depend on the Java version
+    when the value is very large. Splitting at a power of two is exact.
+    """
+    high = f"CAST(BIGINT({value} / 1024) AS DECIMAL(20, 0))"
+    return F.expr(f"1024 * {high} + CAST(bround({value} % 1024, 2) AS DECIMAL(6, 2))")
+
+
 def rounded_percent(part: str, whole: str, halves: Halves, result_type: str = "DOUBLE") -> Column:
     """``part`` as a percentage of ``whole``, rounded exactly to two decimals."""
     return rounded_mean(f"100 * ({part})", whole, halves, result_type)

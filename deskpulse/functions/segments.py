@@ -75,4 +75,5 @@ def severity(level: str, scale: Sequence[str]) -> Column:
 
 def worst(level: str, scale: Sequence[str]) -> Column:
     """Aggregate: the most severe of a group's levels; null if it has none."""
-    return F.element_at(F.expr(f"array({sql_list(scale)})"), F.max(severity(level, scale)))
+    occurring = " ".join(f"WHEN bool_or({level} = '{name}') THEN '{name}'" for name in reversed(scale))
+    return F.expr(f"CASE {occurring} END")

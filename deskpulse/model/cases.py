@@ -22,7 +22,12 @@ LOAD_ORDER = ("row_id",)
 # Among the corrections of a case, the one highest in these columns stands.
 UPDATE_ORDER = ("pulled_at", "update_id")
 
-_CLEANING_COLUMNS = (
+# A typed case as the stored tables hold it.
+TYPED_CASE_SCHEMA = """case_id STRING, customer_id STRING, site_code STRING, channel STRING, issue_type STRING,
+    priority STRING, created_ts TIMESTAMP_NTZ, resolved_ts TIMESTAMP_NTZ, first_response_seconds BIGINT,
+    handle_seconds BIGINT, sla_target_seconds BIGINT, sla_breached BIGINT, agent_id STRING, is_open_case INT"""
+
+CLEANING_COLUMNS = (
     "created_ts",
     "resolved_ts",
     "resolution_seconds",
@@ -105,13 +110,17 @@ def clean(raw: DataFrame, roster: DataFrame, as_of: datetime, order: Sequence[st
 
     All columns of ``raw`` pass through, including ones that the case tools don't export.
     """
-    passed = [f"`{column.replace('`', '``')}`" for column in raw.columns if column.lower() not in _CLEANING_COLUMNS]
+    passed = [f"`{column.replace('`', '``')}`" for column in raw.columns if column.lower() not in CLEANING_COLUMNS]
     carried = [column for column in raw.columns if column in (*CASE_FILE.columns, "delivery_id")]
     cases = with_durations(cap_handle(typed(first_pulls(raw.select(*passed), order, carry=carried))), as_of)
-    return with_agent_attributes(cases, roster, "team", "manager").select(*passed, *_CLEANING_COLUMNS)
+    return with_agent_attributes(cases, roster, "team", "manager").select(*passed, *CLEANING_COLUMNS)
+
+
+def last_versions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per non-blank case id, typed: the row that is highest in ``order``."""
+    return typed(last_per_key(rows.where("case_id != ''"), ["case_id"], order))
 
 
 def current_versions(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """Per non-blank case id, typed: its latest correction or, without one, its last exported row."""
-    versions = raw.unionByName(updates, allowMissingColumns=True).where("case_id != ''")
-    return typed(last_per_key(versions, ["case_id"], [*UPDATE_ORDER, *LOAD_ORDER]))
+    return last_versions(raw.unionByName(updates, allowMissingColumns=True), [*UPDATE_ORDER, *LOAD_ORDER])

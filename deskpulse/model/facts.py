@@ -35,6 +35,11 @@ _HANDLE_MEASURES = {
 MEASURES = (*_CASE_MEASURES, *_HANDLE_MEASURES)
 
 
+def measure_schema(*measures: str) -> str:
+    """The column definitions for storing the given measures, of single cases or of a tally."""
+    return ", ".join(f"{name} {'DECIMAL(30, 0)' if name.endswith('_sum') else 'BIGINT'}" for name in measures)
+
+
 def case_facts(cases: DataFrame) -> DataFrame:
     """Typed or cleaned cases with their ``report_date``, ``week_start``, segments and measures.
 

@@ -29,3 +29,15 @@ def join_on(
 def restrict_to(rows: DataFrame, scope: DataFrame) -> DataFrame:
     """The rows that match some row of ``scope`` in all of its columns."""
     return join_on(rows, scope, scope.columns, "semi")
+
+
+def prune_days(rows: DataFrame, other: DataFrame, day: str, max_days: int = 1000) -> DataFrame:
+    """Prepare ``rows`` for a join on ``day`` with a filter on the days of ``other``, which reaches the scan.
+
+    Beyond ``max_days`` different days the rows stay as they are, and the join does all the filtering.
+    """
+    days = [number for (number,) in other.select(F.unix_date(day)).distinct().limit(max_days + 1).collect()]
+    if len(days) > max_days:
+        return rows
+    wanted = F.col(day).isin([F.expr(f"date_from_unix_date({number})") for number in days if number is not None])
+    return rows.where(wanted | F.col(day).isNull() if None in days else wanted)

@@ -6,7 +6,7 @@ has days.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,12 +25,16 @@ def with_earlier(
     return series.withColumns(earlier)
 
 
-def consecutive_runs(series: DataFrame, by: Sequence[str], day: str = "report_date") -> DataFrame:
-    """The longest runs of consecutive days in each series: ``first_date``, ``last_date`` and ``days``."""
+def consecutive_runs(series: DataFrame, by: Sequence[str], day: str = "report_date", **aggregates: Column) -> DataFrame:
+    """Each series' longest runs of consecutive days: ``first_date``, ``last_date`` and the named aggregates."""
     in_order = Window.partitionBy(*by).orderBy(day)
     return (
         series.withColumn("run", F.unix_date(day) - F.row_number().over(in_order))
         .groupBy(*by, "run")
-        .agg(F.min(day).alias("first_date"), F.max(day).alias("last_date"), F.count("*").alias("days"))
+        .agg(
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+            *[value.alias(name) for name, value in aggregates.items()],
+        )
         .drop("run")
     )

@@ -68,11 +68,13 @@ def ageing(facts: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def open_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_backlog_by_day(
+    spark: SparkSession, data_dir: str, first_day: date = PERIOD_START, last_day: date = PERIOD_END
+) -> DataFrame:
     """Each site's daily inflow, outflow and carried-over backlog, to anticipate the next day's load."""
-    return daily_flow(dated_facts(Warehouse(spark, data_dir).current_versions()), PERIOD_START, PERIOD_END)
+    return daily_flow(dated_facts(Warehouse(spark, data_dir).current_versions()), first_day, last_day)
 
 
-def open_case_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_case_ageing(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each site's still-open cases by priority and age, with those past their target and the oldest one."""
-    return ageing(dated_facts(Warehouse(spark, data_dir).current_versions()), AS_OF)
+    return ageing(dated_facts(Warehouse(spark, data_dir).current_versions()), as_of)

@@ -1,7 +1,7 @@
 """How breach rates move from week to week, and which limits would suit them."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,7 +109,7 @@ def weekly_sla_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_stability(Warehouse(spark, data_dir).facts())
 
 
-def threshold_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_recalibration(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """New warn and bad limits for each site and priority from its own history, beside those in force."""
     warehouse = Warehouse(spark, data_dir)
-    return propose_limits(warehouse.facts(), warehouse.table("sla_thresholds"), AS_OF.date())
+    return propose_limits(warehouse.facts(), warehouse.table("sla_thresholds"), as_of.date())

@@ -1,10 +1,13 @@
 """The three tables of the daily run: cleaned cases, the site-day snapshot and agent-day productivity."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskpulse.functions.ratios import Halves, rounded_mean, rounded_percent
 from deskpulse.functions.segments import share_status
-from deskpulse.model.cases import clean
+from deskpulse.model.cases import CLEANING_COLUMNS, clean
 from deskpulse.model.facts import SITE_DAY, tally
 from deskpulse.model.roster import with_agent_attributes
 from deskpulse.policy import AS_OF, BACKLOG_LIMITS, SLA_LIMITS
@@ -16,6 +19,17 @@ CLEANED_CASES = "cases_cleaned"
 SNAPSHOT = "site_day_snapshot"
 AGENT_PRODUCTIVITY = "agent_day_productivity"
 
+# The order of each table's rows in its CSV export.
+EXPORT_ORDER = {
+    CLEANED_CASES: ("created_ts", "case_id", "created_at"),
+    SNAPSHOT: ("created_date", "site_code"),
+    AGENT_PRODUCTIVITY: ("created_date", "agent_id"),
+}
+
+SNAPSHOT_SCHEMA = """created_date DATE, site_code STRING, total_cases BIGINT, p1_case_mix_pct DOUBLE,
+    sla_breach_pct DOUBLE, sla_status STRING, avg_handle_seconds DOUBLE, avg_first_response_seconds DOUBLE,
+    open_cases BIGINT, open_case_pct DOUBLE, backlog_status STRING"""
+
 # The raw columns that the snapshot reads besides the case key and the handle time.
 SNAPSHOT_INPUTS = ("site_code", "priority", "first_response_seconds", "resolved_at", "sla_breached")
 
@@ -31,12 +45,16 @@ def snapshot_shares() -> dict[str, Column]:
     }
 
 
-def snapshot(facts: DataFrame, *within: str) -> DataFrame:
+def snapshot(facts: DataFrame) -> DataFrame:
     """Per day and site: volume, P1 mix, SLA breaches, mean handle and response time, and open cases."""
-    site_days = tally(facts, *within, *SITE_DAY).withColumns(snapshot_shares())
-    return site_days.withColumnRenamed("report_date", "created_date").select(
+    return snapshot_of_tally(tally(facts, *SITE_DAY))
+
+
+def snapshot_of_tally(site_days: DataFrame, *within: str) -> DataFrame:
+    """The snapshot's rows for a tally per ``within``, day and site."""
+    return site_days.withColumns(snapshot_shares()).select(
         *within,
-        "created_date",
+        F.col("report_date").alias("created_date"),
         "site_code",
         "total_cases",
         "p1_case_mix_pct",
@@ -64,21 +82,32 @@ def agent_productivity(facts: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def clean_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_csv(output: OutputFolder, table: str, rows: DataFrame) -> str:
+    """Export one of the three tables as ordered CSV, replacing its previous export, and return the path."""
+    return output.write_csv(f"{table}.csv", rows, EXPORT_ORDER[table])
+
+
+def clean_cases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Write the cleaned case table: repeats dropped, times read, outliers capped, team and manager added."""
     warehouse = Warehouse(spark, data_dir)
-    cleaned = clean(warehouse.checked_table("cases_raw", CASE_FILE), warehouse.roster(), AS_OF)
-    return OutputFolder.scratch(spark, "clean_cases").write_table(CLEANED_CASES, cleaned)
+    cleaned = clean(warehouse.checked_table("cases_raw", CASE_FILE), warehouse.roster(), as_of)
+    written = OutputFolder.at(spark, output_dir).write_table(CLEANED_CASES, cleaned)
+    return written.select("row_id", *CASE_FILE.columns, *CLEANING_COLUMNS)
 
 
-def site_day_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_day_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dashboard's daily table per site, with its SLA and backlog bands."""
     facts = Warehouse(spark, data_dir).capped_facts(SNAPSHOT_INPUTS)
-    return OutputFolder.scratch(spark, SNAPSHOT).write_table(SNAPSHOT, snapshot(facts))
+    return OutputFolder.at(spark, output_dir).write_table(SNAPSHOT, snapshot(facts))
 
 
-def agent_day_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the daily table per agent, with team and manager."""
+def agent_day_productivity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the daily table per agent with team and manager, as Parquet and as ordered CSV."""
     warehouse = Warehouse(spark, data_dir)
     table = agent_productivity(warehouse.capped_facts(["sla_breached", "agent_id"]), warehouse.roster())
-    return OutputFolder.scratch(spark, AGENT_PRODUCTIVITY).write_table(AGENT_PRODUCTIVITY, table)
+    output = OutputFolder.at(spark, output_dir)
+    written = output.write_table(AGENT_PRODUCTIVITY, table)
+    export_csv(output, AGENT_PRODUCTIVITY, written)
+    return written

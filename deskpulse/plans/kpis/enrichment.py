@@ -1,9 +1,11 @@
 """The case-level view that analysts drill into from any KPI."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.functions.segments import tenure_segment
-from deskpulse.model.cases import cap_handle, with_durations
+from deskpulse.model.cases import cap_handle, first_pulls, typed, with_durations
 from deskpulse.model.facts import case_facts
 from deskpulse.model.roster import with_agent_attributes
 from deskpulse.model.thresholds import with_limits
@@ -11,14 +13,15 @@ from deskpulse.policy import AS_OF
 from deskpulse.sources.schemas import CASE_FILE
 from deskpulse.sources.warehouse import Warehouse
 
-ENRICHMENT_INPUTS = tuple(column for column in CASE_FILE.columns if column != "sla_target_seconds")
+_INPUTS = tuple(column for column in CASE_FILE.columns if column != "sla_target_seconds")
 
 
-def enrich(cases: DataFrame, roster: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Capped cases with their agent's attributes, the thresholds in force on their day, and three segments.
+def enrich(raw: DataFrame, roster: DataFrame, thresholds: DataFrame, as_of: datetime) -> DataFrame:
+    """The cleaned cases with their agent's attributes, the thresholds in force on their day, and three segments.
 
     Neither repeated roster ids nor overlapping thresholds multiply a case.
     """
+    cases = with_durations(cap_handle(typed(first_pulls(raw, carry=_INPUTS))), as_of)
     staffed = with_agent_attributes(case_facts(cases), roster, "team", "manager", "tenure_months")
     return with_limits(staffed, thresholds).select(
         "row_id",
@@ -46,8 +49,7 @@ def enrich(cases: DataFrame, roster: DataFrame, thresholds: DataFrame) -> DataFr
     )
 
 
-def enrich_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_cases(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every case, typed, with agent attributes, thresholds and segments."""
     warehouse = Warehouse(spark, data_dir)
-    cases = with_durations(cap_handle(warehouse.cases(ENRICHMENT_INPUTS)), AS_OF)
-    return enrich(cases, warehouse.roster(), warehouse.table("sla_thresholds"))
+    return enrich(warehouse.table("cases_raw"), warehouse.roster(), warehouse.table("sla_thresholds"), as_of)

@@ -59,12 +59,12 @@ def raw_counters(raw: DataFrame) -> dict[str, int]:
     return counts.first().asDict()
 
 
-def case_counters(cases: DataFrame, *within: str) -> DataFrame:
-    """What the audit and the checks need to know about cases with durations, in one pass over them.
+def site_day_findings(cases: DataFrame, *within: str) -> DataFrame:
+    """The tally of cases with durations per ``within``, day and site, with what the checks look for.
 
-    Returns one row, or one per group of the ``within`` columns.
+    Undated cases are tallied under a null day.
     """
-    site_days = tally(
+    return tally(
         case_facts(cases),
         *within,
         *SITE_DAY,
@@ -72,7 +72,12 @@ def case_counters(cases: DataFrame, *within: str) -> DataFrame:
         invalid_durations=F.sum("invalid_duration_flag"),
         timed_cases=F.count("handle_seconds"),
         negative_cases=F.expr("count_if(handle_seconds < 0)"),
-    ).withColumns(snapshot_shares())
+    )
+
+
+def case_counters(findings: DataFrame, *within: str) -> DataFrame:
+    """The audit's and the checks' counters from ``site_day_findings``: one row, or one per ``within`` group."""
+    site_days = findings.withColumns(snapshot_shares())
     in_range = "sla_breach_pct BETWEEN 0 AND 100 AND open_case_pct BETWEEN 0 AND 100"
     sums = {
         "clean_case_rows": "total_cases",
@@ -146,29 +151,31 @@ def write_decision(output: OutputFolder, publish_allowed: bool) -> None:
     output.write_document(DECISION_DOCUMENT, {"publish_allowed": publish_allowed, "generated_at_utc": now.isoformat()})
 
 
-def _inspect(warehouse: Warehouse) -> tuple[Counters, Arrival]:
+def _inspect(warehouse: Warehouse, as_of: datetime = AS_OF) -> tuple[Counters, Arrival]:
     cases, raw, arrival = in_parallel(
         warehouse.spark,
-        lambda: case_counters(with_durations(warehouse.cases(), AS_OF)).first().asDict(),
+        lambda: case_counters(site_day_findings(with_durations(warehouse.cases(), as_of))).first().asDict(),
         lambda: raw_counters(warehouse.table("cases_raw")),
         lambda: logged_arrival(warehouse.table("deliveries")),
     )
     return run_counters(raw, cases), arrival
 
 
-def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_quality_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Write the audit record: rows before and after cleaning, gaps, repeats, open cases and file ages."""
-    output = OutputFolder.scratch(spark, "data_quality_audit")
-    output.write_document(AUDIT_DOCUMENT, audit_document(*_inspect(Warehouse(spark, data_dir)), AS_OF))
+    output = OutputFolder.at(spark, output_dir)
+    output.write_document(AUDIT_DOCUMENT, audit_document(*_inspect(Warehouse(spark, data_dir), as_of), as_of))
     schema = f"""audit STRUCT<{", ".join(f"{name} BIGINT" for name in AUDIT_COUNTERS)}>,
         readiness STRUCT<case_file_lag_hours DOUBLE, agent_file_lag_hours DOUBLE>"""
     return output.document_as_table(AUDIT_DOCUMENT, schema).select("audit.*", "readiness.*")
 
 
-def validation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ordered quality checks, and the publish decision that follows from them."""
     checks = evaluate_checks(*_inspect(Warehouse(spark, data_dir)))
-    output = OutputFolder.scratch(spark, "validation_checks")
+    output = OutputFolder.at(spark, output_dir)
     write_checks(output, checks)
     write_decision(output, may_publish(checks))
     schema = "seq INT, check_name STRING, status STRING, observed DOUBLE, message STRING"

@@ -125,10 +125,12 @@ def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(Warehouse(spark, data_dir).table("cases_raw"))
 
 
-def case_defect_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_defect_list(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Write the cases behind warnings and a blocked publish, with their raw values and reasons."""
-    defects = defective_cases(Warehouse(spark, data_dir).table("cases_raw"), AS_OF)
-    written = OutputFolder.scratch(spark, "case_defect_list").write_table("defective_cases", defects)
+    defects = defective_cases(Warehouse(spark, data_dir).table("cases_raw"), as_of)
+    written = OutputFolder.at(spark, output_dir).write_table("defective_cases", defects)
     return written.select("row_id", "delivery_id", "case_id", "reasons")
 
 

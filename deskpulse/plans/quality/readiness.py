@@ -16,6 +16,8 @@ from deskpulse.sources.schemas import CASE_FILE, ROSTER_FILE, FileLayout, missin
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
 
+READINESS_REPORT = "readiness_report"
+
 _MICROS = 1_000_000
 
 
@@ -133,11 +135,11 @@ def header_drift(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def delivery_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_readiness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the readiness report: whether each nightly drop is there, well-formed, fresh and complete."""
     warehouse = Warehouse(spark, data_dir)
     report = judge_deliveries(*map(warehouse.table, ("deliveries", "cases_raw", "agents_raw")))
-    written = OutputFolder.scratch(spark, "delivery_readiness").write_table("readiness_report", report)
+    written = OutputFolder.at(spark, output_dir).write_table(READINESS_REPORT, report)
     return written.drop("feed", "run_date", "message")
 
 

@@ -35,6 +35,6 @@ def recheck_flags(facts: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def sla_flag_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_flag_recheck(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """SLA breaches recomputed from timestamps and targets, counting where the source's flag is wrong."""
-    return recheck_flags(Warehouse(spark, data_dir).facts(), AS_OF)
+    return recheck_flags(Warehouse(spark, data_dir).facts(), as_of)

@@ -63,11 +63,11 @@ def reconcile_queues(facts: DataFrame, control_totals: DataFrame) -> DataFrame:
     )
 
 
-def control_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_total_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each site-day's case and breach counts beside the source systems' control totals."""
     warehouse = Warehouse(spark, data_dir)
     table = reconcile_totals(warehouse.facts(), warehouse.table("control_totals"))
-    return OutputFolder.scratch(spark, "control_total_reconciliation").write_table("reconciliation", table)
+    return OutputFolder.at(spark, output_dir).write_table("reconciliation", table)
 
 
 def opening_queue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,10 +86,10 @@ def audit_breach_rates(facts: DataFrame, qa_reviews: DataFrame, z: float = 1.96)
     ).withColumn("verdict", F.expr(verdict))
 
 
-def weekly_qa_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_qa_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the weekly review list: three random cases from every site and complexity class."""
     sample = draw_sample(Warehouse(spark, data_dir).facts(carry=["site_code", "issue_type", "priority"]))
-    return OutputFolder.scratch(spark, "weekly_qa_sample").write_table("review_list", sample)
+    return OutputFolder.at(spark, output_dir).write_table("review_list", sample)
 
 
 def qa_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from deskpulse.errors import NotReadyError
 from deskpulse.functions.times import SECONDS_PER_HOUR, zoneless
 from deskpulse.model.cases import LOAD_ORDER
 from deskpulse.model.deliveries import with_manifest
+from deskpulse.model.roster import IS_NAMED_AGENT
 from deskpulse.policy import MIN_ROWS_WITHOUT_MANIFEST, MIN_SHARE_OF_EXPECTED_ROWS
 from deskpulse.session import in_parallel
 from deskpulse.sources.inbox import RECORD_ORDER, accepted_records
@@ -98,13 +99,16 @@ def table_extract(warehouse: Warehouse) -> Extract:
 
 
 def inbox_extract(inbox: DataFrame) -> Extract:
-    """The records of an inbox's accepted files, each parsed once. Refused files still count as arrivals."""
+    """The records of an inbox's accepted files, each parsed once.
+
+    Refused files still count as arrivals. Roster records that name no agent don't count at all.
+    """
     newest = [f"max(modified_at) FILTER (WHERE kind = '{layout.kind}')" for layout in (CASE_FILE, ROSTER_FILE)]
     return Extract(
         *in_parallel(
             inbox.sparkSession,
             lambda: materialize(accepted_records(inbox, CASE_FILE), "case_records"),
-            lambda: materialize(accepted_records(inbox, ROSTER_FILE), "roster_records"),
+            lambda: materialize(accepted_records(inbox, ROSTER_FILE).where(IS_NAMED_AGENT), "roster_records"),
             lambda: Arrival(*inbox.selectExpr(*newest).first()),
         ),
         order=RECORD_ORDER,

@@ -20,6 +20,8 @@ _QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
 # The order in which records count as delivered.
 RECORD_ORDER = ("modified_at", "file_id", "record_no")
 
+REFUSED_FILES = "refused_files"
+
 FILE_LOG_SCHEMA = """file_id BIGINT, feed STRING, kind STRING, modified_at TIMESTAMP_NTZ,
     accepted BOOLEAN, missing_columns ARRAY<STRING>"""
 

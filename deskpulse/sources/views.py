@@ -1,0 +1,25 @@
+"""The cleaned model as SQL views, for analysts who write their own KPI queries."""
+
+from datetime import datetime
+
+from deskpulse.model.cases import clean
+from deskpulse.model.thresholds import THRESHOLD_KEY, threshold_periods
+from deskpulse.sources.warehouse import Warehouse
+
+
+def register_model_views(warehouse: Warehouse, as_of: datetime) -> None:
+    """Register the cleaned cases as ``fact_cases_raw``, with ``dim_agents`` and ``dim_site_sla_thresholds``.
+
+    Agents are unique by id and threshold ranges don't overlap, so plain joins never multiply a case.
+    """
+    roster = warehouse.roster()
+    periods = threshold_periods(warehouse.table("sla_thresholds")).selectExpr(
+        *THRESHOLD_KEY,
+        "period_start AS effective_start_dt",
+        "period_end - 1 AS effective_end_dt",
+        "warn_threshold_pct",
+        "bad_threshold_pct",
+    )
+    clean(warehouse.table("cases_raw"), roster, as_of).createOrReplaceTempView("fact_cases_raw")
+    roster.drop("row_id").createOrReplaceTempView("dim_agents")
+    periods.createOrReplaceTempView("dim_site_sla_thresholds")

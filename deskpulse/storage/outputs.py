@@ -6,7 +6,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from deskpulse.functions.ratios import two_decimals
 from deskpulse.storage import files
 from deskpulse.storage.scratch import scratch_folder
 
@@ -29,9 +31,9 @@ class OutputFolder:
     root: str
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "OutputFolder":
-        """A new, empty output folder in the cluster's shared scratch space."""
-        return cls(spark, scratch_folder(spark, label))
+    def at(cls, spark: SparkSession, root: str | None) -> "OutputFolder":
+        """The given folder or, without one, a new and empty one in the cluster's shared scratch space."""
+        return cls(spark, root or scratch_folder(spark, "output"))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -42,20 +44,19 @@ class OutputFolder:
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table, and return it as stored."""
         rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return self.read_table(name, rows.schema)
 
-    def read_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A written table. Stating its schema saves Spark a look into the files."""
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(name))
 
     def write_csv(self, name: str, rows: DataFrame, order: Sequence[str]) -> str:
         """Write a table as CSV for dashboards, with two decimals for every fraction, and return its path.
 
         The rows are sorted across the part files, each of which starts with the header.
         """
-        two_decimals = {
-            column: F.col(column).cast("decimal(38, 2)") for column, kind in rows.dtypes if kind == "double"
-        }
-        writer = rows.withColumns(two_decimals).orderBy(*order).write
+        fractions = {column: two_decimals(f"`{column}`") for column, kind in rows.dtypes if kind == "double"}
+        writer = rows.withColumns(fractions).orderBy(*order).write
         writer.mode("overwrite").options(**_CSV_OPTIONS).csv(self.path(name))
         return self.path(name)
 

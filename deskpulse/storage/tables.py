@@ -8,20 +8,20 @@ time.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskpulse.operators.dedupe import last_per_key
-from deskpulse.operators.joins import join_on, restrict_to
+from deskpulse.operators.joins import join_on, prune_days, restrict_to
 from deskpulse.storage import files
 from deskpulse.storage.outputs import OutputFolder
 
-# In a keyed table's changes: 1 on a row that came in, -1 on a row that went out.
-WEIGHT = "change_weight"
+# In a keyed table's changes: true on a row that was displaced or deleted, false on one that came in.
+REMOVED = "change_removed"
 _BATCH = "change_batch"
 
 
@@ -31,15 +31,36 @@ class _Folder(NamedTuple):
     path: str
 
 
-class _BatchedTable:
-    """The numbered folders that both kinds of table are made of."""
+class BatchedTable:
+    """The numbered folders that both kinds of table are made of.
 
-    def __init__(self, output: OutputFolder, name: str, schema: str):
+    Files are sorted by the ``day`` column, if there is one, so that a lookup reads only its days.
+    """
+
+    def __init__(self, output: OutputFolder, name: str, schema: str, day: str | None = None):
         self.spark = output.spark
         self.path = output.path(name)
         self.schema = schema
-        self._fields = StructType.fromDDL(schema).fields
-        self.columns = [field.name for field in self._fields]
+        self.day = day
+        self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        self.columns = list(self._types)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before batch ``before``."""
+        return self._scan(self._finished("batch", before), self.schema)
+
+    def lookup(self, scope: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that match some row of ``scope`` in all of its columns."""
+        return restrict_to(self.read_days_of(scope, before), scope)
+
+    def read_days_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the stored rows whose day occurs in ``rows``, reading as little else as possible."""
+        stored = self.read(before)
+        return prune_days(stored, rows, self.day) if self.day in rows.columns and not self.is_new(before) else stored
+
+    def is_new(self, before: int | None = None) -> bool:
+        """Whether no batch was finished, or none before batch ``before``."""
+        return not self._finished("batch", before)
 
     def next_batch(self) -> int:
         """The number after that of the last finished batch; 0 for a new table."""
@@ -55,45 +76,36 @@ class _BatchedTable:
         latest = {folder.batch: folder for folder in sorted(attempts)}
         return [folder for folder in latest.values() if before is None or folder.batch < before]
 
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
+    def _write(self, kind: str, batch: int, rows: DataFrame) -> DataFrame:
         stem = f"{kind}-{batch:08d}"
         taken = [int(path.rsplit(".", 1)[1]) for path in files.find(self.spark, self.path, f"{stem}.*")]
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{stem}.{max(taken, default=0) + 1}")
+        path = f"{self.path}/{stem}.{max(taken, default=0) + 1}"
+        writer = (rows.sortWithinPartitions(self.day) if self.day else rows).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def _scan(self, folders: Sequence[_Folder], schema: str) -> DataFrame:
         if not folders:
-            return self.spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select(
-                "row.*"
-            ).limit(0)
+            return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
         return self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *[f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._fields]
-        )
+        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items()])
 
 
-class AppendTable(_BatchedTable):
+class AppendTable(BatchedTable):
     """A table that only grows."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches numbered below ``before``."""
-        return self._scan(self._finished("batch", before), self.schema)
-
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add the rows as the given batch, and return them as stored."""
-        self._write("batch", batch, self._conform(rows))
-        return self._scan(self._finished("batch", batch + 1)[-1:], self.schema)
+        return self._write("batch", batch, self._conform(rows))
 
 
-class KeyedTable(_BatchedTable):
-    """A table with one row per key, changed by upserts.
+class KeyedTable(BatchedTable):
+    """A table with one row per key. Rows that are written to it must be unique by key.
 
-    A batch stores only real changes: the new row with weight 1 and the row it displaced with weight
-    -1. Writes return these changes, so that totals downstream can be corrected instead of rebuilt.
-    After ``compact_after`` batches the whole state is stored once, which keeps reads short.
-    ``cluster_by`` sorts each file, so that filters on those columns skip most of it.
+    Writes store and return their changes, marked by ``REMOVED``, which tell a table downstream what
+    to recompute. After ``compact_after`` batches the whole state is stored once, to keep reads short.
     """
 
     def __init__(
@@ -102,66 +114,60 @@ class KeyedTable(_BatchedTable):
         name: str,
         schema: str,
         keys: Sequence[str],
-        cluster_by: Sequence[str] = (),
+        day: str | None = None,
         compact_after: int = 50,
     ):
-        super().__init__(output, name, schema)
+        super().__init__(output, name, schema, day)
         self.keys = list(keys)
-        self.values = [column for column in self.columns if column not in self.keys]
-        self._cluster_by = cluster_by
+        self._values = [column for column in self.columns if column not in self.keys]
         self._compact_after = compact_after
-        self._stored_schema = f"{schema}, {WEIGHT} INT, {_BATCH} BIGINT"
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before batch ``before``."""
         folders = self._live_folders(before)
         base = self._scan(folders[:1], self.schema)
         if len(folders) <= 1:
             return base
-        later = self._scan(folders[1:], self._stored_schema)
-        standing = last_per_key(later, self.keys, [_BATCH, WEIGHT])
+        later = self._scan(folders[1:], f"{self.schema}, {REMOVED} BOOLEAN, {_BATCH} BIGINT")
+        standing = last_per_key(later.withColumn("stands", ~F.col(REMOVED)), self.keys, [_BATCH, "stands"])
         untouched = join_on(base, later.select(*self.keys), self.keys, "anti")
-        return untouched.unionByName(standing.where(f"{WEIGHT} > 0").select(*self.columns))
+        return untouched.unionByName(standing.where("stands").select(*self.columns))
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        batch: int | None = None,
-        *,
-        update_if: str = "true",
-        updates: Mapping[str, str] | None = None,
-        keep_if: str = "true",
-        among: Column | None = None,
-    ) -> DataFrame:
-        """Insert or update rows that are unique by key, like SQL's ``MERGE``, and return the changes.
+    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Insert the rows, displacing stored ones with the same key, without reading the table."""
+        return self._commit(self._conform(rows).withColumn(REMOVED, F.lit(False)), batch)
 
-        The SQL fragments see the incoming values as ``new`` and the stored ones as ``old``.
+    def merge(self, rows: DataFrame, batch: int, update_if: str, keep: Sequence[str] = ()) -> DataFrame:
+        """Insert new keys and update others on a condition, like SQL's ``MERGE``.
 
-        :param update_if: when an incoming row may displace a stored one.
-        :param updates: values that a displacing row takes instead of its own.
-        :param keep_if: a key whose resulting ``new`` values fail this is deleted.
-        :param among: a filter on the keys that every incoming row meets, to read less of the table.
+        :param update_if: SQL on the incoming values, ``new``, and the stored ones, ``old``.
+        :param keep: columns whose stored value outlasts an update.
         """
-        batch = self.next_batch() if batch is None else batch
-        if not self._finished("batch", batch):
-            return self._commit(self._as_insertions(rows).where(keep_if), batch)
-        stored = self.read(batch) if among is None else self.read(batch).where(among)
-        updated = ", ".join(f"{(updates or {}).get(name, f'new.{name}')} AS {name}" for name in self.values)
-        pairs = self._pair(rows, stored, "left")
-        merged = F.expr(f"CASE WHEN old IS NULL THEN new WHEN {update_if} THEN struct({updated}) ELSE old END")
-        pairs = pairs.withColumn("new", merged.cast(pairs.schema["new"].dataType.simpleString()))
-        return self._commit(pairs.withColumn("new", F.expr(f"IF({keep_if}, new, NULL)")), batch)
-
-    def replace(self, rows: DataFrame, scope: DataFrame | None = None, batch: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole content of the groups listed in ``scope``, and return the changes.
-
-        ``scope`` holds some of the key columns. Without it the whole table is replaced.
+        if self.is_new(batch):
+            return self.upsert(rows, batch)
+        pairs = self._pair(rows, self.read_days_of(rows, batch), "left").where(f"old IS NULL OR ({update_if})")
+        for column in keep:
+            kept = F.expr(f"IF(old IS NULL, new.{column}, old.{column})")
+            pairs = pairs.withColumn("new", F.col("new").withField(column, kept))
+        return self._commit(self._differences(pairs), batch)
+
+    def replace(self, rows: DataFrame, batch: int, scope: DataFrame | None = None) -> DataFrame:
+        """Make ``rows`` the whole content of the groups listed in ``scope``, or of the table without one."""
+        if self.is_new(batch):
+            return self.upsert(rows, batch)
+        stored = self.read(batch) if scope is None else self.lookup(scope, batch)
+        return self._commit(self._differences(self._pair(rows, stored, "full")), batch)
+
+    def refresh(
+        self, derive: Callable[[DataFrame], DataFrame], source: BatchedTable, touched: DataFrame, batch: int
+    ) -> DataFrame:
+        """Keep the table equal to ``derive(source.read())`` by recomputing only the ``touched`` groups.
+
+        ``touched`` holds columns that both tables have, and across whose values ``derive`` mixes no rows.
         """
-        batch = self.next_batch() if batch is None else batch
-        if not self._finished("batch", batch):
-            return self._commit(self._as_insertions(rows), batch)
-        stored = self.read(batch) if scope is None else restrict_to(self.read(batch), scope)
-        return self._commit(self._pair(rows, stored, "full"), batch)
+        if self.is_new(batch):
+            return self.upsert(derive(source.read()), batch)
+        groups = touched.distinct()
+        return self.replace(derive(source.lookup(groups)), batch, groups)
 
     def _live_folders(self, before: int | None) -> list[_Folder]:
         """The last full state, followed by the batches since."""
@@ -169,30 +175,20 @@ class KeyedTable(_BatchedTable):
         covered = state[0].batch if state else -1
         return state + [folder for folder in self._finished("batch", before) if folder.batch > covered]
 
-    def _packed(self, rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr(*self.keys, f"struct({', '.join(self.values)}) AS {name}")
-
-    def _as_insertions(self, rows: DataFrame) -> DataFrame:
-        return self._packed(self._conform(rows), "new")
-
     def _pair(self, rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-        return join_on(self._as_insertions(rows), self._packed(stored, "old"), self.keys, how)
+        values = f"struct({', '.join(self._values)})"
+        incoming = self._conform(rows).selectExpr(*self.keys, f"{values} AS new")
+        return join_on(incoming, stored.selectExpr(*self.keys, f"{values} AS old"), self.keys, how)
+
+    def _differences(self, pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.where("NOT new <=> old")
+            .selectExpr(*self.keys, "posexplode(array(new, old)) AS (place, side)")
+            .where("side IS NOT NULL")
+            .selectExpr(*self.keys, "side.*", f"place = 1 AS {REMOVED}")
+        )
 
-    def _commit(self, pairs: DataFrame, batch: int) -> DataFrame:
-        """Store the differences between each key's ``new`` and, if there is one, ``old`` values."""
+    def _commit(self, changes: DataFrame, batch: int) -> DataFrame:
         if len(self._live_folders(batch)) > self._compact_after:
-            self._write("state", batch - 1, self._clustered(self.read(batch)))
-        if "old" in pairs.columns:
-            signed = (
-                pairs.where("NOT new <=> old")
-                .selectExpr(*self.keys, f"stack(2, new, 1, old, -1) AS (side, {WEIGHT})")
-                .where("side IS NOT NULL")
-            )
-        else:
-            signed = pairs.selectExpr(*self.keys, "new AS side", f"1 AS {WEIGHT}")
-        changes = signed.selectExpr(*self.keys, "side.*", WEIGHT, f"{batch}L AS {_BATCH}")
-        self._write("batch", batch, self._clustered(changes))
-        return self._scan(self._finished("batch", batch + 1)[-1:], f"{self.schema}, {WEIGHT} INT")
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self._cluster_by) if self._cluster_by else rows
+            self._write("state", batch - 1, self.read(batch))
+        return self._write("batch", batch, changes.withColumn(_BATCH, F.lit(batch).cast("bigint"))).drop(_BATCH)
