@@ -40,12 +40,12 @@ def _relations_behind(name: str) -> list[str]:
     return list(dict.fromkeys([*[relation for other in used for relation in _relations_behind(other)], name]))
 
 
+def relation_sql(name: str) -> str:
+    """A ``.sql`` file as one DuckDB query over the warehouse's tables, together with the files it selects from."""
+    relations = ",\n".join(f"{relation} AS (\n{_sql_files()[relation]})" for relation in _relations_behind(name))
+    return f"WITH {relations}\nSELECT * FROM {name}"
+
+
 def definition(report: Report) -> str | None:
-    """A report's result as one DuckDB query over the warehouse's tables; None if SQL cannot state it.
-
-    It is the ``.sql`` file beside the report's code, preceded by the files that it selects from.
-    """
-    if report.__name__ not in _sql_files():
-        return None
-    relations = ",\n".join(f"{name} AS (\n{_sql_files()[name]})" for name in _relations_behind(report.__name__))
-    return f"WITH {relations}\nSELECT * FROM {report.__name__}"
+    """The SQL beside a report's code that states its result; None if SQL cannot."""
+    return relation_sql(report.__name__) if report.__name__ in _sql_files() else None

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.plans.kpis.daily import SNAPSHOT, export_csv, site_day_snapshot
 from deskpulse.sources.inbox import csv_records
-from deskpulse.sources.warehouse import Warehouse
+from deskpulse.storage import files
 from deskpulse.storage.outputs import OutputFolder
 
 
@@ -15,7 +15,7 @@ def exported_lines(spark: SparkSession, path: str) -> DataFrame:
     Part files have a bounded number of records. Each is cut up by a task of its own, and its numbers
     are shifted by the records of the parts before it.
     """
-    parts = spark.read.text(path, wholetext=True).select(
+    parts = spark.read.text(files.escape_glob(path), wholetext=True).select(
         F.col("_metadata.file_name").alias("part"), csv_records("value").alias("records")
     )
     # Names hold the task's number and then the file's, either of which can outgrow its zero padding.

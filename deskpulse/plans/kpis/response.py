@@ -11,14 +11,16 @@ from deskpulse.sources.warehouse import Warehouse
 RESPONSE_SERIES = ("site_code", "channel_segment")
 
 
-def with_response_trend(segment_days: DataFrame) -> DataFrame:
+def with_response_trend(segment_days: DataFrame, by_calendar: bool = False) -> DataFrame:
     """Add the daily mean, its moving average, its change and the signal to a tally per day, site and segment.
 
-    The average runs over observed days, so it reaches further back across a gap. Rows without a
-    measured response take no part in it, and get nulls. The arithmetic is exact on rounded decimals.
+    The average runs over observed days and so reaches further back across a gap, unless it goes
+    ``by_calendar``. Rows without a measured response take no part in it, and get nulls. The arithmetic
+    is exact on rounded decimals.
     """
-    in_order = Window.partitionBy(*RESPONSE_SERIES, F.expr("response_count > 0")).orderBy("report_date")
-    recent = in_order.rowsBetween(1 - RESPONSE_TREND_DAYS, 0)
+    in_order = Window.partitionBy(*RESPONSE_SERIES, F.expr("response_count > 0")).orderBy(F.unix_date("report_date"))
+    frame = in_order.rangeBetween if by_calendar else in_order.rowsBetween
+    recent = frame(1 - RESPONSE_TREND_DAYS, 0)
     daily_mean = rounded_mean("response_sum", "response_count", Halves.AWAY_FROM_ZERO, "DECIMAL(21, 2)")
     signal = f"""CASE WHEN today > {RESPONSE_ALERT_RATIO} * level THEN 'alert'
                       WHEN today > {RESPONSE_WATCH_RATIO} * level THEN 'watch'
@@ -38,14 +40,14 @@ def with_response_trend(segment_days: DataFrame) -> DataFrame:
     )
 
 
-def response_days(facts: DataFrame) -> DataFrame:
+def response_days(facts: DataFrame, by_calendar: bool = False) -> DataFrame:
     """The tally and trend of each day, site and channel segment that has a measured response."""
-    return with_response_trend(tally(facts, "report_date", *RESPONSE_SERIES).where("response_count > 0"))
+    return with_response_trend(tally(facts, "report_date", *RESPONSE_SERIES).where("response_count > 0"), by_calendar)
 
 
-def first_response_trend(facts: DataFrame) -> DataFrame:
+def first_response_trend(facts: DataFrame, by_calendar: bool = False) -> DataFrame:
     """Per day, site and channel segment: mean first response, moving average, daily change and signal."""
-    return response_days(facts).select(
+    return response_days(facts, by_calendar).select(
         *SITE_DAY, "channel_segment", "avg_frt_sec", "frt_7d_ma", "frt_day_delta_sec", "frt_signal"
     )
 

@@ -24,11 +24,11 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared schema."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        return files.read_parquet(self.spark, TABLE_SCHEMAS[name], self.path(name))
 
     def checked_table(self, name: str, layout: FileLayout) -> DataFrame:
         """A table with the columns it really has, after checking that the required ones are among them."""
-        return layout.conform(self.spark.read.parquet(self.path(name)))
+        return layout.conform(files.read_parquet(self.spark, None, self.path(name)))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that land in it."""
@@ -40,7 +40,7 @@ class Warehouse:
         if files.is_file(self.spark, self.path(name)):
             # A file source takes a folder or a pattern, so a single file is named by a pattern.
             return reader.parquet(f"{files.escape_glob(self.root)}/{{{name}.parquet}}")
-        return reader.parquet(self.path(name))
+        return reader.parquet(files.escape_glob(self.path(name)))
 
     def cases(self, carry: Sequence[str] = ()) -> DataFrame:
         """The typed cases, dated or not. See ``first_pulls`` for ``carry``."""

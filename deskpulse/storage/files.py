@@ -1,10 +1,11 @@
-"""Small-file access through the cluster's file systems, so that any path Spark reads will do."""
+"""File access through the cluster's file systems, so that any path Spark reads will do."""
 
 import json
 import re
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -35,6 +36,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in file_system.globStatus(location) or ()]
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str | None, *paths: str) -> DataFrame:
+    """The Parquet data at exactly these paths. Stating its schema saves Spark a look into the files."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*map(escape_glob, paths))
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one JSON document as one file."""
     content = (json.dumps(document, indent=2) + "\n").encode()

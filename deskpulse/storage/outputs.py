@@ -13,7 +13,7 @@ from deskpulse.storage import files
 from deskpulse.storage.scratch import scratch_folder
 
 # RFC 4180 quoting with text left as it is, in part files that a spreadsheet can still open.
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -47,8 +47,7 @@ class OutputFolder:
         return self.read_table(name, rows.schema)
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A written table. Stating its schema saves Spark a look into the files."""
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(name))
+        return files.read_parquet(self.spark, schema, self.path(name))
 
     def write_csv(self, name: str, rows: DataFrame, order: Sequence[str]) -> str:
         """Write a table as CSV for dashboards, with two decimals for every fraction, and return its path.
@@ -57,7 +56,7 @@ class OutputFolder:
         """
         fractions = {column: two_decimals(f"`{column}`") for column, kind in rows.dtypes if kind == "double"}
         writer = rows.withColumns(fractions).orderBy(*order).write
-        writer.mode("overwrite").options(**_CSV_OPTIONS).csv(self.path(name))
+        writer.mode("overwrite").options(**CSV_OPTIONS).csv(self.path(name))
         return self.path(name)
 
     def write_document(self, name: str, document: Any) -> None:
@@ -69,4 +68,4 @@ class OutputFolder:
 
     def document_as_table(self, name: str, schema: str) -> DataFrame:
         """A JSON document as one row, or as one row per element if it is a list."""
-        return self.spark.read.json(self.path(name), schema=schema, multiLine=True, mode="FAILFAST")
+        return self.spark.read.json(files.escape_glob(self.path(name)), schema, multiLine=True, mode="FAILFAST")

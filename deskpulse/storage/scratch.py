@@ -2,11 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskpulse.storage import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,14 +36,4 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows cached for the length of a block. Lost blocks are rebuilt from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    return files.read_parquet(spark, rows.schema, path)

@@ -82,12 +82,12 @@ class BatchedTable:
         path = f"{self.path}/{stem}.{max(taken, default=0) + 1}"
         writer = (rows.sortWithinPartitions(self.day) if self.day else rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return files.read_parquet(self.spark, rows.schema, path)
 
     def _scan(self, folders: Sequence[_Folder], schema: str) -> DataFrame:
         if not folders:
             return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
-        return self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
+        return files.read_parquet(self.spark, schema, *[folder.path for folder in folders])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items()])
