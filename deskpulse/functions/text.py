@@ -5,16 +5,20 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = r"((?!0000)\d{4})"
+_YEAR = r"(?!0000)\d{4}"
 
-# The accepted time formats: each one's shape, and how to rearrange it as year-month-day text.
+# The shapes of the accepted time formats.
 TIME_FORMATS = {
-    "iso": (rf"^{_YEAR}-(\d\d?)-(\d\d?)\s+(\d\d?:\d\d?:\d\d?)\z", "$1-$2-$3 $4"),
-    "slash": (rf"^(\d\d?)/(\d\d?)/{_YEAR}\s+(\d\d?:\d\d?)\z", "$3-$1-$2 $4:0"),
-    "dayfirst": (rf"^(\d\d?)-(\d\d?)-{_YEAR}\s+(\d\d?:\d\d?)\z", "$3-$2-$1 $4:0"),
-    "date_only": (rf"^{_YEAR}-(\d\d?)-(\d\d?)\z", "$1-$2-$3"),
+    "iso": rf"{_YEAR}-\d\d?-\d\d?\s+\d\d?:\d\d?:\d\d?",
+    "slash": rf"\d\d?/\d\d?/{_YEAR}\s+\d\d?:\d\d?",
+    "dayfirst": rf"\d\d?-\d\d?-{_YEAR}\s+\d\d?:\d\d?",
+    "date_only": rf"{_YEAR}-\d\d?-\d\d?",
 }
 
+# The date of any of them, and the same as year-month-day. Groups that don't take part are empty.
+_ANY_DATE = r"^(?:(\d{4})-(\d+)-(\d+)|(\d+)/(\d+)/(\d+)|(\d+)-(\d+)-(\d+))\s*"
+_YEAR_FIRST = "$1$6$9-$2$4$8-$3$5$7 "
+
 # Most values are already in the form that Spark casts, and skip the rearranging.
 _CASTABLE_TIME = r"^[1-9]\d\d\d-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 
@@ -48,18 +52,16 @@ def read_time(text: str) -> Column:
     The patterns check the shape, because Spark's own parsers accept more than these formats. The
     cast then rejects days and clock times that don't exist.
     """
-    rearranged = " ".join(
-        f"WHEN {text} RLIKE r'{shape}' THEN regexp_replace({text}, r'{shape}', '{layout}')"
-        for shape, layout in TIME_FORMATS.values()
-    )
     return F.expr(
-        f"try_cast(CASE WHEN {text} RLIKE r'{_CASTABLE_TIME}' THEN {text} {rearranged} END AS TIMESTAMP_NTZ)"
+        rf"""try_cast(CASE WHEN {text} RLIKE r'{_CASTABLE_TIME}' THEN {text}
+                           WHEN {text} RLIKE r'^(?:{"|".join(TIME_FORMATS.values())})\z'
+                           THEN regexp_replace({text}, r'{_ANY_DATE}', '{_YEAR_FIRST}') END AS TIMESTAMP_NTZ)"""
     )
 
 
 def time_shape(text: str) -> Column:
     """The name of the format that the text is shaped like, whether or not that time exists."""
-    shapes = " ".join(f"WHEN {text} RLIKE r'{shape}' THEN '{name}'" for name, (shape, _) in TIME_FORMATS.items())
+    shapes = " ".join(rf"WHEN {text} RLIKE r'^{shape}\z' THEN '{name}'" for name, shape in TIME_FORMATS.items())
     return F.expr(f"CASE {shapes} END")
 
 

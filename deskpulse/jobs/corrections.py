@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.segments import share_status
 from deskpulse.functions.text import is_blank
-from deskpulse.jobs.site_days import COUNT_COLUMNS, SiteDayCounts
-from deskpulse.model.cases import LOAD_ORDER, TYPED_CASE_SCHEMA, UPDATE_ORDER, last_versions
-from deskpulse.model.facts import SITE_DAY, case_facts
+from deskpulse.jobs.site_days import SiteDayCounts
+from deskpulse.model.cases import CASE_TYPES, LOAD_ORDER, UPDATE_ORDER, case_schema, last_versions
+from deskpulse.model.facts import SITE_DAY, with_day
 from deskpulse.policy import SLA_LIMITS
 from deskpulse.session import in_parallel
 from deskpulse.sources.schemas import TABLE_SCHEMAS
@@ -19,20 +19,20 @@ _IS_NEWER = "old.update_id IS NULL OR (new.pulled_at, new.update_id) > (old.pull
 
 
 class CaseVersions(KeyedTable):
-    """The standing version of each case id, with those of its typed and fact columns that ``schema`` lists."""
+    """The standing version of each case id, with its day and the given typed ``columns``."""
 
-    def __init__(self, output: OutputFolder, schema: str):
+    def __init__(self, output: OutputFolder, *columns: str):
         origin = "pulled_at TIMESTAMP_NTZ, update_id BIGINT, in_extract BOOLEAN"
-        super().__init__(output, "case_versions", f"{schema}, {origin}", ["case_id"])
+        super().__init__(output, "case_versions", f"{case_schema(*columns)}, report_date DATE, {origin}", ["case_id"])
 
     def start(self, raw: DataFrame) -> DataFrame:
         """Write the first batch: the last exported row of each case id."""
         origin = {"pulled_at": F.lit(None), "update_id": F.lit(None), "in_extract": F.lit(True)}
-        return self.upsert(case_facts(last_versions(raw, LOAD_ORDER)).withColumns(origin), batch=0)
+        return self.upsert(with_day(last_versions(raw, LOAD_ORDER)).withColumns(origin), batch=0)
 
     def correct(self, updates: DataFrame, batch: int) -> DataFrame:
         """Let each case's latest update replace it whole, unless a later one already has. Returns the changes."""
-        latest = case_facts(last_versions(updates, UPDATE_ORDER)).withColumn("in_extract", F.lit(False))
+        latest = with_day(last_versions(updates, UPDATE_ORDER)).withColumn("in_extract", F.lit(False))
         return self.merge(latest, batch, update_if=_IS_NEWER, keep=["in_extract"])
 
 
@@ -41,7 +41,7 @@ class CorrectedCases:
 
     def __init__(self, output: OutputFolder):
         self.spark = output.spark
-        self.versions = CaseVersions(output, TYPED_CASE_SCHEMA)
+        self.versions = CaseVersions(output, *CASE_TYPES)
         reject_schema = f"row_id BIGINT, {TABLE_SCHEMAS['case_updates']}"
         self.rejects = KeyedTable(output, "rejected_rows", reject_schema, ["row_id", "update_id"])
 
@@ -64,14 +64,14 @@ class CorrectedCases:
     def read(self) -> DataFrame:
         """Each case as it stands, with the winning ``update_id`` and whether it was kept, updated or inserted."""
         action = "CASE WHEN update_id IS NULL THEN 'kept' WHEN in_extract THEN 'updated' ELSE 'inserted' END"
-        return self.versions.read().withColumn("merge_action", F.expr(action)).drop("pulled_at", "in_extract")
+        return self.versions.read().selectExpr(*CASE_TYPES, "update_id", f"{action} AS merge_action")
 
 
 class RestatedDays:
     """Site-day counts that follow corrections. Of each case it stores only where and how the case counts."""
 
     def __init__(self, output: OutputFolder):
-        self.versions = CaseVersions(output, f"case_id STRING, site_code STRING, {COUNT_COLUMNS}")
+        self.versions = CaseVersions(output, "case_id", "site_code", "sla_breached", "is_open_case")
         self.site_days = SiteDayCounts(output)
 
     def start(self, raw: DataFrame) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.errors import NotReadyError
 from deskpulse.model.cases import clean
-from deskpulse.model.facts import dated_facts
+from deskpulse.model.facts import as_facts, dated, with_day
 from deskpulse.model.roster import roster_entries
 from deskpulse.plans.kpis.daily import (
     AGENT_PRODUCTIVITY,
@@ -16,7 +16,7 @@ from deskpulse.plans.kpis.daily import (
     SNAPSHOT,
     agent_productivity,
     export_csv,
-    snapshot,
+    snapshot_of_tally,
 )
 from deskpulse.plans.quality import checks
 from deskpulse.plans.quality.readiness import WARN_POLICY, ReadinessPolicy
@@ -27,6 +27,7 @@ from deskpulse.sources.inbox import REFUSED_FILES, refused_files
 from deskpulse.sources.schemas import CASE_FILE, ROSTER_FILE
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
+from deskpulse.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -78,12 +79,11 @@ def run_daily(
 
     roster = roster_entries(extract.roster, extract.order)
     cleaned = output.write_table(CLEANED_CASES, clean(extract.cases, roster, as_of, extract.order))
-    facts = dated_facts(cleaned)
-    site_days, agent_days, case_counters = in_parallel(
+    facts = as_facts(with_day(cleaned))
+    (site_days, case_counters), agent_days = in_parallel(
         output.spark,
-        lambda: output.write_table(SNAPSHOT, snapshot(facts)),
-        lambda: output.write_table(AGENT_PRODUCTIVITY, agent_productivity(facts, roster)),
-        lambda: checks.case_counters(checks.site_day_findings(cleaned)).first().asDict(),
+        lambda: _write_snapshot(facts, output),
+        lambda: output.write_table(AGENT_PRODUCTIVITY, agent_productivity(dated(facts), roster)),
     )
     if with_csv:
         for table, rows in ((CLEANED_CASES, cleaned), (SNAPSHOT, site_days), (AGENT_PRODUCTIVITY, agent_days)):
@@ -99,6 +99,16 @@ def run_daily(
     return DailyRun(cleaned, site_days, agent_days, outcomes, looks_partial, publish_allowed)
 
 
+def _write_snapshot(facts: DataFrame, output: OutputFolder) -> tuple[DataFrame, checks.Counters]:
+    """Write the snapshot and take the case counters, both from one tally."""
+    findings = materialize(checks.site_day_findings(facts), "site_day_findings")
+    return in_parallel(
+        output.spark,
+        lambda: output.write_table(SNAPSHOT, snapshot_of_tally(dated(findings))),
+        lambda: checks.case_counters(findings).first().asDict(),
+    )
+
+
 def run_daily_on_inbox(
     inbox: DataFrame, output: OutputFolder, as_of: datetime, policy: ReadinessPolicy = WARN_POLICY
 ) -> DailyRun:

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskpulse.jobs.site_days import COUNT_COLUMNS, SiteDayCounts
-from deskpulse.model.cases import CASE_KEY, TYPED_CASE_SCHEMA, first_pulls, typed
+from deskpulse.jobs.site_days import SiteDayCounts
+from deskpulse.model.cases import CASE_KEY, CASE_TYPES, case_schema, first_pulls, typed
 from deskpulse.model.deliveries import delivery_runs
-from deskpulse.model.facts import SITE_DAY, case_facts, tally
+from deskpulse.model.facts import SITE_DAY, as_facts, tally, with_day
 from deskpulse.operators.joins import join_on
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
@@ -25,8 +25,8 @@ class IncrementalStore:
     """The ``cases`` loaded so far, their counts per site and day, and a ``ledger`` of finished run dates."""
 
     def __init__(self, output: OutputFolder):
-        origin = "row_id BIGINT, delivery_id BIGINT, run_date DATE, created_at STRING"
-        self.cases = AppendTable(output, "cases", f"{origin}, {TYPED_CASE_SCHEMA}, {COUNT_COLUMNS}", day="report_date")
+        origin = "row_id BIGINT, delivery_id BIGINT, run_date DATE, created_at STRING, report_date DATE"
+        self.cases = AppendTable(output, "cases", f"{origin}, {case_schema(*CASE_TYPES)}", day="report_date")
         self.site_days = SiteDayCounts(output)
         self.ledger = AppendTable(output, "load_ledger", _LEDGER_SCHEMA)
 
@@ -39,7 +39,7 @@ class IncrementalStore:
         due = delivery_runs(deliveries).where(f"run_date <= DATE '{until}'")
         pending = due.join(self.ledger.read(), "run_date", "anti").select("delivery_id", "run_date")
         rows = join_on(raw, pending, ["delivery_id"], "inner")
-        arrived = case_facts(typed(first_pulls(rows, order=["run_date", "row_id"])))
+        arrived = with_day(typed(first_pulls(rows, order=["run_date", "row_id"])))
         known = self.cases.read_days_of(arrived, before=batch).select(*CASE_KEY)
         added = self.cases.append(join_on(arrived, known, CASE_KEY, "anti"), batch)
         self.site_days.recount(self.cases, added, batch)
@@ -57,7 +57,7 @@ def _ledger_entries(raw: DataFrame, pending: DataFrame, added: DataFrame) -> Dat
         .agg(F.sum("count").alias("raw_rows"))
     )
     stored = (
-        tally(added, "run_date", *SITE_DAY)
+        tally(as_facts(added), "run_date", *SITE_DAY)
         .groupBy("run_date")
         .agg(
             F.expr("sum(total_cases) AS new_cases"),

@@ -55,8 +55,8 @@ class IncidentOutbox(KeyedTable):
             alert_days=F.count("*"),
             announced_as=F.min("notification_id"),
         )
-        new_id = F.md5(F.to_json(F.struct(*self.keys)))
-        return self.replace(incidents.withColumn("notification_id", F.coalesce("announced_as", new_id)), self.next_batch())
+        notification_id = F.coalesce("announced_as", F.md5(F.to_json(F.struct(*self.keys))))
+        return self.replace(incidents.withColumn("notification_id", notification_id), self.next_batch())
 
 
 def incident_outbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

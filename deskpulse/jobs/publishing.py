@@ -1,10 +1,13 @@
 """Publishing what the checks allow. Building and publishing are separate steps, linked by a stored decision."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.model.cases import cap_handle, first_pulls, typed, with_durations
+from deskpulse.model.cases import cap_handle_within, first_pulls, typed, with_durations
 from deskpulse.model.deliveries import with_delivery
+from deskpulse.model.facts import as_facts, dated, with_day
 from deskpulse.operators.joins import join_on, restrict_to
 from deskpulse.plans.kpis.daily import AGENT_PRODUCTIVITY, SNAPSHOT, SNAPSHOT_INPUTS, SNAPSHOT_SCHEMA, snapshot_of_tally
 from deskpulse.plans.quality.checks import DECISION_DOCUMENT, case_counters, site_day_findings
@@ -38,15 +41,16 @@ class FeedPublisher:
         keys = ("feed", "created_date", "site_code")
         self.published = KeyedTable(output, "published_snapshots", f"feed STRING, {SNAPSHOT_SCHEMA}", keys)
 
-    def stage(self, raw: DataFrame, deliveries: DataFrame) -> None:
+    def stage(self, raw: DataFrame, deliveries: DataFrame, as_of: datetime) -> None:
         """Build all feeds' snapshots in one pass, and then store each feed's decision.
 
         Rows of unlogged deliveries form the null feed.
         """
-        pulls = first_pulls(with_delivery(raw, deliveries), within=["feed"], carry=[*SNAPSHOT_INPUTS, "handle_seconds"])
-        cases = with_durations(cap_handle(typed(pulls), within=["feed"]), AS_OF)
-        site_days = materialize(site_day_findings(cases, "feed"), "feed_site_days")
-        snapshots = snapshot_of_tally(site_days.where("report_date IS NOT NULL"), "feed")
+        cases = with_day(with_durations(typed(first_pulls(with_delivery(raw, deliveries), within=["feed"])), as_of))
+        columns = ("feed", "report_date", "handle_seconds", "invalid_duration_flag", *SNAPSHOT_INPUTS)
+        capped = cap_handle_within(materialize(cases.select(*columns), "feed_cases"), "feed")
+        site_days = materialize(site_day_findings(as_facts(capped), "feed"), "feed_site_days")
+        snapshots = snapshot_of_tally(dated(site_days), "feed")
         decisions = _decide(case_counters(site_days, "feed"))
         if self.output.has(FEED_DECISIONS):
             # Otherwise a stop could leave new snapshots under the last run's decisions.
@@ -89,5 +93,5 @@ def scheduled_publish_by_feed(spark: SparkSession, data_dir: str, output_dir: st
     """Build and validate each feed's snapshot, then publish or skip it by its stored decision."""
     warehouse = Warehouse(spark, data_dir)
     publisher = FeedPublisher(OutputFolder.at(spark, output_dir))
-    publisher.stage(warehouse.table("cases_raw"), warehouse.table("deliveries"))
+    publisher.stage(warehouse.table("cases_raw"), warehouse.table("deliveries"), AS_OF)
     return publisher.publish()

@@ -2,21 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from deskpulse.model.facts import SITE_DAY, tally
+from deskpulse.model.facts import SITE_DAY, as_facts, dated, tally
 from deskpulse.storage.outputs import OutputFolder
 from deskpulse.storage.tables import BatchedTable, KeyedTable
 
-# A case table that feeds the counts stores these columns with each case.
-COUNT_COLUMNS = "report_date DATE, total_cases BIGINT, breached_cases BIGINT, open_cases BIGINT"
+_SCHEMA = "report_date DATE, site_code STRING, total_cases BIGINT, breached_cases BIGINT, open_cases BIGINT"
 
 
 class SiteDayCounts(KeyedTable):
     """Total, breached and open cases of each site-day that has any."""
 
     def __init__(self, output: OutputFolder):
-        super().__init__(output, "site_day_counts", f"site_code STRING, {COUNT_COLUMNS}", SITE_DAY, day="report_date")
+        super().__init__(output, "site_day_counts", _SCHEMA, SITE_DAY, day="report_date")
 
     def recount(self, cases: BatchedTable, changed_cases: DataFrame, batch: int) -> DataFrame:
         """Count the site-days of ``changed_cases`` anew from the case table, and return the changes."""
         touched = changed_cases.select(*SITE_DAY)
-        return self.refresh(lambda rows: tally(rows.where("report_date IS NOT NULL"), *SITE_DAY), cases, touched, batch)
+        return self.refresh(lambda rows: tally(as_facts(dated(rows)), *SITE_DAY), cases, touched, batch)

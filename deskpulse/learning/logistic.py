@@ -36,5 +36,5 @@ class LogisticModel:
 
     def probability(self, features: Mapping[str, str]) -> Column:
         """The predicted probability as a plain expression, which stays inside generated code."""
-        terms = [f"{self.intercept}D", *[f"{weight}D * DOUBLE({features[name]})" for name, weight in self.weights.items()]]
-        return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
+        terms = " + ".join(f"{weight}D * DOUBLE({features[name]})" for name, weight in self.weights.items())
+        return F.expr(f"1 / (1 + exp(-({self.intercept}D + {terms})))")

@@ -15,7 +15,7 @@ from deskpulse.functions.ratios import mean
 from deskpulse.learning.features import log_seconds
 from deskpulse.learning.holdout import MODEL_DECIMALS, MODEL_DOCUMENT, QUALITY_DOCUMENT, split_at
 from deskpulse.model.facts import SITE_DAY, tally
-from deskpulse.operators.quantiles import lower_quantile
+from deskpulse.operators.quantiles import overall_quantile
 from deskpulse.plans.kpis.response import RESPONSE_SERIES
 from deskpulse.policy import HOLDOUT_START
 from deskpulse.sources.warehouse import Warehouse
@@ -86,8 +86,7 @@ def train(history: DataFrame, output: OutputFolder, quantile: float) -> None:
     model = LimitModel(carry_over, max(day_variance, _LEAST_VARIANCE), case_variance)
 
     scores = history.selectExpr(f"BIGINT(ceil(1000 * {error} / {model.spread})) AS thousandths")
-    at_quantile = lower_quantile(scores, "thousandths", quantile).first()
-    deviations = at_quantile.thousandths / 1000 if at_quantile else 0.0
+    deviations = (overall_quantile(scores, "thousandths", quantile) or 0) / 1000
     output.write_document(MODEL_DOCUMENT, asdict(model) | {"deviations": deviations})
 
 

@@ -11,7 +11,7 @@ from deskpulse.functions.times import seconds_between, time_literal
 from deskpulse.model.roster import with_agent_attributes
 from deskpulse.operators.dedupe import first_per_key, last_per_key
 from deskpulse.operators.joins import join_on
-from deskpulse.operators.quantiles import lower_quantile
+from deskpulse.operators.quantiles import group_quantiles, overall_quantile
 from deskpulse.policy import HANDLE_CAP_QUANTILE, UNASSIGNED_AGENT, UNKNOWN
 from deskpulse.sources.schemas import CASE_FILE, CASE_NUMBER_COLUMNS
 
@@ -22,10 +22,14 @@ LOAD_ORDER = ("row_id",)
 # Among the corrections of a case, the one highest in these columns stands.
 UPDATE_ORDER = ("pulled_at", "update_id")
 
-# A typed case as the stored tables hold it.
-TYPED_CASE_SCHEMA = """case_id STRING, customer_id STRING, site_code STRING, channel STRING, issue_type STRING,
-    priority STRING, created_ts TIMESTAMP_NTZ, resolved_ts TIMESTAMP_NTZ, first_response_seconds BIGINT,
-    handle_seconds BIGINT, sla_target_seconds BIGINT, sla_breached BIGINT, agent_id STRING, is_open_case INT"""
+# The columns of a typed case, as the stored tables hold it.
+CASE_TYPES = {
+    **dict.fromkeys(("case_id", "customer_id", "site_code", "channel", "issue_type", "priority"), "STRING"),
+    **dict.fromkeys(("created_ts", "resolved_ts"), "TIMESTAMP_NTZ"),
+    **dict.fromkeys(CASE_NUMBER_COLUMNS, "BIGINT"),
+    "agent_id": "STRING",
+    "is_open_case": "INT",
+}
 
 CLEANING_COLUMNS = (
     "created_ts",
@@ -39,19 +43,18 @@ CLEANING_COLUMNS = (
 )
 
 
-def first_pulls(
-    raw: DataFrame, order: Sequence[str] = LOAD_ORDER, within: Sequence[str] = (), carry: Sequence[str] = ()
-) -> DataFrame:
-    """Drop repeated pulls: keep the first row of each case in ``order``, still as text.
+def case_schema(*columns: str) -> str:
+    """The definitions of some typed case columns, for a table's schema."""
+    return ", ".join(f"{column} {CASE_TYPES[column]}" for column in columns)
+
+
+def first_pulls(raw: DataFrame, order: Sequence[str] = LOAD_ORDER, within: Sequence[str] = ()) -> DataFrame:
+    """Drop repeated pulls: keep the first row of each case in ``order``.
 
     :param within: columns that split the rows into extracts of their own.
-    :param carry: for a plan that reads the cases more than once, all the raw columns that it uses.
-        They go through the shuffle on every path, as last sort keys that never decide anything. The
-        paths then have an identical shuffle, which Spark runs once. Results don't depend on this.
     """
     keyed = raw.withColumns({column: blank_to_null(column) for column in CASE_KEY})
-    keys = [*within, *CASE_KEY]
-    return first_per_key(keyed, keys, [*order, *[column for column in carry if column not in (*keys, *order)]])
+    return first_per_key(keyed, [*within, *CASE_KEY], order)
 
 
 def typed(rows: DataFrame) -> DataFrame:
@@ -75,18 +78,19 @@ def cap_handle_at(cases: DataFrame, cap: str | int) -> DataFrame:
     return cases.withColumn("handle_seconds_capped", F.expr(f"IF(handle_seconds > {cap}, {cap}, handle_seconds)"))
 
 
-def cap_handle(cases: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Cap handle times at their exact 99th percentile, which is added as ``cap_seconds``.
+def cap_handle(cases: DataFrame) -> DataFrame:
+    """Cap handle times at their exact 99th percentile, which is found right away and added as ``cap_seconds``.
 
-    A few escalations that stay open for hours would otherwise dominate every mean. With ``within``,
-    each group gets a cap of its own.
+    A few escalations that stay open for hours would otherwise dominate every mean.
     """
-    caps = lower_quantile(cases, "handle_seconds", HANDLE_CAP_QUANTILE, within)
-    if within:
-        with_cap = join_on(cases, caps.withColumnRenamed("handle_seconds", "cap_seconds"), within)
-    else:
-        with_cap = cases.withColumn("cap_seconds", caps.scalar())
-    return cap_handle_at(with_cap, "cap_seconds")
+    cap = overall_quantile(cases, "handle_seconds", HANDLE_CAP_QUANTILE)
+    return cap_handle_at(cases.withColumn("cap_seconds", F.lit(cap).cast("bigint")), "cap_seconds")
+
+
+def cap_handle_within(cases: DataFrame, *within: str) -> DataFrame:
+    """Like ``cap_handle``, with a cap of its own for each group of the ``within`` columns."""
+    caps = group_quantiles(cases, "handle_seconds", HANDLE_CAP_QUANTILE, within)
+    return cap_handle_at(join_on(cases, caps.withColumnRenamed("handle_seconds", "cap_seconds"), within), "cap_seconds")
 
 
 def with_durations(cases: DataFrame, as_of: datetime) -> DataFrame:
@@ -111,8 +115,7 @@ def clean(raw: DataFrame, roster: DataFrame, as_of: datetime, order: Sequence[st
     All columns of ``raw`` pass through, including ones that the case tools don't export.
     """
     passed = [f"`{column.replace('`', '``')}`" for column in raw.columns if column.lower() not in CLEANING_COLUMNS]
-    carried = [column for column in raw.columns if column in (*CASE_FILE.columns, "delivery_id")]
-    cases = with_durations(cap_handle(typed(first_pulls(raw.select(*passed), order, carry=carried))), as_of)
+    cases = with_durations(cap_handle(typed(first_pulls(raw.select(*passed), order))), as_of)
     return with_agent_attributes(cases, roster, "team", "manager").select(*passed, *CLEANING_COLUMNS)
 
 

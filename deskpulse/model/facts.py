@@ -2,7 +2,7 @@
 
 Every KPI is a ratio of the sums in ``MEASURES``. A single case is a fact with a count of 1, and a
 ``tally`` of facts is again a table of facts. So one KPI function serves raw cases, a shared rollup
-and the running totals of a stream alike, and percentages are never averaged.
+and the stored cases of a stream alike, and percentages are never averaged.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,54 +16,65 @@ SITE_DAY = ("report_date", "site_code")
 # Exported numbers can be anywhere in the 64-bit range, so they are summed as decimals.
 _WIDE = "DECIMAL(20, 0)"
 
-_CASE_MEASURES = {
-    "total_cases": "1L",
-    "p1_cases": "IF(priority = 'P1', 1L, 0L)",
-    "complex_cases": "IF(case_complexity = 'complex', 1L, 0L)",
-    "open_cases": "BIGINT(is_open_case)",
+# The measures of a single case, under the column that they are read from.
+_MEASURES_BY_SOURCE = {
+    "report_date": {"total_cases": "1L"},
+    "priority": {"p1_cases": "IF(priority = 'P1', 1L, 0L)"},
+    "case_complexity": {"complex_cases": "IF(case_complexity = 'complex', 1L, 0L)"},
+    "is_open_case": {"open_cases": "BIGINT(is_open_case)"},
     # The KPI layer counts flags that read as 1. The daily tables add the flags up as they are, so
     # that a tool which writes 100 for "breached" trips the range check.
-    "breached_cases": "IF(sla_breached = 1, 1L, 0L)",
-    "breach_flag_sum": f"CAST(coalesce(sla_breached, 0) AS {_WIDE})",
-    "response_count": "BIGINT(first_response_seconds IS NOT NULL)",
-    "response_sum": f"CAST(coalesce(first_response_seconds, 0) AS {_WIDE})",
+    "sla_breached": {
+        "breached_cases": "IF(sla_breached = 1, 1L, 0L)",
+        "breach_flag_sum": f"CAST(coalesce(sla_breached, 0) AS {_WIDE})",
+    },
+    "first_response_seconds": {
+        "response_count": "BIGINT(first_response_seconds IS NOT NULL)",
+        "response_sum": f"CAST(coalesce(first_response_seconds, 0) AS {_WIDE})",
+    },
+    "handle_seconds_capped": {
+        "handle_count": "BIGINT(handle_seconds_capped IS NOT NULL)",
+        "handle_sum": f"CAST(coalesce(handle_seconds_capped, 0) AS {_WIDE})",
+    },
 }
-_HANDLE_MEASURES = {
-    "handle_count": "BIGINT(handle_seconds_capped IS NOT NULL)",
-    "handle_sum": f"CAST(coalesce(handle_seconds_capped, 0) AS {_WIDE})",
-}
-MEASURES = (*_CASE_MEASURES, *_HANDLE_MEASURES)
-
-
-def measure_schema(*measures: str) -> str:
-    """The column definitions for storing the given measures, of single cases or of a tally."""
-    return ", ".join(f"{name} {'DECIMAL(30, 0)' if name.endswith('_sum') else 'BIGINT'}" for name in measures)
+MEASURES = tuple(name for measures in _MEASURES_BY_SOURCE.values() for name in measures)
 
 
-def case_facts(cases: DataFrame) -> DataFrame:
-    """Typed or cleaned cases with their ``report_date``, ``week_start``, segments and measures.
-
-    Undated cases have a null date. The handle measures are there if the cases are capped.
-    """
+def with_day(cases: DataFrame) -> DataFrame:
+    """Add the ``report_date`` to typed or cleaned cases; null for undated ones."""
     # Filters are not pushed through a generator. Without it, a filter on the date would be copied
     # down to the scan, and every creation time would be parsed twice.
     parsed_once = cases.withColumn("created_ts", F.expr("explode(array(created_ts))"))
-    described = parsed_once.withColumns(
-        {
-            "report_date": F.expr("DATE(created_ts)"),
-            "week_start": week_start("DATE(created_ts)"),
-            "priority_segment": priority_segment(),
-            "channel_segment": channel_segment(),
-            "case_complexity": complexity(),
-        }
-    )
-    measures = _CASE_MEASURES | (_HANDLE_MEASURES if "handle_seconds_capped" in cases.columns else {})
-    return described.withColumns({name: F.expr(value) for name, value in measures.items()})
+    return parsed_once.withColumn("report_date", F.expr("DATE(created_ts)"))
+
+
+def as_facts(cases: DataFrame) -> DataFrame:
+    """Add to cases with a day their ``week_start``, and the segments and measures that their columns allow."""
+    descriptions = {
+        "week_start": ({"report_date"}, week_start("report_date")),
+        "priority_segment": ({"priority"}, priority_segment()),
+        "channel_segment": ({"channel"}, channel_segment()),
+        "case_complexity": ({"issue_type", "priority"}, complexity()),
+    }
+    present = set(cases.columns)
+    described = {name: value for name, (sources, value) in descriptions.items() if sources <= present}
+    measures = {
+        name: F.expr(value)
+        for source, values in _MEASURES_BY_SOURCE.items()
+        if source in present or source in described
+        for name, value in values.items()
+    }
+    return cases.withColumns(described).withColumns(measures)
+
+
+def dated(cases: DataFrame) -> DataFrame:
+    """The cases or facts that have a day."""
+    return cases.where("report_date IS NOT NULL")
 
 
 def dated_facts(cases: DataFrame) -> DataFrame:
-    """The facts of the cases whose creation time is readable: the input of nearly every report."""
-    return case_facts(cases).where("created_ts IS NOT NULL")
+    """The facts of the typed or cleaned cases whose creation time is readable: the input of nearly every report."""
+    return as_facts(dated(with_day(cases)))
 
 
 def tally(facts: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:

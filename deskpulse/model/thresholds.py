@@ -7,9 +7,10 @@ the highest of the competing limits stands.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.operators.intervals import highest_in_force
 from deskpulse.operators.joins import join_on
 from deskpulse.policy import SLA_LIMITS
 
@@ -18,8 +19,6 @@ THRESHOLD_KEY = ("site_code", "priority")
 # The last day of a range that names no end.
 OPEN_END = date(2999, 12, 31)
 
-DEFAULT_LIMITS = {"warn_limit": float(SLA_LIMITS.warn), "bad_limit": float(SLA_LIMITS.bad)}
-
 
 def threshold_rules(thresholds: DataFrame) -> DataFrame:
     """The rows that name a site and a priority, with open ends closed, NaN as null, and ``is_valid``."""
@@ -34,50 +33,21 @@ def threshold_rules(thresholds: DataFrame) -> DataFrame:
     )
 
 
-def _ranges(thresholds: DataFrame) -> DataFrame:
-    """The valid rules, with ``warn_limit`` and ``bad_limit`` reading a missing value as the default."""
-    return threshold_rules(thresholds).where("is_valid").selectExpr(
-        "*",
-        f"coalesce(warn_threshold_pct, {SLA_LIMITS.warn}) AS warn_limit",
-        f"coalesce(bad_threshold_pct, {SLA_LIMITS.bad}) AS bad_limit",
-    )
-
-
-def _highest_limits() -> list[Column]:
-    limits = ("warn_threshold_pct", "bad_threshold_pct", *DEFAULT_LIMITS)
-    return [F.expr(f"max({limit}) AS {limit}") for limit in limits]
-
-
 def threshold_periods(thresholds: DataFrame) -> DataFrame:
-    """Periods ``[period_start, period_end)`` that don't overlap, with the highest limits in force.
-
-    Rules with the same range are merged first. So the work per site and priority is bounded by the
-    number of different dates, however many rows repeat them.
-    """
-    ranges = _ranges(thresholds).groupBy(*THRESHOLD_KEY, "first_day", "last_day").agg(*_highest_limits())
-    in_order = Window.partitionBy(*THRESHOLD_KEY).orderBy("period_start")
-    periods = (
-        _ranges(thresholds)
-        .selectExpr(*THRESHOLD_KEY, "explode(array(first_day, date_add(last_day, 1))) AS period_start")
-        .distinct()
-        .withColumn("period_end", F.lead("period_start").over(in_order))
-    )
-    covered = join_on(periods, ranges, THRESHOLD_KEY, "inner", also="period_start BETWEEN first_day AND last_day")
-    return covered.groupBy(*THRESHOLD_KEY, "period_start", "period_end").agg(*_highest_limits())
+    """The valid rules as periods from ``first_day`` to ``last_day`` that don't overlap. See ``with_limits``."""
+    limits = {
+        "warn_limit": F.coalesce("warn_threshold_pct", F.lit(SLA_LIMITS.warn)),
+        "bad_limit": F.coalesce("bad_threshold_pct", F.lit(SLA_LIMITS.bad)),
+    }
+    rules = threshold_rules(thresholds).where("is_valid").withColumns(limits)
+    return highest_in_force(rules, THRESHOLD_KEY, ["warn_threshold_pct", "bad_threshold_pct", *limits])
 
 
-def with_limits(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add the limits in force for each row's site, priority and ``report_date``, multiplying no row.
+def with_limits(rows: DataFrame, thresholds: DataFrame, day: str = "report_date") -> DataFrame:
+    """Add the limits in force for each row's site, priority and day, multiplying no row.
 
     ``warn_threshold_pct`` and ``bad_threshold_pct`` are the highest stated values, or null.
     ``warn_limit`` and ``bad_limit`` are what a status is judged by, and fall back on the defaults.
     """
-    in_period = "report_date >= period_start AND report_date < period_end"
-    joined = join_on(rows, threshold_periods(thresholds), THRESHOLD_KEY, also=in_period)
-    return joined.drop("period_start", "period_end").fillna(DEFAULT_LIMITS)
-
-
-def limits_on(thresholds: DataFrame, day: date) -> DataFrame:
-    """The highest limits in force on one day, for each site and priority that has any."""
-    in_force = _ranges(thresholds).where(f"DATE '{day}' BETWEEN first_day AND last_day")
-    return in_force.groupBy(*THRESHOLD_KEY).agg(*_highest_limits())
+    joined = join_on(rows, threshold_periods(thresholds), THRESHOLD_KEY, also=f"{day} BETWEEN first_day AND last_day")
+    return joined.drop("first_day", "last_day").fillna({"warn_limit": SLA_LIMITS.warn, "bad_limit": SLA_LIMITS.bad})

@@ -1,4 +1,8 @@
-"""Exact order statistics without sorting the data."""
+"""Exact order statistics of integers, without sorting the data.
+
+A quantile is the value at zero-based position ``floor(quantile * (n - 1))`` among n values, never
+an interpolation. Nulls are skipped.
+"""
 
 from collections.abc import Sequence
 from decimal import Decimal
@@ -8,36 +12,55 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators.joins import join_on
 
+_SINGLE_UP_TO = 50_000
 
-def quantile_position(quantile: Decimal | float, count: str) -> str:
-    """SQL for a quantile's zero-based position among ``count`` sorted values, in exact arithmetic."""
+
+def value_bucket(value: str) -> Column:
+    """One of under 110,000 ordered buckets for all 64-bit integers.
+
+    Values up to 50,000 have a bucket each. Larger ones share theirs with those within 1% of them.
+    """
+    shared = f"BIGINT(signum({value}) * ({_SINGLE_UP_TO} + 100 * ln(abs(DOUBLE({value})))))"
+    return F.expr(f"IF({value} BETWEEN -{_SINGLE_UP_TO} AND {_SINGLE_UP_TO}, {value}, {shared})")
+
+
+def _exact(quantile: Decimal | float) -> Decimal:
     if not 0 <= quantile <= 1:
         raise ValueError(f"a quantile lies between 0 and 1, got {quantile}")
-    return f"CAST(floor({Decimal(str(quantile)):f} * ({count} - 1)) AS BIGINT)"
+    return Decimal(str(quantile))
+
+
+def quantile_position(quantile: Decimal | float, count: str) -> str:
+    """SQL for a quantile's zero-based position among ``count`` sorted values, in exact arithmetic."""
+    return f"CAST(floor({_exact(quantile):f} * ({count} - 1)) AS BIGINT)"
 
 
-def magnitude_bucket(value: str, resolution: int) -> Column:
-    """An order-preserving bucket whose values differ by about one part in ``resolution``.
+def overall_quantile(rows: DataFrame, value: str, quantile: Decimal | float) -> int | None:
+    """The quantile of all rows; None without values.
 
-    All 64-bit integers fit into fewer than ``88 * resolution`` buckets.
+    One pass counts the buckets. That settles it, unless the position falls into a bucket of several values.
     """
-    return F.expr(f"CAST(signum({value}) * log1p(abs(CAST({value} AS DOUBLE))) * {resolution} AS BIGINT)")
-
+    histogram = rows.groupBy(value_bucket(value)).agg(F.count(value).alias("weight"), F.min(value), F.max(value))
+    buckets = sorted(histogram.where("weight > 0").collect())
+    position = int(_exact(quantile) * (sum(bucket.weight for bucket in buckets) - 1))
+    for _, weight, lowest, highest in buckets:
+        if position < weight:
+            return lowest if lowest == highest else group_quantiles(rows, value, quantile, by=[]).first()[value]
+        position -= weight
+    return None
 
-def lower_quantile(rows: DataFrame, value: str, quantile: Decimal | float, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the integer at zero-based position ``floor(quantile * (n - 1))`` of its n values.
 
-    Returns ``by`` and ``value``. Nulls are skipped, and a group without values has no row.
+def group_quantiles(rows: DataFrame, value: str, quantile: Decimal | float, by: Sequence[str]) -> DataFrame:
+    """The columns ``by`` and each group's quantile as ``value``. A group without values has no row.
 
-    The values are first counted. Running totals over magnitude buckets find the bucket that holds
-    the position, and running totals inside that bucket find the value. So a task sees under 88,000
-    buckets of a group, and then only the distinct integers within 0.1% of the answer.
+    Running totals over a group's buckets find the one that holds the position, and running totals
+    over that bucket's distinct values find the value.
     """
     counts = (
         rows.groupBy(*by, value)
         .agg(F.count(value).alias("weight"))
         .where("weight > 0")
-        .withColumn("bucket", magnitude_bucket(value, resolution=1000))
+        .withColumn("bucket", value_bucket(value))
     )
     buckets = (
         counts.groupBy(*by, "bucket")

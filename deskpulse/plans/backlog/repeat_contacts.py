@@ -7,6 +7,7 @@ from deskpulse.functions.ratios import percent
 from deskpulse.functions.times import SECONDS_PER_HOUR, seconds_between
 from deskpulse.operators.joins import join_on
 from deskpulse.sources.warehouse import Warehouse
+from deskpulse.storage.scratch import materialize
 
 _TOPIC = ("customer_id", "issue_type")
 
@@ -31,7 +32,8 @@ def _follow_ups(contacts: DataFrame, horizon: int) -> DataFrame:
 def repeat_rates(facts: DataFrame, within_hours: int = 168) -> DataFrame:
     """Per site and open flag: the cases followed by another of the same customer and issue, at any site."""
     moment = seconds_between("TIMESTAMP_NTZ '0001-01-01'", "created_ts")
-    contacts = facts.where("customer_id IS NOT NULL").withColumn("moment", moment)
+    named = facts.where("customer_id IS NOT NULL")
+    contacts = materialize(named.select(*_TOPIC, moment.alias("moment"), "site_code", "is_open_case"), "contacts")
     follow_ups = _follow_ups(contacts, within_hours * SECONDS_PER_HOUR)
     return (
         join_on(contacts, follow_ups, [*_TOPIC, "moment"])
@@ -47,4 +49,4 @@ def repeat_rates(facts: DataFrame, within_hours: int = 168) -> DataFrame:
 
 def repeat_contact_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more often customers return about the same issue when their case was left open."""
-    return repeat_rates(Warehouse(spark, data_dir).facts(carry=[*_TOPIC, "site_code", "resolved_at"]))
+    return repeat_rates(Warehouse(spark, data_dir).facts())

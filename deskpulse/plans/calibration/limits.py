@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.ratios import percent
 from deskpulse.model.facts import tally
-from deskpulse.model.thresholds import DEFAULT_LIMITS, THRESHOLD_KEY, limits_on
-from deskpulse.operators.joins import join_on
+from deskpulse.model.thresholds import THRESHOLD_KEY, with_limits
 from deskpulse.operators.quantiles import quantile_position
 from deskpulse.operators.series import with_earlier
 from deskpulse.policy import AS_OF, SLA_LIMITS
@@ -84,18 +83,14 @@ def propose_limits(
         .agg(F.sort_array(F.collect_list("rate")).alias("rates"), F.count("*").alias("observed_days"))
         .where(F.col("observed_days") >= min_days)
     )
-    return (
-        join_on(histories, limits_on(thresholds, today), THRESHOLD_KEY)
-        .fillna(DEFAULT_LIMITS)
-        .selectExpr(
-            *THRESHOLD_KEY,
-            "observed_days",
-            f"rates[{quantile_position(warn_quantile, 'observed_days')}] AS proposed_warn_pct",
-            f"rates[{quantile_position(bad_quantile, 'observed_days')}] AS proposed_bad_pct",
-            "warn_limit AS current_warn_pct",
-            "bad_limit AS current_bad_pct",
-            "BIGINT(size(filter(rates, rate -> rate >= bad_limit))) AS days_red_now",
-        )
+    return with_limits(histories, thresholds, day=f"DATE '{today}'").selectExpr(
+        *THRESHOLD_KEY,
+        "observed_days",
+        f"rates[{quantile_position(warn_quantile, 'observed_days')}] AS proposed_warn_pct",
+        f"rates[{quantile_position(bad_quantile, 'observed_days')}] AS proposed_bad_pct",
+        "warn_limit AS current_warn_pct",
+        "bad_limit AS current_bad_pct",
+        "BIGINT(size(filter(rates, rate -> rate >= bad_limit))) AS days_red_now",
     )
 
 

@@ -74,5 +74,5 @@ def agent_time_factors(capped_facts: DataFrame, penalty: float = 10) -> DataFram
 
 def mix_adjusted_agent_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's handle time relative to peers who were given the same channels and complexity."""
-    facts = Warehouse(spark, data_dir).capped_facts(["channel", "issue_type", "priority", "agent_id"])
+    facts = Warehouse(spark, data_dir).capped_facts("channel", "issue_type", "priority", "agent_id")
     return agent_time_factors(facts)

@@ -2,7 +2,7 @@
 
 One Spark job per trimming step would take dozens of passes. Instead each group is summarised in a
 bounded number of value buckets with exact sums, and a task trims whole buckets for as long as the
-limit falls between two of them. Below ``exact_below`` seconds every bucket is a single value, so real
+limit falls between two of them. Up to many hours of handle time a bucket is a single value, so real
 data settles in one pass. A group whose limit cuts through a bucket goes on in another pass, over its
 values up to that limit.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.segments import channel_segment
 from deskpulse.operators.joins import join_on
-from deskpulse.operators.quantiles import magnitude_bucket
+from deskpulse.operators.quantiles import value_bucket
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.scratch import materialize
 
@@ -29,19 +29,15 @@ _OUTCOME = """struct<cases: bigint, kept_cases: bigint, steps: int, settled: boo
     mean_seconds: double, stddev_seconds: double>"""
 
 
-def _bucket_summaries(values: DataFrame, exact_below: int) -> DataFrame:
+def _bucket_summaries(values: DataFrame) -> DataFrame:
     """Per group, ``buckets``: its sorted buckets' bounds, counts and sums, as one text of integers."""
-    is_small = F.col("seconds").between(-exact_below, exact_below)
     high, low = f"CAST(seconds DIV {_BASE} AS DECIMAL(10, 0))", f"CAST(seconds % {_BASE} AS DECIMAL(10, 0))"
     sums = ("CAST(seconds AS DECIMAL(20, 0))", f"{high} * {high}", f"{high} * {low}", f"{low} * {low}")
     summary = f"concat_ws(' ', min(seconds), max(seconds), count(*), {', '.join(f'sum({term})' for term in sums)})"
     return (
-        values.groupBy(
-            *_GROUP,
-            F.when(is_small, F.col("seconds")).alias("exact_value"),
-            magnitude_bucket("seconds", resolution=100).alias("magnitude"),
-        )
-        .agg(F.expr(summary).alias("bucket"))
+        values.groupBy(*_GROUP, value_bucket("seconds"))
+        .agg(F.expr(summary).alias("bucket"), F.count("seconds").alias("measured"))
+        .where("measured > 0")
         .groupBy(*_GROUP)
         .agg(F.collect_list("bucket").alias("buckets"))
     )
@@ -72,13 +68,12 @@ def _trim(buckets: str, deviations: int) -> Column:
     return F.udf(trim, _OUTCOME, useArrow=True)(buckets)
 
 
-def trimmed_limits(cases: DataFrame, deviations: int = 3, exact_below: int = 100_000) -> DataFrame:
+def trimmed_limits(cases: DataFrame, deviations: int = 3) -> DataFrame:
     """Per site and channel segment: what is left once no handle time exceeds the mean by so many deviations."""
-    values = cases.select("site_code", channel_segment().alias("channel_segment"), F.col("handle_seconds").alias("seconds"))
-    values = values.where("seconds IS NOT NULL")
+    values = cases.withColumns({"channel_segment": channel_segment(), "seconds": F.col("handle_seconds")})
     passes, remaining = [], values
     while True:
-        trimmed = _bucket_summaries(remaining, exact_below).select(*_GROUP, _trim("buckets", deviations).alias("outcome"))
+        trimmed = _bucket_summaries(remaining).select(*_GROUP, _trim("buckets", deviations).alias("outcome"))
         passes.append(materialize(trimmed.select(*_GROUP, "outcome.*"), "trimming_pass"))
         unsettled = passes[-1].where("NOT settled").select(*_GROUP, "ceiling")
         if unsettled.isEmpty():

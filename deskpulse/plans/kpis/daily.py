@@ -30,8 +30,8 @@ SNAPSHOT_SCHEMA = """created_date DATE, site_code STRING, total_cases BIGINT, p1
     sla_breach_pct DOUBLE, sla_status STRING, avg_handle_seconds DOUBLE, avg_first_response_seconds DOUBLE,
     open_cases BIGINT, open_case_pct DOUBLE, backlog_status STRING"""
 
-# The raw columns that the snapshot reads besides the case key and the handle time.
-SNAPSHOT_INPUTS = ("site_code", "priority", "first_response_seconds", "resolved_at", "sla_breached")
+# The case columns that the snapshot reads besides the day and the handle time.
+SNAPSHOT_INPUTS = ("site_code", "priority", "first_response_seconds", "is_open_case", "sla_breached")
 
 
 def snapshot_shares() -> dict[str, Column]:
@@ -99,14 +99,14 @@ def clean_cases(
 
 def site_day_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dashboard's daily table per site, with its SLA and backlog bands."""
-    facts = Warehouse(spark, data_dir).capped_facts(SNAPSHOT_INPUTS)
+    facts = Warehouse(spark, data_dir).capped_facts(*SNAPSHOT_INPUTS)
     return OutputFolder.at(spark, output_dir).write_table(SNAPSHOT, snapshot(facts))
 
 
 def agent_day_productivity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the daily table per agent with team and manager, as Parquet and as ordered CSV."""
     warehouse = Warehouse(spark, data_dir)
-    table = agent_productivity(warehouse.capped_facts(["sla_breached", "agent_id"]), warehouse.roster())
+    table = agent_productivity(warehouse.capped_facts("sla_breached", "agent_id"), warehouse.roster())
     output = OutputFolder.at(spark, output_dir)
     written = output.write_table(AGENT_PRODUCTIVITY, table)
     export_csv(output, AGENT_PRODUCTIVITY, written)

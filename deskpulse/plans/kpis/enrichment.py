@@ -6,23 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.functions.segments import tenure_segment
 from deskpulse.model.cases import cap_handle, first_pulls, typed, with_durations
-from deskpulse.model.facts import case_facts
+from deskpulse.model.facts import as_facts, with_day
 from deskpulse.model.roster import with_agent_attributes
 from deskpulse.model.thresholds import with_limits
 from deskpulse.policy import AS_OF
-from deskpulse.sources.schemas import CASE_FILE
 from deskpulse.sources.warehouse import Warehouse
 
-_INPUTS = tuple(column for column in CASE_FILE.columns if column != "sla_target_seconds")
-
 
 def enrich(raw: DataFrame, roster: DataFrame, thresholds: DataFrame, as_of: datetime) -> DataFrame:
     """The cleaned cases with their agent's attributes, the thresholds in force on their day, and three segments.
 
     Neither repeated roster ids nor overlapping thresholds multiply a case.
     """
-    cases = with_durations(cap_handle(typed(first_pulls(raw, carry=_INPUTS))), as_of)
-    staffed = with_agent_attributes(case_facts(cases), roster, "team", "manager", "tenure_months")
+    cases = with_durations(cap_handle(typed(first_pulls(raw))), as_of)
+    staffed = with_agent_attributes(as_facts(with_day(cases)), roster, "team", "manager", "tenure_months")
     return with_limits(staffed, thresholds).select(
         "row_id",
         "case_id",

@@ -39,4 +39,4 @@ def productivity_rank(facts: DataFrame, roster: DataFrame) -> DataFrame:
 def kpi_productivity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents ranked by handled cases within their day, site and team, with handle time and breach rate."""
     warehouse = Warehouse(spark, data_dir)
-    return productivity_rank(warehouse.capped_facts(["site_code", "sla_breached", "agent_id"]), warehouse.roster())
+    return productivity_rank(warehouse.capped_facts("site_code", "sla_breached", "agent_id"), warehouse.roster())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.text import is_blank
 from deskpulse.model.cases import with_durations
-from deskpulse.model.facts import SITE_DAY, case_facts, tally
+from deskpulse.model.facts import SITE_DAY, as_facts, tally, with_day
 from deskpulse.operators.quantiles import quantile_position
 from deskpulse.plans.kpis.daily import snapshot_shares
 from deskpulse.policy import AS_OF, HANDLE_CAP_QUANTILE, MAX_UNREADABLE_TIME_PCT
@@ -59,16 +59,12 @@ def raw_counters(raw: DataFrame) -> dict[str, int]:
     return counts.first().asDict()
 
 
-def site_day_findings(cases: DataFrame, *within: str) -> DataFrame:
-    """The tally of cases with durations per ``within``, day and site, with what the checks look for.
-
-    Undated cases are tallied under a null day.
-    """
+def site_day_findings(facts: DataFrame, *within: str) -> DataFrame:
+    """The tally of dated and undated facts with durations per ``within``, day and site, with what the checks need."""
     return tally(
-        case_facts(cases),
+        facts,
         *within,
         *SITE_DAY,
-        without_duration=F.expr("count_if(resolution_seconds IS NULL)"),
         invalid_durations=F.sum("invalid_duration_flag"),
         timed_cases=F.count("handle_seconds"),
         negative_cases=F.expr("count_if(handle_seconds < 0)"),
@@ -77,11 +73,11 @@ def site_day_findings(cases: DataFrame, *within: str) -> DataFrame:
 
 def case_counters(findings: DataFrame, *within: str) -> DataFrame:
     """The audit's and the checks' counters from ``site_day_findings``: one row, or one per ``within`` group."""
-    site_days = findings.withColumns(snapshot_shares())
     in_range = "sla_breach_pct BETWEEN 0 AND 100 AND open_case_pct BETWEEN 0 AND 100"
-    sums = {
+    terms = {
         "clean_case_rows": "total_cases",
-        "clean_missing_resolution_seconds": "without_duration",
+        # A case lacks its resolution time exactly if its duration is invalid.
+        "clean_missing_resolution_seconds": "invalid_durations",
         "clean_invalid_duration_flag": "invalid_durations",
         "open_case_count": "open_cases",
         "undated_cases": "IF(report_date IS NULL, total_cases, 0)",
@@ -90,7 +86,8 @@ def case_counters(findings: DataFrame, *within: str) -> DataFrame:
         "timed_cases": "timed_cases",
         "negative_cases": "negative_cases",
     }
-    totals = site_days.groupBy(*within).agg(*[F.expr(f"coalesce(sum({v}), 0) AS {k}") for k, v in sums.items()])
+    sums = [F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in terms.items()]
+    totals = findings.withColumns(snapshot_shares()).groupBy(*within).agg(*sums)
     # Capping makes no value negative unless the cap itself is, and then it makes all of them so.
     cap_is_negative = f"negative_cases > {quantile_position(HANDLE_CAP_QUANTILE, 'timed_cases')}"
     negative_when_capped = F.expr(f"IF({cap_is_negative}, timed_cases, negative_cases)")
@@ -152,9 +149,10 @@ def write_decision(output: OutputFolder, publish_allowed: bool) -> None:
 
 
 def _inspect(warehouse: Warehouse, as_of: datetime = AS_OF) -> tuple[Counters, Arrival]:
+    facts = as_facts(with_day(with_durations(warehouse.cases(), as_of)))
     cases, raw, arrival = in_parallel(
         warehouse.spark,
-        lambda: case_counters(site_day_findings(with_durations(warehouse.cases(), as_of))).first().asDict(),
+        lambda: case_counters(site_day_findings(facts)).first().asDict(),
         lambda: raw_counters(warehouse.table("cases_raw")),
         lambda: logged_arrival(warehouse.table("deliveries")),
     )

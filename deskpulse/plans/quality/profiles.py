@@ -136,4 +136,4 @@ def case_defect_list(
 
 def outlier_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often handle times exceed the cap per day and channel, and how much time capping hides."""
-    return outlier_rates(Warehouse(spark, data_dir).capped_facts(["channel"]))
+    return outlier_rates(Warehouse(spark, data_dir).capped_facts("channel"))

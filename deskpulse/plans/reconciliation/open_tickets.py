@@ -18,7 +18,8 @@ def ticket_disagreements(versions: DataFrame, open_tickets: DataFrame) -> DataFr
     known = versions.withColumn("snapshot_dates", all_dates).selectExpr(
         "case_id", "site_code", f"filter(snapshot_dates, day -> {unresolved}) AS open_on"
     )
-    listed = open_tickets.where("case_id != ''").groupBy("case_id").agg(F.collect_set("snapshot_date").alias("listed_on"))
+    named = open_tickets.where("case_id != ''")
+    listed = named.groupBy("case_id").agg(F.collect_set("snapshot_date").alias("listed_on"))
     findings = """stack(3,
         'listed_unknown', IF(open_on IS NULL, listed_on, NULL),
         'listed_not_open', array_except(listed_on, open_on),

@@ -12,6 +12,7 @@ from deskpulse.operators.dedupe import first_per_key, last_per_key
 from deskpulse.operators.joins import join_on
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
+from deskpulse.storage.scratch import materialize
 
 STRATUM = ("week_start", "site_code", "case_complexity")
 
@@ -33,9 +34,10 @@ def draw_sample(facts: DataFrame, size: int = 3, seed: int = 42) -> DataFrame:
     The cases with the lowest seeded hash of their row id win, so the draw doesn't depend on how the
     rows are split. Each map task forwards only its own best ``size`` per stratum.
     """
+    cases = materialize(facts.select(*STRATUM, "row_id", "case_id"), "review_candidates")
     lottery = Window.partitionBy(*STRATUM).orderBy(F.xxhash64(F.lit(seed), "row_id"), "row_id")
-    draws = facts.withColumn("draw_no", F.row_number().over(lottery)).where(F.col("draw_no") <= size)
-    strata = facts.groupBy(*STRATUM).agg(F.count("*").alias("stratum_cases"))
+    draws = cases.withColumn("draw_no", F.row_number().over(lottery)).where(F.col("draw_no") <= size)
+    strata = cases.groupBy(*STRATUM).agg(F.count("*").alias("stratum_cases"))
     weight = mean("stratum_cases", f"least(stratum_cases, {size:d})")
     return join_on(draws, strata, STRATUM).select(
         *STRATUM, "draw_no", "stratum_cases", weight.alias("sample_weight"), "row_id", "case_id"
@@ -88,7 +90,7 @@ def audit_breach_rates(facts: DataFrame, qa_reviews: DataFrame, z: float = 1.96)
 
 def weekly_qa_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the weekly review list: three random cases from every site and complexity class."""
-    sample = draw_sample(Warehouse(spark, data_dir).facts(carry=["site_code", "issue_type", "priority"]))
+    sample = draw_sample(Warehouse(spark, data_dir).facts())
     return OutputFolder.at(spark, output_dir).write_table("review_list", sample)
 
 

@@ -80,7 +80,7 @@ def complex_coverage(capped_facts: DataFrame, roster: DataFrame) -> DataFrame:
 
 def weekday_staffing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's volume, variability, workload and staffing by day of the week, weekends included."""
-    return weekday_profile(Warehouse(spark, data_dir).capped_facts(["site_code", "agent_id"]))
+    return weekday_profile(Warehouse(spark, data_dir).capped_facts("site_code", "agent_id"))
 
 
 def team_workload_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +92,5 @@ def team_workload_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def complex_case_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who handles each site's complex cases by tenure, and with what result."""
     warehouse = Warehouse(spark, data_dir)
-    facts = warehouse.capped_facts(["site_code", "issue_type", "priority", "sla_breached", "agent_id"])
+    facts = warehouse.capped_facts("site_code", "issue_type", "priority", "sla_breached", "agent_id")
     return complex_coverage(facts, warehouse.roster())

@@ -26,11 +26,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Submit independent actions together, so that one's last tasks don't leave the cluster idle.
 
     Results come back in order. All actions have ended by the time a failure is raised.
     """
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+    return tuple(future.result() for future in futures)

@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskpulse.errors import NotReadyError
 from deskpulse.functions.times import SECONDS_PER_HOUR, zoneless

@@ -15,8 +15,8 @@ def register_model_views(warehouse: Warehouse, as_of: datetime) -> None:
     roster = warehouse.roster()
     periods = threshold_periods(warehouse.table("sla_thresholds")).selectExpr(
         *THRESHOLD_KEY,
-        "period_start AS effective_start_dt",
-        "period_end - 1 AS effective_end_dt",
+        "first_day AS effective_start_dt",
+        "last_day AS effective_end_dt",
         "warn_threshold_pct",
         "bad_threshold_pct",
     )

@@ -1,15 +1,15 @@
 """The folder of loaded tables that the ready-made reports start from."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.model.cases import cap_handle, current_versions, first_pulls, typed
-from deskpulse.model.facts import dated_facts
+from deskpulse.model.facts import as_facts, dated, dated_facts, with_day
 from deskpulse.model.roster import roster_entries
 from deskpulse.sources.schemas import TABLE_SCHEMAS, FileLayout
 from deskpulse.storage import files
+from deskpulse.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -42,17 +42,22 @@ class Warehouse:
             return reader.parquet(f"{files.escape_glob(self.root)}/{{{name}.parquet}}")
         return reader.parquet(files.escape_glob(self.path(name)))
 
-    def cases(self, carry: Sequence[str] = ()) -> DataFrame:
-        """The typed cases, dated or not. See ``first_pulls`` for ``carry``."""
-        return typed(first_pulls(self.table("cases_raw"), carry=carry))
+    def cases(self) -> DataFrame:
+        """The typed cases, dated or not."""
+        return typed(first_pulls(self.table("cases_raw")))
 
-    def facts(self, carry: Sequence[str] = ()) -> DataFrame:
+    def facts(self) -> DataFrame:
         """The dated cases as facts."""
-        return dated_facts(self.cases(carry))
+        return dated_facts(self.cases())
 
-    def capped_facts(self, carry: Sequence[str]) -> DataFrame:
-        """The dated cases as facts with handle measures, capped over all cases."""
-        return dated_facts(cap_handle(self.cases([*carry, "handle_seconds"])))
+    def capped_facts(self, *columns: str) -> DataFrame:
+        """The dated cases as facts with handle measures, capped over all cases.
+
+        The cap takes a pass of its own. So the day, the handle time and the further case ``columns``
+        are stored first, and repeats are dropped only once.
+        """
+        cases = materialize(with_day(self.cases()).select("report_date", "handle_seconds", *columns), "cases")
+        return as_facts(dated(cap_handle(cases)))
 
     def current_versions(self) -> DataFrame:
         """The cases as they stand after all corrections."""

@@ -144,11 +144,17 @@ class KeyedTable(BatchedTable):
         """
         if self.is_new(batch):
             return self.upsert(rows, batch)
-        pairs = self._pair(rows, self.read_days_of(rows, batch), "left").where(f"old IS NULL OR ({update_if})")
-        for column in keep:
-            kept = F.expr(f"IF(old IS NULL, new.{column}, old.{column})")
-            pairs = pairs.withColumn("new", F.col("new").withField(column, kept))
-        return self._commit(self._differences(pairs), batch)
+        # Looking the keys up first lets a small batch filter the table in place, instead of shuffling it.
+        incoming = self._conform(rows).persist()
+        try:
+            stored = self.lookup(incoming.select(*self.keys), batch)
+            pairs = self._pair(incoming, stored, "left").where(f"old IS NULL OR ({update_if})")
+            for column in keep:
+                kept = F.expr(f"IF(old IS NULL, new.{column}, old.{column})")
+                pairs = pairs.withColumn("new", F.col("new").withField(column, kept))
+            return self._commit(self._differences(pairs), batch)
+        finally:
+            incoming.unpersist()
 
     def replace(self, rows: DataFrame, batch: int, scope: DataFrame | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the groups listed in ``scope``, or of the table without one."""

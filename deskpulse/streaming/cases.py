@@ -1,9 +1,12 @@
 """Dropping repeats across micro-batches, and the continuously cleaned case table."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from deskpulse.model.cases import CASE_KEY, cap_handle_at, first_pulls, typed
+from deskpulse.model.cases import CASE_KEY, CASE_TYPES, cap_handle_at, case_schema, first_pulls, typed
+from deskpulse.model.facts import SITE_DAY, dated, with_day
 from deskpulse.model.roster import with_agent_attributes
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
@@ -13,24 +16,59 @@ from deskpulse.streaming.job import StreamJob
 # A stream never sees all handle times, so it is told its cap: normally that of the last daily run.
 DEFAULT_CAP_SECONDS = 10_800
 
+_CLEANED_COLUMNS = (
+    "site_code",
+    "channel",
+    "issue_type",
+    "priority",
+    "created_ts",
+    "resolved_ts",
+    "is_open_case",
+    "first_response_seconds",
+    "handle_seconds_capped",
+    "sla_breached",
+    "agent_id",
+    "team",
+    "manager",
+)
+
 
 class SeenCases(KeyedTable):
-    """The first pull of every case so far, with the further columns that ``schema`` lists.
+    """The first pull of every case so far, with its day, the given typed ``columns`` and any ``added`` ones.
 
     ``dropDuplicates`` would keep whichever row is read first, send all copies of a case to one task,
     and hold every key in executor state for good. Here the lowest row id wins whenever it comes, and a
     batch is compared only with the stored cases of its own days.
     """
 
-    def __init__(self, output: OutputFolder, schema: str):
+    def __init__(self, output: OutputFolder, *columns: str, added: Sequence[str] = ()):
         identity = "row_id BIGINT, case_id STRING, created_at STRING, report_date DATE"
-        super().__init__(output, "cases", f"{identity}, {schema}", [*CASE_KEY, "report_date"], day="report_date")
+        schema = ", ".join([identity, case_schema(*columns), *added])
+        super().__init__(output, "cases", schema, [*CASE_KEY, "report_date"], day="report_date")
 
     def absorb(self, rows: DataFrame, batch: int) -> DataFrame:
         """Take in a micro-batch. Returns the cases that are new, and those that a lower row id displaced."""
         return self.merge(first_pulls(rows), batch, update_if="new.row_id < old.row_id")
 
 
+class DatedCaseStream(StreamJob, ABC):
+    """A job on the dated cases, of which it stores the given typed ``columns``."""
+
+    def __init__(self, output: OutputFolder, *columns: str):
+        super().__init__(output)
+        self.cases = SeenCases(output, "site_code", *columns)
+
+    def plan(self, raw: DataFrame) -> DataFrame:
+        return dated(with_day(typed(raw))).select(*self.cases.columns)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.revise(self.cases.absorb(rows, batch).select(*SITE_DAY), batch)
+
+    @abstractmethod
+    def revise(self, site_days: DataFrame, batch: int) -> None:
+        """Bring the results up to date for the site-days whose cases have changed."""
+
+
 class CleanCaseStream(StreamJob):
     """Keeps the cleaned case table current, with team and manager from a fixed roster."""
 
@@ -38,22 +76,18 @@ class CleanCaseStream(StreamJob):
         super().__init__(output)
         self.roster = roster
         self.cap_seconds = cap_seconds
-        self.cases = SeenCases(
-            output,
-            """site_code STRING, channel STRING, issue_type STRING, priority STRING, created_ts TIMESTAMP_NTZ,
-            resolved_ts TIMESTAMP_NTZ, is_open_case INT, first_response_seconds BIGINT, handle_seconds_capped BIGINT,
-            sla_breached BIGINT, agent_id STRING, team STRING, manager STRING""",
-        )
+        added = ("handle_seconds_capped BIGINT", "team STRING", "manager STRING")
+        self.cases = SeenCases(output, *[column for column in _CLEANED_COLUMNS if column in CASE_TYPES], added=added)
 
     def plan(self, raw: DataFrame) -> DataFrame:
-        cases = cap_handle_at(typed(raw), self.cap_seconds).withColumn("report_date", F.expr("DATE(created_ts)"))
-        return cases.select(*[column for column in self.cases.columns if column not in ("team", "manager")])
+        cases = with_day(cap_handle_at(typed(raw), self.cap_seconds))
+        return cases.select(*[column for column in self.cases.columns if column in cases.columns])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.cases.absorb(with_agent_attributes(rows, self.roster, "team", "manager"), batch)
 
     def result(self) -> DataFrame:
-        return self.cases.read().drop("created_at", "report_date")
+        return self.cases.read().select("row_id", "case_id", *_CLEANED_COLUMNS)
 
 
 def stream_clean_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.functions.ratios import mean
 from deskpulse.functions.segments import share_status
-from deskpulse.model.cases import typed
-from deskpulse.model.facts import SITE_DAY, dated_facts, measure_schema, tally
+from deskpulse.model.facts import SITE_DAY, as_facts, tally
 from deskpulse.plans.kpis.sla import sla_breach
 from deskpulse.policy import BACKLOG_LIMITS, SLA_LIMITS
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
 from deskpulse.storage.tables import KeyedTable
-from deskpulse.streaming.cases import SeenCases
-from deskpulse.streaming.job import StreamJob
+from deskpulse.streaming.cases import DatedCaseStream
 
-_COUNTS = ("total_cases", "p1_cases", "breached_cases", "open_cases")
+_SITE_DAY_SCHEMA = """report_date DATE, site_code STRING, total_cases BIGINT, p1_cases BIGINT, breached_cases BIGINT,
+    open_cases BIGINT, avg_first_response_seconds DOUBLE, sla_status STRING, backlog_status STRING"""
 
+_SLA_SCHEMA = """report_date DATE, site_code STRING, priority_segment STRING, total_cases BIGINT,
+    sla_breach_pct DOUBLE, sla_status STRING"""
 
-def _site_day_kpis(facts: DataFrame) -> DataFrame:
-    return tally(facts, *SITE_DAY).withColumns(
+
+def _site_day_kpis(cases: DataFrame) -> DataFrame:
+    return tally(as_facts(cases), *SITE_DAY).withColumns(
         {
             "avg_first_response_seconds": mean("response_sum", "response_count"),
             "sla_status": share_status("breached_cases", "total_cases", SLA_LIMITS),
@@ -27,48 +29,33 @@ def _site_day_kpis(facts: DataFrame) -> DataFrame:
     )
 
 
-class SiteDayStream(StreamJob):
+class SiteDayStream(DatedCaseStream):
     """Keeps each site-day's counts, mean first response and two status bands current."""
 
     def __init__(self, output: OutputFolder):
-        super().__init__(output)
-        self.cases = SeenCases(output, f"site_code STRING, {measure_schema(*_COUNTS, 'response_count', 'response_sum')}")
-        schema = f"""report_date DATE, site_code STRING, {measure_schema(*_COUNTS)},
-            avg_first_response_seconds DOUBLE, sla_status STRING, backlog_status STRING"""
-        self.site_days = KeyedTable(output, "site_day_kpis", schema, SITE_DAY, day="report_date")
-
-    def plan(self, raw: DataFrame) -> DataFrame:
-        return dated_facts(typed(raw)).select(*self.cases.columns)
+        super().__init__(output, "priority", "first_response_seconds", "sla_breached", "is_open_case")
+        self.kpis = KeyedTable(output, "site_day_kpis", _SITE_DAY_SCHEMA, SITE_DAY, day="report_date")
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        touched = self.cases.absorb(rows, batch).select(*SITE_DAY)
-        self.site_days.refresh(_site_day_kpis, self.cases, touched, batch)
+    def revise(self, site_days: DataFrame, batch: int) -> None:
+        self.kpis.refresh(_site_day_kpis, self.cases, site_days, batch)
 
     def result(self) -> DataFrame:
-        return self.site_days.read().withColumnRenamed("report_date", "created_date")
+        return self.kpis.read().withColumnRenamed("report_date", "created_date")
 
 
-class SlaStatusStream(StreamJob):
+class SlaStatusStream(DatedCaseStream):
     """Keeps the SLA KPI current. Late cases are judged by the limits of their own day."""
 
     def __init__(self, output: OutputFolder, thresholds: DataFrame):
-        super().__init__(output)
+        super().__init__(output, "priority", "sla_breached")
         self.thresholds = thresholds
-        counts = measure_schema("total_cases", "breached_cases")
-        self.cases = SeenCases(output, f"site_code STRING, priority STRING, {counts}")
-        schema = """report_date DATE, site_code STRING, priority_segment STRING, total_cases BIGINT,
-            sla_breach_pct DOUBLE, sla_status STRING"""
-        self.statuses = KeyedTable(output, "sla_status", schema, [*SITE_DAY, "priority_segment"], day="report_date")
-
-    def plan(self, raw: DataFrame) -> DataFrame:
-        return dated_facts(typed(raw)).select(*self.cases.columns)
+        self.kpis = KeyedTable(output, "sla_status", _SLA_SCHEMA, [*SITE_DAY, "priority_segment"], day="report_date")
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        touched = self.cases.absorb(rows, batch).select(*SITE_DAY)
-        self.statuses.refresh(lambda facts: sla_breach(facts, self.thresholds), self.cases, touched, batch)
+    def revise(self, site_days: DataFrame, batch: int) -> None:
+        self.kpis.refresh(lambda cases: sla_breach(as_facts(cases), self.thresholds), self.cases, site_days, batch)
 
     def result(self) -> DataFrame:
-        return self.statuses.read()
+        return self.kpis.read()
 
 
 def stream_site_day_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import hour_start
-from deskpulse.model.cases import typed
-from deskpulse.model.facts import SITE_DAY, dated_facts, measure_schema, tally
+from deskpulse.model.facts import SITE_DAY, as_facts, tally
 from deskpulse.plans.kpis.response import RESPONSE_SERIES, with_response_trend
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
 from deskpulse.storage.tables import KeyedTable
-from deskpulse.streaming.cases import SeenCases
-from deskpulse.streaming.job import StreamJob
+from deskpulse.streaming.cases import DatedCaseStream
 
 _SITE_HOUR = (*SITE_DAY, "hour_start")
 _SEGMENT_DAY = (*SITE_DAY, "channel_segment")
@@ -19,7 +17,9 @@ _SEGMENT_DAY = (*SITE_DAY, "channel_segment")
 
 def _hourly_response(cases: DataFrame) -> DataFrame:
     return (
-        cases.where("channel_segment = 'realtime'")
+        as_facts(cases)
+        .where("channel_segment = 'realtime' AND contains(created_at, ':')")
+        .withColumn("hour_start", hour_start("created_ts"))
         .groupBy(*_SITE_HOUR)
         .agg(
             F.count("*").alias("total_cases"),
@@ -30,27 +30,20 @@ def _hourly_response(cases: DataFrame) -> DataFrame:
     )
 
 
-class HourlyResponseStream(StreamJob):
+class HourlyResponseStream(DatedCaseStream):
     """Keeps the chat and phone volume and first response of each site and clock hour current.
 
-    Cases of other channels are stored too, because their repeats must not count whatever channel they name.
+    Cases that were exported with a date only belong to no hour.
     """
 
     def __init__(self, output: OutputFolder):
-        super().__init__(output)
-        hour = "hour_start TIMESTAMP_NTZ, site_code STRING"
-        self.cases = SeenCases(output, f"{hour}, channel_segment STRING, first_response_seconds BIGINT")
-        schema = f"""report_date DATE, {hour}, total_cases BIGINT, measured_cases BIGINT, avg_frt_sec DOUBLE,
-            max_frt_sec BIGINT"""
+        super().__init__(output, "channel", "created_ts", "first_response_seconds")
+        schema = """report_date DATE, hour_start TIMESTAMP_NTZ, site_code STRING, total_cases BIGINT,
+            measured_cases BIGINT, avg_frt_sec DOUBLE, max_frt_sec BIGINT"""
         self.hours = KeyedTable(output, "hourly_response", schema, _SITE_HOUR, day="report_date")
 
-    def plan(self, raw: DataFrame) -> DataFrame:
-        with_time_of_day = dated_facts(typed(raw.where(F.col("created_at").contains(":"))))
-        return with_time_of_day.withColumn("hour_start", hour_start("created_ts")).select(*self.cases.columns)
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        touched = self.cases.absorb(rows, batch).select(*_SITE_HOUR)
-        self.hours.refresh(_hourly_response, self.cases, touched, batch)
+    def revise(self, site_days: DataFrame, batch: int) -> None:
+        self.hours.refresh(_hourly_response, self.cases, site_days, batch)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("report_date")
@@ -60,7 +53,7 @@ def _raised_signals(segment_days: DataFrame) -> DataFrame:
     return with_response_trend(segment_days).where("frt_signal != 'normal'")
 
 
-class ResponseAlertStream(StreamJob):
+class ResponseAlertStream(DatedCaseStream):
     """Keeps the days whose first response is at watch or alert.
 
     A late row also moves the average of the days after its own. So its whole series is judged anew,
@@ -68,21 +61,16 @@ class ResponseAlertStream(StreamJob):
     """
 
     def __init__(self, output: OutputFolder):
-        super().__init__(output)
-        series = "site_code STRING, channel_segment STRING"
-        totals = f"{series}, {measure_schema('response_count', 'response_sum')}"
-        signal = f"report_date DATE, {series}, avg_frt_sec DOUBLE, frt_7d_ma DOUBLE, frt_signal STRING"
-        self.cases = SeenCases(output, totals)
-        self.days = KeyedTable(output, "response_days", f"report_date DATE, {totals}", _SEGMENT_DAY, day="report_date")
+        super().__init__(output, "channel", "first_response_seconds")
+        key = "report_date DATE, site_code STRING, channel_segment STRING"
+        totals = f"{key}, response_count BIGINT, response_sum DECIMAL(30, 0)"
+        signal = f"{key}, avg_frt_sec DOUBLE, frt_7d_ma DOUBLE, frt_signal STRING"
+        self.days = KeyedTable(output, "response_days", totals, _SEGMENT_DAY, day="report_date")
         self.alerts = KeyedTable(output, "response_alerts", signal, _SEGMENT_DAY)
 
-    def plan(self, raw: DataFrame) -> DataFrame:
-        return dated_facts(typed(raw)).select(*self.cases.columns)
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        touched = self.cases.absorb(rows, batch).select(*_SEGMENT_DAY)
-        changed_days = self.days.refresh(lambda facts: tally(facts, *_SEGMENT_DAY), self.cases, touched, batch)
-        self.alerts.refresh(_raised_signals, self.days, changed_days.select(*RESPONSE_SERIES), batch)
+    def revise(self, site_days: DataFrame, batch: int) -> None:
+        changed = self.days.refresh(lambda cases: tally(as_facts(cases), *_SEGMENT_DAY), self.cases, site_days, batch)
+        self.alerts.refresh(_raised_signals, self.days, changed.select(*RESPONSE_SERIES), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -81,12 +81,14 @@ def test_a_file_may_be_exactly_as_old_as_the_limit_once_rounded(extract, output)
     assert run_daily(on_the_limit, output, AS_OF, ReadinessPolicy(max_lag_hours=5)).publish_allowed
 
 
-@pytest.mark.parametrize(
-    ("has_manifest", "expected_rows", "rows", "is_short"),
-    [(True, 100, 89, True), (True, 100, 90, False), (True, None, 1, False), (False, None, 1499, True), (False, None, 1500, False)],
-)
-def test_partial_arrival(has_manifest, expected_rows, rows, is_short):
-    assert bool(Arrival(AS_OF, AS_OF, has_manifest, expected_rows).shortfall(rows)) == is_short
+@pytest.mark.parametrize(("has_manifest", "expected_rows", "enough"), [(True, 100, 90), (False, None, 1500)])
+def test_partial_arrival_starts_one_row_below_its_limit(has_manifest, expected_rows, enough):
+    arrival = Arrival(AS_OF, AS_OF, has_manifest, expected_rows)
+    assert arrival.shortfall(enough - 1) and not arrival.shortfall(enough)
+
+
+def test_a_manifest_without_a_number_switches_the_volume_check_off():
+    assert not Arrival(AS_OF, AS_OF, has_manifest=True).shortfall(1)
 
 
 @pytest.mark.parametrize("defect", [{"handle_seconds": "-5", "created_at": ""}, {"sla_breached": "100"}])

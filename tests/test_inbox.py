@@ -52,7 +52,8 @@ def data_dir(request, messy_dir):
 
 def test_every_short_text_is_cut_like_python_cuts_it(spark):
     texts = ["".join(characters) for length in range(7) for characters in product('a,"\r\n', repeat=length)]
-    records = spark.createDataFrame(enumerate(texts), "id INT, text STRING").select("id", F.posexplode(csv_records("text")))
+    files = spark.createDataFrame(enumerate(texts), "id INT, text STRING")
+    records = files.select("id", F.posexplode(csv_records("text")))
     expected = [(number, *record) for number, text in enumerate(texts) for record in enumerate(records_by_hand(text))]
     assert_same_rows(records.select("id", "pos", csv_fields("col")), expected)
 
@@ -94,7 +95,8 @@ def test_each_file_is_loaded_once_also_after_a_stop(warehouse, output):
         loader.load(inbox)
     loader.load(inbox)
     loader.load(inbox)
-    assert_same_rows(loader.records.read()["file_id", "record_no", "case_id"], [(1, 1, "C1"), (1, 2, "C2"), (3, 1, "C4")])
+    loaded = loader.records.read().select("file_id", "record_no", "case_id")
+    assert_same_rows(loaded, [(1, 1, "C1"), (1, 2, "C2"), (3, 1, "C4")])
     assert_same_rows(loader.refused()["file_id", "missing_columns"], [(2, ["case_id", "customer_id"])])
 
 

@@ -60,8 +60,8 @@ def test_the_last_roster_row_counts_and_further_columns_pass_through(warehouse):
     )
     raw = tables.table("cases_raw").selectExpr("*", "map('k', row_id) AS `tool.notes`")
     assert_same_rows(
-        clean(raw, tables.roster(), AS_OF).select("agent_id", "team", "manager", "`tool.notes`"),
-        [("A1", "new", "unknown", {"k": 1}), ("gone", *["unknown"] * 2, {"k": 2}), ("A999", *["unknown"] * 2, {"k": 3})],
+        clean(raw, tables.roster(), AS_OF).select("agent_id", "team", "manager", "`tool.notes`.k"),
+        [("A1", "new", "unknown", 1), ("gone", "unknown", "unknown", 2), ("A999", "unknown", "unknown", 3)],
     )
 
 
@@ -126,7 +126,8 @@ def test_sustained_status_takes_its_segment_and_level(warehouse):
 
 def test_a_rank_drop_is_excused_by_a_changed_mix(warehouse):
     first_day = cases_on(1, 3, agent_id="A1") + cases_on(1, 1, agent_id="A2")
-    tables = warehouse(cases_raw=first_day + cases_on(9, 1, agent_id="A1", priority="P1") + cases_on(9, 3, agent_id="A2"))
+    later_day = cases_on(9, 1, agent_id="A1", priority="P1") + cases_on(9, 3, agent_id="A2")
+    tables = warehouse(cases_raw=first_day + later_day)
     assert rank_drops(tables.facts(), tables.roster(), min_drop=1).isEmpty()
     drops = rank_drops(tables.facts(), tables.roster(), min_drop=1, max_mix_change=25)
     assert_same_rows(drops, [(march(9), "S1", "A1", "unknown", march(1), 1, 2, 0.0, 25.0)])

@@ -85,10 +85,9 @@ def test_sites_that_turn_red_were_rated_higher_the_day_before(spark, data_dir, h
 
 
 def test_response_limits_beat_one_limit_for_all(spark, data_dir, history, held_out, output):
-    keys = ["report_date", "site_code", "channel_segment"]
+    keys, seconds = ["report_date", "site_code", "channel_segment"], "read_first_response_seconds"
     past, recent = (
-        cases.dropna(subset="read_first_response_seconds").groupby(keys).read_first_response_seconds.agg(["size", "mean"])
-        for cases in (history, held_out)
+        cases.dropna(subset=seconds).groupby(keys)[seconds].agg(["size", "mean"]) for cases in (history, held_out)
     )
     days = with_blank_site(collected(learn_response_anomaly_limits(spark, data_dir, output.root)).dicts())
     assert_same_rows(days.iloc[:, :5].itertuples(index=False), recent.reset_index().itertuples(index=False))
@@ -100,7 +99,8 @@ def test_response_limits_beat_one_limit_for_all(spark, data_dir, history, held_o
 
 def test_the_volume_forecast_beats_a_flat_one(spark, data_dir, history, held_out, output):
     forecast = with_blank_site(collected(learn_volume_forecast(spark, data_dir, output.root)).dicts())
-    assert len(forecast.drop_duplicates(["site_code", "forecast_date"])) == len(forecast) == 14 * history.site_code.nunique()
+    assert not forecast.duplicated(["site_code", "forecast_date"]).any()
+    assert len(forecast) == 14 * history.site_code.nunique()
     counts = held_out.groupby(["site_code", "report_date"]).size()
     actual = np.array([counts.get((row.site_code, row.forecast_date), 0) for row in forecast.itertuples()])
     flat = forecast.site_code.map(history[history.report_date >= PERIOD_START].site_code.value_counts() / 49).fillna(0)

@@ -1,15 +1,17 @@
 """The general table operators against brute force."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.operators.dedupe import first_per_key, last_per_key
+from deskpulse.operators.intervals import highest_in_force
 from deskpulse.operators.joins import join_on, prune_days
-from deskpulse.operators.quantiles import lower_quantile
+from deskpulse.operators.quantiles import group_quantiles, overall_quantile
 from deskpulse.operators.ranking import dense_rank_by_count, number_rows
 from deskpulse.operators.series import consecutive_runs, with_earlier
 from tests.support.compare import assert_same_rows
@@ -37,9 +39,31 @@ def test_quantile_is_the_value_at_its_position(spark, quantile):
     spans = ((0, 20), (-1000, 100_000), (2**63 - 500, 2**63 - 1), (-(2**63), 2**63 - 1))
     groups = [[dice.randint(*span) for _ in range(size)] for span in spans for size in (1, 7, 100, 101, 200, 3929)]
     rows = [(number, value) for number, values in enumerate(groups) for value in (*values, None)] + [(-1, None)]
-    found = lower_quantile(spark.createDataFrame(rows, "id INT, value BIGINT"), "value", Decimal(quantile), ["id"])
+    table = spark.createDataFrame(rows, "id INT, value BIGINT")
     expected = [sorted(values)[int(Decimal(quantile) * (len(values) - 1))] for values in groups]
-    assert_same_rows(found, enumerate(expected))
+    assert_same_rows(group_quantiles(table, "value", Decimal(quantile), ["id"]), enumerate(expected))
+    for number in (3, 10, 11, 17):
+        assert overall_quantile(table.where(f"id = {number}"), "value", Decimal(quantile)) == expected[number]
+    assert overall_quantile(table.where("id = -1"), "value", Decimal(quantile)) is None
+
+
+def test_overlapping_ranges_become_periods_with_their_highest_values(spark):
+    dice = random.Random(2)
+    days = [date(1969, 11, 1) + timedelta(days=offset) for offset in range(150)]
+    ranges = [
+        (group, days[first], days[min(first + dice.choice((0, 1, 5, 20, 90)), 149)], dice.choice((None, *range(30))))
+        for group in range(30)
+        for first in dice.choices(range(150), k=group + 1)
+    ]
+
+    def highest(group, day):
+        covering = {x for g, first, last, x in ranges if g == group and first <= day <= last}
+        return max(covering - {None}, default=None)
+
+    stretches = [(g, x, list(run)) for g in range(30) for x, run in groupby(days, key=lambda day, g=g: highest(g, day))]
+    table = spark.createDataFrame(ranges, "id INT, first_day DATE, last_day DATE, x INT")
+    expected = [(group, run[0], run[-1], x) for group, x, run in stretches if x is not None]
+    assert_same_rows(highest_in_force(table, ["id"], ["x"]), expected)
 
 
 def test_ties_share_a_rank_and_leave_no_gap(spark):

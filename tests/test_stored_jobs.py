@@ -40,7 +40,7 @@ def test_loading_in_steps_with_a_stop_equals_loading_at_once(spark, messy, outpu
     assert_same_rows(history, expected.rows)
     store = IncrementalStore(output)
     assert store.cases.read().count() == max(night["stored_cases"] for night in expected.dicts())
-    rebuilt = tally(store.cases.read().where("report_date IS NOT NULL"), *SITE_DAY)
+    rebuilt = tally(dated_facts(store.cases.read()), *SITE_DAY)
     assert_same_rows(store.site_days.read(), rebuilt.select(*store.site_days.columns))
 
 
@@ -132,7 +132,8 @@ def test_an_incident_is_announced_once_however_it_grows(spark, output):
     def fire_on(*days):
         alerts = [(date(2025, 3, day), None, "sla_critical_red") for day in days]
         changes = outbox.update(spark.createDataFrame(alerts, "report_date DATE, site_code STRING, alert_rule STRING"))
-        return changes, {(row.first_date.day, row.last_date.day): row.notification_id for row in outbox.read().collect()}
+        incidents = outbox.read().collect()
+        return changes, {(row.first_date.day, row.last_date.day): row.notification_id for row in incidents}
 
     _, first = fire_on(3)
     _, grown = fire_on(2, 3, 4, 6)
