@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from deskpulse.catalog import reports
 from deskpulse.errors import NotReadyError
-from deskpulse.jobs.daily_run import run_daily
+from deskpulse.jobs.daily_run import RunOptions, run_daily
 from deskpulse.jobs.publishing import publish_run
 from deskpulse.plans.quality.readiness import ReadinessPolicy
 from deskpulse.policy import MAX_FILE_LAG_HOURS
@@ -19,6 +19,7 @@ from deskpulse.sources.extracts import csv_extract, table_extract
 from deskpulse.sources.views import register_model_views
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
+from deskpulse.storage.scratch import scratch_scope
 
 # The conventional exit status for a failure that a later retry may not meet.
 EXIT_NOT_READY = 75
@@ -42,7 +43,9 @@ def _daily_run(options: argparse.Namespace) -> None:
         extract = csv_extract(spark, options.cases, options.roster, options.manifest, not options.single_line)
     output = OutputFolder(spark, options.output)
     policy = ReadinessPolicy(options.max_lag_hours, options.on_partial)
-    run = run_daily(extract, output, options.as_of, policy, with_csv=options.csv)
+    variations = RunOptions(options.across_formats, options.cap_seconds, options.partition_by_day, options.csv)
+    with scratch_scope(spark):
+        run = run_daily(extract, output, options.as_of, policy, variations)
     print(*[check.message for check in run.checks], f"publish_allowed: {run.publish_allowed}", sep="\n")
     if options.publish_to:
         print(publish_run(output, OutputFolder(spark, options.publish_to)))
@@ -53,7 +56,9 @@ def _run(options: argparse.Namespace) -> None:
     given = {name: getattr(options, name) for name in ("output_dir", *_REPORT_DATES) if getattr(options, name)}
     if unused := sorted(set(given) - set(inspect.signature(report).parameters)):
         raise SystemExit(f"{options.name} takes no {', '.join(unused)}")
-    _deliver(report(build_session(), options.data, **given), options.save)
+    spark = build_session()
+    with scratch_scope(spark):
+        _deliver(report(spark, options.data, **given), options.save)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -88,6 +93,9 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--output", required=True, help="folder for the tables, the audit and the decision")
     daily.add_argument("--max-lag-hours", type=float, default=MAX_FILE_LAG_HOURS, help="oldest file to accept")
     daily.add_argument("--on-partial", choices=("warn", "fail"), default="warn", help="if rows seem to be missing")
+    daily.add_argument("--across-formats", action="store_true", help="match repeats by moment instead of by text")
+    daily.add_argument("--cap-seconds", type=int, help="fixed handle-time cap, instead of the 99th percentile")
+    daily.add_argument("--partition-by-day", action="store_true", help="store the cleaned cases by creation date")
     daily.add_argument("--csv", action="store_true", help="also export the tables as ordered CSV")
     daily.add_argument("--publish-to", help="folder that gets the dashboard tables if the checks allow it")
     daily.set_defaults(command=_daily_run)

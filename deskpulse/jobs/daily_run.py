@@ -30,6 +30,25 @@ from deskpulse.storage.outputs import OutputFolder
 from deskpulse.storage.scratch import materialize
 
 
+@dataclass(frozen=True)
+class RunOptions:
+    """What a run can do differently from the standard.
+
+    :param across_formats: also drop repeats whose creation time is the same moment in another format.
+    :param cap_seconds: cap handle times here instead of at their exact 99th percentile.
+    :param partition_by_day: store the cleaned cases by ``created_date``, at the price of another shuffle.
+    :param with_csv: export the tables as ordered CSV too.
+    """
+
+    across_formats: bool = False
+    cap_seconds: int | None = None
+    partition_by_day: bool = False
+    with_csv: bool = False
+
+
+STANDARD_RUN = RunOptions()
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """The tables of a finished run as they were written, and its verdicts."""
@@ -60,7 +79,7 @@ def run_daily(
     output: OutputFolder,
     as_of: datetime,
     policy: ReadinessPolicy = WARN_POLICY,
-    with_csv: bool = False,
+    options: RunOptions = STANDARD_RUN,
 ) -> DailyRun:
     """Write the three daily tables, the audit and the checks, and last of all the publish decision.
 
@@ -68,7 +87,6 @@ def run_daily(
     needed to find out what went wrong, and only their publishing is blocked.
 
     :param as_of: the time of the run, against which files are aged and open cases are measured.
-    :param with_csv: whether to export the tables as ordered CSV too.
     """
     raw_counters = checks.raw_counters(extract.cases)
     case_rows = raw_counters["raw_case_rows"]
@@ -78,14 +96,15 @@ def run_daily(
         checks.write_decision(output, publish_allowed=False)
 
     roster = roster_entries(extract.roster, extract.order)
-    cleaned = output.write_table(CLEANED_CASES, clean(extract.cases, roster, as_of, extract.order))
+    cases = clean(extract.cases, roster, as_of, extract.order, options.across_formats, options.cap_seconds)
+    cleaned = _write_cases(cases, output, options.partition_by_day)
     facts = as_facts(with_day(cleaned))
     (site_days, case_counters), agent_days = in_parallel(
         output.spark,
         lambda: _write_snapshot(facts, output),
         lambda: output.write_table(AGENT_PRODUCTIVITY, agent_productivity(dated(facts), roster)),
     )
-    if with_csv:
+    if options.with_csv:
         for table, rows in ((CLEANED_CASES, cleaned), (SNAPSHOT, site_days), (AGENT_PRODUCTIVITY, agent_days)):
             export_csv(output, table, rows)
 
@@ -99,6 +118,13 @@ def run_daily(
     return DailyRun(cleaned, site_days, agent_days, outcomes, looks_partial, publish_allowed)
 
 
+def _write_cases(cases: DataFrame, output: OutputFolder, by_day: bool) -> DataFrame:
+    if not by_day:
+        return output.write_table(CLEANED_CASES, cases)
+    with_date = cases.withColumn("created_date", F.to_date("created_ts"))
+    return output.write_table(CLEANED_CASES, with_date, partition_by="created_date")
+
+
 def _write_snapshot(facts: DataFrame, output: OutputFolder) -> tuple[DataFrame, checks.Counters]:
     """Write the snapshot and take the case counters, both from one tally."""
     findings = materialize(checks.site_day_findings(facts), "site_day_findings")

@@ -24,7 +24,9 @@ _OUTBOX_SCHEMA = """site_code STRING, alert_rule STRING, first_date DATE, last_d
 
 def dashboard_alerts(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
     """One row per day, site and ``alert_rule`` that fires. The three rules share one pass over the cases."""
-    segments = materialize(tally(facts, *SITE_DAY, "priority", "priority_segment", "channel_segment"), "segment_days")
+    keys = (*SITE_DAY, "priority", "priority_segment", "channel_segment")
+    measures = ("total_cases", "breached_cases", "open_cases", "response_count", "response_sum")
+    segments = materialize(tally(facts.select(*keys, *measures), *keys), "segment_days")
     rules = {
         "sla_critical_red": critical_red(segments, thresholds),
         "backlog_realtime_red": red_realtime_backlog(segments),

@@ -48,13 +48,19 @@ def case_schema(*columns: str) -> str:
     return ", ".join(f"{column} {CASE_TYPES[column]}" for column in columns)
 
 
-def first_pulls(raw: DataFrame, order: Sequence[str] = LOAD_ORDER, within: Sequence[str] = ()) -> DataFrame:
+def first_pulls(
+    raw: DataFrame, order: Sequence[str] = LOAD_ORDER, within: Sequence[str] = (), across_formats: bool = False
+) -> DataFrame:
     """Drop repeated pulls: keep the first row of each case in ``order``.
 
     :param within: columns that split the rows into extracts of their own.
+    :param across_formats: whether creation texts that state the same moment count as equal.
     """
     keyed = raw.withColumns({column: blank_to_null(column) for column in CASE_KEY})
-    return first_per_key(keyed, [*within, *CASE_KEY], order)
+    if not across_formats:
+        return first_per_key(keyed, [*within, *CASE_KEY], order)
+    moment = F.coalesce(read_time("created_at").cast("string"), F.concat(F.lit("unreadable "), "created_at"))
+    return first_per_key(keyed.withColumn("_moment", moment), [*within, "case_id", "_moment"], order).drop("_moment")
 
 
 def typed(rows: DataFrame) -> DataFrame:
@@ -109,14 +115,26 @@ def with_durations(cases: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def clean(raw: DataFrame, roster: DataFrame, as_of: datetime, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+def clean(
+    raw: DataFrame,
+    roster: DataFrame,
+    as_of: datetime,
+    order: Sequence[str] = LOAD_ORDER,
+    across_formats: bool = False,
+    cap_seconds: int | None = None,
+) -> DataFrame:
     """The cleaned case table: one typed row per case, with durations, capped handle time, team and manager.
 
     All columns of ``raw`` pass through, including ones that the case tools don't export.
+
+    :param across_formats: see ``first_pulls``.
+    :param cap_seconds: a cap to use instead of the exact one, such as an estimate. It saves a pass over the cases.
     """
     passed = [f"`{column.replace('`', '``')}`" for column in raw.columns if column.lower() not in CLEANING_COLUMNS]
-    cases = with_durations(cap_handle(typed(first_pulls(raw.select(*passed), order))), as_of)
-    return with_agent_attributes(cases, roster, "team", "manager").select(*passed, *CLEANING_COLUMNS)
+    cases = typed(first_pulls(raw.select(*passed), order, across_formats=across_formats))
+    capped = cap_handle(cases) if cap_seconds is None else cap_handle_at(cases, cap_seconds)
+    staffed = with_agent_attributes(with_durations(capped, as_of), roster, "team", "manager")
+    return staffed.select(*passed, *CLEANING_COLUMNS)
 
 
 def last_versions(rows: DataFrame, order: Sequence[str]) -> DataFrame:

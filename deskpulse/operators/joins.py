@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,13 +31,13 @@ def restrict_to(rows: DataFrame, scope: DataFrame) -> DataFrame:
     return join_on(rows, scope, scope.columns, "semi")
 
 
-def prune_days(rows: DataFrame, other: DataFrame, day: str, max_days: int = 1000) -> DataFrame:
-    """Prepare ``rows`` for a join on ``day`` with a filter on the days of ``other``, which reaches the scan.
+def on_days_of(rows: DataFrame, day: str, max_days: int = 1000) -> Column:
+    """A filter for the other side of a join on ``day``. Unlike the join itself, it reaches the scan.
 
-    Beyond ``max_days`` different days the rows stay as they are, and the join does all the filtering.
+    If ``rows`` have more than ``max_days`` different days it lets everything through, and the join does the work.
     """
-    days = [number for (number,) in other.select(F.unix_date(day)).distinct().limit(max_days + 1).collect()]
+    days = [number for (number,) in rows.select(F.unix_date(day)).distinct().limit(max_days + 1).collect()]
     if len(days) > max_days:
-        return rows
+        return F.lit(True)
     wanted = F.col(day).isin([F.expr(f"date_from_unix_date({number})") for number in days if number is not None])
-    return rows.where(wanted | F.col(day).isNull() if None in days else wanted)
+    return wanted | F.col(day).isNull() if None in days else wanted

@@ -13,10 +13,14 @@ from deskpulse.plans.kpis.sla import sla_segments
 from deskpulse.sources.warehouse import Warehouse
 
 
-def backtest_response_alert(facts: DataFrame) -> DataFrame:
-    """Per site: the confusion counts and rates of "a response alert today means a red SLA tomorrow"."""
+def backtest_response_alert(facts: DataFrame, across_gaps: bool = False) -> DataFrame:
+    """Per site: the confusion counts and rates of "a response alert today means a red SLA tomorrow".
+
+    With ``across_gaps``, tomorrow is the site's next day with cases, as for a site that closes at weekends.
+    """
+    days = None if across_gaps else 1
     trials = (
-        with_earlier(site_day_signals(facts), ["site_code"], {"previous_signal": "frt_signal"})
+        with_earlier(site_day_signals(facts), ["site_code"], {"previous_signal": "frt_signal"}, days)
         .where("previous_signal IS NOT NULL")
         .selectExpr("site_code", "previous_signal = 'alert' AS alerted", "sla_status = 'red' AS turned_red")
     )

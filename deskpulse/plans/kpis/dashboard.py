@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.ratios import mean, percent
-from deskpulse.functions.segments import SIGNALS, worst
+from deskpulse.functions.segments import CHANNEL_SEGMENTS, SIGNALS, worst
 from deskpulse.model.facts import SITE_DAY, tally
 from deskpulse.plans.kpis.daily import snapshot_shares
 from deskpulse.plans.kpis.response import with_response_trend
@@ -20,11 +20,14 @@ def site_day_signals(facts: DataFrame) -> DataFrame:
     site-day totals and any later comparison between days.
     """
     segment_days = with_response_trend(tally(facts, *SITE_DAY, "channel_segment").repartition("site_code"))
+    at_alert = ", ".join(
+        f"IF(bool_or(channel_segment = '{name}' AND frt_signal = 'alert'), '{name}', NULL)" for name in CHANNEL_SEGMENTS
+    )
     site_days = tally(
         segment_days,
         *SITE_DAY,
         frt_signal=worst("frt_signal", SIGNALS),
-        alert_segments=F.expr("collect_list(channel_segment) FILTER (WHERE frt_signal = 'alert')"),
+        alert_segments=F.expr(f"array_compact(array({at_alert}))"),
     )
     return site_days.withColumns(snapshot_shares())
 

@@ -4,24 +4,26 @@ import json
 import re
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that a path lies on, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file, as opposed to a folder or nothing."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isFile(location)
 
 
@@ -32,7 +34,7 @@ def escape_glob(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern."""
-    file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    file_system, location = resolve(spark, f"{escape_glob(folder)}/{pattern}")
     return [found.getPath().toString() for found in file_system.globStatus(location) or ()]
 
 
@@ -44,7 +46,7 @@ def read_parquet(spark: SparkSession, schema: StructType | str | None, *paths: s
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one JSON document as one file."""
     content = (json.dumps(document, indent=2) + "\n").encode()
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(content)
@@ -54,7 +56,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a file that holds one small JSON document."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

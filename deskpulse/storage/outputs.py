@@ -40,9 +40,13 @@ class OutputFolder:
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a Parquet table, and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+    def write_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write a Parquet table, and return it as stored.
+
+        For a partitioned table the rows are rebalanced, which merges small partitions and splits large ones.
+        """
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
         return self.read_table(name, rows.schema)
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:

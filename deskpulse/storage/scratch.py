@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,9 @@ from deskpulse.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that this process has named and not yet removed. No other path is ever removed.
+_own_folders: set[str] = set()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a session on one machine may leave it unset."""
@@ -24,7 +29,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_root(spark)}/deskpulse/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/deskpulse/{label}-{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -33,7 +40,39 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, computes the rows once for any number of readers, and gives the
     optimizer their true size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path)
-    return files.read_parquet(spark, rows.schema, path)
+    return _store(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the length of a block."""
+    folder = scratch_folder(rows.sparkSession, label)
+    try:
+        yield _store(rows, folder)
+    finally:
+        _remove_own(rows.sparkSession, {folder})
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch folders that the process makes during a block, once it ends.
+
+    Results that still read from them must have been saved by then.
+    """
+    earlier = set(_own_folders)
+    try:
+        yield
+    finally:
+        _remove_own(spark, _own_folders - earlier)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return files.read_parquet(rows.sparkSession, rows.schema, folder)
+
+
+def _remove_own(spark: SparkSession, folders: set[str]) -> None:
+    for folder in folders & _own_folders:
+        file_system, location = files.resolve(spark, folder)
+        file_system.delete(location, True)
+        _own_folders.discard(folder)

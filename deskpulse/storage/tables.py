@@ -11,14 +11,15 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskpulse.operators.dedupe import last_per_key
-from deskpulse.operators.joins import join_on, prune_days, restrict_to
+from deskpulse.operators.joins import join_on, on_days_of, restrict_to
 from deskpulse.storage import files
 from deskpulse.storage.outputs import OutputFolder
+from deskpulse.storage.scratch import materialized
 
 # In a keyed table's changes: true on a row that was displaced or deleted, false on one that came in.
 REMOVED = "change_removed"
@@ -47,7 +48,7 @@ class BatchedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before batch ``before``."""
-        return self._scan(self._finished("batch", before), self.schema)
+        return self._read(before, F.lit(True))
 
     def lookup(self, scope: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match some row of ``scope`` in all of its columns."""
@@ -55,8 +56,8 @@ class BatchedTable:
 
     def read_days_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """At least the stored rows whose day occurs in ``rows``, reading as little else as possible."""
-        stored = self.read(before)
-        return prune_days(stored, rows, self.day) if self.day in rows.columns and not self.is_new(before) else stored
+        prunable = self.day in rows.columns and not self.is_new(before)
+        return self._read(before, on_days_of(rows, self.day) if prunable else F.lit(True))
 
     def is_new(self, before: int | None = None) -> bool:
         """Whether no batch was finished, or none before batch ``before``."""
@@ -66,6 +67,9 @@ class BatchedTable:
         """The number after that of the last finished batch; 0 for a new table."""
         return max((folder.batch for folder in self._finished("batch")), default=-1) + 1
 
+    def _read(self, before: int | None, days: Column) -> DataFrame:
+        return self._scan(self._finished("batch", before), self.schema).where(days)
+
     def _finished(self, kind: str, before: int | None = None) -> list[_Folder]:
         """The last finished attempt of each batch, oldest batch first."""
         attempts = []
@@ -115,23 +119,15 @@ class KeyedTable(BatchedTable):
         schema: str,
         keys: Sequence[str],
         day: str | None = None,
-        compact_after: int = 50,
+        compact_after: int = 30,
     ):
+        if day and day not in keys:
+            raise ValueError(f"{day} must be one of the keys, or a lookup could miss a row that moved to another day")
         super().__init__(output, name, schema, day)
         self.keys = list(keys)
         self._values = [column for column in self.columns if column not in self.keys]
         self._compact_after = compact_after
 
-    def read(self, before: int | None = None) -> DataFrame:
-        folders = self._live_folders(before)
-        base = self._scan(folders[:1], self.schema)
-        if len(folders) <= 1:
-            return base
-        later = self._scan(folders[1:], f"{self.schema}, {REMOVED} BOOLEAN, {_BATCH} BIGINT")
-        standing = last_per_key(later.withColumn("stands", ~F.col(REMOVED)), self.keys, [_BATCH, "stands"])
-        untouched = join_on(base, later.select(*self.keys), self.keys, "anti")
-        return untouched.unionByName(standing.where("stands").select(*self.columns))
-
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Insert the rows, displacing stored ones with the same key, without reading the table."""
         return self._commit(self._conform(rows).withColumn(REMOVED, F.lit(False)), batch)
@@ -145,16 +141,13 @@ class KeyedTable(BatchedTable):
         if self.is_new(batch):
             return self.upsert(rows, batch)
         # Looking the keys up first lets a small batch filter the table in place, instead of shuffling it.
-        incoming = self._conform(rows).persist()
-        try:
+        with materialized(self._conform(rows), "merge_source") as incoming:
             stored = self.lookup(incoming.select(*self.keys), batch)
             pairs = self._pair(incoming, stored, "left").where(f"old IS NULL OR ({update_if})")
             for column in keep:
                 kept = F.expr(f"IF(old IS NULL, new.{column}, old.{column})")
                 pairs = pairs.withColumn("new", F.col("new").withField(column, kept))
             return self._commit(self._differences(pairs), batch)
-        finally:
-            incoming.unpersist()
 
     def replace(self, rows: DataFrame, batch: int, scope: DataFrame | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the groups listed in ``scope``, or of the table without one."""
@@ -175,6 +168,22 @@ class KeyedTable(BatchedTable):
         groups = touched.distinct()
         return self.replace(derive(source.lookup(groups)), batch, groups)
 
+    def expired_folders(self) -> list[str]:
+        """The folders that a compaction has made redundant, for a retention policy to clear away."""
+        live = self._live_folders(None)
+        written = [*self._finished("batch"), *self._finished("state")]
+        return [folder.path for folder in written if folder not in live]
+
+    def _read(self, before: int | None, days: Column) -> DataFrame:
+        folders = self._live_folders(before)
+        base = self._scan(folders[:1], self.schema).where(days)
+        if len(folders) <= 1:
+            return base
+        later = self._scan(folders[1:], f"{self.schema}, {REMOVED} BOOLEAN, {_BATCH} BIGINT").where(days)
+        standing = last_per_key(later.withColumn("stands", ~F.col(REMOVED)), self.keys, [_BATCH, "stands"])
+        untouched = join_on(base, later.select(*self.keys), self.keys, "anti")
+        return untouched.unionByName(standing.where("stands").select(*self.columns))
+
     def _live_folders(self, before: int | None) -> list[_Folder]:
         """The last full state, followed by the batches since."""
         state = self._finished("state", before)[-1:]

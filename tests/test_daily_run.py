@@ -9,7 +9,7 @@ import pytest
 
 from deskpulse.cli import EXIT_NOT_READY, main
 from deskpulse.errors import NotReadyError, SchemaDriftError
-from deskpulse.jobs.daily_run import run_daily
+from deskpulse.jobs.daily_run import RunOptions, run_daily
 from deskpulse.jobs.publishing import PUBLISH, SKIP, publish_run
 from deskpulse.plans.kpis.daily import AGENT_PRODUCTIVITY, CLEANED_CASES, SNAPSHOT
 from deskpulse.plans.quality.checks import AUDIT_DOCUMENT, DECISION_DOCUMENT
@@ -111,6 +111,17 @@ def test_a_stopped_run_withdraws_the_approval_and_its_retry_leaves_no_stale_rows
     assert_same_rows(live.read_table(SNAPSHOT).select("site_code"), [("new",)])
 
 
+def test_a_run_can_match_repeats_by_moment_take_a_cap_and_partition_by_day(spark, extract, output):
+    options = RunOptions(across_formats=True, cap_seconds=100, partition_by_day=True)
+    texts = ("2025-03-03 10:00:00", "03/03/2025 10:00", "2025-03-04", "soon", "later")
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        run_daily(extract(cases_raw=[case(created_at="2025-01-01")]), output, AS_OF, options=options)
+        run = run_daily(extract(cases_raw=[case(created_at=text) for text in texts]), output, AS_OF, options=options)
+    assert_same_rows(run.cleaned.select("row_id", "handle_seconds_capped"), [(1, 100), (3, 100), (4, 100), (5, 100)])
+    days = sorted(folder.name for folder in Path(output.path(CLEANED_CASES)).glob("created_date=2*"))
+    assert days == ["created_date=2025-03-03", "created_date=2025-03-04"]
+
+
 def test_csv_exports_are_read_in_file_order_even_when_split(spark, drop, output):
     pulls = [case(f"C{number}", channel=channel) for channel in ("first", "second") for number in range(300)]
     cases = drop("cases.csv", csv_text(pulls, CASE_FILE.columns))

@@ -10,10 +10,12 @@ from deskpulse.plans.alerts.workload import rank_drops
 from deskpulse.plans.backlog.open_cases import open_backlog_by_day, open_case_ageing
 from deskpulse.plans.backlog.repeat_contacts import repeat_rates
 from deskpulse.plans.calibration.limits import propose_limits, red_days_by_limit
+from deskpulse.plans.calibration.signals import backtest_response_alert
 from deskpulse.plans.kpis.daily import clean_cases, site_day_snapshot
 from deskpulse.plans.kpis.enrichment import enrich_cases
 from deskpulse.plans.kpis.response import first_response_trend
 from deskpulse.plans.kpis.sla import kpi_sla_breach
+from deskpulse.plans.workforce.capacity import backlog_overtime_plan, complexity_adjusted_targets
 from deskpulse.policy import AS_OF
 from tests.support.compare import assert_same_rows
 from tests.support.tables import agent, case, threshold, update
@@ -111,6 +113,24 @@ def test_the_moving_average_reaches_across_gaps_unless_it_goes_by_the_calendar(w
     assert (last.frt_7d_ma, last.frt_day_delta_sec) == (average, -100.0)
 
 
+def test_the_backtest_pairs_calendar_days_unless_told_to_cross_gaps(warehouse):
+    facts = warehouse(cases_raw=responses({6: 100, 7: 300}) + cases_on(10, 1, breached=1)).facts()
+    outcomes = ("trials", "true_alerts", "quiet_days")
+    assert_same_rows(backtest_response_alert(facts).select(*outcomes), [(1, 0, 1)])
+    assert_same_rows(backtest_response_alert(facts, across_gaps=True).select(*outcomes), [(2, 1, 1)])
+
+
+def test_overtime_closes_just_enough_cases_to_leave_yellow(spark, warehouse):
+    data_dir = warehouse(cases_raw=cases_on(3, 13) + cases_on(3, 7, resolved_at="never")).root
+    assert_same_rows(backlog_overtime_plan(spark, data_dir), [(march(3), "S1", "realtime", 20, 7, 6, 600.0, 1.0)])
+
+
+def test_a_day_of_slow_complex_cases_lowers_the_target(spark, warehouse):
+    rows = cases_on(3, 6, handle_seconds="300") + cases_on(4, 2, priority="P1", handle_seconds="900")
+    targets = complexity_adjusted_targets(spark, warehouse(cases_raw=rows).root)
+    assert_same_rows(targets.select("report_date", "target_pct"), [(march(3), 100.0), (march(4), 50.0)])
+
+
 def test_sustained_status_takes_its_segment_and_level(warehouse):
     breaches = {1: 1, 2: 2, 3: 2, 5: 2}
     tables = warehouse(cases_raw=[row for day, breached in breaches.items() for row in cases_on(day, 10, breached)])

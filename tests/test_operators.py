@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators.dedupe import first_per_key, last_per_key
 from deskpulse.operators.intervals import highest_in_force
-from deskpulse.operators.joins import join_on, prune_days
+from deskpulse.operators.joins import join_on, on_days_of
 from deskpulse.operators.quantiles import group_quantiles, overall_quantile
 from deskpulse.operators.ranking import dense_rank_by_count, number_rows
 from deskpulse.operators.series import consecutive_runs, with_earlier
@@ -96,5 +96,5 @@ def test_a_missing_day_ends_a_run(spark):
 def test_pruning_keeps_null_and_ancient_days_and_gives_way_to_the_join(spark):
     days = [(None,), (date.min,), (date(1582, 10, 10),), (march(1),)]
     rows, other = (spark.createDataFrame(part, "day DATE") for part in (days, days[:3]))
-    assert_same_rows(prune_days(rows, other, "day"), days[:3])
-    assert_same_rows(prune_days(rows, other, "day", max_days=2), days)
+    assert_same_rows(rows.where(on_days_of(other, "day")), days[:3])
+    assert_same_rows(rows.where(on_days_of(other, "day", max_days=2)), days)

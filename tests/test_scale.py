@@ -31,8 +31,8 @@ def plan_of(capsys):
     """The plan that Spark ended up executing for a result."""
 
     def final_plan(result: DataFrame) -> str:
-        result.collect()
         with session_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+            result.collect()
             result.explain()
         return capsys.readouterr().out.split("== Initial Plan ==")[0]
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.storage.outputs import OutputFolder
-from deskpulse.storage.scratch import materialize, shared_root
+from deskpulse.storage.scratch import materialize, materialized, scratch_scope, shared_root
 from deskpulse.storage.tables import AppendTable, KeyedTable
 from tests.support.compare import assert_same_rows
 
@@ -62,6 +62,16 @@ def test_compaction_shortens_reads_and_keeps_the_history(table, rows):
     assert_same_rows(table.read(before=2), [("a", 0, 1), ("a", 2, 1)])
 
 
+def test_expired_folders_are_not_needed_for_reading_or_writing(table, rows):
+    for batch in range(8):
+        table.replace(rows(("a", batch % 2, batch)), batch)
+    for folder in table.expired_folders():
+        (Path(folder.removeprefix("file:")) / "_SUCCESS").unlink()
+    assert len(list(Path(table.path).glob("*/_SUCCESS"))) <= 3
+    table.merge(rows(("a", 1, 0), ("b", 5, 5)), table.next_batch(), "new.version > old.version")
+    assert_same_rows(table.read(), [("a", 1, 7), ("b", 5, 5)])
+
+
 def test_folder_names_may_hold_spaces_and_pattern_characters(spark, tmp_path, rows):
     output = OutputFolder(spark, str(tmp_path / "week [12] {a}"))
     table = KeyedTable(output, "items", SCHEMA, ["id"])
@@ -75,6 +85,20 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark, rows):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_the_scratch_folders_of_a_block_are_removed_after_it(spark, output, rows):
+    def path_of(table):
+        return Path(table.inputFiles()[0].removeprefix("file://"))
+
+    earlier = path_of(materialize(rows(("a", 1, 1)), "earlier"))
+    with scratch_scope(spark):
+        scoped = path_of(materialize(rows(("a", 1, 1)), "scoped"))
+        result = path_of(output.write_table("result", rows(("a", 1, 1))))
+        with materialized(rows(("a", 1, 1)), "brief") as table:
+            brief = path_of(table)
+        assert scoped.exists() and not brief.exists()
+    assert earlier.exists() and result.exists() and not scoped.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
