@@ -147,10 +147,14 @@ def run_daily_on_inbox(
 
 
 def daily_kpi_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    policy: ReadinessPolicy = WARN_POLICY,
 ) -> DataFrame:
     """Run the whole daily job on the loaded tables, and return its snapshot with the publish decision."""
-    run = run_daily(table_extract(Warehouse(spark, data_dir)), OutputFolder.at(spark, output_dir), as_of)
+    run = run_daily(table_extract(Warehouse(spark, data_dir)), OutputFolder.at(spark, output_dir), as_of, policy)
     return run.snapshot.withColumn("publish_allowed", F.lit(run.publish_allowed))
 
 

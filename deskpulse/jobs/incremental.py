@@ -38,12 +38,17 @@ class IncrementalStore:
         batch = self.ledger.next_batch()
         due = delivery_runs(deliveries).where(f"run_date <= DATE '{until}'")
         pending = due.join(self.ledger.read(), "run_date", "anti").select("delivery_id", "run_date")
-        rows = join_on(raw, pending, ["delivery_id"], "inner")
+        first_id, last_id = pending.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        if first_id is None:
+            return
+        # Deliveries are numbered as they come, so this filter lets the scan skip the nights before.
+        recent = raw.where(F.col("delivery_id").between(first_id, last_id))
+        rows = join_on(recent, pending, ["delivery_id"], "inner")
         arrived = with_day(typed(first_pulls(rows, order=["run_date", "row_id"])))
         known = self.cases.read_days_of(arrived, before=batch).select(*CASE_KEY)
         added = self.cases.append(join_on(arrived, known, CASE_KEY, "anti"), batch)
         self.site_days.recount(self.cases, added, batch)
-        self.ledger.append(_ledger_entries(raw, pending, added), batch)
+        self.ledger.append(_ledger_entries(recent, pending, added), batch)
 
     def history(self) -> DataFrame:
         """The ledger, with the number of cases stored after each run date. It has one row per night."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.segments import REALTIME_CHANNELS
 from deskpulse.functions.text import sql_list
-from deskpulse.learning.features import log_seconds, with_experience
+from deskpulse.learning.features import level_of, log_seconds, with_experience
 from deskpulse.learning.holdout import MODEL_DECIMALS, MODEL_DOCUMENT, QUALITY_DOCUMENT, ranking_quality, split_at
 from deskpulse.learning.logistic import LogisticModel
 from deskpulse.policy import HOLDOUT_START
@@ -34,9 +34,8 @@ def case_traits(facts: DataFrame, roster: DataFrame) -> DataFrame:
 
 def _features(usual_response: Mapping[str, float]) -> dict[str, str]:
     """A response counts as slow against its own queue: ten minutes are quick for an email and dire in a chat."""
-    usual = " ".join(f"WHEN queue = '{queue}' THEN {level}D" for queue, level in usual_response.items())
     return {
-        "slow_response": f"coalesce(log_response - CASE {usual} END, 0)" if usual else "0",
+        "slow_response": f"coalesce(log_response - {level_of('queue', usual_response)}, 0)",
         "async_channel": "queue = 'async'",
         "scheduled_channel": "queue = 'scheduled'",
         "critical_priority": "priority_segment = 'critical'",

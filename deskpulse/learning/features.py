@@ -1,5 +1,7 @@
 """Inputs that several models share."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,12 @@ def log_seconds(seconds: str) -> str:
     return f"log1p(IF({seconds} < 0, 0, {seconds}))"
 
 
+def level_of(column: str, levels: Mapping[str, float]) -> str:
+    """SQL for the learned level of a column with a few fixed values; null for a value that has none."""
+    entries = ", ".join(f"'{value}', {level}D" for value, level in levels.items())
+    return f"decode({column}, {entries})" if levels else "DOUBLE(NULL)"
+
+
 def with_experience(facts: DataFrame, roster: DataFrame) -> DataFrame:
     """Add the agent's tenure segment as ``experience``.
 

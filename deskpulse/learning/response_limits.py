@@ -5,14 +5,14 @@ mean is expected at the series' usual level, plus a share of how slow the whole
 before. It scatters around that with a variance that falls with the number of cases.
 """
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.ratios import mean
-from deskpulse.learning.features import log_seconds
+from deskpulse.learning.features import level_of, log_seconds
 from deskpulse.learning.holdout import MODEL_DECIMALS, MODEL_DOCUMENT, QUALITY_DOCUMENT, split_at
 from deskpulse.model.facts import SITE_DAY, tally
 from deskpulse.operators.quantiles import overall_quantile
@@ -22,24 +22,37 @@ from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
 from deskpulse.storage.scratch import materialize
 
+_DAY_COLUMNS = (*SITE_DAY, "channel_segment", "measured_cases", "avg_frt_sec")
+
 # A series' usual level starts at that of its channel segment, with the weight of so many days.
 _PRIOR_DAYS = 1
 
+# A day's slowness is damped as if so many further cases had been as fast as usual.
+_PRIOR_CASES = 3
+
 # Even a very large queue varies a little from day to day.
 _LEAST_VARIANCE = 1e-4
 
 
 @dataclass(frozen=True)
 class LimitModel:
-    """The share of yesterday's slowness that lasts, the two parts of the variance, and the deviations allowed."""
-
-    carry_over: float
-    day_variance: float
-    case_variance: float
+    """What is learned from the training days.
+
+    :param segment_levels: the typical log mean of each channel segment.
+    :param carry_over: the share of yesterday's slowness that lasts.
+    :param day_variance: the variance that remains with very many cases.
+    :param case_variance: the further variance of a day with a single case.
+    :param deviations: how many standard deviations above its expectation a day may lie.
+    """
+
+    segment_levels: dict[str, float]
+    carry_over: float = 0.0
+    day_variance: float = _LEAST_VARIANCE
+    case_variance: float = 0.0
     deviations: float = 0.0
 
     @property
-    def centre(self) -> str:
+    def expectation(self) -> str:
         return f"(usual + {self.carry_over}D * site_slowness)"
 
     @property
@@ -47,68 +60,71 @@ class LimitModel:
         return f"sqrt({self.day_variance}D + {self.case_variance}D / measured_cases)"
 
 
-def response_history(facts: DataFrame, cutoff: date) -> DataFrame:
-    """Per day, site and segment: the mean, its ``log_mean``, and ``usual`` and ``site_slowness`` of earlier days."""
-    groups = tally(facts, *SITE_DAY, "channel_segment").where("response_count > 0")
-    groups = groups.select(
-        *SITE_DAY,
-        "channel_segment",
-        F.col("response_count").alias("measured_cases"),
-        mean("response_sum", "response_count").alias("avg_frt_sec"),
+def daily_responses(facts: DataFrame) -> DataFrame:
+    """Per day, site and channel segment with a measured response: the cases, their mean and its ``log_mean``."""
+    return (
+        tally(facts, *SITE_DAY, "channel_segment")
+        .where("response_count > 0")
+        .withColumns({"measured_cases": F.col("response_count"), "avg_frt_sec": mean("response_sum", "response_count")})
+        .selectExpr(*_DAY_COLUMNS, f"{log_seconds('avg_frt_sec')} AS log_mean")
     )
-    groups = materialize(groups, "response_days").withColumn("log_mean", F.expr(log_seconds("avg_frt_sec")))
-    training, _ = split_at(groups, cutoff)
-    segments = training.groupBy("channel_segment").agg(F.round(F.avg("log_mean"), MODEL_DECIMALS).alias("prior"))
 
+
+def _with_history(days: DataFrame, model: LimitModel) -> DataFrame:
+    """Add what earlier days say: the series' ``usual`` level, and the ``site_slowness`` of the day before."""
     earlier = Window.partitionBy(*RESPONSE_SERIES).orderBy("report_date").rowsBetween(Window.unboundedPreceding, -1)
     drift = F.expr("sum(log_mean - prior)").over(earlier) / (F.count("*").over(earlier) + _PRIOR_DAYS)
     yesterday = Window.partitionBy("site_code").orderBy(F.unix_date("report_date")).rangeBetween(-1, -1)
     surprise = F.expr("sum((log_mean - usual) * measured_cases)").over(yesterday)
+    slowness = surprise / (F.sum("measured_cases").over(yesterday) + _PRIOR_CASES)
     return (
-        groups.join(segments, "channel_segment", "left")
-        .fillna({"prior": 0.0})
-        .repartition("site_code")
+        days.repartition("site_code")
+        .withColumn("prior", F.expr(f"coalesce({level_of('channel_segment', model.segment_levels)}, 0)"))
         .withColumn("usual", F.col("prior") + F.coalesce(drift, F.lit(0)))
-        .withColumn("site_slowness", F.coalesce(surprise / (F.sum("measured_cases").over(yesterday) + 3), F.lit(0)))
+        .withColumn("site_slowness", F.coalesce(slowness, F.lit(0)))
     )
 
 
-def train(history: DataFrame, output: OutputFolder, quantile: float) -> None:
+def train(days: DataFrame, output: OutputFolder, quantile: float) -> None:
     """Fit the model so that ``quantile`` of the given days stay within their limit, and store it."""
+    levels = days.groupBy("channel_segment").agg(F.round(F.avg("log_mean"), MODEL_DECIMALS))
+    model = LimitModel(dict(sorted(levels.collect())))
+    history = materialize(_with_history(days, model), "response_history")
 
     def fitted(*aggregates: str) -> list[float]:
         return [round(max(value or 0.0, 0.0), MODEL_DECIMALS) for value in history.selectExpr(*aggregates).first()]
 
-    (carry_over,) = fitted("least(regr_slope(log_mean - usual, site_slowness), 1)")
-    error = f"(log_mean - usual - {carry_over}D * site_slowness)"
-    line = [f"regr_{part}(pow({error}, 2), 1 / measured_cases)" for part in ("intercept", "slope")]
-    day_variance, case_variance = fitted(*line)
-    model = LimitModel(carry_over, max(day_variance, _LEAST_VARIANCE), case_variance)
-
+    model = replace(model, carry_over=min(fitted("regr_slope(log_mean - usual, site_slowness)")[0], 1.0))
+    error = f"(log_mean - {model.expectation})"
+    intercept, slope = fitted(*[f"regr_{part}(pow({error}, 2), 1 / measured_cases)" for part in ("intercept", "slope")])
+    model = replace(model, day_variance=max(intercept, _LEAST_VARIANCE), case_variance=slope)
     scores = history.selectExpr(f"BIGINT(ceil(1000 * {error} / {model.spread})) AS thousandths")
-    deviations = (overall_quantile(scores, "thousandths", quantile) or 0) / 1000
-    output.write_document(MODEL_DOCUMENT, asdict(model) | {"deviations": deviations})
+    model = replace(model, deviations=(overall_quantile(scores, "thousandths", quantile) or 0) / 1000)
+    output.write_document(MODEL_DOCUMENT, asdict(model))
 
 
-def score(history: DataFrame, output: OutputFolder) -> DataFrame:
-    """Add ``limit_sec`` from the stored model, and ``is_anomaly`` for the days above it."""
+def score(days: DataFrame, output: OutputFolder) -> DataFrame:
+    """Add ``limit_sec`` from the stored model and the earlier ones of the days, and ``is_anomaly`` above it."""
     model = LimitModel(**output.read_document(MODEL_DOCUMENT))
-    limit = F.round(F.expr(f"expm1({model.centre} + {model.deviations}D * {model.spread})"), 2)
-    return history.withColumn("limit_sec", limit).withColumn("is_anomaly", F.expr("avg_frt_sec > limit_sec"))
+    limit = F.round(F.expr(f"expm1({model.expectation} + {model.deviations}D * {model.spread})"), 2)
+    with_limit = _with_history(days, model).withColumn("limit_sec", limit)
+    return with_limit.selectExpr(*_DAY_COLUMNS, "limit_sec", "avg_frt_sec > limit_sec AS is_anomaly")
 
 
 def flag_slow_days(facts: DataFrame, cutoff: date, output: OutputFolder, quantile: float = 0.95) -> DataFrame:
-    """Train before the cutoff, judge every day from it on, and report the anomaly rate and the quantile loss."""
-    history, recent = split_at(materialize(response_history(facts, cutoff), "response_history"), cutoff)
+    """Train before the cutoff, write the limits from it on, and report the anomaly rate and the quantile loss."""
+    days = materialize(daily_responses(facts), "response_days")
+    history, _ = split_at(days, cutoff)
     train(history, output, quantile)
-    scored = score(recent, output)
+    _, recent = split_at(score(days, output), cutoff)
+    scored = output.write_table("response_limits", recent)
     quality = scored.selectExpr(
         "count(*) AS days",
         "avg(INT(is_anomaly)) AS anomaly_rate",
         f"sum((avg_frt_sec - limit_sec) * ({quantile}D - INT(NOT is_anomaly))) AS quantile_loss",
     )
     output.write_document(QUALITY_DOCUMENT, quality.first().asDict())
-    return scored.select(*SITE_DAY, "channel_segment", "measured_cases", "avg_frt_sec", "limit_sec", "is_anomaly")
+    return scored
 
 
 def learn_response_anomaly_limits(

@@ -6,7 +6,7 @@ whole operation's.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.learning.holdout import QUALITY_DOCUMENT, split_at
@@ -22,6 +22,9 @@ FORECAST = "volume_forecast"
 # The operation's weekly pattern counts as much as this many of a site's own cases.
 _PRIOR_CASES = 5000
 
+# A day counts at most so many times the site's median day, because an outage or a backfill won't recur.
+_FLOOD_FACTOR = 5
+
 _WEEKDAYS = range(7)
 
 
@@ -41,9 +44,14 @@ def forecast_volume(history: DataFrame, start: date, days: int = 14, history_wee
     first_day = f"DATE '{start - timedelta(weeks=history_weeks)}'"
     is_recent = f"report_date >= {first_day}"
     pattern = ", ".join(f"{share}D" for share in _weekly_pattern(history.where(is_recent)))
-    by_weekday = [f"sum(IF({is_recent} AND weekday(report_date) = {day}, total_cases, 0))" for day in _WEEKDAYS]
-    sites = history.groupBy("site_code").agg(
-        F.expr(f"sum(IF({is_recent}, total_cases, 0)) AS cases"),
+    ceiling = _FLOOD_FACTOR * F.expr("percentile(recent_cases, 0.5)").over(Window.partitionBy("site_code"))
+    counted = history.withColumn("recent_cases", F.expr(f"IF({is_recent}, total_cases, NULL)")).withColumn(
+        "counted_cases", F.least(F.coalesce("recent_cases", F.lit(0)), ceiling)
+    )
+    by_weekday = [f"sum(IF(weekday(report_date) = {day}, counted_cases, 0))" for day in _WEEKDAYS]
+    sites = counted.groupBy("site_code").agg(
+        F.expr("sum(counted_cases) AS cases"),
+        F.expr(f"coalesce(sum(recent_cases), 0) / {7 * history_weeks:d} AS flat_cases"),
         F.expr(f"array({', '.join(by_weekday)}) AS weekday_cases"),
         F.expr(f"greatest(datediff(DATE '{start}', greatest(min(report_date), {first_day})), 7) / 7 AS weeks"),
     )
@@ -51,12 +59,7 @@ def forecast_volume(history: DataFrame, start: date, days: int = 14, history_wee
     return (
         sites.withColumn("forecast_date", F.expr(f"explode(sequence(DATE '{start}', DATE '{start}' + {days - 1:d}))"))
         .withColumn("weekday", F.weekday("forecast_date"))
-        .selectExpr(
-            "site_code",
-            "forecast_date",
-            f"cases / weeks * {share} AS forecast_cases",
-            f"cases / {7 * history_weeks:d} AS flat_cases",
-        )
+        .selectExpr("site_code", "forecast_date", f"cases / weeks * {share} AS forecast_cases", "flat_cases")
     )
 
 

@@ -135,10 +135,12 @@ def header_drift(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def delivery_readiness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def delivery_readiness(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: ReadinessPolicy = WARN_POLICY
+) -> DataFrame:
     """Write the readiness report: whether each nightly drop is there, well-formed, fresh and complete."""
     warehouse = Warehouse(spark, data_dir)
-    report = judge_deliveries(*map(warehouse.table, ("deliveries", "cases_raw", "agents_raw")))
+    report = judge_deliveries(*map(warehouse.table, ("deliveries", "cases_raw", "agents_raw")), policy)
     written = OutputFolder.at(spark, output_dir).write_table(READINESS_REPORT, report)
     return written.drop("feed", "run_date", "message")
 

@@ -13,11 +13,15 @@ _FIGURES = {"created_cases": "control_cases", "breached_cases": "control_breache
 
 
 def control_figures(control_totals: DataFrame) -> DataFrame:
-    """Per day and site: each feed's last statement, summed over the feeds; null where none gives a value."""
+    """Per day and site: each feed's last statement, summed over the feeds.
+
+    A figure is null where no feed gives a value, or where the values are too absurd to add up in 64 bits.
+    """
     standing = control_totals.groupBy("feed", "report_date", blank_to_null("site_code").alias("site_code")).agg(
         *[F.max_by(source, "total_id").alias(name) for source, name in _FIGURES.items()]
     )
-    return standing.groupBy(*SITE_DAY).agg(*[F.sum(name).alias(name) for name in _FIGURES.values()])
+    totals = [F.sum(F.col(name).cast("decimal(20, 0)")).try_cast("bigint").alias(name) for name in _FIGURES.values()]
+    return standing.groupBy(*SITE_DAY).agg(*totals)
 
 
 def reconcile_totals(facts: DataFrame, control_totals: DataFrame) -> DataFrame:
@@ -36,10 +40,10 @@ def reconcile_totals(facts: DataFrame, control_totals: DataFrame) -> DataFrame:
             *SITE_DAY,
             "extract_cases",
             "control_cases",
-            "extract_cases - control_cases AS case_diff",
+            "try_subtract(extract_cases, control_cases) AS case_diff",
             "extract_breached",
             "control_breached",
-            "extract_breached - control_breached AS breach_diff",
+            "try_subtract(extract_breached, control_breached) AS breach_diff",
             f"{outcome} AS outcome",
         )
     )
@@ -58,8 +62,8 @@ def reconcile_queues(facts: DataFrame, control_totals: DataFrame) -> DataFrame:
         "open_cases",
         "carried_cases",
         "opening_queue",
-        "opening_queue - carried_cases AS queue_gap",
-        "opening_queue - open_cases AS hidden_backlog",
+        "try_subtract(opening_queue, carried_cases) AS queue_gap",
+        "try_subtract(opening_queue, open_cases) AS hidden_backlog",
     )
 
 

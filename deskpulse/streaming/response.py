@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.ratios import mean
 from deskpulse.functions.times import hour_start
 from deskpulse.model.facts import SITE_DAY, as_facts, tally
 from deskpulse.plans.kpis.response import RESPONSE_SERIES, with_response_trend
@@ -16,17 +17,10 @@ _SEGMENT_DAY = (*SITE_DAY, "channel_segment")
 
 
 def _hourly_response(cases: DataFrame) -> DataFrame:
-    return (
-        as_facts(cases)
-        .where("channel_segment = 'realtime' AND contains(created_at, ':')")
-        .withColumn("hour_start", hour_start("created_ts"))
-        .groupBy(*_SITE_HOUR)
-        .agg(
-            F.count("*").alias("total_cases"),
-            F.count("first_response_seconds").alias("measured_cases"),
-            F.avg("first_response_seconds").alias("avg_frt_sec"),
-            F.max("first_response_seconds").alias("max_frt_sec"),
-        )
+    realtime = as_facts(cases).where("channel_segment = 'realtime' AND contains(created_at, ':')")
+    by_hour = realtime.withColumn("hour_start", hour_start("created_ts"))
+    return tally(by_hour, *_SITE_HOUR, max_frt_sec=F.max("first_response_seconds")).withColumns(
+        {"measured_cases": F.col("response_count"), "avg_frt_sec": mean("response_sum", "response_count")}
     )
 
 

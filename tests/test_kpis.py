@@ -15,6 +15,7 @@ from deskpulse.plans.kpis.daily import clean_cases, site_day_snapshot
 from deskpulse.plans.kpis.enrichment import enrich_cases
 from deskpulse.plans.kpis.response import first_response_trend
 from deskpulse.plans.kpis.sla import kpi_sla_breach
+from deskpulse.plans.reconciliation.control_totals import control_total_reconciliation
 from deskpulse.plans.workforce.capacity import backlog_overtime_plan, complexity_adjusted_targets
 from deskpulse.policy import AS_OF
 from tests.support.compare import assert_same_rows
@@ -172,6 +173,13 @@ def test_backlog_follows_corrections_within_any_period(spark, warehouse):
     assert_same_rows(ageing, [("S1", "standard", "1d_to_3d", 1, 0, "C2", 86400)])
 
 
+def test_absurd_control_totals_do_not_stop_the_reconciliation(spark, warehouse):
+    figures = {"site_code": "S1", "report_date": march(3), "created_cases": 2**63 - 1, "breached_cases": -(2**62)}
+    tables = warehouse(cases_raw=[case()], control_totals=[figures | {"feed": feed} for feed in ("north", "south")])
+    outcome = control_total_reconciliation(spark, tables.root).select("control_cases", "breach_diff", "outcome")
+    assert_same_rows(outcome, [(None, None, "no_control")])
+
+
 def test_a_follow_up_comes_strictly_later_and_within_the_week(warehouse):
     times = ("2025-03-01 10:00:00", "2025-03-01 10:00:00", "2025-03-08 10:00:00", "2025-03-15 10:00:01")
     facts = warehouse(cases_raw=[case(f"C{number}", created_at=text) for number, text in enumerate(times)]).facts()

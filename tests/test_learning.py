@@ -1,7 +1,7 @@
 """The models on held-out days: better than a naive guess, and blind to what they must not know."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -12,7 +12,7 @@ from deskpulse.learning.handle_time import learn_expected_handle_time
 from deskpulse.learning.holdout import QUALITY_DOCUMENT
 from deskpulse.learning.next_day_red import learn_next_day_sla_red
 from deskpulse.learning.response_limits import learn_response_anomaly_limits
-from deskpulse.learning.volume import learn_volume_forecast
+from deskpulse.learning.volume import forecast_volume, learn_volume_forecast
 from deskpulse.policy import HOLDOUT_START, PERIOD_START
 from tests.support.cases import cases_of, with_blank_site
 from tests.support.compare import assert_same_rows, collected
@@ -109,6 +109,12 @@ def test_the_volume_forecast_beats_a_flat_one(spark, data_dir, history, held_out
     assert output.read_document(QUALITY_DOCUMENT)["absolute_error"] == pytest.approx(error)
 
 
+def test_one_flooded_day_hardly_moves_the_forecast(spark):
+    days = [(PERIOD_START + timedelta(days=day), "S1", 1_000_000 if day == 20 else 100) for day in range(49)]
+    history = spark.createDataFrame(days, "report_date DATE, site_code STRING, total_cases BIGINT")
+    assert all(100 <= row.forecast_cases <= 140 for row in forecast_volume(history, HOLDOUT_START).collect())
+
+
 OUTCOMES = {"sla_breached": "1", "resolved_at": "", "handle_seconds": "9999"}
 SLOW = {"first_response_seconds": "9999"}
 

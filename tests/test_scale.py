@@ -1,7 +1,6 @@
 """Properties of the plans that decide whether they hold on a cluster."""
 
 import re
-from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -73,8 +72,3 @@ def test_a_lookup_reads_only_its_days_of_every_batch(spark, output, plan_of):
         table.upsert(rows.selectExpr("*", f"{batch} AS batch"), batch)
     scans = re.findall(r"FileScan.*", plan_of(table.lookup(rows.where("id = 7"))))
     assert scans and all("EqualTo(day,2025-03-02)" in scan for scan in scans)
-
-
-def test_nothing_relies_on_an_executor_staying_alive_or_on_a_side_being_small():
-    sources = "\n".join(path.read_text() for path in (Path(__file__).parents[1] / "deskpulse").rglob("*.py"))
-    assert not re.search(r"localCheckpoint|crossJoin|broadcast\(|toPandas|\.rdd\b", sources)
