@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 
 from deskpulse.catalog import reports
 from deskpulse.errors import NotReadyError
-from deskpulse.jobs.daily_run import RunOptions, run_daily
+from deskpulse.jobs.daily_run import RunOptions, run_daily, run_daily_on_inbox
 from deskpulse.jobs.publishing import publish_run
+from deskpulse.plans.kpis.views import register_model_views
 from deskpulse.plans.quality.readiness import ReadinessPolicy
 from deskpulse.policy import MAX_FILE_LAG_HOURS
 from deskpulse.session import build_session
 from deskpulse.sources.extracts import csv_extract, table_extract
-from deskpulse.sources.views import register_model_views
+from deskpulse.sources.inbox import folder_inbox
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
 from deskpulse.storage.scratch import scratch_scope
@@ -37,18 +38,23 @@ def _daily_run(options: argparse.Namespace) -> None:
     if bool(options.cases) != bool(options.roster):
         raise SystemExit("--cases and --roster go together")
     spark = build_session()
-    if options.data:
-        extract = table_extract(Warehouse(spark, options.data))
-    else:
-        extract = csv_extract(spark, options.cases, options.roster, options.manifest, not options.single_line)
-    output = OutputFolder(spark, options.output)
-    policy = ReadinessPolicy(options.max_lag_hours, options.on_partial)
-    variations = RunOptions(options.across_formats, options.cap_seconds, options.partition_by_day, options.csv)
+    settings = {
+        "output": OutputFolder(spark, options.output),
+        "as_of": options.as_of,
+        "policy": ReadinessPolicy(options.max_lag_hours, options.on_partial),
+        "options": RunOptions(options.across_formats, options.cap_seconds, options.partition_by_day, options.csv),
+    }
     with scratch_scope(spark):
-        run = run_daily(extract, output, options.as_of, policy, variations)
+        if options.inbox:
+            run = run_daily_on_inbox(folder_inbox(spark, options.inbox), **settings)
+        elif options.data:
+            run = run_daily(table_extract(Warehouse(spark, options.data)), **settings)
+        else:
+            extract = csv_extract(spark, options.cases, options.roster, options.manifest, not options.single_line)
+            run = run_daily(extract, **settings)
     print(*[check.message for check in run.checks], f"publish_allowed: {run.publish_allowed}", sep="\n")
     if options.publish_to:
-        print(publish_run(output, OutputFolder(spark, options.publish_to)))
+        print(publish_run(settings["output"], OutputFolder(spark, options.publish_to)))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -86,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = commands.add_parser("daily-run", help="check, clean, aggregate and validate one extract")
     source = daily.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder of loaded tables")
+    source.add_argument("--inbox", help="folder with FEED/cases*.csv and FEED/agents*.csv, each with its own header")
     source.add_argument("--cases", help="case export: a CSV file, or a folder of them")
     daily.add_argument("--roster", help="roster export, as CSV")
     daily.add_argument("--manifest", help="JSON file with expected_case_rows; it may be absent")
@@ -107,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument(f"--{name.replace('_', '-')}", type=parse, help="in ISO format")
     run.set_defaults(command=_run)
 
-    sql = commands.add_parser("sql", help="query fact_cases_raw, dim_agents and dim_site_sla_thresholds")
+    sql = commands.add_parser("sql", help="query case_enriched, fact_cases_raw, dim_agents, dim_site_sla_thresholds")
     sql.add_argument("query")
     sql.set_defaults(command=_sql)
 

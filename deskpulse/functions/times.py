@@ -22,6 +22,11 @@ def time_literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{zoneless(moment).isoformat(sep=' ')}'"
 
 
+def in_utc(instant: str) -> str:
+    """SQL for a ``TIMESTAMP`` as the zone-less time that a clock in UTC shows at it."""
+    return f"TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_micros({instant}) * 0.000001)"
+
+
 def seconds_between(start: str, end: str) -> Column:
     """Whole seconds from ``start`` to ``end``; negative if ``end`` comes first."""
     return F.expr(f"CAST({end} - {start} AS BIGINT)")

@@ -136,14 +136,18 @@ def _write_snapshot(facts: DataFrame, output: OutputFolder) -> tuple[DataFrame,
 
 
 def run_daily_on_inbox(
-    inbox: DataFrame, output: OutputFolder, as_of: datetime, policy: ReadinessPolicy = WARN_POLICY
+    inbox: DataFrame,
+    output: OutputFolder,
+    as_of: datetime,
+    policy: ReadinessPolicy = WARN_POLICY,
+    options: RunOptions = STANDARD_RUN,
 ) -> DailyRun:
     """The daily run on delivered CSV files. Refused files are listed first, since they often explain a stop."""
     refused = refused_files(inbox, CASE_FILE).unionByName(refused_files(inbox, ROSTER_FILE))
     extract, _ = in_parallel(
         output.spark, lambda: inbox_extract(inbox), lambda: output.write_table(REFUSED_FILES, refused)
     )
-    return run_daily(extract, output, as_of, policy)
+    return run_daily(extract, output, as_of, policy, options)
 
 
 def daily_kpi_run(

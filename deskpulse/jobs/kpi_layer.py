@@ -39,7 +39,7 @@ _SUMMARY_TERMS = {
 
 
 def refresh_kpi_layer(
-    raw: DataFrame, raw_roster: DataFrame, thresholds: DataFrame, output: OutputFolder, as_of: datetime
+    cleaned: DataFrame, raw_roster: DataFrame, thresholds: DataFrame, output: OutputFolder
 ) -> DataFrame:
     """Write the layer's tables, make each a SQL view of its name, and return a summary per KPI and day.
 
@@ -47,7 +47,7 @@ def refresh_kpi_layer(
     no case here, but would in a query that joins the raw dimensions.
     """
     roster = roster_entries(raw_roster)
-    facts = dated_facts(_write_view(output, ENRICHED_CASES, lambda: enrich(raw, roster, thresholds, as_of)))
+    facts = dated_facts(_write_view(output, ENRICHED_CASES, lambda: enrich(cleaned, roster, thresholds)))
     plans = {
         "kpi_productivity_rank": lambda: productivity_rank(facts, roster),
         "kpi_sla_breach": lambda: sla_breach(facts, thresholds),
@@ -100,5 +100,6 @@ def kpi_layer_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Write the enriched cases and all five KPI tables, and return their row and case counts per day."""
-    inputs = map(Warehouse(spark, data_dir).table, ("cases_raw", "agents_raw", "sla_thresholds"))
-    return refresh_kpi_layer(*inputs, OutputFolder.at(spark, output_dir), as_of)
+    warehouse = Warehouse(spark, data_dir)
+    dimensions = map(warehouse.table, ("agents_raw", "sla_thresholds"))
+    return refresh_kpi_layer(warehouse.cleaned_cases(as_of), *dimensions, OutputFolder.at(spark, output_dir))

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.functions.segments import tenure_segment
-from deskpulse.model.cases import cap_handle, first_pulls, typed, with_durations
 from deskpulse.model.facts import as_facts, with_day
 from deskpulse.model.roster import with_agent_attributes
 from deskpulse.model.thresholds import with_limits
@@ -13,13 +12,13 @@ from deskpulse.policy import AS_OF
 from deskpulse.sources.warehouse import Warehouse
 
 
-def enrich(raw: DataFrame, roster: DataFrame, thresholds: DataFrame, as_of: datetime) -> DataFrame:
-    """The cleaned cases with their agent's attributes, the thresholds in force on their day, and three segments.
+def enrich(cases: DataFrame, roster: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Cleaned cases with their agent's attributes, the thresholds in force on their day, and three segments.
 
     Neither repeated roster ids nor overlapping thresholds multiply a case.
     """
-    cases = with_durations(cap_handle(typed(first_pulls(raw))), as_of)
-    staffed = with_agent_attributes(as_facts(with_day(cases)), roster, "team", "manager", "tenure_months")
+    attributes = ("team", "manager", "tenure_months")
+    staffed = with_agent_attributes(as_facts(with_day(cases.drop(*attributes))), roster, *attributes)
     return with_limits(staffed, thresholds).select(
         "row_id",
         "case_id",
@@ -49,4 +48,4 @@ def enrich(raw: DataFrame, roster: DataFrame, thresholds: DataFrame, as_of: date
 def enrich_cases(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every case, typed, with agent attributes, thresholds and segments."""
     warehouse = Warehouse(spark, data_dir)
-    return enrich(warehouse.table("cases_raw"), warehouse.roster(), warehouse.table("sla_thresholds"), as_of)
+    return enrich(warehouse.cleaned_cases(as_of), warehouse.roster(), warehouse.table("sla_thresholds"))

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.errors import NotReadyError
-from deskpulse.functions.times import SECONDS_PER_HOUR, zoneless
+from deskpulse.functions.times import SECONDS_PER_HOUR, in_utc, zoneless
 from deskpulse.model.cases import LOAD_ORDER
 from deskpulse.model.deliveries import with_manifest
 from deskpulse.model.roster import IS_NAMED_AGENT
@@ -86,7 +86,7 @@ def logged_arrival(deliveries: DataFrame) -> Arrival:
 
 def table_extract(warehouse: Warehouse) -> Extract:
     """Everything that has been loaded into a warehouse, as one extract."""
-    _require_present(warehouse.spark, *map(warehouse.path, ("cases_raw", "agents_raw", "deliveries")))
+    files.require_present(warehouse.spark, *map(warehouse.path, ("cases_raw", "agents_raw", "deliveries")))
     return Extract(
         *in_parallel(
             warehouse.spark,
@@ -120,20 +120,17 @@ def csv_extract(
     """An extract exported as headered CSV, with an optional JSON manifest that may also be absent on disk.
 
     Each path is one file, or a folder of parts with the same header. Turn ``multiline`` off for tools
-    that never put line breaks into values: Spark can then split a large file over many tasks.
+    that never put line breaks into values: Spark can then split a large file over many tasks. The
+    cases are parsed once, into the shared scratch folder.
     """
-    _require_present(spark, cases_path, roster_path)
+    files.require_present(spark, cases_path, roster_path)
     cases = _read_csv(spark, cases_path, CASE_FILE, multiline)
     roster = _read_csv(spark, roster_path, ROSTER_FILE, multiline)
     has_manifest = manifest_path is not None and files.exists(spark, manifest_path)
     expected_rows = _read_expected_rows(spark, manifest_path) if has_manifest else None
     modified_at = (_newest_modification(spark, path) for path in (cases_path, roster_path))
-    return Extract(cases, roster, Arrival(*modified_at, has_manifest, expected_rows), FILE_ORDER)
-
-
-def _require_present(spark: SparkSession, *paths: str) -> None:
-    if missing := [path for path in paths if not files.exists(spark, path)]:
-        raise NotReadyError(f"Input is missing: {', '.join(missing)}")
+    arrival = Arrival(*modified_at, has_manifest, expected_rows)
+    return Extract(materialize(cases, "case_records"), roster, arrival, FILE_ORDER)
 
 
 def _read_csv(spark: SparkSession, path: str, layout: FileLayout, multiline: bool) -> DataFrame:
@@ -143,9 +140,7 @@ def _read_csv(spark: SparkSession, path: str, layout: FileLayout, multiline: boo
 
 
 def _newest_modification(spark: SparkSession, path: str) -> datetime | None:
-    listing = spark.read.format("binaryFile").load(path)
-    micros = listing.selectExpr("unix_micros(max(modificationTime))").first()[0]
-    return None if micros is None else datetime(1970, 1, 1) + timedelta(microseconds=micros)
+    return spark.read.load(path, "binaryFile").selectExpr(in_utc("max(modificationTime)")).first()[0]
 
 
 def _read_expected_rows(spark: SparkSession, path: str) -> int | None:

@@ -5,10 +5,12 @@ their own. So the files are held as a table with one row per file (``file_id``,
 ``modified_at``, ``content``), and cut into records and fields by column expressions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.sources.schemas import FileLayout
+from deskpulse.functions.times import in_utc
+from deskpulse.sources.schemas import CASE_FILE, ROSTER_FILE, FileLayout
+from deskpulse.storage import files
 
 # RFC 4180, read leniently: a quote counts only at the start of a field, text after the closing
 # quote is appended, and an unclosed quote runs to the end. Possessive repeats keep matching linear.
@@ -26,6 +28,22 @@ FILE_LOG_SCHEMA = """file_id BIGINT, feed STRING, kind STRING, modified_at TIMES
     accepted BOOLEAN, missing_columns ARRAY<STRING>"""
 
 
+def folder_inbox(spark: SparkSession, root: str) -> DataFrame:
+    """The files ``<feed>/cases*.csv`` and ``<feed>/agents*.csv`` below a folder as an inbox, with times in UTC.
+
+    A file's id follows from its path and time, so one that is delivered anew is a new file.
+    """
+    files.require_present(spark, root)
+    found = spark.read.load(files.escape_glob(root), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return found.selectExpr(
+        "xxhash64(path, modificationTime) AS file_id",
+        "split_part(path, '/', -2) AS feed",
+        f"regexp_extract(split_part(path, '/', -1), '^({CASE_FILE.kind}|{ROSTER_FILE.kind})') AS kind",
+        f"{in_utc('modificationTime')} AS modified_at",
+        "make_valid_utf8(STRING(content)) AS content",
+    )
+
+
 def csv_records(content: str) -> Column:
     """The records of CSV text, without their line ends. Empty lines are skipped."""
     return F.expr(rf"regexp_extract_all({content}, r'(?=[^\r\n]){_RECORD}', 0)")

@@ -1,10 +1,11 @@
 """The folder of loaded tables that the ready-made reports start from."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.model.cases import cap_handle, current_versions, first_pulls, typed
+from deskpulse.model.cases import cap_handle, current_versions, first_pulls, typed, with_durations
 from deskpulse.model.facts import as_facts, dated, dated_facts, with_day
 from deskpulse.model.roster import roster_entries
 from deskpulse.sources.schemas import TABLE_SCHEMAS, FileLayout
@@ -46,6 +47,10 @@ class Warehouse:
         """The typed cases, dated or not."""
         return typed(first_pulls(self.table("cases_raw")))
 
+    def cleaned_cases(self, as_of: datetime) -> DataFrame:
+        """The typed cases with their capped handle times and durations, but nothing from the roster."""
+        return with_durations(cap_handle(self.cases()), as_of)
+
     def facts(self) -> DataFrame:
         """The dated cases as facts."""
         return dated_facts(self.cases())

@@ -8,6 +8,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from deskpulse.errors import NotReadyError
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that a path lies on, and the path as that file system takes it."""
@@ -21,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_present(spark: SparkSession, *paths: str) -> None:
+    """Raise ``NotReadyError`` naming the inputs that are not there."""
+    if missing := [path for path in paths if not exists(spark, path)]:
+        raise NotReadyError(f"Input is missing: {', '.join(missing)}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file, as opposed to a folder or nothing."""
     file_system, location = resolve(spark, path)

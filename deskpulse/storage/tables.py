@@ -128,6 +128,9 @@ class KeyedTable(BatchedTable):
         self._values = [column for column in self.columns if column not in self.keys]
         self._compact_after = compact_after
 
+    def is_new(self, before: int | None = None) -> bool:
+        return not self._live_folders(before)
+
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Insert the rows, displacing stored ones with the same key, without reading the table."""
         return self._commit(self._conform(rows).withColumn(REMOVED, F.lit(False)), batch)

@@ -11,12 +11,17 @@ from deskpulse.cli import EXIT_NOT_READY, main
 from deskpulse.errors import NotReadyError, SchemaDriftError
 from deskpulse.jobs.daily_run import RunOptions, run_daily
 from deskpulse.jobs.publishing import PUBLISH, SKIP, publish_run
+from deskpulse.model.facts import dated_facts
 from deskpulse.plans.kpis.daily import AGENT_PRODUCTIVITY, CLEANED_CASES, SNAPSHOT
+from deskpulse.plans.kpis.productivity import kpi_productivity_rank, productivity_rank
+from deskpulse.plans.kpis.sla import kpi_sla_breach, sla_breach
 from deskpulse.plans.quality.checks import AUDIT_DOCUMENT, DECISION_DOCUMENT
 from deskpulse.plans.quality.readiness import FAIL_POLICY, ReadinessPolicy
 from deskpulse.policy import AS_OF
 from deskpulse.sources.extracts import Arrival, csv_extract, table_extract
+from deskpulse.sources.inbox import REFUSED_FILES
 from deskpulse.sources.schemas import CASE_FILE, ROSTER_FILE
+from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
 from tests.support.compare import assert_same_rows
 from tests.support.faults import session_settings, stop_at_write_of
@@ -35,7 +40,8 @@ def drop(tmp_path):
 
     def write(name, text):
         landed = (AS_OF - timedelta(hours=1)).replace(tzinfo=timezone.utc).timestamp()
-        (tmp_path / name).write_text(text, newline="")
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text, encoding="utf-8", newline="")
         os.utime(tmp_path / name, (landed, landed))
         return str(tmp_path / name)
 
@@ -140,6 +146,8 @@ def test_csv_exports_that_cannot_be_used_are_named(spark, drop):
     with pytest.raises(SchemaDriftError) as drift:
         csv_extract(spark, cases, drop("drifted.csv", "agent_id,Team,tenure_months\r\n"))
     assert drift.value.missing == ["manager", "team"]
+    with pytest.raises(SchemaDriftError):
+        csv_extract(spark, drop("empty.csv", ""), roster)
     with pytest.raises(NotReadyError, match="not a JSON object"):
         csv_extract(spark, cases, roster, drop("manifest.json", '{"expected_case_rows": 1'))
 
@@ -159,3 +167,22 @@ def test_the_command_line_runs_exports_and_publishes(spark, drop, output, tmp_pa
     assert "1 of about 10 rows" in printed.err and printed.out.endswith(f"publish_allowed: True\n{PUBLISH}\n")
     (part,) = Path(output.path(f"{SNAPSHOT}.csv")).glob("*.csv")
     assert part.read_text().splitlines()[1:] == ['2025-03-03,"S,1",1,0.00,0.00,green,600.00,100.00,0,0.00,green']
+
+
+def test_the_command_line_runs_on_a_folder_of_files_with_different_headers(spark, drop, output, tmp_path):
+    drop("inbox/north/cases_1.csv", csv_text([case("C1", site_code="Zürich")], CASE_FILE.columns))
+    drop("inbox/south/cases_1.csv", csv_text([case("C2")], CASE_FILE.required[::-1]))
+    drop("inbox/south/cases_2.csv", csv_text([case("C3")], CASE_FILE.columns[1:]))
+    drop("inbox/north/agents.csv", csv_text([agent()], ROSTER_FILE.columns))
+    assert main(["daily-run", f"--inbox={tmp_path / 'inbox'}", f"--output={output.root}", f"--as-of={AS_OF}"]) == 0
+    cleaned = output.read_table(CLEANED_CASES).select("case_id", "site_code", "team")
+    assert_same_rows(cleaned, [("C1", "Zürich", "care"), ("C2", "S1", "unknown")])
+    assert_same_rows(output.read_table(REFUSED_FILES).select("feed", "missing_columns"), [("south", ["case_id"])])
+    assert output.read_document(AUDIT_DOCUMENT)["readiness"]["case_file_lag_hours"] == 1.0
+
+
+def test_reports_can_start_from_the_cleaned_cases_of_a_run(spark, messy_dir, output):
+    tables = Warehouse(spark, messy_dir)
+    facts = dated_facts(run_daily(table_extract(tables), output, AS_OF).cleaned)
+    assert_same_rows(sla_breach(facts, tables.table("sla_thresholds")), kpi_sla_breach(spark, messy_dir))
+    assert_same_rows(productivity_rank(facts, tables.roster()), kpi_productivity_rank(spark, messy_dir))

@@ -70,6 +70,7 @@ def test_expired_folders_are_not_needed_for_reading_or_writing(table, rows):
     assert len(list(Path(table.path).glob("*/_SUCCESS"))) <= 3
     table.merge(rows(("a", 1, 0), ("b", 5, 5)), table.next_batch(), "new.version > old.version")
     assert_same_rows(table.read(), [("a", 1, 7), ("b", 5, 5)])
+    assert not table.is_new(before=7)
 
 
 def test_folder_names_may_hold_spaces_and_pattern_characters(spark, tmp_path, rows):
