@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.ratios import percent
+from deskpulse.functions.ratios import mean, percent
 from deskpulse.functions.times import SECONDS_PER_HOUR, seconds_between
 from deskpulse.operators.joins import join_on
 from deskpulse.sources.warehouse import Warehouse
@@ -32,19 +32,23 @@ def _follow_ups(contacts: DataFrame, horizon: int) -> DataFrame:
 def repeat_rates(facts: DataFrame, within_hours: int = 168) -> DataFrame:
     """Per site and open flag: the cases followed by another of the same customer and issue, at any site."""
     moment = seconds_between("TIMESTAMP_NTZ '0001-01-01'", "created_ts")
-    named = facts.where("customer_id IS NOT NULL")
-    contacts = materialize(named.select(*_TOPIC, moment.alias("moment"), "site_code", "is_open_case"), "contacts")
-    follow_ups = _follow_ups(contacts, within_hours * SECONDS_PER_HOUR)
-    return (
-        join_on(contacts, follow_ups, [*_TOPIC, "moment"])
+    named = facts.where("customer_id IS NOT NULL").withColumn("moment", moment)
+    contacts = named.groupBy(*_TOPIC, "moment", "site_code", "is_open_case").agg(F.count("*").alias("cases"))
+    contacts = materialize(contacts, "contacts")
+    sites = (
+        join_on(contacts, _follow_ups(contacts, within_hours * SECONDS_PER_HOUR), [*_TOPIC, "moment"])
         .groupBy("site_code", "is_open_case")
         .agg(
-            F.expr("count(*) AS total_cases"),
-            F.expr("count(wait) AS followed_up_cases"),
-            percent("count(wait)", "count(*)").alias("repeat_pct"),
-            F.expr(f"avg(wait) / {SECONDS_PER_HOUR} AS avg_hours_to_repeat"),
+            F.expr("sum(cases) AS total_cases"),
+            F.expr("sum(IF(wait IS NULL, 0, cases)) AS followed_up_cases"),
+            F.expr(f"sum(DOUBLE(wait) * cases) / {SECONDS_PER_HOUR} AS hours_waited"),
         )
     )
+    rates = {
+        "repeat_pct": percent("followed_up_cases", "total_cases"),
+        "avg_hours_to_repeat": mean("hours_waited", "followed_up_cases"),
+    }
+    return sites.withColumns(rates).drop("hours_waited")
 
 
 def repeat_contact_risk(spark: SparkSession, data_dir: str) -> DataFrame:

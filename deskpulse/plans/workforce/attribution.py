@@ -1,24 +1,37 @@
 """Crediting cases to the team that the agent was in at the time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.ratios import percent
 from deskpulse.model.facts import SITE_DAY, tally
-from deskpulse.model.roster import agent_versions, roster_entries, with_agent_attributes
+from deskpulse.model.roster import agent_versions, roster_entries
 from deskpulse.operators.joins import join_on
 from deskpulse.policy import UNKNOWN
 from deskpulse.sources.warehouse import Warehouse
 
 
+def _team_spells(roster_history: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each agent's versions by ``team``, with their ``current_team``, so that the cases need only one join.
+
+    For a listed agent they reach back before the first export, when the team is unknown.
+    """
+    exports = roster_entries(roster_history, within=["export_date"]).select("agent_id", "export_date", "team")
+    earliest = roster.selectExpr(
+        "agent_id", "DATE '0000-01-01' AS export_date", f"'{UNKNOWN}' AS team", "team AS current_team"
+    )
+    current_team = F.max("current_team").over(Window.partitionBy("agent_id"))
+    entries = exports.unionByName(earliest, allowMissingColumns=True).withColumn("current_team", current_team)
+    return agent_versions(entries, ["team", "current_team"])
+
+
 def historical_team_kpis(facts: DataFrame, roster_history: DataFrame, roster: DataFrame) -> DataFrame:
     """Per week, site and team of the day: cases, breach rate, and the cases today's roster puts elsewhere."""
-    spells = agent_versions(roster_entries(roster_history, within=["export_date"]), ["team"])
-    agent_days = with_agent_attributes(tally(facts, "week_start", *SITE_DAY, "agent_id"), roster, "team")
+    agent_days = tally(facts, "week_start", *SITE_DAY, "agent_id")
     in_spell = "valid_from <= report_date AND (is_current OR report_date <= valid_to)"
     return (
-        join_on(agent_days.withColumnRenamed("team", "current_team"), spells, ["agent_id"], also=in_spell)
-        .fillna({"team": UNKNOWN})
+        join_on(agent_days, _team_spells(roster_history, roster), ["agent_id"], also=in_spell)
+        .fillna(UNKNOWN, ["team", "current_team"])
         .groupBy("week_start", "site_code", "team")
         .agg(
             F.expr("sum(total_cases) AS handled_cases"),

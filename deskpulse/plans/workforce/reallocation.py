@@ -18,7 +18,7 @@ from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.scratch import materialize
 
 # Equally senior agents of a very large site are ranked in lots of about this size.
-_AGENTS_PER_LOT = 100_000
+_AGENTS_PER_LOT = 10_000
 
 
 def _red_queues(work: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -51,9 +51,9 @@ def plan_moves(facts: DataFrame, roster: DataFrame, thresholds: DataFrame, staff
     work = tally(facts, *SITE_DAY, "priority", "agent_id")
     work = materialize(work.select(*SITE_DAY, "priority", "agent_id", "total_cases", "breached_cases"), "queue_work")
     staff = _staff(work)
-    quotas = join_on(
-        _red_queues(work, thresholds), staff.groupBy(*SITE_DAY).agg(F.count("*").alias("site_staff")), SITE_DAY, "inner"
-    )
+    head_counts = staff.groupBy(*SITE_DAY).agg(F.count("*").alias("site_staff"))
+    # Stored, because Spark does not split a hot key in the second of two joins on the same columns.
+    quotas = materialize(join_on(_red_queues(work, thresholds), head_counts, SITE_DAY, "inner"), "red_site_days")
     movable = join_on(staff, quotas, SITE_DAY, "inner", "NOT array_contains(red_queues.priority_segment, from_queue)")
     ticket = "BIGINT(conv(left(md5(agent_id || '@' || STRING(report_date)), 8), 16, 10))"
     candidates = (
