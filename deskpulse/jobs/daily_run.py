@@ -22,7 +22,7 @@ from deskpulse.plans.quality import checks
 from deskpulse.plans.quality.readiness import WARN_POLICY, ReadinessPolicy
 from deskpulse.policy import AS_OF, INBOX_AS_OF
 from deskpulse.session import in_parallel
-from deskpulse.sources.extracts import Extract, inbox_extract, table_extract
+from deskpulse.sources.extracts import FILE_ORDER, Extract, inbox_extract, table_extract
 from deskpulse.sources.inbox import REFUSED_FILES, refused_files
 from deskpulse.sources.schemas import CASE_FILE, ROSTER_FILE
 from deskpulse.sources.warehouse import Warehouse
@@ -97,14 +97,15 @@ def run_daily(
 
     roster = roster_entries(extract.roster, extract.order)
     cases = clean(extract.cases, roster, as_of, extract.order, options.across_formats, options.cap_seconds)
-    cleaned = _write_cases(cases, output, options.partition_by_day)
+    cleaned = _write_cases(cases.drop(*FILE_ORDER), output, options.partition_by_day)
     facts = as_facts(with_day(cleaned))
     (site_days, case_counters), agent_days = in_parallel(
         output.spark,
         lambda: _write_snapshot(facts, output),
         lambda: output.write_table(AGENT_PRODUCTIVITY, agent_productivity(dated(facts), roster)),
     )
-    if options.with_csv:
+    # An earlier run's export is renewed in any case, so that it never contradicts the tables beside it.
+    if options.with_csv or output.has(f"{CLEANED_CASES}.csv"):
         for table, rows in ((CLEANED_CASES, cleaned), (SNAPSHOT, site_days), (AGENT_PRODUCTIVITY, agent_days)):
             export_csv(output, table, rows)
 

@@ -9,7 +9,14 @@ from deskpulse.model.cases import cap_handle_within, first_pulls, typed, with_du
 from deskpulse.model.deliveries import with_delivery
 from deskpulse.model.facts import as_facts, dated, with_day
 from deskpulse.operators.joins import join_on, restrict_to
-from deskpulse.plans.kpis.daily import AGENT_PRODUCTIVITY, SNAPSHOT, SNAPSHOT_INPUTS, SNAPSHOT_SCHEMA, snapshot_of_tally
+from deskpulse.plans.kpis.daily import (
+    AGENT_PRODUCTIVITY,
+    SNAPSHOT,
+    SNAPSHOT_INPUTS,
+    SNAPSHOT_SCHEMA,
+    export_csv,
+    snapshot_of_tally,
+)
 from deskpulse.plans.quality.checks import DECISION_DOCUMENT, case_counters, site_day_findings
 from deskpulse.policy import AS_OF, MAX_UNREADABLE_TIME_PCT
 from deskpulse.session import in_parallel
@@ -29,7 +36,9 @@ def publish_run(staging: OutputFolder, target: OutputFolder) -> str:
     if not (staging.has(DECISION_DOCUMENT) and staging.read_document(DECISION_DOCUMENT)["publish_allowed"]):
         return SKIP
     for table in (SNAPSHOT, AGENT_PRODUCTIVITY):
-        target.write_table(table, staging.read_table(table))
+        published = target.write_table(table, staging.read_table(table))
+        if any(folder.has(f"{table}.csv") for folder in (staging, target)):
+            export_csv(target, table, published)
     return PUBLISH
 
 

@@ -8,8 +8,10 @@ values up to that limit.
 """
 
 import math
+from decimal import Decimal
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,62 +27,75 @@ _GROUP = ("site_code", "channel_segment")
 # and the three partial products are summed.
 _BASE = 2**32
 
-_OUTCOME = """struct<cases: bigint, kept_cases: bigint, steps: int, settled: boolean, ceiling: bigint,
-    mean_seconds: double, stddev_seconds: double>"""
+# How a pass ends for a group: with its final figures, or with the ``ceiling`` up to which it goes on.
+_OUTCOME = """cases BIGINT, steps INT, ceiling DECIMAL(19, 0), kept_cases BIGINT, mean_seconds DOUBLE,
+    stddev_seconds DOUBLE, limit_seconds DOUBLE"""
+_FINAL_FIGURES = ("mean_seconds", "stddev_seconds", "limit_seconds")
 
 
 def _bucket_summaries(values: DataFrame) -> DataFrame:
-    """Per group, ``buckets``: its sorted buckets' bounds, counts and sums, as one text of integers."""
+    """Per group, its ``buckets`` in order: their bounds and cases and, unless the bounds are equal, their sums."""
     high, low = f"CAST(seconds DIV {_BASE} AS DECIMAL(10, 0))", f"CAST(seconds % {_BASE} AS DECIMAL(10, 0))"
-    sums = ("CAST(seconds AS DECIMAL(20, 0))", f"{high} * {high}", f"{high} * {low}", f"{low} * {low}")
-    summary = f"concat_ws(' ', min(seconds), max(seconds), count(*), {', '.join(f'sum({term})' for term in sums)})"
+    terms = ("CAST(seconds AS DECIMAL(20, 0))", f"{high} * {high}", f"{high} * {low}", f"{low} * {low}")
+    sums = f"IF(min(seconds) < max(seconds), array({', '.join(f'sum({term})' for term in terms)}), NULL)"
+    summary = f"struct(min(seconds) AS lowest, max(seconds) AS highest, count(seconds) AS cases, {sums} AS sums)"
     return (
         values.groupBy(*_GROUP, value_bucket("seconds"))
-        .agg(F.expr(summary).alias("bucket"), F.count("seconds").alias("measured"))
-        .where("measured > 0")
+        .agg(F.expr(summary).alias("bucket"))
+        .where("bucket.cases > 0")
         .groupBy(*_GROUP)
-        .agg(F.collect_list("bucket").alias("buckets"))
+        .agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
     )
 
 
 def _trim(buckets: str, deviations: int) -> Column:
-    """Trim one group's buckets in exact integer arithmetic, until it settles or must split a bucket."""
+    """Trim each group's buckets in exact integer arithmetic, until it settles or must split a bucket.
 
-    def trim(texts: list[str]) -> tuple:
-        stack = sorted(
-            (lowest, highest, count, total, (upper * _BASE + 2 * mixed) * _BASE + lower)
-            for lowest, highest, count, total, upper, mixed, lower in (map(int, text.split()) for text in texts)
-        )
-        count, total, squares = (sum(bucket[place] for bucket in stack) for place in (2, 3, 4))
+    The helpers are nested so that they travel with the task, and executors need not have this package.
+    """
+
+    def moments(bucket: dict) -> tuple[int, int, int]:
+        cases, value = bucket["cases"], bucket["lowest"]
+        if bucket["sums"] is None:
+            return cases, cases * value, cases * value * value
+        total, upper, mixed, lower = map(int, bucket["sums"])
+        return cases, total, (upper * _BASE + 2 * mixed) * _BASE + lower
+
+    def trim(kept: list[dict]) -> tuple:
+        count, total, squares = map(sum, zip(*map(moments, kept)))
         cases, steps = count, 0
         while True:
             spread = count * squares - total * total
             ceiling = (total + math.isqrt(deviations**2 * spread)) // count
-            if stack[-1][1] <= ceiling:
-                return cases, count, steps, True, None, total / count, math.sqrt(spread) / count
+            if kept[-1]["highest"] <= ceiling:
+                root = math.sqrt(spread)
+                return cases, steps, None, count, total / count, root / count, (total + deviations * root) / count
             steps += 1
-            while stack[-1][0] > ceiling:
-                _, _, cut_count, cut_total, cut_squares = stack.pop()
+            while kept[-1]["lowest"] > ceiling:
+                cut_count, cut_total, cut_squares = moments(kept.pop())
                 count, total, squares = count - cut_count, total - cut_total, squares - cut_squares
-            if stack[-1][1] > ceiling:
-                return cases, None, steps, False, ceiling, None, None
+            if kept[-1]["highest"] > ceiling:
+                return cases, steps, Decimal(ceiling), None, None, None, None
+
+    @F.pandas_udf(_OUTCOME)
+    def trim_groups(groups: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([trim(list(group)) for group in groups], dtype=object)
 
-    return F.udf(trim, _OUTCOME, useArrow=True)(buckets)
+    return trim_groups(buckets)
 
 
 def trimmed_limits(cases: DataFrame, deviations: int = 3) -> DataFrame:
     """Per site and channel segment: what is left once no handle time exceeds the mean by so many deviations."""
-    values = cases.withColumns({"channel_segment": channel_segment(), "seconds": F.col("handle_seconds")})
-    passes, remaining = [], values
+    values = cases.withColumn("channel_segment", channel_segment()).selectExpr(*_GROUP, "handle_seconds AS seconds")
+    passes = []
     while True:
-        trimmed = _bucket_summaries(remaining).select(*_GROUP, _trim("buckets", deviations).alias("outcome"))
+        trimmed = _bucket_summaries(values).select(*_GROUP, _trim("buckets", deviations).alias("outcome"))
         passes.append(materialize(trimmed.select(*_GROUP, "outcome.*"), "trimming_pass"))
-        unsettled = passes[-1].where("NOT settled").select(*_GROUP, "ceiling")
+        unsettled = passes[-1].where("ceiling IS NOT NULL").select(*_GROUP, "ceiling")
         if unsettled.isEmpty():
             break
-        remaining = join_on(values, unsettled, _GROUP, "semi", also="seconds <= ceiling")
+        values = materialize(join_on(values, unsettled, _GROUP, "semi", also="seconds <= ceiling"), "untrimmed_values")
 
-    final = ("mean_seconds", "stddev_seconds")
     return (
         reduce(DataFrame.unionByName, passes)
         .groupBy(*_GROUP)
@@ -88,9 +103,8 @@ def trimmed_limits(cases: DataFrame, deviations: int = 3) -> DataFrame:
             F.expr("max(cases) AS measured_cases"),
             F.expr("max(kept_cases) AS kept_cases"),
             F.expr("INT(sum(steps)) AS trim_rounds"),
-            *[F.max(column).alias(column) for column in final],
+            *[F.max(column).alias(column) for column in _FINAL_FIGURES],
         )
-        .withColumn("limit_seconds", F.expr(f"mean_seconds + {deviations:d} * stddev_seconds"))
     )
 
 

@@ -86,7 +86,6 @@ def logged_arrival(deliveries: DataFrame) -> Arrival:
 
 def table_extract(warehouse: Warehouse) -> Extract:
     """Everything that has been loaded into a warehouse, as one extract."""
-    files.require_present(warehouse.spark, *map(warehouse.path, ("cases_raw", "agents_raw", "deliveries")))
     return Extract(
         *in_parallel(
             warehouse.spark,

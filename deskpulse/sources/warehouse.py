@@ -21,7 +21,10 @@ class Warehouse:
     root: str
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        """Where a table lies. Raises ``NotReadyError`` if it isn't there."""
+        path = f"{self.root}/{name}.parquet"
+        files.require_present(self.spark, path)
+        return path
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared schema."""

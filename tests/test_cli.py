@@ -3,7 +3,7 @@
 import pytest
 
 from deskpulse.catalog import reports
-from deskpulse.cli import main
+from deskpulse.cli import EXIT_NOT_READY, main
 from deskpulse.plans.kpis.enrichment import enrich_cases
 from deskpulse.policy import AS_OF
 from tests.support.compare import assert_same_rows
@@ -28,6 +28,11 @@ def test_an_option_that_a_report_would_ignore_is_refused():
         main(["run", "kpi_sla_breach", "--data=anywhere", "--cutoff=2025-03-01"])
 
 
+def test_a_missing_table_is_named_and_worth_a_retry(spark, tmp_path, capsys):
+    assert main(["run", "kpi_sla_breach", f"--data={tmp_path}"]) == EXIT_NOT_READY
+    assert "cases_raw.parquet" in capsys.readouterr().err
+
+
 def test_plain_joins_on_the_sql_views_multiply_no_case(spark, messy_dir, tmp_path):
     query = """
         SELECT f.row_id, f.resolved_ts, coalesce(a.tenure_months, 0) AS tenure, t.bad_threshold_pct

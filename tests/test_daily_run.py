@@ -11,6 +11,7 @@ from deskpulse.cli import EXIT_NOT_READY, main
 from deskpulse.errors import NotReadyError, SchemaDriftError
 from deskpulse.jobs.daily_run import RunOptions, run_daily
 from deskpulse.jobs.publishing import PUBLISH, SKIP, publish_run
+from deskpulse.model.cases import CLEANING_COLUMNS
 from deskpulse.model.facts import dated_facts
 from deskpulse.plans.kpis.daily import AGENT_PRODUCTIVITY, CLEANED_CASES, SNAPSHOT
 from deskpulse.plans.kpis.productivity import kpi_productivity_rank, productivity_rank
@@ -107,7 +108,7 @@ def test_impossible_figures_are_written_but_not_published(spark, extract, output
 
 def test_a_stopped_run_withdraws_the_approval_and_its_retry_leaves_no_stale_rows(spark, extract, output, tmp_path):
     live = OutputFolder(spark, str(tmp_path / "live"))
-    run_daily(extract(cases_raw=[case(site_code="old")]), output, AS_OF)
+    run_daily(extract(cases_raw=[case(site_code="old")]), output, AS_OF, options=RunOptions(with_csv=True))
     tonight = extract(cases_raw=[case(site_code="new")])
     with stop_at_write_of(SNAPSHOT):
         run_daily(tonight, output, AS_OF)
@@ -115,6 +116,7 @@ def test_a_stopped_run_withdraws_the_approval_and_its_retry_leaves_no_stale_rows
     run_daily(tonight, output, AS_OF)
     assert publish_run(output, live) == PUBLISH
     assert_same_rows(live.read_table(SNAPSHOT).select("site_code"), [("new",)])
+    assert_same_rows(spark.read.csv(output.path(f"{SNAPSHOT}.csv"), header=True).select("site_code"), [("new",)])
 
 
 def test_a_run_can_match_repeats_by_moment_take_a_cap_and_partition_by_day(spark, extract, output):
@@ -135,6 +137,7 @@ def test_csv_exports_are_read_in_file_order_even_when_split(spark, drop, output)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         run = run_daily(csv_extract(spark, cases, roster, multiline=False), output, AS_OF)
     assert_same_rows(run.cleaned.groupBy("channel", "team").count(), [("first", "new", 300)])
+    assert run.cleaned.columns == [*CASE_FILE.columns, *CLEANING_COLUMNS]
     assert run.looks_partial and output.read_document(AUDIT_DOCUMENT)["readiness"]["case_file_lag_hours"] == 1.0
 
 
@@ -165,7 +168,7 @@ def test_the_command_line_runs_exports_and_publishes(spark, drop, output, tmp_pa
     assert main([*arguments, "--csv", f"--publish-to={tmp_path / 'live'}"]) == 0
     printed = capsys.readouterr()
     assert "1 of about 10 rows" in printed.err and printed.out.endswith(f"publish_allowed: True\n{PUBLISH}\n")
-    (part,) = Path(output.path(f"{SNAPSHOT}.csv")).glob("*.csv")
+    (part,) = (tmp_path / "live" / f"{SNAPSHOT}.csv").glob("*.csv")
     assert part.read_text().splitlines()[1:] == ['2025-03-03,"S,1",1,0.00,0.00,green,600.00,100.00,0,0.00,green']
 
 

@@ -88,7 +88,7 @@ def test_trimming_equals_removing_values_step_by_step(spark, data_dir):
 
 
 def test_trimming_stays_exact_on_the_limit_and_inside_a_bucket(warehouse):
-    sites = {"on_the_limit": [0] * 9 + [10], "close_together": [2**62 + step for step in [0, 1] * 20 + [9, 90, 900]]}
+    sites = {"on_the_limit": [0] * 9 + [1], "close_together": [2**62 + step for step in [0, 1] * 20 + [9, 90, 900]]}
     rows = [
         case(f"{site}-{place}", site_code=site, handle_seconds=str(value))
         for site, values in sites.items()
@@ -96,7 +96,9 @@ def test_trimming_stays_exact_on_the_limit_and_inside_a_bucket(warehouse):
     ]
     expected = [(site, "realtime", *trimmed_by_hand(values)) for site, values in sites.items()]
     assert [row[4] for row in expected] == [0, 3]
-    assert_same_rows(trimmed_limits(warehouse(cases_raw=rows).cases()), expected)
+    limits = trimmed_limits(warehouse(cases_raw=rows).cases())
+    assert_same_rows(limits, expected)
+    assert limits.where("site_code = 'on_the_limit'").first().limit_seconds == 1
 
 
 def test_agent_factors_solve_the_full_ridge_regression(spark, data_dir):
