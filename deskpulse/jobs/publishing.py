@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.model.cases import cap_handle_within, first_pulls, typed, with_durations
+from deskpulse.model.cases import cap_handle_at, first_pulls, handle_caps, typed, with_durations
 from deskpulse.model.deliveries import with_delivery
 from deskpulse.model.facts import as_facts, dated, with_day
 from deskpulse.operators.joins import join_on, restrict_to
@@ -57,7 +57,9 @@ class FeedPublisher:
         """
         cases = with_day(with_durations(typed(first_pulls(with_delivery(raw, deliveries), within=["feed"])), as_of))
         columns = ("feed", "report_date", "handle_seconds", "invalid_duration_flag", *SNAPSHOT_INPUTS)
-        capped = cap_handle_within(materialize(cases.select(*columns), "feed_cases"), "feed")
+        cases = materialize(cases.select(*columns), "feed_cases")
+        caps = materialize(handle_caps(cases, "feed"), "feed_caps")
+        capped = cap_handle_at(join_on(cases, caps, ["feed"]), "cap_seconds")
         site_days = materialize(site_day_findings(as_facts(capped), "feed"), "feed_site_days")
         snapshots = snapshot_of_tally(dated(site_days), "feed")
         decisions = _decide(case_counters(site_days, "feed"))

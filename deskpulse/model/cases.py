@@ -10,7 +10,6 @@ from deskpulse.functions.text import blank_to, blank_to_null, read_number, read_
 from deskpulse.functions.times import seconds_between, time_literal
 from deskpulse.model.roster import with_agent_attributes
 from deskpulse.operators.dedupe import first_per_key, last_per_key
-from deskpulse.operators.joins import join_on
 from deskpulse.operators.quantiles import group_quantiles, overall_quantile
 from deskpulse.policy import HANDLE_CAP_QUANTILE, UNASSIGNED_AGENT, UNKNOWN
 from deskpulse.sources.schemas import CASE_FILE, CASE_NUMBER_COLUMNS
@@ -63,6 +62,11 @@ def first_pulls(
     return first_per_key(keyed.withColumn("_moment", moment), [*within, "case_id", "_moment"], order).drop("_moment")
 
 
+def first_row_ids(raw: DataFrame) -> DataFrame:
+    """The ``row_id`` of each case. A report on a few wide rows joins these, instead of shuffling all rows."""
+    return raw.groupBy(*map(blank_to_null, CASE_KEY)).agg(F.min("row_id").alias("row_id")).select("row_id")
+
+
 def typed(rows: DataFrame) -> DataFrame:
     """Read the case columns: blanks as null or their fallback, numbers in place, and times beside their text.
 
@@ -93,10 +97,10 @@ def cap_handle(cases: DataFrame) -> DataFrame:
     return cap_handle_at(cases.withColumn("cap_seconds", F.lit(cap).cast("bigint")), "cap_seconds")
 
 
-def cap_handle_within(cases: DataFrame, *within: str) -> DataFrame:
-    """Like ``cap_handle``, with a cap of its own for each group of the ``within`` columns."""
+def handle_caps(cases: DataFrame, *within: str) -> DataFrame:
+    """The ``cap_seconds`` of each group of the ``within`` columns, for extracts that are capped apart."""
     caps = group_quantiles(cases, "handle_seconds", HANDLE_CAP_QUANTILE, within)
-    return cap_handle_at(join_on(cases, caps.withColumnRenamed("handle_seconds", "cap_seconds"), within), "cap_seconds")
+    return caps.withColumnRenamed("handle_seconds", "cap_seconds")
 
 
 def with_durations(cases: DataFrame, as_of: datetime) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Keeping one row per key."""
+"""Repeated keys: keeping one row of each, and finding those that have several."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskpulse.operators.joins import restrict_to
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The first row of each key in the given order. Null keys equal each other.
@@ -20,3 +22,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key with the highest values in the ``order`` columns; nulls count as lowest."""
     return first_per_key(rows, keys, [F.desc(column) for column in order])
+
+
+def without_unique_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """All rows whose keys occur more than once, and rarely one whose keys only hash like another's.
+
+    Where most keys are unique, counting hashes sheds them for a fraction of what comparing their texts costs.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_key_hash").count().where("count > 1").select("_key_hash")
+    return restrict_to(hashed, repeated).drop("_key_hash")

@@ -15,13 +15,18 @@ from deskpulse.operators.joins import join_on
 _SINGLE_UP_TO = 50_000
 
 
+def has_own_bucket(value: str) -> Column:
+    """Whether ``value_bucket`` puts no other value with this one."""
+    return F.col(value).between(-_SINGLE_UP_TO, _SINGLE_UP_TO)
+
+
 def value_bucket(value: str) -> Column:
     """One of under 110,000 ordered buckets for all 64-bit integers.
 
     Values up to 50,000 have a bucket each. Larger ones share theirs with those within 1% of them.
     """
     shared = f"BIGINT(signum({value}) * ({_SINGLE_UP_TO} + 100 * ln(abs(DOUBLE({value})))))"
-    return F.expr(f"IF({value} BETWEEN -{_SINGLE_UP_TO} AND {_SINGLE_UP_TO}, {value}, {shared})")
+    return F.when(has_own_bucket(value), F.col(value)).otherwise(F.expr(shared))
 
 
 def _exact(quantile: Decimal | float) -> Decimal:

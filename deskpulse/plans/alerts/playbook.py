@@ -37,14 +37,17 @@ def worklist(facts: DataFrame, roster: DataFrame, thresholds: DataFrame) -> Data
 
     The SLA is at risk when a site's P1 cases are red, or yellow for the second day running.
     """
-    work = materialize(tally(facts, *SITE_DAY, "priority", "channel_segment", "agent_id"), "agent_work")
+    queues = (*SITE_DAY, "priority", "channel_segment")
+    measures = ("total_cases", "complex_cases", "open_cases", "breached_cases", "response_count", "response_sum")
+    cases = materialize(facts.select(*queues, "agent_id", *measures), "playbook_cases")
+    work = materialize(tally(cases, *queues), "queue_days")
     sla_days = [alert(work, thresholds).select(*SITE_DAY) for alert in (critical_red, sustained_status)]
     triggered = {
         "slow_response": (slow_realtime_response(work), F.lit("realtime")),
         "sla_at_risk": (reduce(DataFrame.union, sla_days).distinct(), F.lit("critical")),
         "backlog_red": (red_backlog(work, "channel_segment"), F.col("channel_segment")),
         "complex_share": (sustained_complex_share(work), F.lit("complex")),
-        "rank_drop": (rank_drops(work, roster), F.col("agent_id")),
+        "rank_drop": (rank_drops(cases, roster), F.col("agent_id")),
     }
     plays = [
         alerts.select(

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.ratios import mean, percent
 from deskpulse.functions.times import SECONDS_PER_HOUR, seconds_between
+from deskpulse.operators.dedupe import without_unique_keys
 from deskpulse.operators.joins import join_on
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.scratch import materialize
 
 _TOPIC = ("customer_id", "issue_type")
+_REPORTED = ("site_code", "is_open_case")
 
 
 def _follow_ups(contacts: DataFrame, horizon: int) -> DataFrame:
@@ -32,18 +34,20 @@ def _follow_ups(contacts: DataFrame, horizon: int) -> DataFrame:
 def repeat_rates(facts: DataFrame, within_hours: int = 168) -> DataFrame:
     """Per site and open flag: the cases followed by another of the same customer and issue, at any site."""
     moment = seconds_between("TIMESTAMP_NTZ '0001-01-01'", "created_ts")
-    named = facts.where("customer_id IS NOT NULL").withColumn("moment", moment)
-    contacts = named.groupBy(*_TOPIC, "moment", "site_code", "is_open_case").agg(F.count("*").alias("cases"))
-    contacts = materialize(contacts, "contacts")
-    sites = (
-        join_on(contacts, _follow_ups(contacts, within_hours * SECONDS_PER_HOUR), [*_TOPIC, "moment"])
-        .groupBy("site_code", "is_open_case")
+    named = facts.where("customer_id IS NOT NULL").select(*_TOPIC, moment.alias("moment"), *_REPORTED)
+    contacts = materialize(named, "contacts")
+    recurring = without_unique_keys(contacts, *_TOPIC).groupBy(*contacts.columns).agg(F.count("*").alias("cases"))
+    recurring = materialize(recurring, "recurring_contacts")
+    followed = (
+        join_on(recurring, _follow_ups(recurring, within_hours * SECONDS_PER_HOUR), [*_TOPIC, "moment"], "inner")
+        .groupBy(*_REPORTED)
         .agg(
-            F.expr("sum(cases) AS total_cases"),
-            F.expr("sum(IF(wait IS NULL, 0, cases)) AS followed_up_cases"),
+            F.expr("sum(cases) AS followed_up_cases"),
             F.expr(f"sum(DOUBLE(wait) * cases) / {SECONDS_PER_HOUR} AS hours_waited"),
         )
     )
+    totals = contacts.groupBy(*_REPORTED).agg(F.count("*").alias("total_cases"))
+    sites = join_on(totals, followed, _REPORTED).fillna({"followed_up_cases": 0})
     rates = {
         "repeat_pct": percent("followed_up_cases", "total_cases"),
         "avg_hours_to_repeat": mean("hours_waited", "followed_up_cases"),

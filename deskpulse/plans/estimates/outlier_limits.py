@@ -8,8 +8,11 @@ values up to that limit.
 """
 
 import math
+from bisect import bisect_right
+from collections.abc import Iterable
 from decimal import Decimal
 from functools import reduce
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.segments import channel_segment
 from deskpulse.operators.joins import join_on
-from deskpulse.operators.quantiles import value_bucket
+from deskpulse.operators.quantiles import has_own_bucket, value_bucket
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.scratch import materialize
 
@@ -33,55 +36,59 @@ _OUTCOME = """cases BIGINT, steps INT, ceiling DECIMAL(19, 0), kept_cases BIGINT
 _FINAL_FIGURES = ("mean_seconds", "stddev_seconds", "limit_seconds")
 
 
-def _bucket_summaries(values: DataFrame) -> DataFrame:
-    """Per group, its ``buckets`` in order: their bounds and cases and, unless the bounds are equal, their sums."""
+def _summaries(values: DataFrame) -> DataFrame:
+    """Per group, its ``parts``. One lists the small values with their counts; each other one sums up a bucket."""
     high, low = f"CAST(seconds DIV {_BASE} AS DECIMAL(10, 0))", f"CAST(seconds % {_BASE} AS DECIMAL(10, 0))"
-    terms = ("CAST(seconds AS DECIMAL(20, 0))", f"{high} * {high}", f"{high} * {low}", f"{low} * {low}")
-    sums = f"IF(min(seconds) < max(seconds), array({', '.join(f'sum({term})' for term in terms)}), NULL)"
-    summary = f"struct(min(seconds) AS lowest, max(seconds) AS highest, count(seconds) AS cases, {sums} AS sums)"
+    terms = ("1", "CAST(seconds AS DECIMAL(20, 0))", f"{high} * {high}", f"{high} * {low}", f"{low} * {low}")
+    sums = ", ".join(f"sum({term} * cases) FILTER (WHERE bucket IS NOT NULL)" for term in terms)
     return (
-        values.groupBy(*_GROUP, value_bucket("seconds"))
-        .agg(F.expr(summary).alias("bucket"))
-        .where("bucket.cases > 0")
+        values.groupBy(*_GROUP, "seconds")
+        .agg(F.count("seconds").alias("cases"))
+        .where("cases > 0")
+        .withColumn("bucket", F.when(~has_own_bucket("seconds"), value_bucket("seconds")))
+        .groupBy(*_GROUP, "bucket")
+        .agg(
+            F.expr("flatten(collect_list(array(seconds, cases)) FILTER (WHERE bucket IS NULL)) AS listed"),
+            F.expr(f"IF(bucket IS NULL, NULL, array(min(seconds), max(seconds), {sums})) AS summed"),
+        )
         .groupBy(*_GROUP)
-        .agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+        .agg(F.collect_list(F.struct("listed", "summed")).alias("parts"))
     )
 
 
-def _trim(buckets: str, deviations: int) -> Column:
+def _trim(parts: str, deviations: int) -> Column:
     """Trim each group's buckets in exact integer arithmetic, until it settles or must split a bucket.
 
     The helpers are nested so that they travel with the task, and executors need not have this package.
     """
 
-    def moments(bucket: dict) -> tuple[int, int, int]:
-        cases, value = bucket["cases"], bucket["lowest"]
-        if bucket["sums"] is None:
-            return cases, cases * value, cases * value * value
-        total, upper, mixed, lower = map(int, bucket["sums"])
-        return cases, total, (upper * _BASE + 2 * mixed) * _BASE + lower
-
-    def trim(kept: list[dict]) -> tuple:
-        count, total, squares = map(sum, zip(*map(moments, kept)))
-        cases, steps = count, 0
+    def buckets_of(part: dict) -> list[tuple[int, ...]]:
+        """Each bucket's lowest and highest value, and its count, sum and sum of squares."""
+        if part["summed"] is None:
+            return [(x, x, count, count * x, count * x * x) for x, count in part["listed"].reshape(-1, 2).tolist()]
+        lowest, highest, count, total, upper, mixed, lower = map(int, part["summed"])
+        return [(lowest, highest, count, total, (upper * _BASE + 2 * mixed) * _BASE + lower)]
+
+    def trim(group: Iterable[dict]) -> tuple:
+        lowest, highest, *sums = zip(*sorted(bucket for part in group for bucket in buckets_of(part)))
+        counts, totals, squares = (list(accumulate(column)) for column in sums)
+        top, steps = len(counts) - 1, 0
         while True:
-            spread = count * squares - total * total
+            count, total = counts[top], totals[top]
+            spread = count * squares[top] - total * total
             ceiling = (total + math.isqrt(deviations**2 * spread)) // count
-            if kept[-1]["highest"] <= ceiling:
+            if highest[top] <= ceiling:
                 root = math.sqrt(spread)
-                return cases, steps, None, count, total / count, root / count, (total + deviations * root) / count
-            steps += 1
-            while kept[-1]["lowest"] > ceiling:
-                cut_count, cut_total, cut_squares = moments(kept.pop())
-                count, total, squares = count - cut_count, total - cut_total, squares - cut_squares
-            if kept[-1]["highest"] > ceiling:
-                return cases, steps, Decimal(ceiling), None, None, None, None
+                return counts[-1], steps, None, count, total / count, root / count, (total + deviations * root) / count
+            top, steps = bisect_right(lowest, ceiling) - 1, steps + 1
+            if highest[top] > ceiling:
+                return counts[-1], steps, Decimal(ceiling), None, None, None, None
 
     @F.pandas_udf(_OUTCOME)
     def trim_groups(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([trim(list(group)) for group in groups], dtype=object)
+        return pd.DataFrame([trim(group) for group in groups], dtype=object)
 
-    return trim_groups(buckets)
+    return trim_groups(parts)
 
 
 def trimmed_limits(cases: DataFrame, deviations: int = 3) -> DataFrame:
@@ -89,7 +96,7 @@ def trimmed_limits(cases: DataFrame, deviations: int = 3) -> DataFrame:
     values = cases.withColumn("channel_segment", channel_segment()).selectExpr(*_GROUP, "handle_seconds AS seconds")
     passes = []
     while True:
-        trimmed = _bucket_summaries(values).select(*_GROUP, _trim("buckets", deviations).alias("outcome"))
+        trimmed = _summaries(values).select(*_GROUP, _trim("parts", deviations).alias("outcome"))
         passes.append(materialize(trimmed.select(*_GROUP, "outcome.*"), "trimming_pass"))
         unsettled = passes[-1].where("ceiling IS NOT NULL").select(*_GROUP, "ceiling")
         if unsettled.isEmpty():

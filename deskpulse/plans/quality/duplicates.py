@@ -4,21 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.text import blank_to_null
-from deskpulse.model.cases import CASE_KEY
-from deskpulse.operators.joins import restrict_to
+from deskpulse.model.cases import CASE_KEY, first_pulls, typed
+from deskpulse.model.facts import dated, with_day
+from deskpulse.operators.dedupe import without_unique_keys
 from deskpulse.sources.schemas import CASE_FILE
 from deskpulse.sources.warehouse import Warehouse
 
 
-def _in_repeated_groups(rows: DataFrame, *keys: str) -> DataFrame:
-    """All rows whose keys occur more than once, and rarely one whose keys only hash like another's.
-
-    Most keys are unique. Counting hashes sheds them for a fraction of what comparing their texts costs.
-    """
-    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
-    return restrict_to(hashed, hashed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
-
-
 def repeated_pulls(raw: DataFrame) -> DataFrame:
     """Per case with several rows: the kept row, the copies, their deliveries, and the columns they differ in.
 
@@ -27,7 +19,7 @@ def repeated_pulls(raw: DataFrame) -> DataFrame:
     compared = sorted(set(CASE_FILE.columns) - set(CASE_KEY))
     keyed = raw.withColumns({column: blank_to_null(column) for column in CASE_KEY})
     per_delivery = (
-        _in_repeated_groups(keyed, *CASE_KEY)
+        without_unique_keys(keyed, *CASE_KEY)
         .fillna("", compared)
         .groupBy(*CASE_KEY, "delivery_id")
         .agg(
@@ -50,14 +42,15 @@ def repeated_pulls(raw: DataFrame) -> DataFrame:
     )
 
 
-def reformatted_duplicates(facts: DataFrame) -> DataFrame:
+def reformatted_duplicates(raw: DataFrame) -> DataFrame:
     """Per case id and day with several cases: the first one's row and site, and all their creation texts.
 
     Repeats are gone by now, so a list has one entry per way of writing a time of that day.
     """
     keys = ("case_id", "report_date")
+    candidates = without_unique_keys(raw.where("case_id != ''"), "case_id")
     return (
-        facts.where("case_id IS NOT NULL")
+        dated(with_day(typed(first_pulls(candidates))))
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(struct(row_id, site_code, created_at))) AS versions"))
         .where("size(versions) > 1")
@@ -78,4 +71,4 @@ def repeated_pull_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicates_across_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases that are counted twice because their creation time was written in different formats."""
-    return reformatted_duplicates(Warehouse(spark, data_dir).facts())
+    return reformatted_duplicates(Warehouse(spark, data_dir).table("cases_raw"))

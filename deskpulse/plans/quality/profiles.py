@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.ratios import percent
 from deskpulse.functions.text import TIME_FORMATS, blank_to_null, is_blank, read_number, read_time, time_shape
 from deskpulse.functions.times import time_literal
-from deskpulse.model.cases import first_pulls
+from deskpulse.model.cases import first_row_ids
 from deskpulse.model.deliveries import with_delivery
 from deskpulse.policy import AS_OF, MAX_UNREADABLE_TIME_PCT
 from deskpulse.sources.schemas import CASE_FILE, CASE_NUMBER_COLUMNS, CASE_TIME_COLUMNS
@@ -88,11 +88,11 @@ def defective_cases(raw: DataFrame, as_of: datetime) -> DataFrame:
         read_number("sla_breached").alias("_flag"),
     )
     reasons = ", ".join(f"IF({holds}, '{reason}', NULL)" for reason, holds in defects.items())
+    # The generator keeps the filter from being rewritten into a second parse of every value.
     return (
-        first_pulls(raw)
-        # The generator keeps the filter from being rewritten into a second parse of every value.
-        .select("*", F.inline(F.array(readings)))
+        raw.select("*", F.inline(F.array(readings)))
         .where(" OR ".join(f"({holds})" for holds in defects.values()))
+        .join(first_row_ids(raw).hint("merge"), "row_id")
         .withColumn("reasons", F.expr(f"array_compact(array({reasons}))"))
         .drop("_created", "_resolved", "_handle", "_flag")
     )
@@ -131,7 +131,7 @@ def case_defect_list(
     """Write the cases behind warnings and a blocked publish, with their raw values and reasons."""
     defects = defective_cases(Warehouse(spark, data_dir).table("cases_raw"), as_of)
     written = OutputFolder.at(spark, output_dir).write_table("defective_cases", defects)
-    return written.select("row_id", "delivery_id", "case_id", "reasons")
+    return written.select("row_id", "delivery_id", blank_to_null("case_id").alias("case_id"), "reasons")
 
 
 def outlier_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:

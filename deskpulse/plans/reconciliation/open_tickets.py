@@ -15,9 +15,9 @@ def ticket_disagreements(versions: DataFrame, open_tickets: DataFrame) -> DataFr
     all_dates = open_tickets.agg(F.collect_set("snapshot_date")).scalar()
     midnight = "CAST(day AS TIMESTAMP_NTZ)"
     unresolved = f"created_ts < {midnight} AND (is_open_case = 1 OR resolved_ts >= {midnight})"
-    known = versions.withColumn("snapshot_dates", all_dates).selectExpr(
-        "case_id", "site_code", f"filter(snapshot_dates, day -> {unresolved}) AS open_on"
-    )
+    sees_a_midnight = "is_open_case = 1 OR DATE(resolved_ts) > DATE(created_ts)"
+    open_on = f"IF({sees_a_midnight}, filter(snapshot_dates, day -> {unresolved}), array()) AS open_on"
+    known = versions.withColumn("snapshot_dates", all_dates).selectExpr("case_id", "site_code", open_on)
     named = open_tickets.where("case_id != ''")
     listed = named.groupBy("case_id").agg(F.collect_set("snapshot_date").alias("listed_on"))
     findings = """stack(3,

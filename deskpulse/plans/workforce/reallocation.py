@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.segments import PRIORITY_SEGMENTS, priority_segment, severity, tenure_segment
 from deskpulse.functions.text import sql_list
-from deskpulse.model.facts import SITE_DAY, tally
+from deskpulse.model.facts import SITE_DAY
 from deskpulse.model.roster import IS_NAMED_AGENT, with_agent_attributes
 from deskpulse.operators.joins import join_on
 from deskpulse.operators.ranking import number_rows
@@ -48,9 +48,8 @@ def plan_moves(facts: DataFrame, roster: DataFrame, thresholds: DataFrame, staff
     that aren't red themselves, the longest-serving first, and are dealt to the red queues in turn.
     Among agents of equal tenure a daily lottery decides, so that it isn't always the same one.
     """
-    work = tally(facts, *SITE_DAY, "priority", "agent_id")
-    work = materialize(work.select(*SITE_DAY, "priority", "agent_id", "total_cases", "breached_cases"), "queue_work")
-    staff = _staff(work)
+    work = materialize(facts.select(*SITE_DAY, "priority", "agent_id", "total_cases", "breached_cases"), "queue_work")
+    staff = materialize(_staff(work), "site_staff")
     head_counts = staff.groupBy(*SITE_DAY).agg(F.count("*").alias("site_staff"))
     # Stored, because Spark does not split a hot key in the second of two joins on the same columns.
     quotas = materialize(join_on(_red_queues(work, thresholds), head_counts, SITE_DAY, "inner"), "red_site_days")
