@@ -34,13 +34,11 @@ class Warehouse:
         """A table with the columns it really has, after checking that the required ones are among them."""
         return layout.conform(files.read_parquet(self.spark, None, self.path(name)))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, name: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
+        """A table as a stream of the files that land in it, at least one and about ``batch_bytes`` at a time."""
         # Files older than a week count too: backfills keep their original modification time.
-        reader = reader.option("maxFileAge", "36500d")
+        options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options)
         if files.is_file(self.spark, self.path(name)):
             # A file source takes a folder or a pattern, so a single file is named by a pattern.
             return reader.parquet(f"{files.escape_glob(self.root)}/{{{name}.parquet}}")

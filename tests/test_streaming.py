@@ -71,9 +71,11 @@ def test_a_running_stream_applies_its_cap_and_lets_an_earlier_pull_win(spark, la
     assert_same_rows(job.catch_up(tables.stream("cases_raw"))["row_id", "handle_seconds_capped"], [(9, 50)])
 
     land(landing, "cases_raw", 1, [case(row_id=2, handle_seconds="500")])
-    query = job.start(tables.stream("cases_raw", files_per_batch=1), every="100 milliseconds")
+    land(landing, "cases_raw", 2, [case(row_id=5, handle_seconds="70")])
+    query = job.start(tables.stream("cases_raw", batch_bytes=1), every="100 milliseconds")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
     assert_same_rows(job.result()["row_id", "handle_seconds_capped"], [(2, 100)])
+    assert job.cases.next_batch() == 3
