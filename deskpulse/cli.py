@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
@@ -132,6 +133,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. A blocked publish is still a successful run."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("deskpulse").setLevel(logging.INFO)
     try:
         options.command(options)
     except NotReadyError as error:

@@ -1,6 +1,6 @@
 WITH formatted AS (
     SELECT created_date, site_code, total_cases, sla_status, open_cases, backlog_status,
-           coalesce(replace(printf('%.2f', COLUMNS('_pct$|^avg_')), '-0.00', '0.00'), ''),
+           coalesce(printf('%.2f', COLUMNS('_pct$|^avg_')), ''),
            IF(regexp_matches(site_code, '[,"\r\n]'), '"' || replace(site_code, '"', '""') || '"', site_code) AS site
     FROM site_day_snapshot
 )

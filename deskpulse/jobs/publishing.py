@@ -58,8 +58,7 @@ class FeedPublisher:
         cases = with_day(with_durations(typed(first_pulls(with_delivery(raw, deliveries), within=["feed"])), as_of))
         columns = ("feed", "report_date", "handle_seconds", "invalid_duration_flag", *SNAPSHOT_INPUTS)
         cases = materialize(cases.select(*columns), "feed_cases")
-        caps = materialize(handle_caps(cases, "feed"), "feed_caps")
-        capped = cap_handle_at(join_on(cases, caps, ["feed"]), "cap_seconds")
+        capped = cap_handle_at(join_on(cases, handle_caps(cases, "feed"), ["feed"]), "cap_seconds")
         site_days = materialize(site_day_findings(as_facts(capped), "feed"), "feed_site_days")
         snapshots = snapshot_of_tally(dated(site_days), "feed")
         decisions = _decide(case_counters(site_days, "feed"))

@@ -2,6 +2,10 @@
 
 A quantile is the value at zero-based position ``floor(quantile * (n - 1))`` among n values, never
 an interpolation. Nulls are skipped.
+
+A pass counts the values in a bounded number of buckets, and finds the one that holds the position.
+For realistic durations that bucket is a single value. Otherwise the next pass cuts it into finer
+ones, at most four times.
 """
 
 from collections.abc import Sequence
@@ -11,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.operators.joins import join_on
+from deskpulse.storage.scratch import materialize
 
 _SINGLE_UP_TO = 50_000
 
@@ -40,47 +45,52 @@ def quantile_position(quantile: Decimal | float, count: str) -> str:
     return f"CAST(floor({_exact(quantile):f} * ({count} - 1)) AS BIGINT)"
 
 
-def overall_quantile(rows: DataFrame, value: str, quantile: Decimal | float) -> int | None:
-    """The quantile of all rows; None without values.
+def _finer_bucket(value: str, lowest: str, highest: str) -> Column:
+    return F.expr(f"({value} - ({lowest})) DIV (({highest} - ({lowest})) DIV {_SINGLE_UP_TO} + 1)")
 
-    One pass counts the buckets. That settles it, unless the position falls into a bucket of several values.
-    """
-    histogram = rows.groupBy(value_bucket(value)).agg(F.count(value).alias("weight"), F.min(value), F.max(value))
-    buckets = sorted(histogram.where("weight > 0").collect())
+
+def _histogram(rows: DataFrame, value: str, bucket: Column, *by: str) -> DataFrame:
+    bounds = (F.min(value).alias("lowest"), F.max(value).alias("highest"))
+    return rows.groupBy(*by, bucket.alias("bucket")).agg(F.count(value).alias("weight"), *bounds).where("weight > 0")
+
+
+def overall_quantile(rows: DataFrame, value: str, quantile: Decimal | float) -> int | None:
+    """The quantile of all rows; None without values."""
+    buckets = sorted(_histogram(rows, value, value_bucket(value)).collect(), reverse=True)
     position = int(_exact(quantile) * (sum(bucket.weight for bucket in buckets) - 1))
-    for _, weight, lowest, highest in buckets:
-        if position < weight:
-            return lowest if lowest == highest else group_quantiles(rows, value, quantile, by=[]).first()[value]
-        position -= weight
+    while buckets:
+        _, weight, lowest, highest = buckets.pop()
+        if position >= weight:
+            position -= weight
+        elif lowest == highest:
+            return lowest
+        else:
+            inside = rows.where(F.col(value).between(lowest, highest))
+            finer = _histogram(inside, value, _finer_bucket(value, f"{lowest}L", f"{highest}L"))
+            buckets = sorted(finer.collect(), reverse=True)
     return None
 
 
 def group_quantiles(rows: DataFrame, value: str, quantile: Decimal | float, by: Sequence[str]) -> DataFrame:
-    """The columns ``by`` and each group's quantile as ``value``. A group without values has no row.
-
-    Running totals over a group's buckets find the one that holds the position, and running totals
-    over that bucket's distinct values find the value.
-    """
-    counts = (
-        rows.groupBy(*by, value)
-        .agg(F.count(value).alias("weight"))
-        .where("weight > 0")
-        .withColumn("bucket", value_bucket(value))
-    )
+    """The columns ``by`` and each group's quantile as ``value``, stored. A group without values has no row."""
     buckets = (
-        counts.groupBy(*by, "bucket")
-        .agg(F.sum("weight").alias("weight"))
+        _histogram(rows, value, value_bucket(value), *by)
         .withColumn("size", F.sum("weight").over(Window.partitionBy(*by)))
         .withColumn("position", F.expr(quantile_position(quantile, "size")))
     )
-    bucket = _holding_position(buckets, by, "bucket").selectExpr(*by, "bucket", "position - before AS position")
-    candidates = join_on(counts, bucket, [*by, "bucket"], "inner")
-    return _holding_position(candidates, by, value).select(*by, value)
-
-
-def _holding_position(weighted: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """The row of each group whose stretch of the running weight holds ``position``."""
-    running = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return weighted.withColumn("before", F.sum("weight").over(running) - F.col("weight")).where(
-        "before <= position AND position < before + weight"
+    while True:
+        found = materialize(_holding_position(buckets, by), "quantile_buckets")
+        if found.where("lowest < highest").isEmpty():
+            return found.select(*by, F.col("lowest").alias(value))
+        inside = join_on(rows.select(*by, value), found, by, "inner", also=f"{value} BETWEEN lowest AND highest")
+        buckets = _histogram(inside, value, _finer_bucket(value, "lowest", "highest"), *by, "position")
+
+
+def _holding_position(buckets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The bounds of each group's bucket that holds ``position``, and the position within it."""
+    running = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        buckets.withColumn("position", F.col("position") - F.sum("weight").over(running) + F.col("weight"))
+        .where("0 <= position AND position < weight")
+        .select(*by, "lowest", "highest", "position")
     )

@@ -1,5 +1,6 @@
 """The folder in which a job keeps its named results."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -11,6 +12,8 @@ from deskpulse.functions.ratios import two_decimals
 from deskpulse.storage import files
 from deskpulse.storage.scratch import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 # RFC 4180 quoting with text left as it is, in part files that a spreadsheet can still open.
 CSV_OPTIONS = {
     "header": True,
@@ -45,6 +48,7 @@ class OutputFolder:
 
         For a partitioned table the rows are rebalanced, which merges small partitions and splits large ones.
         """
+        _log.info("Writing table %s", self.path(name))
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
         return self.read_table(name, rows.schema)
@@ -57,6 +61,7 @@ class OutputFolder:
 
         The rows are sorted across the part files, each of which starts with the header.
         """
+        _log.info("Exporting %s", self.path(name))
         fractions = {column: two_decimals(f"`{column}`") for column, kind in rows.dtypes if kind == "double"}
         writer = rows.withColumns(fractions).orderBy(*order).write
         writer.mode("overwrite").options(**CSV_OPTIONS).csv(self.path(name))
@@ -64,6 +69,7 @@ class OutputFolder:
 
     def write_document(self, name: str, document: Any) -> None:
         """Write a small JSON document as a single file."""
+        _log.info("Writing document %s", self.path(name))
         files.write_json(self.spark, self.path(name), document)
 
     def read_document(self, name: str) -> Any:

@@ -7,6 +7,7 @@ that updates several tables under one number can be rerun from the top. A table
 time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from deskpulse.storage import files
 from deskpulse.storage.outputs import OutputFolder
 from deskpulse.storage.scratch import materialized
 
+_log = logging.getLogger(__name__)
+
 # In a keyed table's changes: true on a row that was displaced or deleted, false on one that came in.
 REMOVED = "change_removed"
 _BATCH = "change_batch"
@@ -84,6 +87,7 @@ class BatchedTable:
         stem = f"{kind}-{batch:08d}"
         taken = [int(path.rsplit(".", 1)[1]) for path in files.find(self.spark, self.path, f"{stem}.*")]
         path = f"{self.path}/{stem}.{max(taken, default=0) + 1}"
+        _log.info("Writing %s", path)
         writer = (rows.sortWithinPartitions(self.day) if self.day else rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return files.read_parquet(self.spark, rows.schema, path)

@@ -47,6 +47,13 @@ def test_quantile_is_the_value_at_its_position(spark, quantile):
     assert overall_quantile(table.where("id = -1"), "value", Decimal(quantile)) is None
 
 
+def test_a_crowded_bucket_is_narrowed_down_in_several_passes(spark):
+    values = sorted(-(2**63) + step**power for power in (1, 3, 5, 8) for step in range(100))
+    table = spark.createDataFrame([(None, value) for value in values], "id INT, value BIGINT")
+    assert overall_quantile(table, "value", 0.25) == values[99]
+    assert_same_rows(group_quantiles(table, "value", 0.25, ["id"]), [(None, values[99])])
+
+
 def test_overlapping_ranges_become_periods_with_their_highest_values(spark):
     dice = random.Random(2)
     days = [date(1969, 11, 1) + timedelta(days=offset) for offset in range(150)]
