@@ -45,8 +45,7 @@ class IncrementalStore:
         recent = raw.where(F.col("delivery_id").between(first_id, last_id))
         rows = join_on(recent, pending, ["delivery_id"], "inner")
         arrived = with_day(typed(first_pulls(rows, order=["run_date", "row_id"])))
-        known = self.cases.read_days_of(arrived, before=batch).select(*CASE_KEY)
-        added = self.cases.append(join_on(arrived, known, CASE_KEY, "anti"), batch)
+        added = self.cases.append_unseen(arrived, batch, [*CASE_KEY, "report_date"])
         self.site_days.recount(self.cases, added, batch)
         self.ledger.append(_ledger_entries(recent, pending, added), batch)
 

@@ -54,13 +54,12 @@ class BatchedTable:
         return self._read(before, F.lit(True))
 
     def lookup(self, scope: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match some row of ``scope`` in all of its columns."""
-        return restrict_to(self.read_days_of(scope, before), scope)
+        """The rows that match some row of ``scope`` in all of its columns.
 
-    def read_days_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """At least the stored rows whose day occurs in ``rows``, reading as little else as possible."""
-        prunable = self.day in rows.columns and not self.is_new(before)
-        return self._read(before, on_days_of(rows, self.day) if prunable else F.lit(True))
+        Only the days of ``scope`` are read. If it is small, it filters them in place and they aren't shuffled.
+        """
+        days = on_days_of(scope, self.day) if self.day in scope.columns else F.lit(True)
+        return restrict_to(self._read(before, days), scope)
 
     def is_new(self, before: int | None = None) -> bool:
         """Whether no batch was finished, or none before batch ``before``."""
@@ -108,6 +107,14 @@ class AppendTable(BatchedTable):
         """Add the rows as the given batch, and return them as stored."""
         return self._write("batch", batch, self._conform(rows))
 
+    def append_unseen(self, rows: DataFrame, batch: int, keys: Sequence[str]) -> DataFrame:
+        """Like ``append``, for those of the rows whose ``keys`` no earlier batch holds."""
+        if self.is_new(batch):
+            return self.append(rows, batch)
+        with materialized(self._conform(rows), "append_source") as incoming:
+            seen = self.lookup(incoming.select(*keys), batch).select(*keys)
+            return self.append(join_on(incoming, seen, keys, "anti"), batch)
+
 
 class KeyedTable(BatchedTable):
     """A table with one row per key. Rows that are written to it must be unique by key.
@@ -147,7 +154,6 @@ class KeyedTable(BatchedTable):
         """
         if self.is_new(batch):
             return self.upsert(rows, batch)
-        # Looking the keys up first lets a small batch filter the table in place, instead of shuffling it.
         with materialized(self._conform(rows), "merge_source") as incoming:
             stored = self.lookup(incoming.select(*self.keys), batch)
             pairs = self._pair(incoming, stored, "left").where(f"old IS NULL OR ({update_if})")
