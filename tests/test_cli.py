@@ -1,5 +1,8 @@
 """Running reports and SQL by the command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from deskpulse.catalog import reports
@@ -16,6 +19,11 @@ def test_every_report_is_listed_with_its_purpose(capsys):
     assert listed.keys() == reports().keys()
 
 
+def test_the_readme_names_every_report():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"(?m)^- `(\w+)`: ", readme)) == set(reports())
+
+
 def test_a_report_gets_its_dates_and_is_saved(spark, warehouse, tmp_path):
     period = ["--first-day=2025-03-03", "--last-day=2025-03-04"]
     data_dir = warehouse(cases_raw=[case()]).root
