@@ -8,13 +8,11 @@ cap AS (
     FROM firsts WHERE read_handle_seconds IS NOT NULL
 )
 SELECT firsts.*,
-       cap.seconds AS cap_seconds,
-       CASE WHEN read_handle_seconds > cap.seconds THEN cap.seconds ELSE read_handle_seconds END AS capped_handle,
+       CASE WHEN read_handle_seconds > cap_seconds THEN cap_seconds ELSE read_handle_seconds END AS capped_handle,
        entry.agent_id IS NOT NULL AS is_listed,
        coalesce(entry.team, 'unknown') AS team,
        coalesce(entry.manager, 'unknown') AS manager,
        coalesce(entry.tenure_months, 0) AS tenure_months,
        coalesce(entry.tenure_segment, 'new_hire') AS tenure_segment
-FROM firsts
+FROM (SELECT *, (SELECT seconds FROM cap) AS cap_seconds FROM firsts) firsts
 LEFT JOIN roster_entries entry ON entry.agent_id = firsts.agent AND entry.export_date IS NULL
-LEFT JOIN cap ON true
