@@ -21,6 +21,7 @@ from deskpulse.plans.quality.checks import DECISION_DOCUMENT, case_counters, sit
 from deskpulse.policy import AS_OF, MAX_UNREADABLE_TIME_PCT
 from deskpulse.session import in_parallel
 from deskpulse.sources.warehouse import Warehouse
+from deskpulse.storage import files
 from deskpulse.storage.outputs import OutputFolder
 from deskpulse.storage.scratch import materialize
 from deskpulse.storage.tables import KeyedTable
@@ -33,6 +34,8 @@ FEED_DECISIONS = "feed_decisions"
 
 def publish_run(staging: OutputFolder, target: OutputFolder) -> str:
     """Copy a daily run's dashboard tables to ``target`` if its decision allows it, and return the action taken."""
+    if files.is_same_place(staging.spark, staging.root, target.root):
+        raise ValueError(f"A run cannot be published into its own folder, {staging.root}")
     if not (staging.has(DECISION_DOCUMENT) and staging.read_document(DECISION_DOCUMENT)["publish_allowed"]):
         return SKIP
     for table in (SNAPSHOT, AGENT_PRODUCTIVITY):

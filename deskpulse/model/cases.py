@@ -83,18 +83,22 @@ def typed(rows: DataFrame) -> DataFrame:
     return rows.withColumns(values).withColumn("is_open_case", F.expr("INT(resolved_ts IS NULL)"))
 
 
+def handle_cap(cases: DataFrame) -> int:
+    """The exact 99th percentile of the handle times, or 0 without any.
+
+    Uncapped, a few escalations that stay open for hours would dominate every mean.
+    """
+    return overall_quantile(cases, "handle_seconds", HANDLE_CAP_QUANTILE) or 0
+
+
 def cap_handle_at(cases: DataFrame, cap: str | int) -> DataFrame:
-    """Add ``handle_seconds_capped``: the handle time, but no more than ``cap``. Null stays null."""
+    """Add ``handle_seconds_capped``: the handle time, but at most ``cap``, a column or a number. Null stays null."""
     return cases.withColumn("handle_seconds_capped", F.expr(f"IF(handle_seconds > {cap}, {cap}, handle_seconds)"))
 
 
 def cap_handle(cases: DataFrame) -> DataFrame:
-    """Cap handle times at their exact 99th percentile, which is found right away and added as ``cap_seconds``.
-
-    A few escalations that stay open for hours would otherwise dominate every mean.
-    """
-    cap = overall_quantile(cases, "handle_seconds", HANDLE_CAP_QUANTILE)
-    return cap_handle_at(cases.withColumn("cap_seconds", F.lit(cap).cast("bigint")), "cap_seconds")
+    """Cap the cases at their own ``handle_cap``, which is found right away and added as ``cap_seconds``."""
+    return cap_handle_at(cases.withColumn("cap_seconds", F.lit(handle_cap(cases)).cast("bigint")), "cap_seconds")
 
 
 def handle_caps(cases: DataFrame, *within: str) -> DataFrame:
@@ -136,7 +140,7 @@ def clean(
     """
     passed = [f"`{column.replace('`', '``')}`" for column in raw.columns if column.lower() not in CLEANING_COLUMNS]
     cases = typed(first_pulls(raw.select(*passed), order, across_formats=across_formats))
-    capped = cap_handle(cases) if cap_seconds is None else cap_handle_at(cases, cap_seconds)
+    capped = cap_handle_at(cases, handle_cap(cases) if cap_seconds is None else cap_seconds)
     staffed = with_agent_attributes(with_durations(capped, as_of), roster, "team", "manager")
     return staffed.select(*passed, *CLEANING_COLUMNS)
 

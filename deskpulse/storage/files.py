@@ -35,6 +35,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_same_place(spark: SparkSession, *paths: str) -> bool:
+    """Whether the paths differ only in how they are spelled, such as relative and absolute."""
+    resolved = (resolve(spark, path) for path in paths)
+    return len({file_system.makeQualified(location).toString() for file_system, location in resolved}) == 1
+
+
 def escape_glob(path: str) -> str:
     """The path with the characters that patterns give a meaning taken literally."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

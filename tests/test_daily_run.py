@@ -106,6 +106,11 @@ def test_impossible_figures_are_written_but_not_published(spark, extract, output
     assert not (tmp_path / "live").exists()
 
 
+def test_a_run_is_never_published_over_itself(spark, output):
+    with pytest.raises(ValueError, match="its own folder"):
+        publish_run(output, OutputFolder(spark, f"file://{output.root}/"))
+
+
 def test_a_stopped_run_withdraws_the_approval_and_its_retry_leaves_no_stale_rows(spark, extract, output, tmp_path):
     live = OutputFolder(spark, str(tmp_path / "live"))
     run_daily(extract(cases_raw=[case(site_code="old")]), output, AS_OF, options=RunOptions(with_csv=True))

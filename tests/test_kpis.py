@@ -68,6 +68,13 @@ def test_the_last_roster_row_counts_and_further_columns_pass_through(warehouse):
     )
 
 
+def test_the_lowest_possible_cap_keeps_its_type_and_overwrites_no_column(warehouse):
+    tables = warehouse(cases_raw=[case(handle_seconds=str(-(2**63)))])
+    cleaned = clean(tables.table("cases_raw").selectExpr("*", "'own' AS cap_seconds"), tables.roster(), AS_OF)
+    assert dict(cleaned.dtypes)["handle_seconds_capped"] == "bigint"
+    assert_same_rows(cleaned.select("cap_seconds", "handle_seconds_capped"), [("own", -(2**63))])
+
+
 def test_the_snapshot_rounds_halves_to_even_and_the_kpi_layer_up(spark, warehouse):
     data_dir = warehouse(cases_raw=cases_on(3, 32, breached=1)).root
     assert site_day_snapshot(spark, data_dir).first().sla_breach_pct == 3.12
