@@ -35,9 +35,9 @@ def repeat_rates(facts: DataFrame, within_hours: int = 168) -> DataFrame:
     """Per site and open flag: the cases followed by another of the same customer and issue, at any site."""
     moment = seconds_between("TIMESTAMP_NTZ '0001-01-01'", "created_ts")
     named = facts.where("customer_id IS NOT NULL").select(*_TOPIC, moment.alias("moment"), *_REPORTED)
-    contacts = materialize(named, "contacts")
-    recurring = without_unique_keys(contacts, *_TOPIC).groupBy(*contacts.columns).agg(F.count("*").alias("cases"))
-    recurring = materialize(recurring, "recurring_contacts")
+    # Equal contacts are merged before any join. They compress so well that Spark wouldn't see them as skew.
+    contacts = materialize(named.groupBy(*named.columns).agg(F.count("*").alias("cases")), "contacts")
+    recurring = materialize(without_unique_keys(contacts, *_TOPIC), "recurring_contacts")
     followed = (
         join_on(recurring, _follow_ups(recurring, within_hours * SECONDS_PER_HOUR), [*_TOPIC, "moment"], "inner")
         .groupBy(*_REPORTED)
@@ -46,7 +46,7 @@ def repeat_rates(facts: DataFrame, within_hours: int = 168) -> DataFrame:
             F.expr(f"sum(DOUBLE(wait) * cases) / {SECONDS_PER_HOUR} AS hours_waited"),
         )
     )
-    totals = contacts.groupBy(*_REPORTED).agg(F.count("*").alias("total_cases"))
+    totals = contacts.groupBy(*_REPORTED).agg(F.sum("cases").alias("total_cases"))
     sites = join_on(totals, followed, _REPORTED).fillna({"followed_up_cases": 0})
     rates = {
         "repeat_pct": percent("followed_up_cases", "total_cases"),
