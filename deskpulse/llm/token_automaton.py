@@ -51,7 +51,9 @@ class TokenAutomaton:
     def accepts(self, tokens: Sequence[int]) -> bool:
         """Whether the tokens are the encoding of the bytes they spell."""
         tokens = np.asarray(tokens, np.int64)
-        return bool(self._has_arc(np.append(_START, self._targets[tokens])[:-1], tokens).all())
+        # A token whose merge can never apply has no arc at all, and is not in the trie.
+        states, can_occur = np.append(_START, self._targets[tokens])[:-1], np.isin(tokens, self._trie_tokens)
+        return bool(can_occur.all() and self._has_arc(states, tokens).all())
 
     def encode(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of non-empty words, and the offsets that divide them by word.
