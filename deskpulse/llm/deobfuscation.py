@@ -68,9 +68,10 @@ class Alphabet:
         self.symbols[BLANK] = _EDGE
         self.is_separator = np.isin(points, [ord(separator) for separator in SEPARATORS])
         self.is_look_alike = np.isin(points, [ord(sign) for sign in LOOK_ALIKES])
-        self.meant = np.zeros((128, 2), np.uint32)
+        self.meant, self.usually_meant = np.zeros((128, 2), np.uint32), points
         for sign, letters in LOOK_ALIKES.items():
             self.meant[ord(sign), : len(letters)] = [ord(letter) for letter in letters]
+            self.usually_meant[ord(sign)] = ord(letters[0])
 
     def grams(self, characters: Characters) -> np.ndarray:
         """The number of the 4-gram that ends at each character or closes a word. No context leaves its word."""
@@ -96,6 +97,8 @@ class NoisyChannel:
             chances = (seen + kinds * chances) / (seen.sum(axis=-1, keepdims=True) + kinds)
         # The floor keeps a word that the corpus lacks from being mangled into one that it has.
         self._costs = np.round(-100 * np.log(np.maximum(chances, 1e-5))).astype(np.int16).ravel()
+        # Further blanks between two words cost nothing.
+        self._costs[_EDGE] = 0
 
     def restore(self, texts: pa.Array) -> Characters:
         """The most likely original of each text, in lower case. Equal words are decoded once."""
@@ -160,8 +163,9 @@ class NoisyChannel:
         """What the channel charges for having inserted each character."""
         costs = np.full(len(points), _IMPOSSIBLE, np.int16)
         spells = np.pad(self.alphabet.is_letter.take(points) | self.alphabet.is_look_alike.take(points), (0, 2))
-        repeats = np.flatnonzero((points[1:] == points[:-1]) & spells[1:-2]) + 1
-        is_long = (points[repeats + 1] == points[repeats]) | (points[repeats - 2] == points[repeats])
+        letters = self.alphabet.usually_meant.take(points)
+        repeats = np.flatnonzero((letters[1:] == letters[:-1]) & spells[1:-2]) + 1
+        is_long = (letters[repeats + 1] == letters[repeats]) | (letters[repeats - 2] == letters[repeats])
         costs[repeats] = np.where(is_long, _STRETCH_COST, _DOUBLE_COST)
 
         gaps = np.flatnonzero(spells[:-2] & ~spells[1:-1] & spells[2:]) + 1

@@ -31,7 +31,7 @@ class QualitySettings:
     dimensions: int = 8
     updates: int = 15_000
     max_epochs: int = 40
-    learning_rate: float = 0.5
+    learning_rate: float = 0.15
     seed: int = 0
 
 

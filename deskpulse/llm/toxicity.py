@@ -19,35 +19,41 @@ from pyspark.sql import functions as F
 from deskpulse.llm import arrays
 from deskpulse.llm.characters import BLANK, Characters, Features
 from deskpulse.llm.deobfuscation import NoisyChannel, fit_channel
-from deskpulse.llm.tables import document_texts, workspace
-from deskpulse.llm.texts import lists, map_texts
+from deskpulse.llm.tables import document_texts
+from deskpulse.llm.texts import map_texts, slices
 from deskpulse.llm.training import SampleBound, labelled_sample
+from deskpulse.storage.scratch import materialized
+
+# Before any example, one in so many texts without cues is taken to be toxic.
+_LEAK_PRIOR_DOCUMENTS = 100
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How the cues are learned.
 
-    A candidate is in two or more toxic documents of the sample and in no more clean ones; the
-    ``max_cues`` most frequent are fitted. Each starts with ``prior`` imagined clean documents against it.
-    ``leak`` is the score of a text without cues.
+    A candidate is in two or more toxic documents of the sample, which are ``min_precision`` of all that
+    have it. The ``max_cues`` most frequent are fitted, each with ``prior`` imagined clean documents
+    against it, and are kept if their chance ends at ``min_chance`` or more.
     """
 
     sample: SampleBound = SampleBound(rows=20_000, text_bytes=80 << 20)
-    ngram_sizes: tuple[int, ...] = (5,)
+    ngram_sizes: tuple[int, ...] = (4, 5)
+    min_precision: float = 0.9
     max_cues: int = 200_000
-    prior: float = 1.0
-    iterations: int = 12
-    leak: float = 0.002
+    prior: float = 0.5
+    iterations: int = 30
+    min_chance: float = 0.02
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The channel, the hashes of the cues, and the chance that each makes a text toxic."""
+    """The channel, the hashes of the cues, the chance that each makes a text toxic, and that of a text without any."""
 
     channel: NoisyChannel
     cues: pd.Index
     chances: np.ndarray
+    leak: float
     settings: ToxicitySettings
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -58,7 +64,7 @@ class ToxicityModel:
             hits.append(arrays.owners_at(offsets, np.flatnonzero(cues >= 0)) << 32 | cues[cues >= 0])
         hits = np.unique(np.concatenate(hits))
         offsets = np.searchsorted(hits, np.arange(len(texts) + 1) << 32)
-        return _noisy_or(self.chances[hits & 0xFFFFFFFF], offsets, self.settings.leak)
+        return _noisy_or(self.chances[hits & 0xFFFFFFFF], offsets, self.leak)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
@@ -67,30 +73,36 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic. Without toxic examples there are no cues.
     """
     channel = fit_channel(docs)
-    sample = labelled_sample(docs, labels, settings.sample)
-    with workspace() as store:
-        sets = map_texts(sample, lambda texts: [_feature_sets(texts, channel, settings)], "features array<long>")
-        sets = store(sets, "toxicity-features")
+
+    def count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = _feature_sets(batch["text"], channel, settings)
+            numbers, features = pd.factorize(np.concatenate(sets))
+            is_toxic = np.repeat(batch["label"].to_numpy() == 1, [len(own) for own in sets])
+            toxic = np.bincount(numbers[is_toxic], minlength=len(features))
+            yield pa.record_batch({"feature": features, "toxic": toxic, "documents": np.bincount(numbers)})
+
+    def cues_of(texts: pa.Array) -> list[pa.Array]:
+        found = [cues.get_indexer(own) for own in _feature_sets(texts, channel, settings)]
+        return [pa.array([own[own >= 0] for own in found], pa.list_(pa.int64()))]
+
+    with materialized(labelled_sample(docs, labels, settings.sample), "toxicity-sample") as sample:
         candidates = (
-            sets.mapInArrow(_count_documents, "feature long, toxic long, documents long")
+            sample.mapInArrow(count_documents, "feature long, toxic long, documents long")
             .groupBy("feature")
             .agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
-            .where("toxic >= 2 AND 2 * toxic >= documents")
+            .where(f"toxic >= 2 AND toxic >= {settings.min_precision} * documents")
             .orderBy(F.desc("toxic"), "feature")
             .limit(settings.max_cues)
             .toArrow()
         )
         cues = pd.Index(candidates["feature"].to_numpy())
-        toxic = sets.where("label = 1").mapInArrow(lambda batches: _cues_in(batches, cues), "cues array<int>")
-        found = toxic.orderBy("cues").toArrow()["cues"]
-    chances = learn_chances(
-        pc.list_flatten(found).to_numpy(),
-        arrays.offsets_of(pc.list_value_length(found).to_numpy()),
-        candidates["documents"].to_numpy(),
-        settings,
-    )
-    matters = chances > settings.leak
-    return ToxicityModel(channel, cues[matters], chances[matters], settings)
+        found = map_texts(sample.where("label = 1"), cues_of, "cues array<long>").toArrow()["cues"]
+        documents = sample.count()
+    found, offsets = pc.list_flatten(found).to_numpy(), arrays.offsets_of(pc.list_value_length(found).to_numpy())
+    chances, leak = learn_chances(found, offsets, candidates["documents"].to_numpy(), documents, settings)
+    matters = chances >= settings.min_chance
+    return ToxicityModel(channel, cues[matters], chances[matters], leak, settings)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -102,14 +114,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(document_texts(docs), lambda texts: [model.score(texts)], "score double")
 
 
-def learn_chances(cues: np.ndarray, offsets: np.ndarray, documents: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
-    """Fit the noisy-or, given the cues of each toxic document and how many documents of any label have each cue."""
-    holders, exposure = arrays.owners(offsets), documents + settings.prior
-    chances = 0.5 * np.bincount(cues, minlength=len(documents)) / exposure
+def learn_chances(
+    cues: np.ndarray, offsets: np.ndarray, holders: np.ndarray, documents: int, settings: ToxicitySettings
+) -> tuple[np.ndarray, float]:
+    """Fit each cue's chance, and the leak, which takes the credit for labels that no cue explains.
+
+    ``cues`` and ``offsets`` list the cues of the toxic documents. ``holders`` says how many of all
+    ``documents`` have each cue.
+    """
+    owners, exposure = arrays.owners(offsets), holders + settings.prior
+    chances, leak = 0.5 * np.bincount(cues, minlength=len(holders)) / exposure, 1 / _LEAK_PRIOR_DOCUMENTS
     for _ in range(settings.iterations):
-        credit = chances[cues] / _noisy_or(chances[cues], offsets, settings.leak)[holders]
-        chances = np.bincount(cues, credit, len(documents)) / exposure
-    return chances
+        explained = _noisy_or(chances[cues], offsets, leak)
+        chances = np.bincount(cues, chances[cues] / explained[owners], len(holders)) / exposure
+        leak = (1 + (leak / explained).sum()) / (documents + _LEAK_PRIOR_DOCUMENTS)
+    # Rounding hides the order in which the documents were summed.
+    return chances.round(9), round(float(leak), 9)
 
 
 def _noisy_or(chances: np.ndarray, offsets: np.ndarray, leak: float) -> np.ndarray:
@@ -123,24 +143,7 @@ def _features(texts: pa.Array, channel: NoisyChannel, settings: ToxicitySettings
     return [letters.words(), *letters.ngrams(settings.ngram_sizes)]
 
 
-def _feature_sets(texts: pa.Array, channel: NoisyChannel, settings: ToxicitySettings) -> pa.ListArray:
-    by_kind = [np.split(hashes.view(np.int64), offsets[1:-1]) for hashes, offsets in _features(texts, channel, settings)]
-    sets = [pd.unique(np.concatenate(kinds)) for kinds in zip(*by_kind)]
-    return lists(np.concatenate(sets), arrays.offsets_of([len(features) for features in sets]))
-
-
-def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and feature: the toxic documents and all documents that have it."""
-    for batch in batches:
-        features, documents = np.unique(batch["features"].flatten().to_numpy(), return_counts=True)
-        in_toxic = batch["features"].filter(pc.equal(batch["label"], 1)).flatten().to_numpy()
-        toxic = np.bincount(np.searchsorted(features, in_toxic), minlength=len(features))
-        yield pa.record_batch({"feature": features, "toxic": toxic, "documents": documents})
-
-
-def _cues_in(batches: Iterable[pa.RecordBatch], cues: pd.Index) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = cues.get_indexer(batch["features"].flatten().to_numpy())
-        offsets = arrays.offsets_of(batch["features"].value_lengths().to_numpy())
-        offsets = np.searchsorted(np.flatnonzero(found >= 0), offsets)
-        yield pa.record_batch({"cues": lists(found[found >= 0].astype(np.int32), offsets)})
+def _feature_sets(texts: pa.Array, channel: NoisyChannel, settings: ToxicitySettings) -> list[np.ndarray]:
+    features = _features(texts, channel, settings)
+    by_kind = [np.split(hashes.view(np.int64), offsets[1:-1]) for hashes, offsets in features]
+    return [pd.unique(np.concatenate(kinds)) for kinds in zip(*by_kind)]
