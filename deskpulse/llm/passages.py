@@ -96,8 +96,8 @@ def remove_repeats(
 
     The texts are shuffled once; the three steps that need them read that same shuffle.
     """
-    if not 0 < anchor <= width:
-        raise ValueError("An anchor must be at least one unit long and no longer than a window")
+    if not 0 < anchor < width:
+        raise ValueError("A window must be longer than its anchor, which is at least one unit long")
     texts = document_texts(docs).withColumn("text", F.col("text").cast("binary"))
     size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     # A small corpus still gets a few blocks per core.
@@ -124,6 +124,12 @@ class _Passages(NamedTuple):
     def at(self, chosen: np.ndarray) -> Self:
         return _Passages(*(column[chosen] for column in self))
 
+    def joined(self, kinds: np.ndarray) -> tuple[Self, np.ndarray]:
+        """The runs with those that touch and are of one kind made one, and their kinds."""
+        skipped = self.starts - arrays.offsets_of(self.windows)[:-1]
+        offsets = np.union1d(arrays.run_offsets(kinds), arrays.run_offsets(skipped))
+        return self.at(offsets[:-1])._replace(windows=arrays.row_sums(self.windows, offsets)), kinds[offsets[:-1]]
+
 
 def _unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     packed = Texts.of(column)
@@ -270,12 +276,9 @@ class _Search:
         route = shared.get_indexer(self._keys(runs.hashes))
         starts, windows, route = _Passages(runs.starts, runs.windows, route).at(route >= 0)
         cells = _unpacked(routes["cells"], np.int32)[0][route].astype(np.int64)
-        skipped = starts - arrays.offsets_of(windows)[:-1]
-        joined = np.union1d(arrays.run_offsets(cells), arrays.run_offsets(skipped))
-        whole, starts, windows = arrays.cut_ranges(
-            starts[joined[:-1]], arrays.row_sums(windows, joined), self.passage_windows
-        )
-        return _Passages(starts, windows, cells[joined[whole]])
+        stretches, cells = _Passages(starts, windows, cells).joined(cells)
+        whole, starts, windows = arrays.cut_ranges(stretches.starts, stretches.windows, self.passage_windows)
+        return _Passages(starts, windows, cells[whole])
 
     def _singly(self, units: Units, crowded: _Passages) -> _Passages:
         """Each window as a passage of its own, addressed by its whole content."""
@@ -285,11 +288,12 @@ class _Search:
         return _Passages(arrays.ranges(crowded.starts, crowded.windows), np.ones_like(cells), cells)
 
     def _set_copies_aside(self, units: Units, passages: _Passages) -> tuple[_Passages, _Passages, np.ndarray]:
-        """The first passage with each text, the other passages, and where their originals start."""
+        """The first passage with each text, the stretches that copy those, and where their originals start."""
         kinds = self._texts(units, passages).distinct()[1]
         original = passages.starts[np.unique(kinds, return_index=True)[1]][kinds]
         is_copy = original != passages.starts
-        return passages.at(~is_copy), passages.at(is_copy), original[is_copy]
+        copies, distances = passages.at(is_copy).joined((passages.starts - original)[is_copy])
+        return passages.at(~is_copy), copies, copies.starts - distances
 
 
 def _repeated_windows(verdicts: pa.Table, ids: pa.ChunkedArray, offsets: np.ndarray) -> np.ndarray:
