@@ -54,7 +54,8 @@ class BpeTokenizer:
         options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
         unsupported = [
             model.get("type") != "BPE" or file.get("normalizer"),
-            splitting.get("type") != "ByteLevel" or splitting.get("add_prefix_space") or not splitting.get("use_regex", 1),
+            splitting.get("type") != "ByteLevel" or splitting.get("add_prefix_space"),
+            not splitting.get("use_regex", True),
             *(model.get(option) for option in options),
             *(token.get(option) for token in added for option in ("single_word", "lstrip", "rstrip")),
         ]
@@ -107,7 +108,7 @@ def decode(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
                 yield pa.record_batch([rows["doc_id"], tokenizer.decode(rows["token_ids"])], ["doc_id", "text"])
 
     encoded = Shielded(encoded)
-    rows = encoded.rows.select(encoded.doc_id.alias("doc_id"), encoded["token_ids"].cast("array<long>").alias("token_ids"))
+    rows = encoded.rows.select(encoded.doc_id, encoded["token_ids"].cast("array<long>")).toDF("doc_id", "token_ids")
     return _valid_texts(rows.mapInArrow(decoded, "doc_id long, text binary"))
 
 

@@ -1,6 +1,7 @@
 """Texts as arrays of code points, and their hashed words and character n-grams."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -36,7 +37,7 @@ class Characters(NamedTuple):
 
     def to_arrow(self) -> pa.Array:
         joined = str(self.points, "utf-32-le")
-        return pa.array([joined[start + 1 : end - 1] for start, end in zip(self.offsets, self.offsets[1:])], pa.string())
+        return pa.array([joined[start + 1 : end - 1] for start, end in pairwise(self.offsets)], pa.string())
 
     def words(self) -> Features:
         """Every run of characters between blanks."""

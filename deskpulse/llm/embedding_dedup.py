@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm import arrays
 from deskpulse.llm.components import connected_components
-from deskpulse.llm.tables import Shielded, bucket_of, into_tiles, per_salt, salted, salts_seen, with_group_totals, workspace
+from deskpulse.llm.tables import (
+    Shielded,
+    bucket_of,
+    into_tiles,
+    per_salt,
+    salted,
+    salts_seen,
+    with_group_totals,
+    workspace,
+)
 from deskpulse.llm.texts import lists
 from deskpulse.storage.scratch import materialize
 
@@ -89,14 +98,15 @@ def find_near_vectors(
 
 def _usable(embeddings: Shielded) -> DataFrame:
     """``vec_id``, ``label`` and ``vector``, which is null for rows that cannot link."""
-    vec_id, label, vector = embeddings["vec_id"].cast("long"), embeddings["label"].cast("string"), embeddings["embedding"]
+    vec_id, label = embeddings["vec_id"].cast("long"), embeddings["label"].cast("string")
+    vector = embeddings["embedding"]
     if embeddings.rows.select(vector).dtypes[0][1] != "array<float>":
         vector = vector.cast("array<double>")
     # NaN sorts above infinity, so it shows as the largest magnitude.
     largest = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
     is_whole = F.size(F.array_compact(vector)) == F.size(vector)
     can_link = vec_id.isNotNull() & label.isNotNull() & is_whole & (largest > 0) & (largest < math.inf)
-    return embeddings.rows.select(vec_id.alias("vec_id"), label.alias("label"), F.when(can_link, vector).alias("vector"))
+    return embeddings.rows.select(vec_id, label, F.when(can_link, vector)).toDF("vec_id", "label", "vector")
 
 
 def _placed(points: DataFrame, min_cosine: float, partitioning: Partitioning) -> DataFrame:
@@ -105,7 +115,8 @@ def _placed(points: DataFrame, min_cosine: float, partitioning: Partitioning) ->
     A label's pivots are sent to each slice of its points. They are not broadcast, as labels may be many.
     """
     size, leader = F.count("*").alias("size"), F.min("point").alias("leader")
-    spaces = with_group_totals(points.withColumn("length", F.size("vector")), ["label", "length"], "point", size, leader)
+    points = points.withColumn("length", F.size("vector"))
+    spaces = with_group_totals(points, ["label", "length"], "point", size, leader)
     pivots = F.least(F.floor(F.col("size") / partitioning.cell_vectors), F.lit(partitioning.max_pivots))
     is_pivot = (bucket_of(F.col("size"), "vector") < pivots) | (F.col("point") == F.col("leader"))
     slices = F.ceil(F.col("size") / partitioning.slice_vectors)
@@ -113,7 +124,8 @@ def _placed(points: DataFrame, min_cosine: float, partitioning: Partitioning) ->
     sliced = spaces.withColumns({"is_pivot": is_pivot, "own": own}).withColumn(
         "slice", F.explode(F.when(F.col("is_pivot"), F.sequence(F.lit(0), slices - 1)).otherwise(F.array("own")))
     )
-    schema = f"point long, first_id long, copies long, vector {dict(points.dtypes)['vector']}, home long, cells array<long>"
+    vector_type = dict(points.dtypes)["vector"]
+    schema = f"point long, first_id long, copies long, vector {vector_type}, home long, cells array<long>"
     return sliced.groupBy("label", "length", "slice").applyInArrow(lambda rows: _place(rows, min_cosine), schema)
 
 
@@ -166,4 +178,5 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])
     roots = tile["first_id"].take(arrays.smallest_connected(len(tile), left, right))
-    return pa.table({"point": tile["point"], "links": links, "first_id": tile["first_id"], "root": roots}).filter(links > 0)
+    found = pa.table({"point": tile["point"], "links": links, "first_id": tile["first_id"], "root": roots})
+    return found.filter(links > 0)

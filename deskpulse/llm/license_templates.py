@@ -55,9 +55,9 @@ NOTICES = (
     Template("cc-by-sa", "[CC BY-SA] 4.0"),
     Template("cc0-1.0", "[CC0 1.0] Universal"),
     Template("gpl-2.0", "under the GNU [General Public License, version 2]"),
-    Template("gpl-2.0", "[GNU General Public License] as published by the Free Software Foundation; either [version 2]"),
+    Template("gpl-2.0", "[General Public License] as published by the Free Software Foundation; either [version 2]"),
     Template("gpl-3.0", "under the GNU [General Public License, version 3]"),
-    Template("gpl-3.0", "[GNU General Public License] as published by the Free Software Foundation, either [version 3]"),
+    Template("gpl-3.0", "[General Public License] as published by the Free Software Foundation, either [version 3]"),
     Template("isc", "[Permission to use, copy, modify], and/or distribute this software for [any purpose]"),
     Template("lgpl", "GNU [Lesser General Public License]"),
     Template("mit", "Released under the [MIT License]"),

@@ -88,15 +88,16 @@ def find_near_duplicates(
     are ignored.
     """
     texts = document_texts(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    sketches = map_texts(texts, lambda column: _sketch(column, similarity), "n_shingles long, signature array<long>")
+    share_of_chunk = F.least(F.lit(1.0), F.greatest(F.col("n_shingles") / chunk.shingles, F.lit(1 / chunk.texts)))
     with workspace() as store:
-        sketches = map_texts(texts, lambda column: _sketch(column, similarity), "n_shingles long, signature array<long>")
         sketches = salted(store(sketches, "signatures"), "doc_id")
         distinct = (
             sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
             .groupBy("digest", "n_shingles", "signature")
             .agg(F.min("doc_id").alias("doc_id"), salts_seen())
             .withColumn("node", F.monotonically_increasing_id())
-            .withColumn("load", F.least(F.lit(1.0), F.greatest(F.col("n_shingles") / chunk.shingles, F.lit(1 / chunk.texts))))
+            .withColumn("load", share_of_chunk)
         )
         distinct = store(distinct, "distinct-texts")
         originals = per_salt(distinct.select("digest", "salts", F.col("doc_id").alias("root")))
@@ -127,9 +128,10 @@ def _cells(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     postings = postings.select("node", F.xxhash64("coordinate", "value").alias("list"))
     length, leader = F.count("*").alias("length"), F.min("node").alias("cell")
     shared = with_group_totals(postings, ["list"], "node", length, leader, having=F.col("length") > 1)
-    by_length = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("length", "list", "cell"))).alias("lists"))
+    by_length = F.sort_array(F.collect_list(F.struct("length", "list", "cell"))).alias("lists")
     spare = F.size("lists") - similarity.min_collisions
-    cells = by_length.where(spare >= 0).select("node", F.array_distinct(F.slice("lists.cell", 1, spare + 1)).alias("cells"))
+    prefix = F.array_distinct(F.slice("lists.cell", 1, spare + 1)).alias("cells")
+    cells = shared.groupBy("node").agg(by_length).where(spare >= 0).select("node", prefix)
     return cells.join(distinct, "node").select("node", "doc_id", "digest", "load", "cells")
 
 

@@ -301,7 +301,8 @@ def _repeated_windows(verdicts: pa.Table, ids: pa.ChunkedArray, offsets: np.ndar
     starts, windows = verdicts["start"].to_numpy(), verdicts["windows"].to_numpy()
     originals = pc.coalesce(verdicts["copy_of"], verdicts["start"]).to_numpy()
     ids = ids.fill_null(_LAST_ID).to_numpy()
-    follows = (originals != starts) & (ids[arrays.owners_at(offsets, originals)] == ids[arrays.owners_at(offsets, starts)])
+    same_document = ids[arrays.owners_at(offsets, originals)] == ids[arrays.owners_at(offsets, starts)]
+    follows = same_document & (originals != starts)
     repeated = arrays.covered(offsets[-1], starts[~follows], (starts + windows)[~follows])
     copies, originals = (arrays.ranges(at[follows], windows[follows]) for at in (starts, originals))
     # Twice, since the windows of an original passage may in turn be copies of single windows.

@@ -30,9 +30,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, layout: Layout = La
     cut = remove_repeats(
         docs, Words, window, max(1, window // 2), lambda words, ids: duplicate_spans(words, ids, window), layout
     )
-    return cut.select(
-        "doc_id", F.col("n_units").alias("n_words"), "n_removed", "spans", F.col("kept").cast("string").alias("kept_text")
-    )
+    cut = cut.withColumn("kept", F.col("kept").cast("string"))
+    return cut.withColumnsRenamed({"n_units": "n_words", "kept": "kept_text"})
 
 
 class ReferenceBlock:

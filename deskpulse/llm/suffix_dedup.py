@@ -63,7 +63,12 @@ class SuffixArray:
     """
 
     def __init__(
-        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, buckets: np.ndarray, base: int = arrays.HASH_BASE
+        self,
+        data: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        buckets: np.ndarray,
+        base: int = arrays.HASH_BASE,
     ):
         self._data, self._starts, self._lengths, self._buckets = data, starts, lengths, buckets
         self._exactly_equal = Texts(data, np.array([0, len(data)])).equal_spans

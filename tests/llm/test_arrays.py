@@ -23,7 +23,9 @@ def test_words_are_found_within_each_text_of_a_sliced_column(texts):
     kept = words.keeping(np.ones(len(expected), bool), words.offsets)
     assert kept.to_pylist() == [" ".join(brute_force.words(text)).encode() for text in texts]
     for codes in (words.symbols(), words.numbers()):
-        assert all((expected[a] == expected[b]) == (codes[a] == codes[b]) for a, b in combinations(range(len(codes)), 2))
+        assert all(
+            (expected[a] == expected[b]) == (codes[a] == codes[b]) for a, b in combinations(range(len(codes)), 2)
+        )
 
 
 @repeatably

@@ -85,7 +85,9 @@ def test_any_unicode_encodes_alike_and_decodes_to_itself(tokenizer, library, tex
 def test_tables_with_odd_long_and_repeated_rows(spark, tokenizer, library):
     texts = [*ODD_TEXTS, prose(0, 100_000), "ab" * 5_000, f"it's{SPECIAL} over"]
     rows = [*enumerate(texts), (None, "no id"), (3, "one")]
-    expected = [(doc_id, text or "", ids) for (doc_id, text), ids in zip(rows, library_ids(library, [t for _, t in rows]))]
+    expected = [
+        (doc_id, text or "", ids) for (doc_id, text), ids in zip(rows, library_ids(library, [t for _, t in rows]))
+    ]
     docs = documents(spark, rows)
     assert plain(encode(docs, tokenizer)) == ordered([(doc_id, ids) for doc_id, _, ids in expected])
     packed = [(doc_id, len(ids), np.array(ids, "<u4").tobytes(), text) for doc_id, text, ids in expected]

@@ -1,4 +1,4 @@
-"""The quality and toxicity classifiers on held-out rows. The junk and the disguised insults are made up for the tests."""
+"""The quality and toxicity classifiers on held-out rows. The junk and the insults are made up for the tests."""
 
 from itertools import product
 
@@ -73,7 +73,9 @@ def test_disguised_insults_are_restored_and_caught(spark, toxicity):
         "loooo000ser": "loser",
     }
     docs = documents(spark, [(number, f"bace {text} dimo") for number, text in enumerate(disguises)])
-    assert [text for _, text in plain(deobfuscate(docs, toxicity.channel))] == [f"bace {t} dimo" for t in disguises.values()]
+    assert [
+        text for _, text in plain(deobfuscate(docs, toxicity.channel))
+    ] == [f"bace {t} dimo" for t in disguises.values()]
     assert all(score >= 0.7 for _, score in score_toxicity(docs, toxicity).collect())
 
 
@@ -110,7 +112,9 @@ def test_odd_rows_get_a_score_that_depends_on_their_text_alone(request, spark, s
     assert all(0 <= value <= 1 for _, value in alone)
 
 
-@pytest.mark.parametrize(("fit", "score", "expected"), [(fit_quality, score_quality, 0.5), (fit_toxicity, score_toxicity, 0.01)])
+@pytest.mark.parametrize(
+    ("fit", "score", "expected"), [(fit_quality, score_quality, 0.5), (fit_toxicity, score_toxicity, 0.01)]
+)
 def test_a_model_of_empty_tables_rejects_nothing(spark, fit, score, expected):
     model = fit(documents(spark, []), documents(spark, [], LABELS))
     assert score(documents(spark, []), model).isEmpty()

@@ -30,7 +30,9 @@ def test_the_largest_id_of_each_identical_text_stays_whatever_the_digest(spark,
 def test_a_text_with_a_third_of_the_rows_is_combined_across_partitions_and_salts(spark):
     docs = spark.range(0, 9000, 1, 12).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot', STRING(id)) AS text")
     hot = find_exact_copies(docs, merge_salts=5).where(F.col("digest") == hashlib.sha256(b"hot").hexdigest())
-    assert plain(hot.groupBy("keep_id", "group_size", "kept").count()) == [(8997, 3000, False, 2999), (8997, 3000, True, 1)]
+    assert plain(
+        hot.groupBy("keep_id", "group_size", "kept").count()
+    ) == [(8997, 3000, False, 2999), (8997, 3000, True, 1)]
 
 
 def test_dropping_leaves_one_row_per_text_with_all_its_columns(spark):

@@ -46,7 +46,9 @@ def test_an_empty_table_has_no_near_duplicates(spark):
 @pytest.mark.parametrize("min_collisions", [1, 5, 8])
 def test_prefix_and_skip_merging_counts_every_collision(min_collisions):
     signatures = np.random.default_rng(0).geometric(0.7, (60, 8))
-    found = {(text, other) for text, others in colliding_texts(signatures, min_collisions, np.arange(60)) for other in others}
+    found = {
+        (text, other) for text, others in colliding_texts(signatures, min_collisions, np.arange(60)) for other in others
+    }
     collisions = (signatures[:, None] == signatures).sum(axis=2)
     assert found and found == set(zip(*np.nonzero(np.tril(collisions >= min_collisions, -1))))
 

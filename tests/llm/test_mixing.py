@@ -32,7 +32,9 @@ def test_each_source_gives_its_reshared_target_and_no_document_more_than_twice(m
         sizes[source] += len(brute_force.words(text))
     targets = brute_force.mix_targets(sizes, dict(zip(SOURCES, (3, 1, 2) * 3)), 1.5, 2)
     assert 0 < sum(targets[source] == 2 * sizes[source] for source in SOURCES) < len(SOURCES)
-    assert Counter((row.doc_id, row.size) for row in mix[1]) == Counter((n, len(brute_force.words(t))) for n, t, _ in ROWS)
+    assert Counter((row.doc_id, row.size) for row in mix[1]) == Counter(
+        (n, len(brute_force.words(t))) for n, t, _ in ROWS
+    )
     for row in mix[1]:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         assert 0 <= row.taken <= 2 * row.size

@@ -19,10 +19,14 @@ ODD = [*enumerate(ODD_TEXTS, start=500), (600, prose(3000, 100_000)), (None, pro
 
 
 def write_tables(spark, folder, rows):
-    docs = [(doc_id, text, (None, "a", "b", "hot", "hot")[n % 5], "extra", None) for n, (doc_id, text) in enumerate(rows)]
+    docs = [
+        (doc_id, text, (None, "a", "b", "hot", "hot")[n % 5], "extra", None) for n, (doc_id, text) in enumerate(rows)
+    ]
     labels = [(doc_id, int(doc_id < 200), None) for doc_id, _ in rows[:260]]
     spark.createDataFrame(docs, SCHEMA).coalesce(2).write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").coalesce(1).write.parquet(str(folder / "labels.parquet"))
+    spark.createDataFrame(
+        labels, "doc_id long, quality int, toxic int"
+    ).coalesce(1).write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 
@@ -44,7 +48,9 @@ def test_junk_goes_and_clean_documents_stay(stages):
 
 
 def test_one_row_of_each_text_stays(stages):
-    assert sorted(row.text or "" for row in stages["exact_dedup"]) == sorted({row.text or "" for row in stages["quality"]})
+    assert sorted(
+        row.text or "" for row in stages["exact_dedup"]
+    ) == sorted({row.text or "" for row in stages["quality"]})
     assert {row[:2] for row in stages["exact_dedup"]} & set(COPIES) == set(COPIES[2::3])
 
 

@@ -57,7 +57,9 @@ def test_exact_duplicates(spark, data_dir, rows):
         groups[text].append(doc_id)
     result = queries.exact_duplicates(spark, data_dir)
     assert layout(result) == "doc_id bigint, keep_id bigint, group_size bigint, kept boolean, text_sha256 string"
-    expected = [(doc_id, max(ids), len(ids), doc_id == max(ids), sha256(text)) for text, ids in groups.items() for doc_id in ids]
+    expected = [
+        (doc_id, max(ids), len(ids), doc_id == max(ids), sha256(text)) for text, ids in groups.items() for doc_id in ids
+    ]
     assert plain(result) == ordered(expected)
 
 
@@ -71,7 +73,9 @@ def test_source_mix(spark, data_dir, rows):
 def test_bpe_round_trip(spark, data_dir, rows, tokenizer_dir):
     library = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
     encoded = [(doc_id, text, library.encode(text, add_special_tokens=False).ids) for doc_id, text in rows]
-    expected = [(doc_id, len(ids), sha256(np.array(ids, "<u4").tobytes()), sha256(text)) for doc_id, text, ids in encoded]
+    expected = [
+        (doc_id, len(ids), sha256(np.array(ids, "<u4").tobytes()), sha256(text)) for doc_id, text, ids in encoded
+    ]
     result = queries.bpe_round_trip(spark, data_dir)
     assert layout(result) == "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     assert plain(result) == ordered(expected)

@@ -38,7 +38,9 @@ def test_components_of_a_shuffled_chain_and_of_a_star_around_its_largest_node(sp
     chain = random.Random(0).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), *[(leaf, 999) for leaf in range(100, 400)], (7, 7), (500, 500)]
     with workspace() as store:
-        found = dict(connected_components(spark.createDataFrame([*links, (None, 3)], "a long, b long"), store).collect())
+        found = dict(
+            connected_components(spark.createDataFrame([*links, (None, 3)], "a long, b long"), store).collect()
+        )
     expected = brute_force.components({end for link in links for end in link}, links)
     assert found == {node: root for node, root in expected.items() if node != root}
 
