@@ -1,13 +1,13 @@
 """The handle time to expect for a case.
 
 Its logarithm is a baseline plus one effect per stage, from the broad class of case down to the agent.
-Each stage learns what the earlier ones left over, with one aggregation. An effect is shrunk by how
-few cases it rests on, and a value that was never seen has none.
+Each stage takes the median of what the earlier ones left over, so that escalations don't sway it. An
+effect is shrunk by how few cases it rests on, and a value that was never seen has none.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.learning.features import with_experience
@@ -28,9 +28,6 @@ STAGES = {
 # An effect is learned as if this many further cases had shown none.
 _PRIOR_CASES = 10
 
-# Escalations take twenty times as long as is usual. No case pulls an effect by more than this.
-_MAX_PULL = 1.0
-
 
 def case_kinds(facts: DataFrame, roster: DataFrame) -> DataFrame:
     """Per case: the columns of all stages, and ``log_handle``, which is null without a positive handle time."""
@@ -45,12 +42,17 @@ def _add_effects(cases: DataFrame, effects: DataFrame, keys: tuple[str, ...]) ->
     return joined.withColumn("log_estimate", F.expr("log_estimate + coalesce(effect, 0)")).drop("effect")
 
 
+def _median(logarithm: str) -> Column:
+    """The median to the nearest 1% of a time, so that a group of any size has under 10,000 different values."""
+    return F.expr(f"median(rint(100 * ({logarithm}))) / 100")
+
+
 def train(kinds: DataFrame, output: OutputFolder) -> None:
     """Fit the model on the cases with a positive handle time, and store it."""
     timed = kinds.where("log_handle IS NOT NULL")
-    baseline = round(timed.agg(F.avg("log_handle")).first()[0] or 0.0, MODEL_DECIMALS)
-    pull = f"greatest(-{_MAX_PULL}, least({_MAX_PULL}, log_handle - log_estimate))"
-    effect = F.round(F.expr(f"sum({pull}) / (count(*) + {_PRIOR_CASES})"), MODEL_DECIMALS).alias("effect")
+    baseline = round(timed.agg(_median("log_handle")).first()[0] or 0.0, MODEL_DECIMALS)
+    trust = F.expr(f"count(*) / (count(*) + {_PRIOR_CASES})")
+    effect = F.round(trust * _median("log_handle - log_estimate"), MODEL_DECIMALS).alias("effect")
     estimated = timed.withColumn("log_estimate", F.lit(baseline))
     for table, keys in STAGES.items():
         estimated = _add_effects(estimated, output.write_table(table, estimated.groupBy(*keys).agg(effect)), keys)

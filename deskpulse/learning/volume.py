@@ -1,86 +1,118 @@
-"""Each site's daily volume: its cases per week, spread over the days of the week.
+"""Each site's daily volume: the median of every weekday over its whole history, recent weeks counting most.
 
-A few weeks say little about a small site's own weekly pattern, so that pattern is pulled toward the
-whole operation's.
+Medians pass over outages and floods without cutting any value. They are noisy at small sites, so a
+site's week is pulled toward the whole operation's pattern as far as noise can explain the difference.
 """
 
-from datetime import date, timedelta
+import math
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskpulse.learning.holdout import QUALITY_DOCUMENT, split_at
+from deskpulse.learning.holdout import MODEL_DECIMALS, QUALITY_DOCUMENT, split_at
 from deskpulse.model.facts import SITE_DAY, tally
 from deskpulse.operators.joins import join_on
 from deskpulse.policy import HOLDOUT_START
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
-from deskpulse.storage.scratch import materialize
+from deskpulse.storage.scratch import materialize, scratch_scope
 
 FORECAST = "volume_forecast"
 
-# The operation's weekly pattern counts as much as this many of a site's own cases.
-_PRIOR_CASES = 5000
+HALF_LIFE_DAYS = 56.0
 
-# A day counts at most so many times the site's median day, because an outage or a backfill won't recur.
-_FLOOD_FACTOR = 5
+# The flat forecast, against which the model is measured, is the mean of so many last days.
+_FLAT_DAYS = 49
 
-_WEEKDAYS = range(7)
+# The variance of the median of n normal values is this much of their squared interquartile range, over n.
+_MEDIAN_VARIANCE = math.pi / 2 / 1.349**2
 
 
-def _weekly_pattern(site_days: DataFrame) -> list[float]:
-    """The share of a week's cases on each day from Monday. Medians keep outages and stray dates out of it."""
-    days = tally(site_days, "report_date").groupBy(F.weekday("report_date")).agg(F.median("total_cases"))
-    typical = dict(days.collect()) or dict.fromkeys(_WEEKDAYS, 1)
-    return [typical.get(weekday, 0) / sum(typical.values()) for weekday in _WEEKDAYS]
+def _weekday_quartiles(history: DataFrame, half_life_days: float) -> DataFrame:
+    """Per site and weekday: the weighted ``quartiles`` of its daily cases, and the number of ``days`` with any.
 
-
-def forecast_volume(history: DataFrame, start: date, days: int = 14, history_weeks: int = 7) -> DataFrame:
-    """Per site of a site-day tally and day from ``start``: ``forecast_cases``, and the site's ``flat_cases`` a day.
-
-    Only the last ``history_weeks`` count. A site that opened during them is averaged over the time since,
-    taken as at least a week.
+    A day weighs less as it ages, and the fewer sites have cases on it, which leaves stray dates little
+    say. From a site's first day on, the operation's days without a case there count as zeros.
     """
-    first_day = f"DATE '{start - timedelta(weeks=history_weeks)}'"
-    is_recent = f"report_date >= {first_day}"
-    pattern = ", ".join(f"{share}D" for share in _weekly_pattern(history.where(is_recent)))
-    ceiling = _FLOOD_FACTOR * F.expr("percentile(recent_cases, 0.5)").over(Window.partitionBy("site_code"))
-    counted = history.withColumn("recent_cases", F.expr(f"IF({is_recent}, total_cases, NULL)")).withColumn(
-        "counted_cases", F.least(F.coalesce("recent_cases", F.lit(0)), ceiling)
+    newest_first = Window.orderBy(F.desc("report_date"))
+    age = F.datediff(F.first("report_date").over(newest_first), "report_date")
+    since = [F.expr(f"sum(IF(weekday = {weekday}, weight, 0))").over(newest_first) for weekday in range(7)]
+    calendar = (
+        history.groupBy("report_date")
+        .count()
+        .withColumn("weekday", F.weekday("report_date"))
+        .withColumn("weight", F.ceil(F.col("count") * 1e6 * F.pow(0.5, age / half_life_days)))
+        .withColumn("weights_since", F.array(*since))
     )
-    by_weekday = [f"sum(IF(weekday(report_date) = {day}, counted_cases, 0))" for day in _WEEKDAYS]
-    sites = counted.groupBy("site_code").agg(
-        F.expr("sum(counted_cases) AS cases"),
-        F.expr(f"coalesce(sum(recent_cases), 0) / {7 * history_weeks:d} AS flat_cases"),
-        F.expr(f"array({', '.join(by_weekday)}) AS weekday_cases"),
-        F.expr(f"greatest(datediff(DATE '{start}', greatest(min(report_date), {first_day})), 7) / 7 AS weeks"),
+    days = join_on(history, calendar, ["report_date"], "inner")
+    seen = [f"sum(IF(weekday = {weekday}, weight, 0))" for weekday in range(7)]
+    unseen = F.expr(f"zip_with(min_by(weights_since, report_date), array({', '.join(seen)}), (all, own) -> all - own)")
+    zeros = days.groupBy("site_code").agg(unseen.alias("unseen"))
+    zeros = zeros.select("site_code", F.posexplode("unseen").alias("weekday", "weight"), F.lit(0).alias("total_cases"))
+    return (
+        days.select(zeros.columns)
+        .union(zeros)
+        .groupBy("site_code", "weekday")
+        .agg(
+            F.expr("percentile(total_cases, array(0.25, 0.5, 0.75), weight) AS quartiles"),
+            F.expr("count_if(total_cases > 0) AS days"),
+        )
     )
-    share = f"(weekday_cases[weekday] + {_PRIOR_CASES} * array({pattern})[weekday]) / (cases + {_PRIOR_CASES})"
+
+
+def forecast_volume(
+    history: DataFrame, start: date, days: int = 14, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
+    """Per site of a site-day tally and ``forecast_date`` from ``start``: the ``forecast_cases``."""
+    weekdays = _weekday_quartiles(history, half_life_days).selectExpr(
+        "site_code",
+        "weekday",
+        "coalesce(quartiles[1], 0) AS median",
+        f"coalesce({_MEDIAN_VARIANCE}D * try_divide(pow(quartiles[2] - quartiles[0], 2), days), 0) AS noise",
+    )
+    weekdays = materialize(weekdays, "site_weekdays")
+    pooled = dict(weekdays.groupBy("weekday").sum("median").collect())
+    pattern = F.lit([pooled.get(weekday, 0) / (sum(pooled.values()) or 1) for weekday in range(7)])
+    site, median, usual = Window.partitionBy("site_code"), F.col("median"), F.col("usual")
+    pull = F.least(F.lit(1), F.try_divide(F.sum("noise").over(site), F.sum((median - usual) ** 2).over(site)))
+    dates = F.expr(f"filter(sequence(DATE '{start}', DATE '{start}' + {days - 1:d}), day -> weekday(day) = weekday)")
     return (
-        sites.withColumn("forecast_date", F.expr(f"explode(sequence(DATE '{start}', DATE '{start}' + {days - 1:d}))"))
-        .withColumn("weekday", F.weekday("forecast_date"))
-        .selectExpr("site_code", "forecast_date", f"cases / weeks * {share} AS forecast_cases", "flat_cases")
+        weekdays.withColumn("usual", F.sum(median).over(site) * pattern[F.col("weekday")])
+        .withColumn("forecast_cases", F.round(median + pull * (usual - median), MODEL_DECIMALS))
+        .select("site_code", F.explode(dates).alias("forecast_date"), "forecast_cases")
     )
 
 
-def forecast_and_report(facts: DataFrame, cutoff: date, output: OutputFolder, days: int = 14) -> DataFrame:
+def forecast_and_report(
+    facts: DataFrame, cutoff: date, output: OutputFolder, days: int = 14, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Write the forecast from the cutoff on, and report its error on those days beside that of a flat one."""
-    site_days = materialize(tally(facts, *SITE_DAY).select(*SITE_DAY, "total_cases"), "site_volumes")
-    history, recent = split_at(site_days, cutoff)
-    forecast = output.write_table(FORECAST, forecast_volume(history, cutoff, days))
-    actual = recent.withColumnRenamed("report_date", "forecast_date")
-    errors = join_on(forecast, actual, ["site_code", "forecast_date"]).selectExpr(
-        "count(*) AS site_days",
-        "sum(abs(forecast_cases - coalesce(total_cases, 0))) AS absolute_error",
-        "sum(abs(flat_cases - coalesce(total_cases, 0))) AS flat_absolute_error",
-    )
-    output.write_document(QUALITY_DOCUMENT, errors.first().asDict())
-    return forecast.drop("flat_cases")
+    with scratch_scope(output.spark):
+        site_days = materialize(tally(facts, *SITE_DAY).select(*SITE_DAY, "total_cases"), "site_volumes")
+        history, recent = split_at(site_days, cutoff)
+        forecast = output.write_table(FORECAST, forecast_volume(history, cutoff, days, half_life_days))
+        flat = history.where(f"report_date >= DATE '{cutoff}' - {_FLAT_DAYS}").groupBy("site_code")
+        flat = flat.agg(F.expr(f"sum(total_cases) / {_FLAT_DAYS} AS flat_cases"))
+        actual = recent.withColumnRenamed("report_date", "forecast_date")
+        compared = join_on(join_on(forecast, flat, ["site_code"]), actual, ["site_code", "forecast_date"]).fillna(0)
+        errors = compared.selectExpr(
+            "count(*) AS site_days",
+            "sum(abs(forecast_cases - total_cases)) AS absolute_error",
+            "sum(abs(flat_cases - total_cases)) AS flat_absolute_error",
+        )
+        output.write_document(QUALITY_DOCUMENT, errors.first().asDict())
+    return forecast
 
 
 def learn_volume_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = HOLDOUT_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = HOLDOUT_START,
+    days: int = 14,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Write each site's expected daily case volume for two weeks, for weekday and weekend staffing."""
     output = OutputFolder.at(spark, output_dir)
-    return forecast_and_report(Warehouse(spark, data_dir).facts(), cutoff, output)
+    return forecast_and_report(Warehouse(spark, data_dir).facts(), cutoff, output, days, half_life_days)

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,7 +19,9 @@ from deskpulse.sources.schemas import CASE_FILE, ROSTER_FILE, TABLE_SCHEMAS
 
 
 def sample_dir(scale: str) -> str:
-    """A folder of the sample tables."""
+    """A folder of the sample tables. Without them, the calling test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables", allow_module_level=True)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -41,6 +44,19 @@ def case(case_id: str | None = "C1", **values) -> dict:
     } | values
 
 
+def march(day):
+    return date(2025, 3, day)
+
+
+def cases_on(day, count, breached=0, **values):
+    """So many different cases of a day in March, the first ones breached."""
+    label = "-".join(map(str, values.values()))
+    return [
+        case(f"{label}-{day}-{number}", created_at=str(march(day)), sla_breached=str(int(number < breached)), **values)
+        for number in range(count)
+    ]
+
+
 def update(case_id: str | None, pulled_hour: int, **values) -> dict:
     return case(case_id, pulled_at=datetime(2025, 3, 20, pulled_hour), **values)
 

@@ -1,5 +1,6 @@
 """Every report against its definition in SQL: on sample tables, on very dirty ones and on empty ones."""
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -17,7 +18,8 @@ NEED_ROWS = ("daily_kpi_run", "daily_run_from_files")
 @pytest.fixture(scope="module")
 def folders(messy_dir, tmp_path_factory) -> dict[str, str]:
     empty_dir = write_warehouse(tmp_path_factory.mktemp("empty"))
-    return {"sample": sample_dir("sf0.001"), "messy": messy_dir, "empty": empty_dir}
+    samples = {"sample": sample_dir("sf0.001")} if "TEST_DATA_DIR" in os.environ else {}
+    return {"messy": messy_dir, "empty": empty_dir} | samples
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +38,7 @@ def runs(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("tables", ["sample", "messy"])
 @pytest.mark.parametrize("name", DEFINED)
 def test_report_equals_its_definition(runs, folders, name, tables):
-    expected = evaluate(definition(reports()[name]), folders[tables])
+    expected = evaluate(definition(reports()[name]), folders.get(tables) or sample_dir("sf0.001"))
     assert expected.rows or tables == "sample", "the messy tables should exercise every report"
     assert_same_table(runs[name, tables].result(), expected)
 

@@ -1,6 +1,6 @@
 """Cleaning, KPIs and alerts on rows whose results are worked out by hand."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 
@@ -19,20 +19,7 @@ from deskpulse.plans.reconciliation.control_totals import control_total_reconcil
 from deskpulse.plans.workforce.capacity import backlog_overtime_plan, complexity_adjusted_targets
 from deskpulse.policy import AS_OF
 from tests.support.compare import assert_same_rows
-from tests.support.tables import agent, case, threshold, update
-
-
-def march(day):
-    return date(2025, 3, day)
-
-
-def cases_on(day, count, breached=0, **values):
-    """So many different cases of a day in March, the first ones breached."""
-    label = "-".join(map(str, values.values()))
-    return [
-        case(f"{label}-{day}-{number}", created_at=str(march(day)), sla_breached=str(int(number < breached)), **values)
-        for number in range(count)
-    ]
+from tests.support.tables import agent, case, cases_on, march, threshold, update
 
 
 def test_the_first_pull_wins_and_another_time_format_is_another_case(spark, warehouse):

@@ -17,7 +17,7 @@ from deskpulse.policy import HOLDOUT_START, PERIOD_START
 from tests.support.cases import cases_of, with_blank_site
 from tests.support.compare import assert_same_rows, collected
 from tests.support.messy import messy_tables
-from tests.support.tables import case, sample_dir
+from tests.support.tables import case, cases_on, sample_dir
 
 # Each model with the column that it predicts.
 PREDICTIONS = {
@@ -115,6 +115,25 @@ def test_one_flooded_day_hardly_moves_the_forecast(spark):
     assert all(100 <= row.forecast_cases <= 140 for row in forecast_volume(history, HOLDOUT_START).collect())
 
 
+def test_a_sharp_weekly_pattern_and_old_history_are_kept(spark):
+    days = [PERIOD_START + timedelta(days=day) for day in range(-70, 49)]
+    rows = [(day, "mondays", 100 if day.weekday() == 0 else 4) for day in days] + [(day, "flat", 5000) for day in days]
+    rows += [(day, "fridays", 30) for day in days if day.weekday() == 4] + [(date(1970, 1, 1), "fridays", 1)]
+    # Four quiet weeks outweigh the three before them, but not the thirteen.
+    rows += [(day, "lull", 10 if day >= days[-28] else 50) for day in days]
+    history = spark.createDataFrame(rows, "report_date DATE, site_code STRING, total_cases BIGINT")
+    weeks = {"mondays": [100, *[4] * 6], "flat": [5000] * 7, "fridays": [0, 0, 0, 0, 30, 0, 0], "lull": [50] * 7}
+    for row in forecast_volume(history, HOLDOUT_START).collect():
+        assert row.forecast_cases == pytest.approx(weeks[row.site_code][row.forecast_date.weekday()], rel=0.02)
+
+
+def test_a_rare_and_very_slow_issue_type_is_learned(spark, warehouse):
+    rows = cases_on(3, 2700, handle_seconds="60") + cases_on(3, 300, issue_type="audit", handle_seconds="6000")
+    rows += [case(issue, issue_type=issue, created_at="2025-03-20") for issue in ("audit", "voucher")]
+    estimates = dict(learn_expected_handle_time(spark, warehouse(cases_raw=rows).root).drop("row_id").collect())
+    assert estimates == pytest.approx({"audit": 6000, "voucher": 60}, rel=0.2)
+
+
 OUTCOMES = {"sla_breached": "1", "resolved_at": "", "handle_seconds": "9999"}
 SLOW = {"first_response_seconds": "9999"}
 
