@@ -68,9 +68,14 @@ def time_shape(text: str) -> Column:
 def read_number(text: str) -> Column:
     """Decimal text cut toward zero to a 64-bit integer; null for any other text or on overflow.
 
-    Only text with an exponent or a bare fraction goes through a double, so long integers stay exact.
+    An exponent moves the point among the digits themselves, so nothing is ever rounded.
     """
+    digits = rf"regexp_replace({text}, r'(?s)^[^1-9eE]+|[eE].*|\D', '')"
+    decimals = rf"length(regexp_extract({text}, r'\.(\d*)'))"
+    exponent = rf"DOUBLE(regexp_extract({text} || 'e0', r'[eE]([+-]?\d+)'))"
+    whole = f"rpad({digits}, INT(least(greatest(length({digits}) - {decimals} + {exponent}, 0), 20)), '0')"
     return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
-                 WHEN {text} RLIKE r'{_ANY_NUMBER}' THEN try_cast(try_cast({text} AS DOUBLE) AS BIGINT) END"""
+        rf"""try_cast(CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN substring_index({text}, '.', 1)
+                           WHEN {text} RLIKE r'{_ANY_NUMBER}' THEN IF({text} RLIKE r'^\s*-', '-0', '0') || {whole}
+                      END AS BIGINT)"""
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.ratios import mean
+from deskpulse.operators.joins import join_on
 from deskpulse.policy import HANDLE_CAP_QUANTILE
 from deskpulse.sources.warehouse import Warehouse
 
@@ -49,18 +50,23 @@ def response_percentiles(facts: DataFrame, rank_error: float = 0.005) -> DataFra
     """Per week, site and channel segment: the median and tail of first response, each one of its own values."""
     keys = ("week_start", "site_code", "channel_segment")
     quantiles = [percentile / 100 for percentile in RESPONSE_PERCENTILES]
+    measured = facts.selectExpr(*keys, "first_response_seconds AS seconds", "DOUBLE(first_response_seconds) AS rough")
+    estimates = measured.groupBy(*keys).agg(
+        F.count("seconds").alias("measured_cases"),
+        F.approx_percentile("rough", quantiles, _accuracy(rank_error)).alias("estimates"),
+    )
+    # The sketch holds doubles, which from 2^53 on stand for several integers. Those are looked up again.
+    huge = measured.groupBy(*keys, F.expr("IF(abs(rough) >= pow(2, 53), rough, NULL) AS rough"))
+    huge = huge.agg(F.min("seconds").alias("seconds"))
+    own_values = [
+        F.expr(f"coalesce(min(IF(rough = estimates[{place}], seconds, NULL)), try_cast(estimates[{place}] AS BIGINT))")
+        for place in range(len(quantiles))
+    ]
     return (
-        facts.groupBy(*keys)
-        .agg(
-            F.count("first_response_seconds").alias("measured_cases"),
-            F.approx_percentile("first_response_seconds", quantiles, _accuracy(rank_error)).alias("seconds"),
-        )
-        .where("measured_cases > 0")
-        .selectExpr(
-            *keys,
-            "measured_cases",
-            *[f"seconds[{place}] AS p{percentile}_seconds" for place, percentile in enumerate(RESPONSE_PERCENTILES)],
-        )
+        join_on(estimates.where("measured_cases > 0"), huge, keys, also="array_contains(estimates, rough) IS TRUE")
+        .groupBy(*estimates.columns)
+        .agg(*[value.alias(f"p{percentile}_seconds") for percentile, value in zip(RESPONSE_PERCENTILES, own_values)])
+        .drop("estimates")
     )
 
 
@@ -88,16 +94,16 @@ def customers_affected(facts: DataFrame, precision_bits: int = 13) -> DataFrame:
     return levels.select("grain", "week_start", "site_code", "total_cases", "customers", "breached_customers")
 
 
-def approx_handle_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_handle_cap(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """A cheap estimate of the 99th-percentile handle cap, and the effect of capping at it."""
-    return estimate_cap(Warehouse(spark, data_dir).cases())
+    return estimate_cap(Warehouse(spark, data_dir).cases(), rank_error)
 
 
-def approx_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_response_percentiles(spark: SparkSession, data_dir: str, rank_error: float = 0.005) -> DataFrame:
     """Weekly median and tail of first response, which show the queue stress that means hide."""
-    return response_percentiles(Warehouse(spark, data_dir).facts())
+    return response_percentiles(Warehouse(spark, data_dir).facts(), rank_error)
 
 
-def approx_customers_affected(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_customers_affected(spark: SparkSession, data_dir: str, precision_bits: int = 13) -> DataFrame:
     """How many different customers were served and how many suffered a breach, by site, week and overall."""
-    return customers_affected(Warehouse(spark, data_dir).facts())
+    return customers_affected(Warehouse(spark, data_dir).facts(), precision_bits)

@@ -61,6 +61,8 @@ def test_times_are_read_in_exactly_four_formats(spark, ansi):
 def test_numbers_are_cut_toward_zero_or_null(spark, ansi):
     samples = ("412", "-3.75", "1.5e2", ".5", "007")
     texts = [*ODD_NUMBERS, *EXTREME_NUMBERS, *with_one_typo(samples, ("", *"09 \n\x0b\x00\x1f+-.eEdfLx_,", " "))]
+    texts += [".99999999999999999999", "9007199254740993e0", "9.223372036854775808e18", "-9.223372036854775808e18"]
+    texts += ["0.00120e4", "-0e400", "1e-400", "1" + "0" * 50 + "e-49", "1e99999999999"]
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         read = values_of(spark, read_number("text"), "text STRING", [(text,) for text in texts])
     assert dict(zip(texts, read)) == {text: number_by_hand(text) for text in texts}
