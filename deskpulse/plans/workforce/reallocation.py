@@ -17,6 +17,8 @@ from deskpulse.plans.kpis.sla import sla_segments
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.scratch import materialize
 
+_QUEUE = (*SITE_DAY, "from_queue")
+
 # Equally senior agents of a very large site are ranked in lots of about this size.
 _AGENTS_PER_LOT = 10_000
 
@@ -41,48 +43,75 @@ def _staff(work: DataFrame) -> DataFrame:
     return named.groupBy(*SITE_DAY, "agent_id").agg(F.expr(busiest).alias("from_queue"))
 
 
+def _offers(staff: DataFrame, red_queues: DataFrame, staff_pct: float) -> DataFrame:
+    """Per site-day with a red queue: its ``site_staff``, its ``moves``, and what each queue ``offers`` toward them.
+
+    An offer has the ``from_queue``, its ``spare`` agents, and the moves that the less urgent queues make ``before`` it.
+    """
+    heads = staff.groupBy(*SITE_DAY).agg(*[F.expr(f"count_if(from_queue = '{q}') AS {q}") for q in PRIORITY_SEGMENTS])
+    spare = [f"IF(array_contains(red_queues.priority_segment, '{q}'), 0, {q} DIV 2)" for q in PRIORITY_SEGMENTS]
+    offers = [
+        f"struct('{queue}' AS from_queue, {spare[place]} AS spare, {' + '.join(['0L', *spare[:place]])} AS before)"
+        for place, queue in enumerate(PRIORITY_SEGMENTS)
+    ]
+    return (
+        join_on(red_queues, heads, SITE_DAY)
+        .fillna(0, list(PRIORITY_SEGMENTS))
+        .withColumn("site_staff", F.expr(" + ".join(PRIORITY_SEGMENTS)))
+        .selectExpr(
+            *SITE_DAY,
+            "red_queues",
+            "site_staff",
+            f"least(BIGINT(round(site_staff * {staff_pct:f} / 100)), {' + '.join(spare)}) AS moves",
+            f"array({', '.join(offers)}) AS offers",
+        )
+    )
+
+
 def plan_moves(facts: DataFrame, roster: DataFrame, thresholds: DataFrame, staff_pct: float = 15) -> DataFrame:
-    """For each site-day with a red queue, one row per agent to move.
+    """For each site-day with a red queue: a row per agent to ``move``, and one per red queue left ``unstaffed``.
 
-    Up to ``staff_pct`` of the site's staff move, rounded and at least one. They come only from queues
-    that aren't red themselves, the longest-serving first, and are dealt to the red queues in turn.
-    Among agents of equal tenure a daily lottery decides, so that it isn't always the same one.
+    Up to ``staff_pct`` of the site's staff move, rounded, so the smallest sites move nobody. A red queue
+    gives no agent, and any other at most half of its own. The least urgent queue gives first, and within
+    it the longest-serving agent. They are dealt to the red queues in turn, from the most urgent. Among
+    agents of equal tenure a daily lottery decides, so that it isn't always the same one.
     """
     work = materialize(facts.select(*SITE_DAY, "priority", "agent_id", "total_cases", "breached_cases"), "queue_work")
     staff = materialize(_staff(work), "site_staff")
-    head_counts = staff.groupBy(*SITE_DAY).agg(F.count("*").alias("site_staff"))
-    # Stored, because Spark does not split a hot key in the second of two joins on the same columns.
-    quotas = materialize(join_on(_red_queues(work, thresholds), head_counts, SITE_DAY, "inner"), "red_site_days")
-    movable = join_on(staff, quotas, SITE_DAY, "inner", "NOT array_contains(red_queues.priority_segment, from_queue)")
+    sites = materialize(_offers(staff, _red_queues(work, thresholds), staff_pct), "red_site_days")
+    giving = sites.select("*", F.inline("offers")).where("spare > 0 AND before < moves").drop("offers")
     ticket = "BIGINT(conv(left(md5(agent_id || '@' || STRING(report_date)), 8), 16, 10))"
     candidates = (
-        with_agent_attributes(movable, roster, "team", "tenure_months")
+        with_agent_attributes(join_on(staff, giving, _QUEUE, "inner"), roster, "team", "tenure_months")
         .withColumns({"juniority": F.expr("~tenure_months"), "ticket": F.expr(ticket)})
         .withColumn("lot", F.expr(f"shiftright(ticket * (site_staff DIV {_AGENTS_PER_LOT} + 1), 32)"))
     )
     ranked = number_rows(
-        materialize(candidates, "move_candidates"), SITE_DAY, ["juniority", "lot"], ["ticket", "agent_id"], "move_no"
+        materialize(candidates, "move_candidates"), _QUEUE, ["juniority", "lot"], ["ticket", "agent_id"], "turn"
     )
-    return (
-        ranked.where(f"move_no <= greatest(1, round(site_staff * {staff_pct:f} / 100))")
+    moved = (
+        ranked.withColumn("move_no", F.expr("before + turn"))
+        .where("turn <= spare AND move_no <= moves")
         .withColumn("target", F.expr("red_queues[(move_no - 1) % size(red_queues)]"))
         .withColumn("tenure_segment", tenure_segment())
-        .selectExpr(
-            *SITE_DAY,
-            "move_no",
-            "agent_id",
-            "team",
-            "tenure_months",
-            "tenure_segment",
-            "from_queue",
-            "target.priority_segment AS to_queue",
-            "target.sla_breach_pct AS to_queue_breach_pct",
-            "site_staff",
-        )
+    )
+    unstaffed = sites.withColumn("target", F.expr("explode(filter(red_queues, (queue, place) -> place >= moves))"))
+    return moved.unionByName(unstaffed, allowMissingColumns=True).selectExpr(
+        *SITE_DAY,
+        "move_no",
+        "agent_id",
+        "team",
+        "tenure_months",
+        "tenure_segment",
+        "from_queue",
+        "target.priority_segment AS to_queue",
+        "target.sla_breach_pct AS to_queue_breach_pct",
+        "site_staff",
+        "IF(agent_id IS NULL, 'unstaffed', 'move') AS outcome",
     )
 
 
-def staffing_reallocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def staffing_reallocation_plan(spark: SparkSession, data_dir: str, staff_pct: float = 15) -> DataFrame:
     """Which agents to move to each site's red queues: about 15% of its staff, senior agents first."""
     warehouse = Warehouse(spark, data_dir)
-    return plan_moves(warehouse.facts(), warehouse.roster(), warehouse.table("sla_thresholds"))
+    return plan_moves(warehouse.facts(), warehouse.roster(), warehouse.table("sla_thresholds"), staff_pct)

@@ -7,9 +7,9 @@ from collections import Counter, defaultdict
 from deskpulse.plans.reconciliation.reviews import STRATUM, draw_sample, weekly_qa_sample
 from deskpulse.plans.workforce.reallocation import staffing_reallocation_plan
 from deskpulse.sources.warehouse import Warehouse
-from tests.support.cases import cases_of
-from tests.support.compare import assert_same_rows
-from tests.support.tables import sample_dir
+from tests.support.cases import cases_of, with_blank_site
+from tests.support.compare import assert_same_rows, collected
+from tests.support.tables import agent, case, sample_dir
 
 URGENCY = ("critical", "high", "standard")
 
@@ -36,22 +36,58 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_partitioning(spark, messy_d
     assert set(draw_sample(facts, size=2, seed=1).collect()) != set(drawn)
 
 
-def test_the_most_senior_agents_of_healthy_queues_move_to_red_ones(spark, messy_dir):
-    statuses = cases_of(messy_dir, "kpi_sla_breach").query("sla_status == 'red'")
-    red_queues = {key: set(queues) for key, queues in statuses.groupby(["report_date", "site_code"]).priority_segment}
-    moves = defaultdict(list)
-    for move in staffing_reallocation_plan(spark, messy_dir).orderBy("move_no").collect():
-        moves[move.report_date, move.site_code or ""].append(move)
-    assert moves and moves.keys() <= red_queues.keys()
-
-    for key, cases in cases_of(messy_dir).query("agent != 'A999'").groupby(["report_date", "site_code"]):
-        red = [queue for queue in URGENCY if queue in red_queues.get(key, ())]
-        tenures = dict(zip(cases.agent, cases.tenure_months))
-        loads = Counter(zip(cases.agent, cases.priority_segment))
-        own_queues = {agent: max(URGENCY, key=lambda queue: loads[agent, queue]) for agent in tenures}
-        movable = sorted((tenures[agent] for agent, queue in own_queues.items() if queue not in red), reverse=True)
-        quota = max(1, (15 * len(tenures) + 50) // 100) if red else 0
-        assert [tenures[move.agent_id] for move in moves[key]] == movable[:quota]
-        for place, move in enumerate(moves[key]):
-            assert (move.move_no, move.site_staff) == (place + 1, len(tenures))
-            assert (move.from_queue, move.to_queue) == (own_queues[move.agent_id], red[place % len(red)])
+def site(name, red, **heads):
+    """A day's cases of a site with so many agents per queue. An agent's id ends in their months of tenure."""
+    priorities = {"critical": "P1", "high": "P2", "standard": "P3"}
+    values = {queue: {"priority": priorities[queue], "sla_breached": str(int(queue in red))} for queue in heads}
+    agents = [(f"{queue}{months}", queue) for queue, count in heads.items() for months in range(1, count + 1)]
+    return [
+        case(f"{name}-{agent_id}", site_code=name, agent_id=agent_id, **values[queue]) for agent_id, queue in agents
+    ]
+
+
+def test_red_queues_get_the_seniors_that_less_urgent_queues_can_spare(spark, warehouse):
+    rows = [
+        *site("large", {"critical"}, critical=2, high=13, standard=5),
+        *site("p1 gives last", {"high"}, critical=10, high=1, standard=3),
+        *site("two red", {"critical", "standard"}, critical=1, high=5, standard=1),
+        *site("lone agents", {"standard"}, critical=1, high=1, standard=18),
+        *site("small", {"critical"}, critical=1, standard=2),
+        case("unassigned", site_code="no staff", agent_id="", sla_breached="1"),
+        *site("healthy", set(), critical=5, standard=15),
+    ]
+    roster = [agent(f"{queue}{months}", tenure_months=str(months)) for queue in URGENCY for months in range(1, 20)]
+    plan = staffing_reallocation_plan(spark, warehouse(cases_raw=rows, agents_raw=roster).root)
+    assert_same_rows(
+        plan.select("site_code", "move_no", "agent_id", "to_queue", "outcome"),
+        [
+            ("large", 1, "standard5", "critical", "move"),
+            ("large", 2, "standard4", "critical", "move"),
+            ("large", 3, "high13", "critical", "move"),
+            ("p1 gives last", 1, "standard3", "high", "move"),
+            ("p1 gives last", 2, "critical10", "high", "move"),
+            ("two red", 1, "high5", "critical", "move"),
+            ("two red", None, None, "standard", "unstaffed"),
+            ("lone agents", None, None, "standard", "unstaffed"),
+            ("small", None, None, "critical", "unstaffed"),
+            ("no staff", None, None, "standard", "unstaffed"),
+        ],
+    )
+
+
+def test_every_red_queue_is_answered_and_no_queue_is_emptied(spark):
+    data_dir = sample_dir("sf0.001")
+    plan = with_blank_site(collected(staffing_reallocation_plan(spark, data_dir)).dicts())
+    red = cases_of(data_dir, "kpi_sla_breach").query("sla_status == 'red'")
+    red_queues = set(zip(red.report_date, red.site_code, red.priority_segment))
+    assert set(zip(plan.report_date, plan.site_code, plan.to_queue)) == red_queues
+
+    cases, moves = cases_of(data_dir).query("agent != 'A999'"), plan.query("outcome == 'move'")
+    loads = Counter(zip(cases.report_date, cases.site_code, cases.agent, cases.priority_segment))
+    own = {key[:3]: max(URGENCY, key=lambda queue: loads[*key[:3], queue]) for key in loads}
+    heads = Counter((day, site_code, queue) for (day, site_code, _), queue in own.items())
+    given = Counter(
+        (day, code, own[day, code, name]) for day, code, name in zip(moves.report_date, moves.site_code, moves.agent_id)
+    )
+    assert given and all(2 * count <= heads[queue] and queue not in red_queues for queue, count in given.items())
+    assert (moves.move_no <= 0.15 * moves.site_staff + 0.5).all()
