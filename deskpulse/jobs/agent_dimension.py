@@ -11,7 +11,7 @@ from deskpulse.sources.inbox import RECORD_ORDER, REFUSED_FILES, accepted_record
 from deskpulse.sources.schemas import ROSTER_FILE
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
-from deskpulse.storage.tables import KeyedTable
+from deskpulse.storage.tables import KeyedTable, by_day
 
 AGENT_DIMENSION = "agent_dimension"
 
@@ -79,7 +79,7 @@ class RosterHistory:
     def __init__(self, output: OutputFolder):
         entry = f"agent_id STRING, export_date DATE, {_PLACEMENT}"
         version = f"agent_id STRING, version_no INT, {_PLACEMENT}, valid_from DATE, valid_to DATE, is_current BOOLEAN"
-        self.entries = KeyedTable(output, "roster_exports", entry, ["agent_id", "export_date"], day="export_date")
+        self.entries = KeyedTable(output, "roster_exports", entry, ["agent_id", "export_date"], by_day("export_date"))
         self.versions = KeyedTable(output, "agent_versions", version, ["agent_id", "version_no"])
 
     def apply(self, exports: DataFrame) -> None:
@@ -91,16 +91,16 @@ class RosterHistory:
 
 def build_agent_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one row per agent, with the fallback member and a flag on conflicting roster entries."""
-    raw_roster = Warehouse(spark, data_dir).checked_table("agents_raw", ROSTER_FILE)
+    raw_roster = Warehouse(spark, data_dir).table_as_delivered("agents_raw")
     return OutputFolder.at(spark, output_dir).write_table(AGENT_DIMENSION, agent_dimension(raw_roster))
 
 
 def refresh_roster_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the inbox's roster files into the agent dimension, refusing those with schema drift."""
-    warehouse = Warehouse(spark, data_dir)
+    raw_roster, inbox = map(Warehouse(spark, data_dir).table, ("agents_raw", "inbox_files"))
     roster = CurrentRoster(OutputFolder.at(spark, output_dir))
-    roster.start(warehouse.table("agents_raw"))
-    roster.apply(warehouse.table("inbox_files"))
+    roster.start(raw_roster)
+    roster.apply(inbox)
     return roster.read()
 
 

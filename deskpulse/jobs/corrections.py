@@ -6,24 +6,28 @@ from pyspark.sql import functions as F
 from deskpulse.functions.segments import share_status
 from deskpulse.functions.text import is_blank
 from deskpulse.jobs.site_days import SiteDayCounts
-from deskpulse.model.cases import CASE_TYPES, LOAD_ORDER, UPDATE_ORDER, case_schema, last_versions
+from deskpulse.model.cases import CASE_BUCKETS, CASE_TYPES, LOAD_ORDER, UPDATE_ORDER, case_schema, last_versions
 from deskpulse.model.facts import SITE_DAY, with_day
 from deskpulse.policy import SLA_LIMITS
 from deskpulse.session import in_parallel
 from deskpulse.sources.schemas import TABLE_SCHEMAS
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
-from deskpulse.storage.tables import REMOVED, KeyedTable
+from deskpulse.storage.tables import REMOVED, KeyedTable, by_bucket
 
 _IS_NEWER = "old.update_id IS NULL OR (new.pulled_at, new.update_id) > (old.pulled_at, old.update_id)"
 
 
 class CaseVersions(KeyedTable):
-    """The standing version of each case id, with its day and the given typed ``columns``."""
+    """The standing version of each case id, with its day and the given typed ``columns``.
 
-    def __init__(self, output: OutputFolder, *columns: str):
+    A batch of corrections opens, and if need be compacts, only the buckets of its ids.
+    """
+
+    def __init__(self, output: OutputFolder, *columns: str, buckets: int = CASE_BUCKETS):
         origin = "pulled_at TIMESTAMP_NTZ, update_id BIGINT, in_extract BOOLEAN"
-        super().__init__(output, "case_versions", f"{case_schema(*columns)}, report_date DATE, {origin}", ["case_id"])
+        schema = f"{case_schema(*columns)}, report_date DATE, {origin}"
+        super().__init__(output, "case_versions", schema, ["case_id"], by_bucket("case_id", buckets))
 
     def start(self, raw: DataFrame) -> DataFrame:
         """Write the first batch: the last exported row of each case id."""
@@ -39,9 +43,9 @@ class CaseVersions(KeyedTable):
 class CorrectedCases:
     """The full case table under corrections, and the ``rejects`` that name no case."""
 
-    def __init__(self, output: OutputFolder):
+    def __init__(self, output: OutputFolder, buckets: int = CASE_BUCKETS):
         self.spark = output.spark
-        self.versions = CaseVersions(output, *CASE_TYPES)
+        self.versions = CaseVersions(output, *CASE_TYPES, buckets=buckets)
         reject_schema = f"row_id BIGINT, {TABLE_SCHEMAS['case_updates']}"
         self.rejects = KeyedTable(output, "rejected_rows", reject_schema, ["row_id", "update_id"])
 
@@ -70,19 +74,19 @@ class CorrectedCases:
 class RestatedDays:
     """Site-day counts that follow corrections. Of each case it stores only where and how the case counts."""
 
-    def __init__(self, output: OutputFolder):
-        self.versions = CaseVersions(output, "case_id", "site_code", "sla_breached", "is_open_case")
+    def __init__(self, output: OutputFolder, buckets: int = CASE_BUCKETS):
+        self.versions = CaseVersions(output, "case_id", "site_code", "sla_breached", "is_open_case", buckets=buckets)
         self.site_days = SiteDayCounts(output)
 
     def start(self, raw: DataFrame) -> None:
         """Count the extract as it was before any correction, unless an earlier run has."""
         if self.site_days.is_new():
-            self.site_days.recount(self.versions, self.versions.start(raw), batch=0)
+            self.site_days.add(self.versions.start(raw), batch=0)
 
     def apply(self, updates: DataFrame) -> DataFrame:
-        """Recount the site-days that updated cases left or entered, and return those whose counts changed."""
+        """Move updated cases between the site-days they left and entered, and return those whose counts changed."""
         batch = self.site_days.next_batch()
-        return _before_and_after(self.site_days.recount(self.versions, self.versions.correct(updates, batch), batch))
+        return _before_and_after(self.site_days.add(self.versions.correct(updates, batch), batch))
 
 
 def _before_and_after(changes: DataFrame) -> DataFrame:
@@ -96,18 +100,22 @@ def _before_and_after(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*SITE_DAY).agg(*counts).withColumns(bands)
 
 
-def merge_case_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_case_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = CASE_BUCKETS
+) -> DataFrame:
     """Upsert late corrections and closings into the stored case table, so that each case's latest version wins."""
-    warehouse = Warehouse(spark, data_dir)
-    cases = CorrectedCases(OutputFolder.at(spark, output_dir))
-    cases.start(warehouse.table("cases_raw"))
-    cases.apply(warehouse.table("case_updates"))
+    raw, updates = map(Warehouse(spark, data_dir).table, ("cases_raw", "case_updates"))
+    cases = CorrectedCases(OutputFolder.at(spark, output_dir), buckets)
+    cases.start(raw)
+    cases.apply(updates)
     return cases.read()
 
 
-def restate_corrected_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def restate_corrected_days(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = CASE_BUCKETS
+) -> DataFrame:
     """Rewrite only the past site-days that corrections touch, and report their counts before and after."""
-    warehouse = Warehouse(spark, data_dir)
-    days = RestatedDays(OutputFolder.at(spark, output_dir))
-    days.start(warehouse.table("cases_raw"))
-    return days.apply(warehouse.table("case_updates"))
+    raw, updates = map(Warehouse(spark, data_dir).table, ("cases_raw", "case_updates"))
+    days = RestatedDays(OutputFolder.at(spark, output_dir), buckets)
+    days.start(raw)
+    return days.apply(updates)

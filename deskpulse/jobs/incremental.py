@@ -1,5 +1,6 @@
 """Loading the nightly deliveries one run after the other, instead of rebuilding everything."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,9 +11,14 @@ from deskpulse.model.cases import CASE_KEY, CASE_TYPES, case_schema, first_pulls
 from deskpulse.model.deliveries import delivery_runs
 from deskpulse.model.facts import SITE_DAY, as_facts, tally, with_day
 from deskpulse.operators.joins import join_on
+from deskpulse.session import in_parallel
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
-from deskpulse.storage.tables import AppendTable
+from deskpulse.storage.tables import AppendTable, by_day
+
+_log = logging.getLogger(__name__)
+
+LATE_DELIVERIES = "late_deliveries"
 
 # A case normally arrives the morning after its day. From this many days on it counts as late.
 LATE_AFTER_DAYS = 2
@@ -22,22 +28,30 @@ _LEDGER_SCHEMA = """run_date DATE, raw_rows BIGINT, new_cases BIGINT, repeat_row
 
 
 class IncrementalStore:
-    """The ``cases`` loaded so far, their counts per site and day, and a ``ledger`` of finished run dates."""
+    """The ``cases`` and ``deliveries`` loaded so far, counts per site-day, and a ``ledger`` of finished nights."""
 
     def __init__(self, output: OutputFolder):
+        self.output = output
         origin = "row_id BIGINT, delivery_id BIGINT, run_date DATE, created_at STRING, report_date DATE"
-        self.cases = AppendTable(output, "cases", f"{origin}, {case_schema(*CASE_TYPES)}", day="report_date")
+        self.cases = AppendTable(output, "cases", f"{origin}, {case_schema(*CASE_TYPES)}", by_day("report_date"))
+        self.deliveries = AppendTable(output, "loaded_deliveries", "delivery_id BIGINT")
         self.site_days = SiteDayCounts(output)
         self.ledger = AppendTable(output, "load_ledger", _LEDGER_SCHEMA)
 
     def load(self, raw: DataFrame, deliveries: DataFrame, until: date = date.max) -> None:
-        """Load all unfinished run dates up to ``until`` as one batch. Rows of unlogged deliveries wait.
+        """Load all unfinished run dates up to ``until`` as one batch.
 
+        A finished run date is never loaded again, so deliveries that were logged for one afterwards are
+        listed in ``LATE_DELIVERIES`` instead. Rows of deliveries that are not logged at all are not loaded.
         The ledger is written last. A load that stops before then is superseded by the next one.
         """
-        batch = self.ledger.next_batch()
-        due = delivery_runs(deliveries).where(f"run_date <= DATE '{until}'")
-        pending = due.join(self.ledger.read(), "run_date", "anti").select("delivery_id", "run_date")
+        batch, runs, finished = self.ledger.next_batch(), delivery_runs(deliveries), self.ledger.read()
+        missed = runs.join(finished, "run_date", "semi").join(self.deliveries.read(batch), "delivery_id", "anti")
+        if count := self.output.write_table(LATE_DELIVERIES, missed.select(runs.columns)).count():
+            _log.warning("%d deliveries came after their run date: see %s", count, self.output.path(LATE_DELIVERIES))
+
+        due = runs.where(f"run_date <= DATE '{until}'")
+        pending = due.join(finished, "run_date", "anti").select("delivery_id", "run_date")
         first_id, last_id = pending.agg(F.min("delivery_id"), F.max("delivery_id")).first()
         if first_id is None:
             return
@@ -46,7 +60,9 @@ class IncrementalStore:
         rows = join_on(recent, pending, ["delivery_id"], "inner")
         arrived = with_day(typed(first_pulls(rows, order=["run_date", "row_id"])))
         added = self.cases.append_unseen(arrived, batch, [*CASE_KEY, "report_date"])
-        self.site_days.recount(self.cases, added, batch)
+        in_parallel(
+            self.output.spark, lambda: self.site_days.add(added, batch), lambda: self.deliveries.append(pending, batch)
+        )
         self.ledger.append(_ledger_entries(recent, pending, added), batch)
 
     def history(self) -> DataFrame:

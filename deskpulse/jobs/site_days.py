@@ -1,21 +1,37 @@
-"""The stored case counts per day and site, which loads and corrections keep current."""
+"""Stored tallies per day and site, which loads, corrections and streams keep current."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deskpulse.model.facts import SITE_DAY, as_facts, dated, tally
 from deskpulse.storage.outputs import OutputFolder
-from deskpulse.storage.tables import BatchedTable, KeyedTable
+from deskpulse.storage.tables import REMOVED, KeyedTable, by_month
+
+
+class StoredTally(KeyedTable):
+    """``total_cases`` and further measures of each day, site and ``segments`` that has any case."""
 
-_SCHEMA = "report_date DATE, site_code STRING, total_cases BIGINT, breached_cases BIGINT, open_cases BIGINT"
+    def __init__(self, output: OutputFolder, name: str, measures: Sequence[str], segments: Sequence[str] = ()):
+        self._measures = ("total_cases", *measures)
+        columns = [
+            "report_date DATE",
+            *[f"{key} STRING" for key in ("site_code", *segments)],
+            *[f"{measure} {'DECIMAL(30, 0)' if measure.endswith('_sum') else 'BIGINT'}" for measure in self._measures],
+        ]
+        super().__init__(output, name, ", ".join(columns), [*SITE_DAY, *segments], by_month("report_date"))
 
+    def add(self, changed_cases: DataFrame, batch: int) -> DataFrame:
+        """Add the cases that came and subtract those marked as removed, reading no others. Returns the changes."""
+        sign = F.when(F.col(REMOVED), -1).otherwise(1) if REMOVED in changed_cases.columns else F.lit(1)
+        signed = as_facts(dated(changed_cases)).withColumns({name: sign * F.col(name) for name in self._measures})
+        differences = tally(signed, *self.keys)
+        return self.fold(differences, batch, lambda rows: tally(rows, *self.keys).where("total_cases > 0"))
 
-class SiteDayCounts(KeyedTable):
+
+class SiteDayCounts(StoredTally):
     """Total, breached and open cases of each site-day that has any."""
 
     def __init__(self, output: OutputFolder):
-        super().__init__(output, "site_day_counts", _SCHEMA, SITE_DAY, day="report_date")
-
-    def recount(self, cases: BatchedTable, changed_cases: DataFrame, batch: int) -> DataFrame:
-        """Count the site-days of ``changed_cases`` anew from the case table, and return the changes."""
-        touched = changed_cases.select(*SITE_DAY)
-        return self.refresh(lambda rows: tally(as_facts(dated(rows)), *SITE_DAY), cases, touched, batch)
+        super().__init__(output, "site_day_counts", ["breached_cases", "open_cases"])

@@ -13,6 +13,7 @@ from deskpulse.operators.dedupe import first_per_key, last_per_key
 from deskpulse.operators.quantiles import group_quantiles, overall_quantile
 from deskpulse.policy import HANDLE_CAP_QUANTILE, UNASSIGNED_AGENT, UNKNOWN
 from deskpulse.sources.schemas import CASE_FILE, CASE_NUMBER_COLUMNS
+from deskpulse.storage.scratch import materialize
 
 # Rows that are equal in these two texts are pulls of the same case.
 CASE_KEY = ("case_id", "created_at")
@@ -21,6 +22,9 @@ LOAD_ORDER = ("row_id",)
 # Among the corrections of a case, the one highest in these columns stands.
 UPDATE_ORDER = ("pulled_at", "update_id")
 
+# Corrections name a case and no day, so tables that follow them are divided by id into so many buckets.
+CASE_BUCKETS = 32
+
 # The columns of a typed case, as the stored tables hold it.
 CASE_TYPES = {
     **dict.fromkeys(("case_id", "customer_id", "site_code", "channel", "issue_type", "priority"), "STRING"),
@@ -136,11 +140,15 @@ def clean(
     All columns of ``raw`` pass through, including ones that the case tools don't export.
 
     :param across_formats: see ``first_pulls``.
-    :param cap_seconds: a cap to use instead of the exact one, such as an estimate. It saves a pass over the cases.
+    :param cap_seconds: a cap to use instead of the exact one, such as an estimate. Without it the cases are
+        stored in the scratch folder, so that repeats are dropped once for the cap and for the result.
     """
     passed = [f"`{column.replace('`', '``')}`" for column in raw.columns if column.lower() not in CLEANING_COLUMNS]
     cases = typed(first_pulls(raw.select(*passed), order, across_formats=across_formats))
-    capped = cap_handle_at(cases, handle_cap(cases) if cap_seconds is None else cap_seconds)
+    if cap_seconds is None:
+        cases = materialize(cases, "cases")
+        cap_seconds = handle_cap(cases)
+    capped = cap_handle_at(cases, cap_seconds)
     staffed = with_agent_attributes(with_durations(capped, as_of), roster, "team", "manager")
     return staffed.select(*passed, *CLEANING_COLUMNS)
 

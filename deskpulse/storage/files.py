@@ -5,6 +5,7 @@ import re
 from typing import Any
 
 from py4j.java_gateway import JavaObject
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -57,15 +58,40 @@ def read_parquet(spark: SparkSession, schema: StructType | str | None, *paths: s
     return (spark.read.schema(schema) if schema else spark.read).parquet(*map(escape_glob, paths))
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one JSON document as one file."""
+def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The column names of a Parquet file, or of one file in a folder; None if the folder holds none yet."""
+    file_system, location = resolve(spark, path)
+    if not file_system.isFile(location):
+        try:
+            return read_parquet(spark, None, path).columns
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return None
+            raise
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, file_system.getConf()))
+    try:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+    finally:
+        reader.close()
+
+
+def write_json(spark: SparkSession, path: str, document: Any, atomically: bool = False) -> None:
+    """Write one JSON document as one file; ``atomically``, under another name until it is complete."""
     content = (json.dumps(document, indent=2) + "\n").encode()
     file_system, location = resolve(spark, path)
-    stream = file_system.create(location, True)
+    draft = location.suffix(".draft") if atomically else location
+    stream = file_system.create(draft, True)
     try:
         stream.write(content)
     finally:
         stream.close()
+    if atomically:
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        replacing[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, location, replacing)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +13,8 @@ from deskpulse.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders that this process has named and not yet removed. No other path is ever removed.
-_own_folders: set[str] = set()
+# The folders that have been named within the innermost scope. Jobs in other threads have their own.
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -21,16 +23,15 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="deskpulse-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
     folder = f"{shared_root(spark)}/deskpulse/{label}-{uuid.uuid4().hex}"
-    _own_folders.add(folder)
+    _scope.get([]).append(folder)
     return folder
 
 
@@ -50,20 +51,27 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     try:
         yield _store(rows, folder)
     finally:
-        _remove_own(rows.sparkSession, {folder})
+        _remove_own(rows.sparkSession, folder)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove all scratch folders that the process makes during a block, once it ends.
+    """Remove all scratch folders that a block makes, once it ends.
 
     Results that still read from them must have been saved by then.
     """
-    earlier = set(_own_folders)
+    token = _scope.set(folders := [])
     try:
         yield
     finally:
-        _remove_own(spark, _own_folders - earlier)
+        _scope.reset(token)
+        for folder in folders:
+            _remove_own(spark, folder)
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="deskpulse-")
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
@@ -71,8 +79,7 @@ def _store(rows: DataFrame, folder: str) -> DataFrame:
     return files.read_parquet(rows.sparkSession, rows.schema, folder)
 
 
-def _remove_own(spark: SparkSession, folders: set[str]) -> None:
-    for folder in folders & _own_folders:
-        file_system, location = files.resolve(spark, folder)
-        file_system.delete(location, True)
-        _own_folders.discard(folder)
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``scratch_folder`` has named. No other path is ever removed."""
+    file_system, location = files.resolve(spark, folder)
+    file_system.delete(location, True)

@@ -1,23 +1,25 @@
-"""Appends and upserts on plain Parquet that are safe to repeat after a stop.
+"""Appends and upserts on partitioned Parquet that are safe to repeat after a stop.
 
-Every write is a numbered batch in a folder of its own, and counts once Spark has put its success
-marker there. Nothing is rewritten or removed, so a write costs as much as what it changes and a
-reader never sees half of one. Writing a batch number again supersedes the earlier attempt: a job
-that updates several tables under one number can be rerun from the top. A table has one writer at a
-time.
+Every write is a numbered batch in a folder of its own, and counts once its log entry is there. The
+entry names the folders that each partition now consists of. A lookup opens only the partitions it
+needs, and a partition is compacted only when a write adds one folder too many to it, so a write costs
+as much as the partitions it touches. Nothing is overwritten or removed.
+
+Writing a batch number again supersedes the earlier attempt: a job that updates several tables under
+one number can be rerun from the top. A table has one writer at a time.
 """
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskpulse.operators.dedupe import last_per_key
-from deskpulse.operators.joins import join_on, on_days_of, restrict_to
+from deskpulse.operators.joins import join_on, restrict_to
 from deskpulse.storage import files
 from deskpulse.storage.outputs import OutputFolder
 from deskpulse.storage.scratch import materialized
@@ -28,84 +30,143 @@ _log = logging.getLogger(__name__)
 REMOVED = "change_removed"
 _BATCH = "change_batch"
 
+# The log is filed in folders of so many batches, so that finding its end never lists all of it.
+_BATCHES_PER_SHELF = 100
 
-class _Folder(NamedTuple):
-    batch: int
-    attempt: int
-    path: str
+# For each partition's folder name, the batch folders that hold its rows, oldest first.
+Pieces = dict[str, list[str]]
 
 
-class BatchedTable:
-    """The numbered folders that both kinds of table are made of.
+class Partitioning(NamedTuple):
+    """A column, and SQL for the partition that its value belongs to. The calendar or a constant bounds their number."""
+
+    column: str
+    sql: str
+
+
+def by_day(column: str) -> Partitioning:
+    return Partitioning(column, column)
+
+
+def by_month(column: str) -> Partitioning:
+    """For tallies, whose days are too small for files of their own."""
+    return Partitioning(column, f"trunc({column}, 'month')")
 
-    Files are sorted by the ``day`` column, if there is one, so that a lookup reads only its days.
-    """
 
-    def __init__(self, output: OutputFolder, name: str, schema: str, day: str | None = None):
+def by_bucket(column: str, buckets: int) -> Partitioning:
+    """For ids. The number of buckets must stay the same for the life of a table."""
+    return Partitioning(column, f"pmod(xxhash64({column}), {buckets:d})")
+
+
+class BatchedTable:
+    """The numbered folders and the log that both kinds of table are made of."""
+
+    def __init__(
+        self,
+        output: OutputFolder,
+        name: str,
+        schema: str,
+        partitioning: Partitioning | None = None,
+        compact_after: int = 30,
+    ):
         self.spark = output.spark
         self.path = output.path(name)
         self.schema = schema
-        self.day = day
+        self.partitioning = partitioning
+        self._partition = f"coalesce(STRING({partitioning.sql}), 'none')" if partitioning else "'all'"
+        self._compact_after = compact_after
         self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
         self.columns = list(self._types)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before batch ``before``."""
-        return self._read(before, F.lit(True))
+        return self._read(self._pieces(before))
 
     def lookup(self, scope: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match some row of ``scope`` in all of its columns.
 
-        Only the days of ``scope`` are read. If it is small, it filters them in place and they aren't shuffled.
+        Only the partitions of ``scope`` are opened. If it is small, it filters them in place without a shuffle.
         """
-        days = on_days_of(scope, self.day) if self.day in scope.columns else F.lit(True)
-        return restrict_to(self._read(before, days), scope)
+        pieces = self._pieces(before)
+        if pieces and self.partitioning and self.partitioning.column in scope.columns:
+            wanted = {name for (name,) in scope.selectExpr(f"'part=' || {self._partition}").distinct().collect()}
+            pieces = {name: pieces[name] for name in wanted & pieces.keys()}
+        return restrict_to(self._read(pieces), scope)
 
     def is_new(self, before: int | None = None) -> bool:
         """Whether no batch was finished, or none before batch ``before``."""
-        return not self._finished("batch", before)
+        return self._last_entry(before) is None
 
     def next_batch(self) -> int:
         """The number after that of the last finished batch; 0 for a new table."""
-        return max((folder.batch for folder in self._finished("batch")), default=-1) + 1
-
-    def _read(self, before: int | None, days: Column) -> DataFrame:
-        return self._scan(self._finished("batch", before), self.schema).where(days)
-
-    def _finished(self, kind: str, before: int | None = None) -> list[_Folder]:
-        """The last finished attempt of each batch, oldest batch first."""
-        attempts = []
-        for marker in files.find(self.spark, self.path, f"{kind}-*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            batch, attempt = re.search(r"-(\d+)\.(\d+)$", path).groups()
-            attempts.append(_Folder(int(batch), int(attempt), path))
-        latest = {folder.batch: folder for folder in sorted(attempts)}
-        return [folder for folder in latest.values() if before is None or folder.batch < before]
-
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> DataFrame:
-        stem = f"{kind}-{batch:08d}"
-        taken = [int(path.rsplit(".", 1)[1]) for path in files.find(self.spark, self.path, f"{stem}.*")]
-        path = f"{self.path}/{stem}.{max(taken, default=0) + 1}"
+        return _numbers(entry)[0] + 1 if (entry := self._last_entry(None)) else 0
+
+    def expired_folders(self) -> list[str]:
+        """The folders that neither a reader nor a replay of the last batch needs, for a retention policy to clear."""
+        states = (self._pieces(None), self._pieces(self.next_batch() - 1))
+        live = {(folder, name) for pieces in states for name, folders in pieces.items() for folder in folders}
+        written = files.find(self.spark, self.path, "*/part=*")
+        return [path for path in written if tuple(path.split("/")[-2:]) not in live]
+
+    def _read(self, pieces: Pieces) -> DataFrame:
+        return self._scan(pieces, self.schema)
+
+    def _last_entry(self, before: int | None) -> str | None:
+        """The log entry of the last finished attempt of the last batch."""
+        for shelf in sorted(files.find(self.spark, self.path, "log/*"), reverse=True):
+            entries = files.find(self.spark, shelf, "batch-*.json")
+            if entries := [entry for entry in entries if before is None or _numbers(entry)[0] < before]:
+                return max(entries, key=_numbers)
+        return None
+
+    def _pieces(self, before: int | None) -> Pieces:
+        if (path := self._last_entry(before)) is None:
+            return {}
+        entry = files.read_json(self.spark, path)
+        if entry["partitioning"] != self._partition:
+            raise ValueError(f"{self.path} is partitioned by {entry['partitioning']}, not by {self._partition}")
+        return entry["pieces"]
+
+    def _commit(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch, compact the partitions that it makes too long, log both, and return the rows as stored."""
+        attempts = [_numbers(path)[1] for path in files.find(self.spark, self.path, f"batch-{batch:08d}.*")]
+        suffix = f"{batch:08d}.{max(attempts, default=0) + 1}"
+        pieces, written = self._pieces(batch), self._write(f"batch-{suffix}", rows)
+        pieces |= {name: pieces.get(name, []) + folders for name, folders in written.items()}
+        if too_long := {name: pieces.pop(name) for name in written if len(pieces[name]) > self._compact_after}:
+            pieces |= self._write(f"state-{suffix}", self._read(too_long))
+        entry = f"{self.path}/log/{batch // _BATCHES_PER_SHELF:06d}/batch-{suffix}.json"
+        files.write_json(self.spark, entry, {"partitioning": self._partition, "pieces": pieces}, atomically=True)
+        return files.read_parquet(self.spark, rows.schema, f"{self.path}/batch-{suffix}").select(rows.columns)
+
+    def _write(self, folder: str, rows: DataFrame) -> Pieces:
+        path = f"{self.path}/{folder}"
         _log.info("Writing %s", path)
-        writer = (rows.sortWithinPartitions(self.day) if self.day else rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return files.read_parquet(self.spark, rows.schema, path)
+        rows = rows.withColumn("part", F.expr(self._partition))
+        (rows.hint("rebalance", "part") if self.partitioning else rows).write.partitionBy("part").parquet(path)
+        return {found.rsplit("/", 1)[1]: [folder] for found in files.find(self.spark, path, "part=*")}
 
-    def _scan(self, folders: Sequence[_Folder], schema: str) -> DataFrame:
-        if not folders:
+    def _scan(self, pieces: Pieces, schema: str, which: slice = slice(None)) -> DataFrame:
+        paths = [f"{self.path}/{folder}/{name}" for name, folders in pieces.items() for folder in folders[which]]
+        if not paths:
             return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
-        return files.read_parquet(self.spark, schema, *[folder.path for folder in folders])
+        return files.read_parquet(self.spark, schema, *paths)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items()])
 
 
+def _numbers(path: str) -> tuple[int, ...]:
+    """The batch and the attempt that a folder or log entry belongs to."""
+    return tuple(map(int, re.search(r"-(\d+)\.(\d+)(?:\.json)?$", path).groups()))
+
+
 class AppendTable(BatchedTable):
     """A table that only grows."""
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add the rows as the given batch, and return them as stored."""
-        return self._write("batch", batch, self._conform(rows))
+        return self._commit(self._conform(rows), batch)
 
     def append_unseen(self, rows: DataFrame, batch: int, keys: Sequence[str]) -> DataFrame:
         """Like ``append``, for those of the rows whose ``keys`` no earlier batch holds."""
@@ -120,7 +181,7 @@ class KeyedTable(BatchedTable):
     """A table with one row per key. Rows that are written to it must be unique by key.
 
     Writes store and return their changes, marked by ``REMOVED``, which tell a table downstream what
-    to recompute. After ``compact_after`` batches the whole state is stored once, to keep reads short.
+    to add, subtract or recompute.
     """
 
     def __init__(
@@ -128,19 +189,15 @@ class KeyedTable(BatchedTable):
         output: OutputFolder,
         name: str,
         schema: str,
-        keys: Sequence[str],
-        day: str | None = None,
+        keys: Iterable[str],
+        partitioning: Partitioning | None = None,
         compact_after: int = 30,
     ):
-        if day and day not in keys:
-            raise ValueError(f"{day} must be one of the keys, or a lookup could miss a row that moved to another day")
-        super().__init__(output, name, schema, day)
+        super().__init__(output, name, schema, partitioning, compact_after)
         self.keys = list(keys)
         self._values = [column for column in self.columns if column not in self.keys]
-        self._compact_after = compact_after
-
-    def is_new(self, before: int | None = None) -> bool:
-        return not self._live_folders(before)
+        if partitioning and partitioning.column not in self.keys:
+            raise ValueError(f"{partitioning.column} must be one of the keys, or a row could move between partitions")
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Insert the rows, displacing stored ones with the same key, without reading the table."""
@@ -169,6 +226,15 @@ class KeyedTable(BatchedTable):
         stored = self.read(batch) if scope is None else self.lookup(scope, batch)
         return self._commit(self._differences(self._pair(rows, stored, "full")), batch)
 
+    def fold(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Let ``combine`` reduce the rows, together with the stored ones of their keys, to at most one per key."""
+        rows = self._conform(rows)
+        if self.is_new(batch):
+            return self.upsert(combine(rows), batch)
+        with materialized(self.lookup(rows.select(*self.keys), batch), "fold_target") as stored:
+            combined = combine(rows.unionByName(stored))
+            return self._commit(self._differences(self._pair(combined, stored, "full")), batch)
+
     def refresh(
         self, derive: Callable[[DataFrame], DataFrame], source: BatchedTable, touched: DataFrame, batch: int
     ) -> DataFrame:
@@ -181,28 +247,15 @@ class KeyedTable(BatchedTable):
         groups = touched.distinct()
         return self.replace(derive(source.lookup(groups)), batch, groups)
 
-    def expired_folders(self) -> list[str]:
-        """The folders that a compaction has made redundant, for a retention policy to clear away."""
-        live = self._live_folders(None)
-        written = [*self._finished("batch"), *self._finished("state")]
-        return [folder.path for folder in written if folder not in live]
-
-    def _read(self, before: int | None, days: Column) -> DataFrame:
-        folders = self._live_folders(before)
-        base = self._scan(folders[:1], self.schema).where(days)
-        if len(folders) <= 1:
+    def _read(self, pieces: Pieces) -> DataFrame:
+        base = self._scan(pieces, self.schema, slice(1))
+        if all(len(folders) == 1 for folders in pieces.values()):
             return base
-        later = self._scan(folders[1:], f"{self.schema}, {REMOVED} BOOLEAN, {_BATCH} BIGINT").where(days)
+        later = self._scan(pieces, f"{self.schema}, {REMOVED} BOOLEAN, {_BATCH} BIGINT", slice(1, None))
         standing = last_per_key(later.withColumn("stands", ~F.col(REMOVED)), self.keys, [_BATCH, "stands"])
         untouched = join_on(base, later.select(*self.keys), self.keys, "anti")
         return untouched.unionByName(standing.where("stands").select(*self.columns))
 
-    def _live_folders(self, before: int | None) -> list[_Folder]:
-        """The last full state, followed by the batches since."""
-        state = self._finished("state", before)[-1:]
-        covered = state[0].batch if state else -1
-        return state + [folder for folder in self._finished("batch", before) if folder.batch > covered]
-
     def _pair(self, rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
         values = f"struct({', '.join(self._values)})"
         incoming = self._conform(rows).selectExpr(*self.keys, f"{values} AS new")
@@ -216,7 +269,5 @@ class KeyedTable(BatchedTable):
             .selectExpr(*self.keys, "side.*", f"place = 1 AS {REMOVED}")
         )
 
-    def _commit(self, changes: DataFrame, batch: int) -> DataFrame:
-        if len(self._live_folders(batch)) > self._compact_after:
-            self._write("state", batch - 1, self.read(batch))
-        return self._write("batch", batch, changes.withColumn(_BATCH, F.lit(batch).cast("bigint"))).drop(_BATCH)
+    def _commit(self, rows: DataFrame, batch: int) -> DataFrame:
+        return super()._commit(rows.withColumn(_BATCH, F.lit(batch).cast("bigint")), batch).drop(_BATCH)

@@ -1,58 +1,60 @@
-"""Each case's latest state, kept in Spark's state store as corrections stream in."""
+"""Each case's latest state, kept current as corrections stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.model.cases import UPDATE_ORDER, typed
+from deskpulse.model.cases import CASE_BUCKETS, UPDATE_ORDER, case_schema, typed
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
-from deskpulse.storage.tables import KeyedTable
+from deskpulse.storage.tables import AppendTable, KeyedTable, by_bucket, by_day
 from deskpulse.streaming.job import StreamJob
 
 _TRACKED = ("site_code", "priority", "agent_id", "is_open_case")
+_UPDATE_SCHEMA = f"case_id STRING, update_id BIGINT, pulled_at TIMESTAMP_NTZ, {case_schema(*_TRACKED)}"
 
-_STATE_SCHEMA = """case_id STRING, last_update_id BIGINT, last_pulled_at TIMESTAMP_NTZ, site_code STRING,
-    priority STRING, agent_id STRING, is_open_case INT, update_count BIGINT, first_closed_pull TIMESTAMP_NTZ,
-    was_reopened BOOLEAN"""
+
+def _combined(histories: DataFrame) -> DataFrame:
+    """One history per case, by aggregates that don't depend on the order of its parts."""
+    combined = histories.groupBy("case_id").agg(
+        F.max(F.struct(*UPDATE_ORDER, *_TRACKED)).alias("latest"),
+        F.sum("update_count").alias("update_count"),
+        F.min("first_closed_pull").alias("first_closed_pull"),
+    )
+    return combined.select("*", "latest.*")
 
 
 class CaseStateStream(StreamJob):
-    """Folds a case's updates into aggregates that don't depend on their order, and counts each update once."""
+    """Folds each update into its case's stored history once. Executors hold no state between batches.
 
-    output_mode = "update"
+    The copies of an update share its pull time, so a batch is compared only with the stored updates of its own days.
+    """
 
-    def __init__(self, output: OutputFolder):
+    def __init__(self, output: OutputFolder, buckets: int = CASE_BUCKETS):
         super().__init__(output)
-        self.states = KeyedTable(output, "case_state", _STATE_SCHEMA, ["case_id"])
+        history = f"{_UPDATE_SCHEMA}, update_count BIGINT, first_closed_pull TIMESTAMP_NTZ"
+        self.updates = AppendTable(output, "seen_updates", f"{_UPDATE_SCHEMA}, pull_date DATE", by_day("pull_date"))
+        self.states = KeyedTable(output, "case_state", history, ["case_id"], by_bucket("case_id", buckets))
 
     def plan(self, updates: DataFrame) -> DataFrame:
-        # Streaming deduplication has no map-side step. Going by input split first keeps the copies of
-        # an update that was resent in a loop from meeting in one task.
-        distinct = (
-            typed(updates.where("case_id != ''"))
-            .select("case_id", *UPDATE_ORDER, *_TRACKED, F.spark_partition_id().alias("split"))
-            .dropDuplicates(["update_id", "split"])
-            .dropDuplicates(["update_id"])
-        )
-        histories = distinct.groupBy("case_id").agg(
-            F.max(F.struct(*UPDATE_ORDER, *_TRACKED)).alias("latest"),
-            F.count("*").alias("update_count"),
-            F.expr("min(IF(is_open_case = 0, pulled_at, NULL)) AS first_closed_pull"),
-        )
-        return (
-            histories.select("*", "latest.*")
-            .withColumnsRenamed({column: f"last_{column}" for column in UPDATE_ORDER})
-            .withColumn("was_reopened", F.expr("first_closed_pull IS NOT NULL AND is_open_case = 1"))
-        )
+        named = typed(updates.where("case_id != ''"))
+        return named.withColumn("pull_date", F.expr("DATE(pulled_at)")).select(*self.updates.columns)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.states.upsert(rows, batch)
+        unseen = self.updates.append_unseen(rows.distinct(), batch, ["update_id", "pull_date"])
+        alone = {"update_count": F.lit(1), "first_closed_pull": F.expr("IF(is_open_case = 0, pulled_at, NULL)")}
+        self.states.fold(unseen.withColumns(alone), batch, _combined)
 
     def result(self) -> DataFrame:
-        return self.states.read()
+        return (
+            self.states.read()
+            .withColumnsRenamed({column: f"last_{column}" for column in UPDATE_ORDER})
+            .withColumn("was_reopened", F.expr("first_closed_pull IS NOT NULL AND is_open_case = 1"))
+        )
 
 
-def stream_case_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_case_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = CASE_BUCKETS
+) -> DataFrame:
     """Follow the corrections and keep each case's latest state, also when they come twice or out of order."""
-    job = CaseStateStream(OutputFolder.at(spark, output_dir))
+    job = CaseStateStream(OutputFolder.at(spark, output_dir), buckets)
     return job.catch_up(Warehouse(spark, data_dir).stream("case_updates"))

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.model.cases import CASE_KEY, CASE_TYPES, cap_handle_at, case_schema, first_pulls, typed
-from deskpulse.model.facts import SITE_DAY, dated, with_day
+from deskpulse.model.facts import dated, with_day
 from deskpulse.model.roster import with_agent_attributes
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
-from deskpulse.storage.tables import KeyedTable
+from deskpulse.storage.tables import KeyedTable, by_day
 from deskpulse.streaming.job import StreamJob
 
 # A stream never sees all handle times, so it is told its cap: normally that of the last daily run.
@@ -44,11 +44,11 @@ class SeenCases(KeyedTable):
     def __init__(self, output: OutputFolder, *columns: str, added: Sequence[str] = ()):
         identity = "row_id BIGINT, case_id STRING, created_at STRING, report_date DATE"
         schema = ", ".join([identity, case_schema(*columns), *added])
-        super().__init__(output, "cases", schema, [*CASE_KEY, "report_date"], day="report_date")
+        super().__init__(output, "cases", schema, [*CASE_KEY, "report_date"], by_day("report_date"))
 
-    def absorb(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Take in a micro-batch. Returns the cases that are new, and those that a lower row id displaced."""
-        return self.merge(first_pulls(rows), batch, update_if="new.row_id < old.row_id")
+    def absorb(self, cases: DataFrame, batch: int) -> DataFrame:
+        """Take in a micro-batch's first pulls. Returns the new cases, and those that a lower row id displaced."""
+        return self.merge(cases, batch, update_if="new.row_id < old.row_id")
 
 
 class DatedCaseStream(StreamJob, ABC):
@@ -62,11 +62,11 @@ class DatedCaseStream(StreamJob, ABC):
         return dated(with_day(typed(raw))).select(*self.cases.columns)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.revise(self.cases.absorb(rows, batch).select(*SITE_DAY), batch)
+        self.revise(self.cases.absorb(first_pulls(rows), batch), batch)
 
     @abstractmethod
-    def revise(self, site_days: DataFrame, batch: int) -> None:
-        """Bring the results up to date for the site-days whose cases have changed."""
+    def revise(self, changed_cases: DataFrame, batch: int) -> None:
+        """Bring the results up to date with the cases that came in or were displaced."""
 
 
 class CleanCaseStream(StreamJob):
@@ -84,14 +84,16 @@ class CleanCaseStream(StreamJob):
         return cases.select(*[column for column in self.cases.columns if column in cases.columns])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.cases.absorb(with_agent_attributes(rows, self.roster, "team", "manager"), batch)
+        self.cases.absorb(with_agent_attributes(first_pulls(rows), self.roster, "team", "manager"), batch)
 
     def result(self) -> DataFrame:
         return self.cases.read().select("row_id", "case_id", *_CLEANED_COLUMNS)
 
 
-def stream_clean_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_clean_cases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cap_seconds: int = DEFAULT_CAP_SECONDS
+) -> DataFrame:
     """Clean case rows as their files land, dropping repeats across batches and adding team and manager."""
     warehouse = Warehouse(spark, data_dir)
-    job = CleanCaseStream(OutputFolder.at(spark, output_dir), warehouse.roster())
+    job = CleanCaseStream(OutputFolder.at(spark, output_dir), warehouse.roster(), cap_seconds)
     return job.catch_up(warehouse.stream("cases_raw"))

@@ -1,58 +1,60 @@
-"""Status tables on the stream. Each batch recomputes the site-days it touches, with the batch KPI's own code."""
+"""Status tables on the stream. Each batch adds its changed cases to stored tallies instead of recounting."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskpulse.functions.ratios import mean
 from deskpulse.functions.segments import share_status
-from deskpulse.model.facts import SITE_DAY, as_facts, tally
+from deskpulse.jobs.site_days import StoredTally
+from deskpulse.model.facts import SITE_DAY
 from deskpulse.plans.kpis.sla import sla_breach
 from deskpulse.policy import BACKLOG_LIMITS, SLA_LIMITS
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
-from deskpulse.storage.tables import KeyedTable
+from deskpulse.storage.tables import KeyedTable, by_month
 from deskpulse.streaming.cases import DatedCaseStream
 
-_SITE_DAY_SCHEMA = """report_date DATE, site_code STRING, total_cases BIGINT, p1_cases BIGINT, breached_cases BIGINT,
-    open_cases BIGINT, avg_first_response_seconds DOUBLE, sla_status STRING, backlog_status STRING"""
+_SITE_DAY_COUNTS = ("p1_cases", "breached_cases", "open_cases")
 
 _SLA_SCHEMA = """report_date DATE, site_code STRING, priority_segment STRING, total_cases BIGINT,
     sla_breach_pct DOUBLE, sla_status STRING"""
 
 
-def _site_day_kpis(cases: DataFrame) -> DataFrame:
-    return tally(as_facts(cases), *SITE_DAY).withColumns(
-        {
-            "avg_first_response_seconds": mean("response_sum", "response_count"),
-            "sla_status": share_status("breached_cases", "total_cases", SLA_LIMITS),
-            "backlog_status": share_status("open_cases", "total_cases", BACKLOG_LIMITS),
-        }
-    )
-
-
 class SiteDayStream(DatedCaseStream):
     """Keeps each site-day's counts, mean first response and two status bands current."""
 
     def __init__(self, output: OutputFolder):
         super().__init__(output, "priority", "first_response_seconds", "sla_breached", "is_open_case")
-        self.kpis = KeyedTable(output, "site_day_kpis", _SITE_DAY_SCHEMA, SITE_DAY, day="report_date")
+        self.site_days = StoredTally(output, "site_day_kpis", [*_SITE_DAY_COUNTS, "response_count", "response_sum"])
 
-    def revise(self, site_days: DataFrame, batch: int) -> None:
-        self.kpis.refresh(_site_day_kpis, self.cases, site_days, batch)
+    def revise(self, changed_cases: DataFrame, batch: int) -> None:
+        self.site_days.add(changed_cases, batch)
 
     def result(self) -> DataFrame:
-        return self.kpis.read().withColumnRenamed("report_date", "created_date")
+        return self.site_days.read().select(
+            F.col("report_date").alias("created_date"),
+            "site_code",
+            "total_cases",
+            *_SITE_DAY_COUNTS,
+            mean("response_sum", "response_count").alias("avg_first_response_seconds"),
+            share_status("breached_cases", "total_cases", SLA_LIMITS).alias("sla_status"),
+            share_status("open_cases", "total_cases", BACKLOG_LIMITS).alias("backlog_status"),
+        )
 
 
 class SlaStatusStream(DatedCaseStream):
-    """Keeps the SLA KPI current. Late cases are judged by the limits of their own day."""
+    """Keeps the SLA KPI current, with the batch KPI's own code. Late cases get the limits of their own day."""
 
     def __init__(self, output: OutputFolder, thresholds: DataFrame):
         super().__init__(output, "priority", "sla_breached")
         self.thresholds = thresholds
-        self.kpis = KeyedTable(output, "sla_status", _SLA_SCHEMA, [*SITE_DAY, "priority_segment"], day="report_date")
+        self.priorities = StoredTally(output, "priority_days", ["breached_cases"], ["priority"])
+        keys = [*SITE_DAY, "priority_segment"]
+        self.kpis = KeyedTable(output, "sla_status", _SLA_SCHEMA, keys, by_month("report_date"))
 
-    def revise(self, site_days: DataFrame, batch: int) -> None:
-        self.kpis.refresh(lambda cases: sla_breach(as_facts(cases), self.thresholds), self.cases, site_days, batch)
+    def revise(self, changed_cases: DataFrame, batch: int) -> None:
+        site_days = self.priorities.add(changed_cases, batch).select(*SITE_DAY)
+        self.kpis.refresh(lambda tallies: sla_breach(tallies, self.thresholds), self.priorities, site_days, batch)
 
     def result(self) -> DataFrame:
         return self.kpis.read()

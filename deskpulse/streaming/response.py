@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.ratios import mean
 from deskpulse.functions.times import hour_start
+from deskpulse.jobs.site_days import StoredTally
 from deskpulse.model.facts import SITE_DAY, as_facts, tally
 from deskpulse.plans.kpis.response import RESPONSE_SERIES, with_response_trend
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
-from deskpulse.storage.tables import KeyedTable
+from deskpulse.storage.tables import KeyedTable, by_month
 from deskpulse.streaming.cases import DatedCaseStream
 
 _SITE_HOUR = (*SITE_DAY, "hour_start")
@@ -27,16 +28,18 @@ def _hourly_response(cases: DataFrame) -> DataFrame:
 class HourlyResponseStream(DatedCaseStream):
     """Keeps the chat and phone volume and first response of each site and clock hour current.
 
-    Cases that were exported with a date only belong to no hour.
+    Cases that were exported with a date only belong to no hour. A maximum cannot be subtracted from, so
+    the site-days that a batch touches are counted anew.
     """
 
     def __init__(self, output: OutputFolder):
         super().__init__(output, "channel", "created_ts", "first_response_seconds")
         schema = """report_date DATE, hour_start TIMESTAMP_NTZ, site_code STRING, total_cases BIGINT,
             measured_cases BIGINT, avg_frt_sec DOUBLE, max_frt_sec BIGINT"""
-        self.hours = KeyedTable(output, "hourly_response", schema, _SITE_HOUR, day="report_date")
+        self.hours = KeyedTable(output, "hourly_response", schema, _SITE_HOUR, by_month("report_date"))
 
-    def revise(self, site_days: DataFrame, batch: int) -> None:
+    def revise(self, changed_cases: DataFrame, batch: int) -> None:
+        site_days = as_facts(changed_cases).where("channel_segment = 'realtime'").select(*SITE_DAY)
         self.hours.refresh(_hourly_response, self.cases, site_days, batch)
 
     def result(self) -> DataFrame:
@@ -56,14 +59,13 @@ class ResponseAlertStream(DatedCaseStream):
 
     def __init__(self, output: OutputFolder):
         super().__init__(output, "channel", "first_response_seconds")
-        key = "report_date DATE, site_code STRING, channel_segment STRING"
-        totals = f"{key}, response_count BIGINT, response_sum DECIMAL(30, 0)"
-        signal = f"{key}, avg_frt_sec DOUBLE, frt_7d_ma DOUBLE, frt_signal STRING"
-        self.days = KeyedTable(output, "response_days", totals, _SEGMENT_DAY, day="report_date")
-        self.alerts = KeyedTable(output, "response_alerts", signal, _SEGMENT_DAY)
-
-    def revise(self, site_days: DataFrame, batch: int) -> None:
-        changed = self.days.refresh(lambda cases: tally(as_facts(cases), *_SEGMENT_DAY), self.cases, site_days, batch)
+        signal = """report_date DATE, site_code STRING, channel_segment STRING, avg_frt_sec DOUBLE, frt_7d_ma DOUBLE,
+            frt_signal STRING"""
+        self.days = StoredTally(output, "response_days", ["response_count", "response_sum"], ["channel_segment"])
+        self.alerts = KeyedTable(output, "response_alerts", signal, _SEGMENT_DAY, by_month("report_date"))
+
+    def revise(self, changed_cases: DataFrame, batch: int) -> None:
+        changed = self.days.add(changed_cases, batch)
         self.alerts.refresh(_raised_signals, self.days, changed.select(*RESPONSE_SERIES), batch)
 
     def result(self) -> DataFrame:

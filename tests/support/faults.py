@@ -1,7 +1,9 @@
-"""Making a job stop partway."""
+"""Making a job stop partway, and watching what it reads."""
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -22,6 +24,33 @@ def stop_at_write_of(table: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Make any read of these files fail for the length of a block."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents, "there should be files to spoil"
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
+@contextmanager
+def recorded_inputs() -> Iterator[Counter[str]]:
+    """Count, for each file and folder name, the Parquet writes of a block that read from it."""
+    write, inputs = DataFrameWriter.parquet, Counter()
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        inputs.update({name for file in writer._df.inputFiles() for name in file.split("/")})
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield inputs
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block."""

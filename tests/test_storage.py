@@ -1,5 +1,8 @@
 """Stored tables: upserts, replays, unfinished writes and compaction."""
 
+import shutil
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.storage.outputs import OutputFolder
 from deskpulse.storage.scratch import materialize, materialized, scratch_scope, shared_root
-from deskpulse.storage.tables import AppendTable, KeyedTable
+from deskpulse.storage.tables import AppendTable, KeyedTable, by_bucket, by_day
 from tests.support.compare import assert_same_rows
 
 SCHEMA = "site STRING, id INT, version INT"
@@ -66,13 +69,34 @@ def test_expired_folders_are_not_needed_for_reading_or_writing(table, rows):
     for batch in range(8):
         table.replace(rows(("a", batch % 2, batch)), batch)
     for folder in table.expired_folders():
-        (Path(folder.removeprefix("file:")) / "_SUCCESS").unlink()
-    assert len(list(Path(table.path).glob("*/_SUCCESS"))) <= 3
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert len(list(Path(table.path).glob("*/part=*"))) <= 3
     table.merge(rows(("a", 1, 0), ("b", 5, 5)), table.next_batch(), "new.version > old.version")
     assert_same_rows(table.read(), [("a", 1, 7), ("b", 5, 5)])
     assert not table.is_new(before=7)
 
 
+def test_an_append_table_is_compacted_too_and_its_log_goes_on_across_shelves(output, rows):
+    log = AppendTable(output, "log", SCHEMA, compact_after=2)
+    for batch in range(98, 103):
+        log.append(rows(("a", batch, 0)), batch)
+    assert len({Path(file).parent for file in log.read().inputFiles()}) <= 2
+    assert (log.read().count(), log.read(before=100).count(), log.next_batch()) == (5, 2, 103)
+
+
+def test_null_and_ancient_days_have_partitions_like_any_other(spark, output):
+    days = [(None,), (date.min,), (date(1582, 10, 10),), (date.max,)]
+    table = AppendTable(output, "days", "day DATE", by_day("day"))
+    assert_same_rows(table.append(spark.createDataFrame(days, "day DATE"), 0), days)
+    assert_same_rows(table.lookup(spark.createDataFrame(days[:3], "day DATE")), days[:3])
+
+
+def test_a_table_refuses_another_number_of_buckets(output, rows):
+    KeyedTable(output, "items", SCHEMA, ["id"], by_bucket("id", 4)).upsert(rows(("a", 1, 1)), 0)
+    with pytest.raises(ValueError, match="is partitioned by"):
+        KeyedTable(output, "items", SCHEMA, ["id"], by_bucket("id", 8)).read()
+
+
 def test_folder_names_may_hold_spaces_and_pattern_characters(spark, tmp_path, rows):
     output = OutputFolder(spark, str(tmp_path / "week [12] {a}"))
     table = KeyedTable(output, "items", SCHEMA, ["id"])
@@ -100,6 +124,12 @@ def test_only_the_scratch_folders_of_a_block_are_removed_after_it(spark, output,
     assert earlier.exists() and result.exists() and not scoped.exists()
 
 
+def test_a_scope_leaves_the_scratch_of_other_threads_alone(spark, rows):
+    with scratch_scope(spark), ThreadPoolExecutor() as pool:
+        other = pool.submit(materialize, rows(("a", 1, 1)), "other").result()
+    assert other.count() == 1
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
