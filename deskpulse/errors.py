@@ -10,6 +10,7 @@ class SchemaDriftError(NotReadyError):
 
     def __init__(self, source: str, missing: list[str]):
         super().__init__(f"Schema drift in {source}: required columns {missing} are missing")
+        self.source = source
         self.missing = missing
 
 

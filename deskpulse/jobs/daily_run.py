@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.errors import NotReadyError
-from deskpulse.model.cases import clean
+from deskpulse.model.cases import CLEANING_COLUMNS, clean
 from deskpulse.model.facts import as_facts, dated, with_day
 from deskpulse.model.roster import roster_entries
 from deskpulse.plans.kpis.daily import (
@@ -22,12 +22,12 @@ from deskpulse.plans.quality import checks
 from deskpulse.plans.quality.readiness import WARN_POLICY, ReadinessPolicy
 from deskpulse.policy import AS_OF, INBOX_AS_OF
 from deskpulse.session import in_parallel
-from deskpulse.sources.extracts import FILE_ORDER, Extract, inbox_extract, table_extract
+from deskpulse.sources.extracts import Extract, inbox_extract, table_extract
 from deskpulse.sources.inbox import REFUSED_FILES, refused_files
 from deskpulse.sources.schemas import CASE_FILE, ROSTER_FILE
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
-from deskpulse.storage.scratch import materialize
+from deskpulse.storage.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -95,15 +95,17 @@ def run_daily(
         # Otherwise a run that stops halfway would leave its tables under the last run's approval.
         checks.write_decision(output, publish_allowed=False)
 
-    roster = roster_entries(extract.roster, extract.order)
-    cases = clean(extract.cases, roster, as_of, extract.order, options.across_formats, options.cap_seconds)
-    cleaned = _write_cases(cases.drop(*FILE_ORDER), output, options.partition_by_day)
-    facts = as_facts(with_day(cleaned))
-    (site_days, case_counters), agent_days = in_parallel(
-        output.spark,
-        lambda: _write_snapshot(facts, output),
-        lambda: output.write_table(AGENT_PRODUCTIVITY, agent_productivity(dated(facts), roster)),
-    )
+    with scratch_scope(output.spark):
+        roster = roster_entries(extract.roster, extract.order).select("agent_id", "team", "manager")
+        roster = materialize(roster, "roster")
+        cases = clean(extract.cases, roster, as_of, extract.order, options.across_formats, options.cap_seconds)
+        cleaned = _write_cases(cases.drop(*extract.added), output, options.partition_by_day)
+        facts = as_facts(with_day(cleaned.select(*CASE_FILE.columns, *CLEANING_COLUMNS)))
+        (site_days, case_counters), agent_days = in_parallel(
+            output.spark,
+            lambda: _write_snapshot(facts, output),
+            lambda: output.write_table(AGENT_PRODUCTIVITY, agent_productivity(dated(facts), roster)),
+        )
     # An earlier run's export is renewed in any case, so that it never contradicts the tables beside it.
     if options.with_csv or output.has(f"{CLEANED_CASES}.csv"):
         for table, rows in ((CLEANED_CASES, cleaned), (SNAPSHOT, site_days), (AGENT_PRODUCTIVITY, agent_days)):
@@ -145,10 +147,11 @@ def run_daily_on_inbox(
 ) -> DailyRun:
     """The daily run on delivered CSV files. Refused files are listed first, since they often explain a stop."""
     refused = refused_files(inbox, CASE_FILE).unionByName(refused_files(inbox, ROSTER_FILE))
-    extract, _ = in_parallel(
-        output.spark, lambda: inbox_extract(inbox), lambda: output.write_table(REFUSED_FILES, refused)
-    )
-    return run_daily(extract, output, as_of, policy, options)
+    with scratch_scope(output.spark):
+        extract, _ = in_parallel(
+            output.spark, lambda: inbox_extract(inbox), lambda: output.write_table(REFUSED_FILES, refused)
+        )
+        return run_daily(extract, output, as_of, policy, options)
 
 
 def daily_kpi_run(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskpulse.functions.csv import csv_records
 from deskpulse.plans.kpis.daily import SNAPSHOT, export_csv, site_day_snapshot
-from deskpulse.sources.inbox import csv_records
 from deskpulse.storage import files
 from deskpulse.storage.outputs import OutputFolder
 

@@ -14,6 +14,7 @@ from deskpulse.policy import AS_OF, BACKLOG_LIMITS, SLA_LIMITS
 from deskpulse.sources.schemas import CASE_FILE
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
+from deskpulse.storage.scratch import scratch_scope
 
 CLEANED_CASES = "cases_cleaned"
 SNAPSHOT = "site_day_snapshot"
@@ -91,23 +92,24 @@ def clean_cases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Write the cleaned case table: repeats dropped, times read, outliers capped, team and manager added."""
-    warehouse = Warehouse(spark, data_dir)
-    cleaned = clean(warehouse.checked_table("cases_raw", CASE_FILE), warehouse.roster(), as_of)
-    written = OutputFolder.at(spark, output_dir).write_table(CLEANED_CASES, cleaned)
-    return written.select("row_id", *CASE_FILE.columns, *CLEANING_COLUMNS)
+    warehouse, output = Warehouse(spark, data_dir), OutputFolder.at(spark, output_dir)
+    with scratch_scope(spark):
+        cleaned = clean(warehouse.table_as_delivered("cases_raw"), warehouse.roster(), as_of)
+        return output.write_table(CLEANED_CASES, cleaned).select("row_id", *CASE_FILE.columns, *CLEANING_COLUMNS)
 
 
 def site_day_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dashboard's daily table per site, with its SLA and backlog bands."""
-    facts = Warehouse(spark, data_dir).capped_facts(*SNAPSHOT_INPUTS)
-    return OutputFolder.at(spark, output_dir).write_table(SNAPSHOT, snapshot(facts))
+    warehouse, output = Warehouse(spark, data_dir), OutputFolder.at(spark, output_dir)
+    with scratch_scope(spark):
+        return output.write_table(SNAPSHOT, snapshot(warehouse.capped_facts(*SNAPSHOT_INPUTS)))
 
 
 def agent_day_productivity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the daily table per agent with team and manager, as Parquet and as ordered CSV."""
-    warehouse = Warehouse(spark, data_dir)
-    table = agent_productivity(warehouse.capped_facts("sla_breached", "agent_id"), warehouse.roster())
-    output = OutputFolder.at(spark, output_dir)
-    written = output.write_table(AGENT_PRODUCTIVITY, table)
+    warehouse, output = Warehouse(spark, data_dir), OutputFolder.at(spark, output_dir)
+    with scratch_scope(spark):
+        table = agent_productivity(warehouse.capped_facts("sla_breached", "agent_id"), warehouse.roster())
+        written = output.write_table(AGENT_PRODUCTIVITY, table)
     export_csv(output, AGENT_PRODUCTIVITY, written)
     return written

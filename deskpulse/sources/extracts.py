@@ -1,28 +1,29 @@
 """One night's input to the daily run, from tables, from CSV exports or from an inbox of files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from fractions import Fraction
+from itertools import chain, count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskpulse.errors import NotReadyError
+from deskpulse.functions.csv import csv_fields
 from deskpulse.functions.times import SECONDS_PER_HOUR, in_utc, zoneless
-from deskpulse.model.cases import LOAD_ORDER
+from deskpulse.model.cases import CLEANING_COLUMNS, LOAD_ORDER
 from deskpulse.model.deliveries import with_manifest
 from deskpulse.model.roster import IS_NAMED_AGENT
 from deskpulse.policy import MIN_ROWS_WITHOUT_MANIFEST, MIN_SHARE_OF_EXPECTED_ROWS
 from deskpulse.session import in_parallel
 from deskpulse.sources.inbox import RECORD_ORDER, accepted_records
-from deskpulse.sources.schemas import CASE_FILE, ROSTER_FILE, FileLayout
+from deskpulse.sources.lines import RECORD_PLACE, read_records
+from deskpulse.sources.schemas import CASE_FILE, ROSTER_FILE, FileLayout, require_columns
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage import files
 from deskpulse.storage.scratch import materialize
 
-# Where a row stood in a CSV export: its file, the piece of that file, and its place in the piece.
-FILE_ORDER = ("source_file", "source_offset", "source_row")
-
 
 @dataclass(frozen=True)
 class Arrival:
@@ -67,6 +68,8 @@ class Extract:
     roster: DataFrame
     arrival: Arrival
     order: Sequence[str] = LOAD_ORDER
+    # Columns that the reader has added, and that the cleaned table goes without.
+    added: Sequence[str] = ()
 
 
 def logged_arrival(deliveries: DataFrame) -> Arrival:
@@ -89,8 +92,8 @@ def table_extract(warehouse: Warehouse) -> Extract:
     return Extract(
         *in_parallel(
             warehouse.spark,
-            lambda: warehouse.checked_table("cases_raw", CASE_FILE),
-            lambda: warehouse.checked_table("agents_raw", ROSTER_FILE),
+            lambda: warehouse.table_as_delivered("cases_raw"),
+            lambda: warehouse.table_as_delivered("agents_raw"),
             lambda: logged_arrival(warehouse.table("deliveries")),
         )
     )
@@ -113,29 +116,49 @@ def inbox_extract(inbox: DataFrame) -> Extract:
     )
 
 
-def csv_extract(
-    spark: SparkSession, cases_path: str, roster_path: str, manifest_path: str | None = None, multiline: bool = True
-) -> Extract:
+def csv_extract(spark: SparkSession, cases_path: str, roster_path: str, manifest_path: str | None = None) -> Extract:
     """An extract exported as headered CSV, with an optional JSON manifest that may also be absent on disk.
 
-    Each path is one file, or a folder of parts with the same header. Turn ``multiline`` off for tools
-    that never put line breaks into values: Spark can then split a large file over many tasks. The
-    cases are parsed once, into the shared scratch folder.
+    Each path is one file of any size, or a folder of parts with the same header. Header names are
+    case-sensitive, and a repeated one takes its last field. The cases are parsed once, into the shared
+    scratch folder.
     """
     files.require_present(spark, cases_path, roster_path)
-    cases = _read_csv(spark, cases_path, CASE_FILE, multiline)
-    roster = _read_csv(spark, roster_path, ROSTER_FILE, multiline)
+    case_columns, case_records = _read_csv(spark, cases_path, CASE_FILE)
+    roster_columns, roster_records = _read_csv(spark, roster_path, ROSTER_FILE)
     has_manifest = manifest_path is not None and files.exists(spark, manifest_path)
     expected_rows = _read_expected_rows(spark, manifest_path) if has_manifest else None
     modified_at = (_newest_modification(spark, path) for path in (cases_path, roster_path))
     arrival = Arrival(*modified_at, has_manifest, expected_rows)
-    return Extract(materialize(cases, "case_records"), roster, arrival, FILE_ORDER)
+
+    order = _unused_name("record_place", [*case_columns, *roster_columns])
+    place = F.struct(*RECORD_PLACE).alias(order)
+    cases = CASE_FILE.conform(case_records.select(*case_columns.values(), place))
+    roster = ROSTER_FILE.conform(roster_records.select(*roster_columns.values(), place))
+    return Extract(materialize(cases, "case_records"), roster, arrival, order=[order], added=[order])
 
 
-def _read_csv(spark: SparkSession, path: str, layout: FileLayout, multiline: bool) -> DataFrame:
-    rows = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    places = ("_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()")
-    return layout.conform(rows.selectExpr("*", *[f"{place} AS {name}" for name, place in zip(FILE_ORDER, places)]))
+def _read_csv(spark: SparkSession, path: str, layout: FileLayout) -> tuple[dict[str, Column], DataFrame]:
+    """The header's columns by name, and the records to select them from.
+
+    Spark ignores case in column names, so a further column that differs from another only in case gets a suffix.
+    """
+    headers, records = read_records(spark.read, path)
+    found = [names for (names,) in headers.select(csv_fields("header")).distinct().take(2)] or [[]]
+    for names in found:
+        require_columns(layout.kind, layout.required, names)
+    if len(found) > 1:
+        raise NotReadyError(f"The files in {path} have different headers, such as {found[0]} and {found[1]}")
+    columns, known = {}, (*layout.columns, *CLEANING_COLUMNS)
+    for name, position in {name: position for position, name in enumerate(found[0])}.items():
+        name = name if name in known else _unused_name(name or "unnamed", [*known, *columns])
+        columns[name] = F.expr(f"nullif(get(fields, {position}), '')").alias(name)
+    return columns, records.withColumn("fields", csv_fields("record"))
+
+
+def _unused_name(name: str, taken: Iterable[str]) -> str:
+    taken, candidates = {other.lower() for other in taken}, chain([name], (f"{name}_{number}" for number in count(2)))
+    return next(candidate for candidate in candidates if candidate.lower() not in taken)
 
 
 def _newest_modification(spark: SparkSession, path: str) -> datetime | None:

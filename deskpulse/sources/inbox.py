@@ -5,19 +5,17 @@ their own. So the files are held as a table with one row per file (``file_id``,
 ``modified_at``, ``content``), and cut into records and fields by column expressions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskpulse.functions.csv import csv_fields, csv_header, csv_records
 from deskpulse.functions.times import in_utc
+from deskpulse.sources.lines import read_records
 from deskpulse.sources.schemas import CASE_FILE, ROSTER_FILE, FileLayout
 from deskpulse.storage import files
 
-# RFC 4180, read leniently: a quote counts only at the start of a field, text after the closing
-# quote is appended, and an unclosed quote runs to the end. Possessive repeats keep matching linear.
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
+# A file on disk comes in rows of at most so many lines, each under the file's header.
+_LINES_PER_PART = 10_000
 
 # The order in which records count as delivered.
 RECORD_ORDER = ("modified_at", "file_id", "record_no")
@@ -31,42 +29,35 @@ FILE_LOG_SCHEMA = """file_id BIGINT, feed STRING, kind STRING, modified_at TIMES
 def folder_inbox(spark: SparkSession, root: str) -> DataFrame:
     """The files ``<feed>/cases*.csv`` and ``<feed>/agents*.csv`` below a folder as an inbox, with times in UTC.
 
-    A file's id follows from its path and time, so one that is delivered anew is a new file.
+    A file's id follows from its path and time, so one that is delivered anew is a new file. Large files
+    take several rows, whose records ``first_record`` keeps in order.
     """
     files.require_present(spark, root)
-    found = spark.read.load(files.escape_glob(root), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return found.selectExpr(
+    pattern, everywhere = files.escape_glob(root), {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+    listed = spark.read.load(pattern, "binaryFile", **everywhere).selectExpr(
+        "_metadata.file_path AS file",
         "xxhash64(path, modificationTime) AS file_id",
         "split_part(path, '/', -2) AS feed",
         f"regexp_extract(split_part(path, '/', -1), '^({CASE_FILE.kind}|{ROSTER_FILE.kind})') AS kind",
         f"{in_utc('modificationTime')} AS modified_at",
-        "make_valid_utf8(STRING(content)) AS content",
     )
-
-
-def csv_records(content: str) -> Column:
-    """The records of CSV text, without their line ends. Empty lines are skipped."""
-    return F.expr(rf"regexp_extract_all({content}, r'(?=[^\r\n]){_RECORD}', 0)")
-
-
-def csv_fields(record: str) -> Column:
-    """The unquoted fields of one CSV record."""
-    unquoted = f"""IF(startswith(field, '"'),
-        replace(regexp_extract(field, r'{_QUOTED_FIELD}', 1), '""', '"')
-            || regexp_extract(field, r'{_QUOTED_FIELD}', 2),
-        field)"""
-    return F.expr(
-        f"""IF(contains({record}, '"'),
-            transform(regexp_extract_all(',' || {record}, r',({_FIELD})', 1), field -> {unquoted}),
-            split({record}, ','))"""
+    headers, records = read_records(spark.read.options(**everywhere), pattern)
+    parts = records.groupBy("file", "split", F.expr(f"line_no DIV {_LINES_PER_PART} AS part")).agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "record_no", "record"))).alias("records"),
+        F.count("*").alias("size"),
     )
+    earlier = F.sum("size").over(Window.partitionBy("file").orderBy("split", "part")) - F.col("size")
+    parts = parts.join(parts.select("file", "split", "part", earlier.alias("first_record")), ["file", "split", "part"])
+    content = F.concat_ws("\n", "header", "records.record").alias("content")
+    joined = listed.join(headers, "file", "left").join(parts, "file", "left")
+    return joined.select(*listed.drop("file").columns, content, "first_record")
 
 
 def checked_files(inbox: DataFrame, layout: FileLayout) -> DataFrame:
     """The files of one kind with their ``header``, its ``missing_columns`` and whether it is ``accepted``."""
     return (
         inbox.where(F.col("kind") == layout.kind)
-        .withColumn("header", F.regexp_extract("content", f"^{_RECORD}", 0))
+        .withColumn("header", csv_header("content"))
         .withColumn("header", csv_fields("header"))
         .withColumn("missing_columns", layout.missing_required("header"))
         .withColumn("accepted", F.expr("size(missing_columns) = 0"))
@@ -75,7 +66,7 @@ def checked_files(inbox: DataFrame, layout: FileLayout) -> DataFrame:
 
 def refused_files(inbox: DataFrame, layout: FileLayout) -> DataFrame:
     """The files of one kind whose header lacks a required column, in the layout of a file log."""
-    return checked_files(inbox, layout).where("NOT accepted").drop("content", "header")
+    return checked_files(inbox, layout).where("NOT accepted").drop("content", "header", "first_record").distinct()
 
 
 def accepted_records(inbox: DataFrame, layout: FileLayout) -> DataFrame:
@@ -90,17 +81,18 @@ def accepted_records(inbox: DataFrame, layout: FileLayout) -> DataFrame:
         )
         for column in layout.columns
     }
+    records = F.posexplode(csv_records("content")).alias("record_no", "record")
     return (
         checked_files(inbox, layout)
         .where("accepted")
-        .withColumns(places)
-        .select("modified_at", "file_id", *places, F.posexplode(csv_records("content")).alias("record_no", "record"))
+        .withColumns(places | ({} if "first_record" in inbox.columns else {"first_record": F.lit(0)}))
+        .select("modified_at", "file_id", "first_record", *places, records)
         .where("record_no > 0")
         .withColumn("fields", csv_fields("record"))
         .selectExpr(
             "modified_at",
             "file_id",
-            "CAST(record_no AS BIGINT) AS record_no",
+            "CAST(first_record + record_no AS BIGINT) AS record_no",
             *[f"nullif(get(fields, {column}_place), '') AS {column}" for column in layout.columns],
         )
     )

@@ -36,8 +36,7 @@ class FileLayout:
         Absent optional columns are added as blanks, and further columns pass through.
         """
         types = dict(rows.dtypes)
-        if missing := sorted(set(self.required) - set(types)):
-            raise SchemaDriftError(self.kind, missing)
+        require_columns(self.kind, self.required, types)
         as_text = {
             column: F.expr(f"CAST({column if column in types else 'NULL'} AS STRING)")
             for column in self.columns
@@ -46,6 +45,12 @@ class FileLayout:
         return rows.withColumns(as_text) if as_text else rows
 
 
+def require_columns(source: str, required: Iterable[str], present: Iterable[str]) -> None:
+    """Raise ``SchemaDriftError`` unless all required names are present, spelled exactly."""
+    if missing := sorted(set(required) - set(present)):
+        raise SchemaDriftError(source, missing)
+
+
 def missing_names(names: Iterable[str], header: str) -> Column:
     """Those of ``names`` that the array column ``header`` lacks, in ascending order."""
     return F.expr(f"array_except(array({sql_list(sorted(names))}), {header})")
@@ -95,3 +100,11 @@ TABLE_SCHEMAS = {
     "qa_reviews": """review_id BIGINT, case_id STRING, reviewed_on DATE, issue_type STRING, priority STRING,
         sla_breached INT, remark STRING""",
 }
+
+# The tables that hold exports. They may lack their layout's optional columns; other tables need all of theirs.
+TABLE_LAYOUTS = {
+    "cases_raw": CASE_FILE,
+    "case_updates": CASE_FILE,
+    "agents_raw": ROSTER_FILE,
+    "roster_history": ROSTER_FILE,
+}

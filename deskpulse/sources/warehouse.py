@@ -2,16 +2,24 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from deskpulse.model.cases import cap_handle, current_versions, first_pulls, typed, with_durations
+from deskpulse.errors import SchemaDriftError
+from deskpulse.model.cases import CASE_TYPES, cap_handle, current_versions, first_pulls, typed, with_durations
 from deskpulse.model.facts import as_facts, dated, dated_facts, with_day
 from deskpulse.model.roster import roster_entries
-from deskpulse.sources.schemas import TABLE_SCHEMAS, FileLayout
+from deskpulse.sources.schemas import TABLE_LAYOUTS, TABLE_SCHEMAS, require_columns
 from deskpulse.storage import files
 from deskpulse.storage.scratch import materialize
 
+# Starts with the last code point, which is no character, and so sorts after all real text.
+_ABSENT = "\U0010ffffabsent"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -27,30 +35,41 @@ class Warehouse:
         return path
 
     def table(self, name: str) -> DataFrame:
-        """A table with its declared schema."""
-        return files.read_parquet(self.spark, TABLE_SCHEMAS[name], self.path(name))
+        """A table with its declared schema. Raises ``SchemaDriftError`` if it lacks required columns."""
+        return files.read_parquet(self.spark, TABLE_SCHEMAS[name], self._checked_path(name))
 
-    def checked_table(self, name: str, layout: FileLayout) -> DataFrame:
-        """A table with the columns it really has, after checking that the required ones are among them."""
-        return layout.conform(files.read_parquet(self.spark, None, self.path(name)))
+    def table_as_delivered(self, name: str) -> DataFrame:
+        """A table of exports, checked likewise, with any further columns that it has."""
+        return TABLE_LAYOUTS[name].conform(files.read_parquet(self.spark, None, self._checked_path(name)))
 
     def stream(self, name: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
-        """A table as a stream of the files that land in it, at least one and about ``batch_bytes`` at a time."""
+        """A table as a stream of the files that land in it, at least one and about ``batch_bytes`` at a time.
+
+        It is checked like ``table``, and an export that lands without a required column later stops the stream.
+        """
+        path = self._checked_path(name)
         # Files older than a week count too: backfills keep their original modification time.
-        options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options)
-        if files.is_file(self.spark, self.path(name)):
+        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+        if files.is_file(self.spark, path):
             # A file source takes a folder or a pattern, so a single file is named by a pattern.
-            return reader.parquet(f"{files.escape_glob(self.root)}/{{{name}.parquet}}")
-        return reader.parquet(files.escape_glob(self.path(name)))
+            return reader.schema(TABLE_SCHEMAS[name]).parquet(f"{files.escape_glob(self.root)}/{{{name}.parquet}}")
+        rows = reader.schema(_marking_absence(name)).parquet(files.escape_glob(path))
+        for column in _exported_requirements(name):
+            drift = str(SchemaDriftError(name, [column]))
+            rows = rows.where(F.assert_true(~F.col(column).eqNullSafe(_ABSENT), drift).isNull())
+        return rows.select(*[F.col(column).alias(column, metadata={}) for column in rows.columns])
 
     def cases(self) -> DataFrame:
         """The typed cases, dated or not."""
         return typed(first_pulls(self.table("cases_raw")))
 
     def cleaned_cases(self, as_of: datetime) -> DataFrame:
-        """The typed cases with their capped handle times and durations, but nothing from the roster."""
-        return with_durations(cap_handle(self.cases()), as_of)
+        """The typed cases with their capped handle times and durations, but nothing from the roster.
+
+        They are stored first, so that repeats are dropped once for the cap and for the result.
+        """
+        cases = materialize(self.cases().select("row_id", *CASE_TYPES), "cases")
+        return with_durations(cap_handle(cases), as_of)
 
     def facts(self) -> DataFrame:
         """The dated cases as facts."""
@@ -72,3 +91,32 @@ class Warehouse:
     def roster(self) -> DataFrame:
         """The current entry of each agent."""
         return roster_entries(self.table("agents_raw"))
+
+    def _checked_path(self, name: str) -> str:
+        """Where a table lies, once it is sure that no required column would silently read as null."""
+        path, layout = self.path(name), TABLE_LAYOUTS.get(name)
+        schema = _marking_absence(name)
+        required = set(schema.names) - set(layout.optional if layout else ())
+        if (present := files.parquet_columns(self.spark, path)) is None:
+            return path
+        require_columns(name, required, present)
+        if layout and not files.is_file(self.spark, path):
+            # The other files may differ. Parquet statistics rule the marker out, so sound ones are not read.
+            absences = [F.col(column) == _ABSENT for column in layout.required]
+            drifted = files.read_parquet(self.spark, schema, path).where(reduce(or_, absences))
+            lacks = drifted.agg(*map(F.bool_or, absences)).first()
+            require_columns(name, layout.required, [column for column, gone in zip(layout.required, lacks) if not gone])
+        return path
+
+
+def _exported_requirements(name: str) -> tuple[str, ...]:
+    return TABLE_LAYOUTS[name].required if name in TABLE_LAYOUTS else ()
+
+
+@cache
+def _marking_absence(name: str) -> StructType:
+    """A table's schema, in which a required export column reads as ``_ABSENT`` from a file that lacks it."""
+    schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+    for column in _exported_requirements(name):
+        schema[column].metadata = {"EXISTS_DEFAULT": f"'{_ABSENT}'"}
+    return schema

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from deskpulse.catalog import definition
 from deskpulse.errors import NotReadyError
+from deskpulse.functions.csv import csv_fields, csv_records
 from deskpulse.jobs.agent_dimension import CurrentRoster, build_agent_dimension, refresh_roster_from_files
 from deskpulse.jobs.daily_run import daily_kpi_run, daily_run_from_files
 from deskpulse.jobs.ingestion import CaseFileLoader, ingest_case_files
 from deskpulse.plans.kpis.daily import agent_day_productivity
-from deskpulse.sources.inbox import REFUSED_FILES, csv_fields, csv_records
+from deskpulse.sources.inbox import REFUSED_FILES
 from deskpulse.sources.schemas import CASE_FILE, ROSTER_FILE
 from tests.support.compare import assert_same_rows, evaluate
 from tests.support.faults import stop_at_write_of
