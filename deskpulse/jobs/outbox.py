@@ -1,8 +1,9 @@
 """One notification per incident rather than per alert day. Nothing is sent: the outbox is the hand-over."""
 
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.model.facts import SITE_DAY, tally
@@ -13,20 +14,25 @@ from deskpulse.plans.alerts.response import sustained_slow_response
 from deskpulse.plans.alerts.sla import critical_red
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
-from deskpulse.storage.scratch import materialize
-from deskpulse.storage.tables import KeyedTable
+from deskpulse.storage.scratch import materialized
+from deskpulse.storage.tables import KeyedTable, by_month
 
 _SERIES = ("site_code", "alert_rule")
+_ID = "notification_id"
 
 _OUTBOX_SCHEMA = """site_code STRING, alert_rule STRING, first_date DATE, last_date DATE, alert_days BIGINT,
     notification_id STRING"""
 
 
-def dashboard_alerts(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """One row per day, site and ``alert_rule`` that fires. The three rules share one pass over the cases."""
+def segment_days(facts: DataFrame) -> DataFrame:
+    """The one tally that all three rules can be judged on."""
     keys = (*SITE_DAY, "priority", "priority_segment", "channel_segment")
     measures = ("total_cases", "breached_cases", "open_cases", "response_count", "response_sum")
-    segments = materialize(tally(facts.select(*keys, *measures), *keys), "segment_days")
+    return tally(facts.select(*keys, *measures), *keys)
+
+
+def dashboard_alerts(segments: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """One row per day, site and ``alert_rule`` that fires. Each rule reads the facts, so give it a stored tally."""
     rules = {
         "sla_critical_red": critical_red(segments, thresholds),
         "backlog_realtime_red": red_realtime_backlog(segments),
@@ -40,30 +46,42 @@ class IncidentOutbox(KeyedTable):
     """The incidents: longest runs of consecutive days on which one rule fires for one site.
 
     A sender notifies once per ``notification_id``. An incident keeps its id when it goes on, and also
-    when late rows move its start or join it with another.
+    when late rows move its start or join it with another. When they split it, the first part keeps it.
     """
 
     def __init__(self, output: OutputFolder):
-        super().__init__(output, "incident_outbox", _OUTBOX_SCHEMA, [*_SERIES, "first_date"])
-
-    def update(self, alerts: DataFrame) -> DataFrame:
-        """Bring the outbox in line with the alerts of all days so far, and return what changed."""
-        announced = self.read().selectExpr(
-            *_SERIES, "explode(sequence(first_date, last_date)) AS report_date", "notification_id"
-        )
-        incidents = consecutive_runs(
-            join_on(alerts, announced, [*_SERIES, "report_date"]),
-            _SERIES,
-            alert_days=F.count("*"),
-            announced_as=F.min("notification_id"),
-        )
-        notification_id = F.coalesce("announced_as", F.md5(F.to_json(F.struct(*self.keys))))
-        return self.replace(incidents.withColumn("notification_id", notification_id), self.next_batch())
-
-
-def incident_outbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Evaluate the three dashboard alerts, and keep one outbox entry for each run of alert days."""
-    warehouse = Warehouse(spark, data_dir)
-    outbox = IncidentOutbox(OutputFolder.at(spark, output_dir))
-    outbox.update(dashboard_alerts(warehouse.facts(), warehouse.table("sla_thresholds")))
-    return outbox.read().drop("notification_id")
+        super().__init__(output, "incident_outbox", _OUTBOX_SCHEMA, [*_SERIES, "first_date"], by_month("first_date"))
+
+    def update(self, alerts: DataFrame, evaluated: DataFrame | None = None) -> DataFrame:
+        """Bring the outbox in line with the alerts of some days, and return what changed.
+
+        The days run from the first to the last ``report_date`` of ``evaluated``, or else of the alerts.
+        What the outbox says about any other day stands, so one night's alerts can extend an incident.
+        """
+        batch, days = self.next_batch(), alerts if evaluated is None else evaluated
+        first, last = days.select(F.min(F.unix_date("report_date")), F.max(F.unix_date("report_date"))).first()
+        first, last = (F.date_from_unix_date(F.lit(day)) for day in (first, last))
+        nearby = self.read().where((F.col("first_date") <= last + 1) & (F.col("last_date") >= first - 1))
+        announced = nearby.selectExpr(*_SERIES, "explode(sequence(first_date, last_date)) AS report_date", _ID)
+        standing = announced.where(~F.col("report_date").between(first, last))
+        alert_days = standing.unionByName(join_on(alerts, announced, [*_SERIES, "report_date"]))
+        is_heir = F.row_number().over(Window.partitionBy(*_SERIES, _ID).orderBy("report_date")) == 1
+        alert_days = alert_days.withColumn(_ID, F.when(is_heir, F.col(_ID)))
+        incidents = consecutive_runs(alert_days, _SERIES, alert_days=F.count("*"), inherited=F.min(_ID))
+        new_id = F.md5(F.to_json(F.struct(*self.keys, F.lit(batch))))
+        incidents = incidents.withColumn(_ID, F.coalesce("inherited", new_id))
+        return self.replace(incidents, batch, scope=nearby.select(*self.keys))
+
+
+def incident_outbox(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_day: date = date.min
+) -> DataFrame:
+    """Evaluate the three dashboard alerts, and keep one outbox entry for each run of alert days.
+
+    Days before ``first_day`` only feed the moving averages. Give it when the tables no longer hold all their cases.
+    """
+    warehouse, outbox = Warehouse(spark, data_dir), IncidentOutbox(OutputFolder.at(spark, output_dir))
+    thresholds, is_due = warehouse.table("sla_thresholds"), f"report_date >= DATE '{first_day}'"
+    with materialized(segment_days(warehouse.facts()), "segment_days") as segments:
+        outbox.update(dashboard_alerts(segments, thresholds).where(is_due), segments.where(is_due))
+    return outbox.read().drop(_ID)

@@ -1,6 +1,6 @@
 """Publishing what the checks allow. Building and publishing are separate steps, linked by a stored decision."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,35 +23,51 @@ from deskpulse.session import in_parallel
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage import files
 from deskpulse.storage.outputs import OutputFolder
-from deskpulse.storage.scratch import materialize
-from deskpulse.storage.tables import KeyedTable
+from deskpulse.storage.scratch import materialize, scratch_scope
+from deskpulse.storage.tables import KeyedTable, by_month
 
 PUBLISH, SKIP = "publish_outputs", "skip_publish"
 
+CURRENT_RELEASE = "current.json"
 STAGED_SNAPSHOTS = "staged_snapshots"
 FEED_DECISIONS = "feed_decisions"
 
 
 def publish_run(staging: OutputFolder, target: OutputFolder) -> str:
-    """Copy a daily run's dashboard tables to ``target`` if its decision allows it, and return the action taken."""
+    """Release a daily run's dashboard tables in ``target`` if its decision allows it, and return the action taken.
+
+    They go to a new folder, and ``current.json`` is pointed to it last. Until then readers have the
+    previous release, whole.
+    """
     if files.is_same_place(staging.spark, staging.root, target.root):
         raise ValueError(f"A run cannot be published into its own folder, {staging.root}")
     if not (staging.has(DECISION_DOCUMENT) and staging.read_document(DECISION_DOCUMENT)["publish_allowed"]):
         return SKIP
+    name = f"releases/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+    release, previous = OutputFolder(target.spark, target.path(name)), current_release(target)
     for table in (SNAPSHOT, AGENT_PRODUCTIVITY):
-        published = target.write_table(table, staging.read_table(table))
-        if any(folder.has(f"{table}.csv") for folder in (staging, target)):
-            export_csv(target, table, published)
+        published = release.write_table(table, staging.read_table(table))
+        if any(folder and folder.has(f"{table}.csv") for folder in (staging, previous)):
+            export_csv(release, table, published)
+    files.write_json(target.spark, target.path(CURRENT_RELEASE), {"release": name}, atomically=True)
     return PUBLISH
 
 
+def current_release(target: OutputFolder) -> OutputFolder | None:
+    """The folder with the tables that were published last, or None before the first release."""
+    if not target.has(CURRENT_RELEASE):
+        return None
+    return OutputFolder(target.spark, target.path(target.read_document(CURRENT_RELEASE)["release"]))
+
+
 class FeedPublisher:
     """Treats each feed as an extract of its own, so that one tool's bad night doesn't hold back the others."""
 
     def __init__(self, output: OutputFolder):
         self.output = output
         keys = ("feed", "created_date", "site_code")
-        self.published = KeyedTable(output, "published_snapshots", f"feed STRING, {SNAPSHOT_SCHEMA}", keys)
+        schema = f"feed STRING, {SNAPSHOT_SCHEMA}"
+        self.published = KeyedTable(output, "published_snapshots", schema, keys, by_month("created_date"))
 
     def stage(self, raw: DataFrame, deliveries: DataFrame, as_of: datetime) -> None:
         """Build all feeds' snapshots in one pass, and then store each feed's decision.
@@ -106,5 +122,6 @@ def scheduled_publish_by_feed(spark: SparkSession, data_dir: str, output_dir: st
     """Build and validate each feed's snapshot, then publish or skip it by its stored decision."""
     warehouse = Warehouse(spark, data_dir)
     publisher = FeedPublisher(OutputFolder.at(spark, output_dir))
-    publisher.stage(warehouse.table("cases_raw"), warehouse.table("deliveries"), AS_OF)
+    with scratch_scope(spark):
+        publisher.stage(warehouse.table("cases_raw"), warehouse.table("deliveries"), AS_OF)
     return publisher.publish()

@@ -10,7 +10,7 @@ import pytest
 from deskpulse.cli import EXIT_NOT_READY, main
 from deskpulse.errors import NotReadyError, SchemaDriftError
 from deskpulse.jobs.daily_run import RunOptions, run_daily
-from deskpulse.jobs.publishing import PUBLISH, SKIP, publish_run
+from deskpulse.jobs.publishing import PUBLISH, SKIP, current_release, publish_run
 from deskpulse.model.cases import CLEANING_COLUMNS
 from deskpulse.model.facts import dated_facts
 from deskpulse.plans.kpis.daily import AGENT_PRODUCTIVITY, CLEANED_CASES, SNAPSHOT
@@ -120,10 +120,26 @@ def test_a_stopped_run_withdraws_the_approval_and_its_retry_leaves_no_stale_rows
     assert publish_run(output, live) == SKIP
     run_daily(tonight, output, AS_OF)
     assert publish_run(output, live) == PUBLISH
-    assert_same_rows(live.read_table(SNAPSHOT).select("site_code"), [("new",)])
+    assert_same_rows(current_release(live).read_table(SNAPSHOT).select("site_code"), [("new",)])
     assert_same_rows(spark.read.csv(output.path(f"{SNAPSHOT}.csv"), header=True).select("site_code"), [("new",)])
 
 
+def test_a_stop_while_publishing_leaves_the_previous_night_whole(spark, extract, output, tmp_path):
+    live = OutputFolder(spark, str(tmp_path / "live"))
+
+    def published():
+        return [current_release(live).read_table(table).first()[1] for table in (SNAPSHOT, AGENT_PRODUCTIVITY)]
+
+    run_daily(extract(), output, AS_OF)
+    publish_run(output, live)
+    run_daily(extract(cases_raw=[case(site_code="S2", agent_id="A2")]), output, AS_OF)
+    with stop_at_write_of(AGENT_PRODUCTIVITY):
+        publish_run(output, live)
+    assert published() == ["S1", "A1"]
+    publish_run(output, live)
+    assert published() == ["S2", "A2"]
+
+
 def test_a_run_can_match_repeats_by_moment_take_a_cap_and_partition_by_day(spark, extract, output):
     options = RunOptions(across_formats=True, cap_seconds=100, partition_by_day=True)
     texts = ("2025-03-03 10:00:00", "03/03/2025 10:00", "2025-03-04", "soon", "later")
@@ -140,7 +156,7 @@ def test_csv_exports_are_read_in_file_order_even_when_split(spark, drop, output)
     cases = drop("cases.csv", csv_text(pulls, CASE_FILE.columns))
     roster = drop("agents.csv", csv_text([agent(team="old"), agent(team="new")], ROSTER_FILE.required))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        run = run_daily(csv_extract(spark, cases, roster, multiline=False), output, AS_OF)
+        run = run_daily(csv_extract(spark, cases, roster), output, AS_OF)
     assert_same_rows(run.cleaned.groupBy("channel", "team").count(), [("first", "new", 300)])
     assert run.cleaned.columns == [*CASE_FILE.columns, *CLEANING_COLUMNS]
     assert run.looks_partial and output.read_document(AUDIT_DOCUMENT)["readiness"]["case_file_lag_hours"] == 1.0
@@ -173,7 +189,7 @@ def test_the_command_line_runs_exports_and_publishes(spark, drop, output, tmp_pa
     assert main([*arguments, "--csv", f"--publish-to={tmp_path / 'live'}"]) == 0
     printed = capsys.readouterr()
     assert "1 of about 10 rows" in printed.err and printed.out.endswith(f"publish_allowed: True\n{PUBLISH}\n")
-    (part,) = (tmp_path / "live" / f"{SNAPSHOT}.csv").glob("*.csv")
+    (part,) = (tmp_path / "live").glob(f"releases/*/{SNAPSHOT}.csv/*.csv")
     assert part.read_text().splitlines()[1:] == ['2025-03-03,"S,1",1,0.00,0.00,green,600.00,100.00,0,0.00,green']
 
 

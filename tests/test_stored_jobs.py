@@ -1,6 +1,6 @@
 """Jobs that keep tables between runs: in steps, out of order, stopped and repeated, they end where one run does."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
 
@@ -12,8 +12,8 @@ from deskpulse.jobs import kpi_layer
 from deskpulse.jobs.agent_dimension import RosterHistory, build_agent_dimension, versioned_agent_dimension
 from deskpulse.jobs.corrections import CorrectedCases, RestatedDays, merge_case_updates
 from deskpulse.jobs.export import export_snapshot_csv
-from deskpulse.jobs.incremental import IncrementalStore, incremental_daily_load
-from deskpulse.jobs.outbox import IncidentOutbox
+from deskpulse.jobs.incremental import LATE_DELIVERIES, IncrementalStore, incremental_daily_load
+from deskpulse.jobs.outbox import IncidentOutbox, incident_outbox
 from deskpulse.jobs.publishing import STAGED_SNAPSHOTS, FeedPublisher, scheduled_publish_by_feed
 from deskpulse.jobs.quarantine import LOADED_CASES, QUARANTINE, strict_load_with_quarantine
 from deskpulse.model.facts import SITE_DAY, dated_facts, tally
@@ -21,7 +21,7 @@ from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import CSV_OPTIONS
 from tests.support.compare import assert_same_rows, evaluate
 from tests.support.faults import stop_at_write_of
-from tests.support.tables import agent, case, delivery, update
+from tests.support.tables import agent, case, cases_on, delivery, march, update
 
 
 @pytest.fixture
@@ -44,6 +44,14 @@ def test_loading_in_steps_with_a_stop_equals_loading_at_once(spark, messy, outpu
     assert_same_rows(store.site_days.read(), rebuilt.select(*store.site_days.columns))
 
 
+def test_a_delivery_that_is_logged_after_its_night_is_reported_and_not_loaded(spark, warehouse, output):
+    rows, night = [case("C1"), case("C2", delivery_id=2)], datetime(2025, 3, 4)
+    for logged, late in ((1, []), (2, [(2, "north", march(4))])):
+        data_dir = warehouse(cases_raw=rows, deliveries=[delivery(night)] * logged).root
+        assert incremental_daily_load(spark, data_dir, output.root).first().stored_cases == 1
+        assert_same_rows(output.read_table(LATE_DELIVERIES), late)
+
+
 def test_updates_may_come_in_any_order_and_twice(messy, output):
     cases, updates = CorrectedCases(output), messy.table("case_updates")
     cases.start(messy.table("cases_raw"))
@@ -126,15 +134,22 @@ def test_an_accepted_copy_stands_in_for_a_quarantined_original(spark, warehouse,
     assert_same_rows(quarantined, [(1, "", "partial"), (4, "chat", "unknown_delivery")])
 
 
-def test_an_incident_is_announced_once_however_it_grows(spark, output):
+@pytest.fixture
+def fire_on(spark, output):
+    """Gives the outbox alerts on some days of March. Returns its changes, and its ids by first and last day."""
     outbox = IncidentOutbox(output)
 
-    def fire_on(*days):
-        alerts = [(date(2025, 3, day), None, "sla_critical_red") for day in days]
+    def fire(*days):
+        alerts = [(march(day), None, "sla_critical_red") for day in days]
         changes = outbox.update(spark.createDataFrame(alerts, "report_date DATE, site_code STRING, alert_rule STRING"))
         incidents = outbox.read().collect()
+        assert all(row.alert_days == (row.last_date - row.first_date).days + 1 for row in incidents)
         return changes, {(row.first_date.day, row.last_date.day): row.notification_id for row in incidents}
 
+    return fire
+
+
+def test_an_incident_is_announced_once_however_it_grows(fire_on):
     _, first = fire_on(3)
     _, grown = fire_on(2, 3, 4, 6)
     assert grown.keys() == {(2, 4), (6, 6)} and grown[2, 4] == first[3, 3] != grown[6, 6]
@@ -142,6 +157,20 @@ def test_an_incident_is_announced_once_however_it_grows(spark, output):
     assert changes.isEmpty() and again == grown
 
 
+def test_one_more_day_extends_an_incident_and_only_one_part_of_a_split_keeps_its_id(fire_on):
+    _, first = fire_on(1, 3, 4)
+    assert fire_on(5)[1] == {(1, 1): first[1, 1], (3, 5): first[3, 4]} == fire_on()[1]
+    _, split = fire_on(3, 5, 6)
+    assert split.keys() == {(1, 1), (3, 3), (5, 6)} and split[3, 3] == first[3, 4] and len(set(split.values())) == 3
+
+
+def test_a_day_that_turns_out_healthy_is_withdrawn_and_other_days_stand(spark, warehouse, output):
+    red_days = [row for day in (3, 4) for row in cases_on(day, 1, breached=1, priority="P1")]
+    incident_outbox(spark, warehouse(cases_raw=red_days).root, output.root)
+    incidents = incident_outbox(spark, warehouse(cases_raw=cases_on(4, 9, breached=1, priority="P1")).root, output.root)
+    assert_same_rows(incidents.select("first_date", "last_date"), [(march(3), march(3))])
+
+
 def test_an_export_in_many_parts_reads_back_in_order_and_an_empty_one_replaces_it(spark, messy, warehouse, output):
     with patch.dict(CSV_OPTIONS, maxRecordsPerFile=7):
         lines = export_snapshot_csv(spark, messy.root, output.root)
