@@ -1,6 +1,6 @@
 """The KPI layer: the enriched cases and the five KPI tables, refreshed together from one input."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial, reduce
 
@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from deskpulse.errors import InconsistentTotalsError
 from deskpulse.jobs.agent_dimension import agent_dimension
-from deskpulse.model.facts import dated_facts
-from deskpulse.model.roster import roster_entries
+from deskpulse.model.facts import SITE_DAY, dated_facts, tally
 from deskpulse.plans.kpis.backlog import backlog_risk
 from deskpulse.plans.kpis.complexity import complexity_mix
-from deskpulse.plans.kpis.enrichment import enrich
+from deskpulse.plans.kpis.enrichment import enrich, stored_dimensions
 from deskpulse.plans.kpis.productivity import productivity_rank
 from deskpulse.plans.kpis.response import first_response_trend
 from deskpulse.plans.kpis.sla import sla_breach
@@ -22,12 +21,16 @@ from deskpulse.policy import AS_OF
 from deskpulse.session import in_parallel
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
+from deskpulse.storage.scratch import materialize, scratch_scope
 
 ENRICHED_CASES = "case_enriched"
 OVERLAPPING_THRESHOLDS = "overlapping_thresholds"
 REPEATED_ROSTER_IDS = "repeated_roster_ids"
 SUMMARY = "kpi_summary"
 
+_SEGMENT_KEYS = (*SITE_DAY, "priority", "priority_segment", "channel_segment", "case_complexity")
+_SEGMENT_MEASURES = ("total_cases", "breached_cases", "open_cases", "response_count", "response_sum")
+
 # Per KPI table, SQL for the cases that a row stands for, and for whether the row calls for action.
 _SUMMARY_TERMS = {
     "kpi_sla_breach": ("total_cases", "sla_status = 'red'"),
@@ -45,26 +48,40 @@ def refresh_kpi_layer(
 
     Two further tables list the overlapping threshold ranges and the repeated roster ids. They multiply
     no case here, but would in a query that joins the raw dimensions.
+
+    The enriched cases are read twice: for the agents, and for one tally that serves all other tables.
     """
-    roster = roster_entries(raw_roster)
-    facts = dated_facts(_write_view(output, ENRICHED_CASES, lambda: enrich(cleaned, roster, thresholds)))
-    plans = {
-        "kpi_productivity_rank": lambda: productivity_rank(facts, roster),
-        "kpi_sla_breach": lambda: sla_breach(facts, thresholds),
-        "kpi_first_response_trend": lambda: first_response_trend(facts),
-        "kpi_backlog_risk": lambda: backlog_risk(facts),
-        "kpi_complexity_mix": lambda: complexity_mix(facts),
-        OVERLAPPING_THRESHOLDS: lambda: audit_ranges(thresholds, facts).where("overlapping_pairs > 0"),
-        REPEATED_ROSTER_IDS: lambda: agent_dimension(raw_roster).where("roster_rows > 1"),
-    }
-    written = in_parallel(output.spark, *[partial(_write_view, output, name, plan) for name, plan in plans.items()])
-    summary = output.write_table(SUMMARY, summarize(dict(zip(plans, written))))
+    spark = output.spark
+
+    def write_views(plans: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        return dict(zip(plans, in_parallel(spark, *[partial(_write_view, output, *plan) for plan in plans.items()])))
+
+    def agent_tables() -> dict[str, DataFrame]:
+        repeated = agent_dimension(raw_roster).where("roster_rows > 1")
+        return write_views({"kpi_productivity_rank": productivity_rank(facts, roster), REPEATED_ROSTER_IDS: repeated})
+
+    def segment_tables() -> dict[str, DataFrame]:
+        segments = materialize(tally(facts.select(*_SEGMENT_KEYS, *_SEGMENT_MEASURES), *_SEGMENT_KEYS), "segment_days")
+        plans = {
+            "kpi_sla_breach": sla_breach(segments, periods),
+            "kpi_first_response_trend": first_response_trend(segments),
+            "kpi_backlog_risk": backlog_risk(segments),
+            "kpi_complexity_mix": complexity_mix(segments),
+            OVERLAPPING_THRESHOLDS: audit_ranges(thresholds, segments).where("overlapping_pairs > 0"),
+        }
+        return write_views(plans)
+
+    with scratch_scope(spark):
+        roster, periods = stored_dimensions(raw_roster, thresholds)
+        facts = dated_facts(_write_view(output, ENRICHED_CASES, enrich(cleaned, roster, periods)))
+        by_agent, by_segment = in_parallel(spark, agent_tables, segment_tables)
+    summary = output.write_table(SUMMARY, summarize(by_agent | by_segment))
     require_equal_totals(summary)
     return summary
 
 
-def _write_view(output: OutputFolder, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
-    table = output.write_table(name, plan())
+def _write_view(output: OutputFolder, name: str, rows: DataFrame) -> DataFrame:
+    table = output.write_table(name, rows)
     table.createOrReplaceTempView(name)
     return table
 
@@ -100,6 +117,7 @@ def kpi_layer_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Write the enriched cases and all five KPI tables, and return their row and case counts per day."""
-    warehouse = Warehouse(spark, data_dir)
-    dimensions = map(warehouse.table, ("agents_raw", "sla_thresholds"))
-    return refresh_kpi_layer(warehouse.cleaned_cases(as_of), *dimensions, OutputFolder.at(spark, output_dir))
+    warehouse, output = Warehouse(spark, data_dir), OutputFolder.at(spark, output_dir)
+    raw_roster, thresholds = map(warehouse.table, ("agents_raw", "sla_thresholds"))
+    with scratch_scope(spark):
+        return refresh_kpi_layer(warehouse.cleaned_cases(as_of), raw_roster, thresholds, output)

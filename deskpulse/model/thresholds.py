@@ -34,7 +34,12 @@ def threshold_rules(thresholds: DataFrame) -> DataFrame:
 
 
 def threshold_periods(thresholds: DataFrame) -> DataFrame:
-    """The valid rules as periods from ``first_day`` to ``last_day`` that don't overlap. See ``with_limits``."""
+    """The valid rules as periods from ``first_day`` to ``last_day`` that don't overlap. See ``with_limits``.
+
+    Periods pass through as they are, so a job that needs them several times can flatten and store them once.
+    """
+    if "bad_limit" in thresholds.columns:
+        return thresholds
     limits = {
         "warn_limit": F.coalesce("warn_threshold_pct", F.lit(SLA_LIMITS.warn)),
         "bad_limit": F.coalesce("bad_threshold_pct", F.lit(SLA_LIMITS.bad)),

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.functions.segments import tenure_segment
 from deskpulse.model.facts import as_facts, with_day
-from deskpulse.model.roster import with_agent_attributes
-from deskpulse.model.thresholds import with_limits
+from deskpulse.model.roster import roster_entries, with_agent_attributes
+from deskpulse.model.thresholds import threshold_periods, with_limits
 from deskpulse.policy import AS_OF
+from deskpulse.session import in_parallel
 from deskpulse.sources.warehouse import Warehouse
+from deskpulse.storage.scratch import materialize
 
 
 def enrich(cases: DataFrame, roster: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -45,7 +47,24 @@ def enrich(cases: DataFrame, roster: DataFrame, thresholds: DataFrame) -> DataFr
     )
 
 
+def stored_dimensions(raw_roster: DataFrame, thresholds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The roster entries and the threshold periods, built once.
+
+    Stored, their true size is known when a join is planned. Spark then broadcasts a small one without
+    first shuffling the cases.
+    """
+    return in_parallel(
+        raw_roster.sparkSession,
+        lambda: materialize(roster_entries(raw_roster), "roster"),
+        lambda: materialize(threshold_periods(thresholds), "threshold_periods"),
+    )
+
+
 def enrich_cases(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every case, typed, with agent attributes, thresholds and segments."""
     warehouse = Warehouse(spark, data_dir)
-    return enrich(warehouse.cleaned_cases(as_of), warehouse.roster(), warehouse.table("sla_thresholds"))
+    raw_roster, thresholds = map(warehouse.table, ("agents_raw", "sla_thresholds"))
+    cases, dimensions = in_parallel(
+        spark, lambda: warehouse.cleaned_cases(as_of), lambda: stored_dimensions(raw_roster, thresholds)
+    )
+    return enrich(cases, *dimensions)

@@ -12,7 +12,7 @@ from deskpulse.operators.dedupe import first_per_key, last_per_key
 from deskpulse.operators.joins import join_on
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
-from deskpulse.storage.scratch import materialize
+from deskpulse.storage.scratch import materialize, scratch_scope
 
 STRATUM = ("week_start", "site_code", "case_complexity")
 
@@ -88,10 +88,13 @@ def audit_breach_rates(facts: DataFrame, qa_reviews: DataFrame, z: float = 1.96)
     ).withColumn("verdict", F.expr(verdict))
 
 
-def weekly_qa_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def weekly_qa_sample(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 3, seed: int = 42
+) -> DataFrame:
     """Write the weekly review list: three random cases from every site and complexity class."""
-    sample = draw_sample(Warehouse(spark, data_dir).facts())
-    return OutputFolder.at(spark, output_dir).write_table("review_list", sample)
+    output = OutputFolder.at(spark, output_dir)
+    with scratch_scope(spark):
+        return output.write_table("review_list", draw_sample(Warehouse(spark, data_dir).facts(), size, seed))
 
 
 def qa_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

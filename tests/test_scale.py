@@ -1,18 +1,24 @@
 """Properties of the plans that decide whether they hold on a cluster."""
 
 import re
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
+from deskpulse.catalog import reports
+from deskpulse.jobs.corrections import RestatedDays
+from deskpulse.jobs.incremental import IncrementalStore
 from deskpulse.model.cases import first_pulls
 from deskpulse.model.roster import with_agent_attributes
 from deskpulse.plans.kpis.backlog import kpi_backlog_risk
 from deskpulse.plans.kpis.enrichment import enrich_cases
 from deskpulse.plans.kpis.sla import kpi_sla_breach
 from deskpulse.sources.warehouse import Warehouse
-from deskpulse.storage.tables import KeyedTable
-from tests.support.faults import session_settings
+from deskpulse.storage.tables import KeyedTable, by_day
+from tests.support.faults import recorded_inputs, session_settings, unreadable
+from tests.support.tables import case, cases_on, delivery, march, update
 
 # A cluster in miniature: nothing is small enough to broadcast, and a few kilobytes are a skewed partition.
 LARGE_TABLES = {
@@ -65,10 +71,48 @@ def test_a_hot_agent_is_spread_over_tasks(spark, plan_of):
         assert "skew=true" in plan_of(with_agent_attributes(cases, roster, "team"))
 
 
-def test_a_lookup_reads_only_its_days_of_every_batch(spark, output, plan_of):
-    table = KeyedTable(output, "items", "id BIGINT, day DATE, batch INT", ["id", "day"], day="day")
+def test_untouched_days_are_neither_read_nor_compacted(spark, output):
+    table = KeyedTable(output, "items", "id BIGINT, day DATE, batch INT", ["id", "day"], by_day("day"), compact_after=3)
     rows = spark.range(0, 60, 1, 1).selectExpr("id", "DATE '2025-03-01' + INT(id % 6) AS day")
-    for batch in range(2):
-        table.upsert(rows.selectExpr("*", f"{batch} AS batch"), batch)
-    scans = re.findall(r"FileScan.*", plan_of(table.lookup(rows.where("id = 7"))))
-    assert scans and all("EqualTo(day,2025-03-02)" in scan for scan in scans)
+    table.upsert(rows.selectExpr("*", "0 AS batch"), 0)
+    with unreadable(Path(table.path).glob("*/part=2025-03-0[!2]/*.parquet")):
+        for batch in range(1, 8):
+            table.merge(rows.where("id = 7").selectExpr("*", f"{batch} AS batch"), batch, "true")
+    assert {folder.name for folder in Path(table.path).glob("state-*/part=*")} == {"part=2025-03-02"}
+    assert len(table.read().inputFiles()) <= 5 + 3
+    assert dict(table.read().groupBy("batch").count().collect()) == {0: 59, 7: 1}
+
+
+def test_a_night_opens_no_stored_case_of_another_day(warehouse, output):
+    nights = [delivery(datetime(2025, 3, day)) for day in (4, 5)]
+    tables = warehouse(cases_raw=[*cases_on(2, 2), *cases_on(3, 2), *cases_on(3, 1, delivery_id=2)], deliveries=nights)
+    store, inputs = IncrementalStore(output), (tables.table("cases_raw"), tables.table("deliveries"))
+    store.load(*inputs, until=march(4))
+    with unreadable(Path(store.cases.path).glob("*/part=2025-03-02/*.parquet")):
+        store.load(*inputs)
+    assert dict(store.site_days.read().select("report_date", "total_cases").collect()) == {march(2): 2, march(3): 3}
+
+
+def test_a_correction_opens_only_its_bucket_and_recounts_no_case(warehouse, output):
+    tables = warehouse(cases_raw=[case(f"C{n}") for n in range(20)], case_updates=[update("C1", 1, sla_breached="1")])
+    days = RestatedDays(output, buckets=4)
+    days.start(tables.table("cases_raw"))
+    (bucket,) = tables.table("case_updates").selectExpr(days.versions.partitioning.sql).first()
+    with unreadable(Path(days.versions.path).glob(f"*/part=[!{bucket}]/*.parquet")):
+        assert days.apply(tables.table("case_updates")).select("total_after", "breached_after").collect() == [(20, 1)]
+
+
+@pytest.mark.parametrize(
+    "name", [
+        "clean_cases", "site_day_snapshot", "daily_kpi_run", "kpi_layer_refresh", "incident_outbox", "weekly_qa_sample"
+    ]
+)
+def test_a_job_that_writes_its_result_drops_repeats_once_and_leaves_no_scratch(spark, messy_dir, output, name):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("deskpulse/*"))
+    with recorded_inputs() as inputs:
+        result = reports()[name](spark, messy_dir, output.root)
+    assert set(scratch.glob("deskpulse/*")) == before and not result.isEmpty()
+    assert inputs["cases_raw.parquet"] == 1
+    # Once for the agents and once for all segments; once for the periods and once for their audit.
+    assert inputs["case_enriched"] <= 2 and inputs["sla_thresholds.parquet"] <= 2
