@@ -10,6 +10,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from deskpulse.plans.kpis.views import KPI_SQL_FOLDER
+
 Report = Callable[..., DataFrame]
 
 _PACKAGE = Path(__file__).parent
@@ -31,7 +33,8 @@ def reports() -> dict[str, Report]:
 
 @cache
 def _sql_files() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in _PACKAGE.rglob("*.sql")}
+    paths = [path for path in _PACKAGE.rglob("*.sql") if path.parent != KPI_SQL_FOLDER]
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
 def _relations_behind(name: str) -> list[str]:

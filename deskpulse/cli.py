@@ -2,10 +2,13 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date, datetime, timezone
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -51,8 +54,7 @@ def _daily_run(options: argparse.Namespace) -> None:
         elif options.data:
             run = run_daily(table_extract(Warehouse(spark, options.data)), **settings)
         else:
-            extract = csv_extract(spark, options.cases, options.roster, options.manifest, not options.single_line)
-            run = run_daily(extract, **settings)
+            run = run_daily(csv_extract(spark, options.cases, options.roster, options.manifest), **settings)
     print(*[check.message for check in run.checks], f"publish_allowed: {run.publish_allowed}", sep="\n")
     if options.publish_to:
         print(publish_run(settings["output"], OutputFolder(spark, options.publish_to)))
@@ -60,18 +62,32 @@ def _daily_run(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     report = reports()[options.name]
+    accepted = list(inspect.signature(report).parameters)[2:]
     given = {name: getattr(options, name) for name in ("output_dir", *_REPORT_DATES) if getattr(options, name)}
-    if unused := sorted(set(given) - set(inspect.signature(report).parameters)):
-        raise SystemExit(f"{options.name} takes no {', '.join(unused)}")
+    given |= dict(options.parameters)
+    if "policy" in accepted and (chosen := given.keys() & {field.name for field in fields(ReadinessPolicy)}):
+        given["policy"] = ReadinessPolicy(**{name: given.pop(name) for name in chosen})
+    if unused := sorted(set(given) - set(accepted)):
+        raise SystemExit(f"{options.name} takes no {', '.join(unused)}; it takes {', '.join(accepted) or 'nothing'}")
     spark = build_session()
     with scratch_scope(spark):
         _deliver(report(spark, options.data, **given), options.save)
 
 
+def _parameter(assignment: str) -> tuple[str, Any]:
+    """``NAME=VALUE``, with the value read as a date if the name takes one, else as JSON, else as text."""
+    name, value = assignment.split("=", 1)
+    try:
+        return name, _REPORT_DATES.get(name, json.loads)(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _sql(options: argparse.Namespace) -> None:
     spark = build_session()
-    register_model_views(Warehouse(spark, options.data), options.as_of)
-    _deliver(spark.sql(options.query), options.save)
+    with scratch_scope(spark):
+        register_model_views(Warehouse(spark, options.data), options.as_of)
+        _deliver(spark.sql(options.query), options.save)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -97,7 +113,6 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--cases", help="case export: a CSV file, or a folder of them")
     daily.add_argument("--roster", help="roster export, as CSV")
     daily.add_argument("--manifest", help="JSON file with expected_case_rows; it may be absent")
-    daily.add_argument("--single-line", action="store_true", help="no value holds a line break, so files can be split")
     daily.add_argument("--output", required=True, help="folder for the tables, the audit and the decision")
     daily.add_argument("--max-lag-hours", type=float, default=MAX_FILE_LAG_HOURS, help="oldest file to accept")
     daily.add_argument("--on-partial", choices=("warn", "fail"), default="warn", help="if rows seem to be missing")
@@ -113,9 +128,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", dest="output_dir", help="folder in which a job keeps its tables between runs")
     for name, parse in _REPORT_DATES.items():
         run.add_argument(f"--{name.replace('_', '-')}", type=parse, help="in ISO format")
+    run.add_argument(
+        "--set",
+        dest="parameters",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="any other parameter of the report, such as size=5 or limits_pct=[10,15]",
+    )
     run.set_defaults(command=_run)
 
-    sql = commands.add_parser("sql", help="query case_enriched, fact_cases_raw, dim_agents, dim_site_sla_thresholds")
+    sql = commands.add_parser("sql", help="query the five kpi_ views, case_enriched, and the model behind them")
     sql.add_argument("query")
     sql.set_defaults(command=_sql)
 

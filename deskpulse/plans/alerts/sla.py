@@ -58,10 +58,12 @@ def alert_sla_critical_red(spark: SparkSession, data_dir: str) -> DataFrame:
     return critical_red(warehouse.facts(), warehouse.table("sla_thresholds"))
 
 
-def alert_sla_two_days_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_sla_two_days_yellow(
+    spark: SparkSession, data_dir: str, segment: str = "critical", least_status: str = "yellow"
+) -> DataFrame:
     """Sites whose P1 cases are yellow or worse for the second day running."""
     warehouse = Warehouse(spark, data_dir)
-    return sustained_status(warehouse.facts(), warehouse.table("sla_thresholds"))
+    return sustained_status(warehouse.facts(), warehouse.table("sla_thresholds"), segment, least_status)
 
 
 def alert_sla_jump_with_slow_response(spark: SparkSession, data_dir: str) -> DataFrame:

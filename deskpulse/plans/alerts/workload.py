@@ -67,7 +67,7 @@ def alert_complex_share_sustained(spark: SparkSession, data_dir: str) -> DataFra
     return sustained_complex_share(Warehouse(spark, data_dir).facts())
 
 
-def alert_rank_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_rank_drop(spark: SparkSession, data_dir: str, min_drop: int = 2, max_mix_change: float = 5) -> DataFrame:
     """Agents whose rank fell sharply while the site's complexity mix held: check their routing."""
     warehouse = Warehouse(spark, data_dir)
-    return rank_drops(warehouse.facts(), warehouse.roster())
+    return rank_drops(warehouse.facts(), warehouse.roster(), min_drop, max_mix_change)

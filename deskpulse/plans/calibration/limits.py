@@ -94,9 +94,9 @@ def propose_limits(
     )
 
 
-def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sensitivity(spark: SparkSession, data_dir: str, limits_pct: Sequence[float] = (8, 12, 20)) -> DataFrame:
     """How often a strict, the current and a loose SLA limit would turn sites red, week by week."""
-    return red_days_by_limit(Warehouse(spark, data_dir).facts())
+    return red_days_by_limit(Warehouse(spark, data_dir).facts(), limits_pct)
 
 
 def weekly_sla_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,15 @@ def weekly_sla_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_stability(Warehouse(spark, data_dir).facts())
 
 
-def threshold_recalibration(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def threshold_recalibration(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    warn_quantile: float = 0.75,
+    bad_quantile: float = 0.9,
+    min_days: int = 14,
+) -> DataFrame:
     """New warn and bad limits for each site and priority from its own history, beside those in force."""
     warehouse = Warehouse(spark, data_dir)
-    return propose_limits(warehouse.facts(), warehouse.table("sla_thresholds"), as_of.date())
+    thresholds = warehouse.table("sla_thresholds")
+    return propose_limits(warehouse.facts(), thresholds, as_of.date(), warn_quantile, bad_quantile, min_days)

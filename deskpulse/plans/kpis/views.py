@@ -1,15 +1,19 @@
-"""The cleaned model as SQL views, for analysts who write their own KPI queries."""
+"""The cleaned model and the five KPIs as SQL views, for analysts who write their own queries."""
 
 from datetime import datetime
+from pathlib import Path
 
 from deskpulse.model.cases import clean
 from deskpulse.model.thresholds import THRESHOLD_KEY, threshold_periods
 from deskpulse.plans.kpis.enrichment import enrich
 from deskpulse.sources.warehouse import Warehouse
 
+# Each KPI as a Spark SQL query on ``case_enriched``, to read, run or adapt.
+KPI_SQL_FOLDER = Path(__file__).with_name("spark_sql")
+
 
 def register_model_views(warehouse: Warehouse, as_of: datetime) -> None:
-    """Register the cleaned cases as ``fact_cases_raw``, their two dimensions, and ``case_enriched``, which joins them.
+    """Register the cleaned cases as ``fact_cases_raw``, their dimensions, their join ``case_enriched`` and the KPIs.
 
     Agents are unique by id and threshold ranges don't overlap, so plain joins never multiply a case.
     """
@@ -29,3 +33,5 @@ def register_model_views(warehouse: Warehouse, as_of: datetime) -> None:
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
+    for path in sorted(KPI_SQL_FOLDER.glob("*.sql")):
+        warehouse.spark.sql(path.read_text(encoding="utf-8")).createOrReplaceTempView(path.stem)

@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from deskpulse.catalog import reports
+from deskpulse.catalog import definition, reports
 from deskpulse.cli import EXIT_NOT_READY, main
 from deskpulse.plans.kpis.enrichment import enrich_cases
+from deskpulse.plans.kpis.views import KPI_SQL_FOLDER, register_model_views
 from deskpulse.policy import AS_OF
-from tests.support.compare import assert_same_rows
-from tests.support.tables import case
+from deskpulse.sources.warehouse import Warehouse
+from tests.support.compare import assert_same_rows, assert_same_table, collected, evaluate
+from tests.support.tables import case, cases_on, delivery
 
 
 def test_every_report_is_listed_with_its_purpose(capsys):
@@ -31,6 +33,24 @@ def test_a_report_gets_its_dates_and_is_saved(spark, warehouse, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
 
 
+@pytest.mark.parametrize(
+    ("name", "parameters", "column", "expected"),
+    [
+        ("weekly_qa_sample", ["size=2", "seed=7"], "draw_no", [1, 2]),
+        ("threshold_sensitivity", ["limits_pct=[10,15]"], "red_limit_pct", [10, 15]),
+        ("threshold_recalibration", ["min_days=1", "as_of=2025-03-04"], "observed_days", [1]),
+        ("stream_clean_cases", ["cap_seconds=5"], "handle_seconds_capped", [5] * 4),
+        ("delivery_readiness", ["max_lag_hours=1.5", "on_partial=fail"], "verdict", ["delayed"]),
+    ],
+)
+def test_parameters_reach_their_report(spark, warehouse, tmp_path, name, parameters, column, expected):
+    data_dir, saved = warehouse(cases_raw=cases_on(3, 4), deliveries=[delivery()]).root, str(tmp_path / "result")
+    assert main(
+        ["run", name, f"--data={data_dir}", f"--save={saved}", *[f"--set={given}" for given in parameters]]
+    ) == 0
+    assert sorted(row[column] for row in spark.read.parquet(saved).collect()) == expected
+
+
 def test_an_option_that_a_report_would_ignore_is_refused():
     with pytest.raises(SystemExit, match="takes no cutoff"):
         main(["run", "kpi_sla_breach", "--data=anywhere", "--cutoff=2025-03-01"])
@@ -51,3 +71,11 @@ def test_plain_joins_on_the_sql_views_multiply_no_case(spark, messy_dir, tmp_pat
     assert main(["sql", query, f"--data={messy_dir}", f"--as-of={AS_OF}", f"--save={tmp_path / 'result'}"]) == 0
     expected = enrich_cases(spark, messy_dir).select("row_id", "resolved_ts", "tenure_months", "bad_threshold_pct")
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), expected)
+
+
+def test_the_five_kpis_in_spark_sql_equal_their_reports(spark, messy_dir):
+    register_model_views(Warehouse(spark, messy_dir), AS_OF)
+    names = [path.stem for path in KPI_SQL_FOLDER.glob("*.sql")]
+    assert len(names) == 5
+    for name in names:
+        assert_same_table(collected(spark.table(name)), evaluate(definition(reports()[name]), messy_dir))
