@@ -293,8 +293,8 @@ def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         if text < hubs:
             hub_roots = roots[:hubs].copy()
     # The hub's own links come first and are the same in every tile, so all tiles pick the same text.
-    main = np.bincount(hub_roots, minlength=1).argmax()
+    main = roots[np.bincount(hub_roots).argmax()] if hubs else -1
     smallest = tile["doc_id"].to_numpy().copy()
     np.minimum.at(smallest, roots, tile["doc_id"].to_numpy())
-    found = {"root": smallest[roots], "is_hub": tile["is_hub"], "attached": roots == roots[main]}
+    found = {"root": smallest[roots], "is_hub": tile["is_hub"], "attached": roots == main}
     return pa.table({name: tile[name] for name in ("cell", "node", "doc_id", "load")} | found)

@@ -96,7 +96,8 @@ def test_tables_with_odd_long_and_repeated_rows(spark, tokenizer, library):
 
 def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, tokenizer, library):
     lists = [library_ids(library, ["a😀"])[0][:-1], [50_256, 64, 999_999], []]
-    decoded = decode(documents(spark, [*enumerate(lists), (3, None), (4, [None, -1])], "doc_id long, token_ids array<int>"), tokenizer)
+    rows = [*enumerate(lists), (3, None), (4, [None, -1])]
+    decoded = decode(documents(spark, rows, "doc_id long, token_ids array<int>"), tokenizer)
     assert plain(decoded) == list(enumerate([*library.decode_batch(lists, skip_special_tokens=False), "", ""]))
 
 

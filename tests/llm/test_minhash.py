@@ -31,6 +31,12 @@ def test_components_equal_those_of_all_pairs(spark, percent, chunk):
     assert plain(found) == ordered(brute_force.near_duplicates(corpus(), percent))
 
 
+def test_cells_whose_hub_chunk_is_empty_neither_lose_nor_invent_links(spark):
+    rows = [(seed, edited(prose(seed // 3, 100), seed, 1 + seed // 3 % 2)) for seed in range(60)]
+    found = find_near_duplicates(documents(spark, rows), chunk=ChunkSize(texts=1))
+    assert plain(found) == ordered(brute_force.near_duplicates(rows, 80))
+
+
 def test_null_ids_stay_and_repeated_ids_share_a_verdict(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (2, "c d"), (3, "c d"), (None, "a b"), (None, None), (4, "e")]
     docs = documents(spark, rows)
