@@ -11,6 +11,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,10 +62,11 @@ class QualityModel:
         bags = [bag for batch in slices(sample.to_batches()) for bag in self._bags(batch["text"])]
         random = np.random.default_rng(settings.seed)
         epochs = min(settings.max_epochs, -(-settings.updates // max(len(bags), 1)))
-        steps = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
+        in_order = pc.sort_indices(sample, [("text", "ascending"), ("label", "ascending")]).to_numpy().copy()
+        steps = np.concatenate([random.permutation(in_order) for _ in range(epochs)])
         for step, example in enumerate(steps):
-            (rows, shares), rate = bags[example], settings.learning_rate * (1 - step / len(steps))
-            vectors = self.vectors.take(rows, axis=0)
+            (rows, counts), rate = bags[example], settings.learning_rate * (1 - step / len(steps))
+            vectors, shares = self.vectors.take(rows, axis=0), counts.astype(np.float32) / float(counts.sum())
             average = shares @ vectors
             logits = average @ self.output
             error = _softmax_of_two(logits[1] - logits[0]) - labels[example]
@@ -89,12 +91,12 @@ class QualityModel:
         ]
 
     def _bags(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Each text's distinct table rows, and their shares of its average."""
+        """Each text's distinct table rows, and how often it uses them."""
         uses = np.concatenate([arrays.owners(offsets) << 32 | rows for rows, offsets in self._tokens(texts)])
         uses, counts = np.unique(uses, return_counts=True)
         cuts = np.searchsorted(uses, np.arange(1, len(texts)) << 32)
-        rows, counts = np.split(uses.astype(np.int32), cuts), np.split(counts, cuts)
-        return [(own, (count / count.sum()).astype(np.float32)) for own, count in zip(rows, counts)]
+        counts = counts.astype(np.min_scalar_type(counts.max()))
+        return list(zip(np.split(uses.astype(np.int32), cuts), np.split(counts, cuts)))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
@@ -102,8 +104,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings =
 
     The model depends on the rows alone, not on their order. Without labelled rows it scores everything 0.5.
     """
-    sample = labelled_sample(docs, labels, settings.sample).toArrow()
-    return QualityModel(settings).fit(sample.sort_by([("text", "ascending"), ("label", "ascending")]))
+    return QualityModel(settings).fit(labelled_sample(docs, labels, settings.sample).toArrow())
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
