@@ -14,7 +14,8 @@ from deskpulse.llm.minhash import drop_near_duplicates
 from deskpulse.llm.mixing import mixed_documents
 from deskpulse.llm.quality import drop_low_quality
 from deskpulse.llm.queries import MIN_QUALITY, TRAINING_MIX, load_tokenizer, quality_model, read_table
-from deskpulse.storage.scratch import materialize
+from deskpulse.storage.outputs import OutputFolder
+from deskpulse.storage.scratch import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +53,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last one's table.
+
+    Each stage's result is written under its name, to ``output_dir`` or else to the shared folder, and
+    read from there by the next. Its working tables are removed by then.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), OutputFolder.at(spark, output_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name}")
+        with scratch_scope(spark):
+            docs = output.write_table(name, stage(spark, docs, sf_dir))
     return docs
