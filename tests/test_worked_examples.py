@@ -42,7 +42,8 @@ def review(case_id, **findings):
 
 
 def test_backlog_bands_start_at_10_and_18_percent(expect):
-    rows = backlog(3, 11, 1) + backlog(4, 10, 1) + backlog(5, 17, 3) + backlog(6, 50, 9) + backlog(6, 1, 0, channel="fax")
+    rows = backlog(3, 11, 1) + backlog(4, 10, 1) + backlog(5, 17, 3) + backlog(6, 50, 9)
+    rows += backlog(6, 1, 0, channel="fax")
     expected = [
         (3, "realtime", 9.09, "green"),
         (4, "realtime", 10.0, "yellow"),
