@@ -7,13 +7,15 @@
 4. In a tile each text merges its short lists and skips the long ones, which it only probes for the
    candidates found. Pairs with enough collisions are confirmed on their full shingle sets, unless they
    are connected already. A tile returns one link per text, never its pairs.
-5. In a split cell all chunks first meet the same hub chunk. Only the texts that this leaves outside the
-   hub's main component go on to meet all the others. A large group of near copies thus takes linear work,
-   and no pair is passed over unless its texts are connected.
+5. In a split cell all chunks first meet the same hub chunk, which connects a large group of near copies
+   in linear work. Where that leaves several components, the cell's texts are regrouped by their rarest
+   shingles, and only those outside the largest component meet all the others of their new cells.
+
+No pair is passed over unless its texts are connected, or cannot be similar enough.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -40,8 +42,6 @@ from deskpulse.llm.tables import (
 from deskpulse.llm.texts import Texts, Words, lists, map_texts
 from deskpulse.storage.scratch import materialize
 
-_MEMBERS = "cell long, node long, doc_id long, load double"
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -102,8 +102,8 @@ def find_near_duplicates(
         distinct = store(distinct, "distinct-texts")
         originals = per_salt(distinct.select("digest", "salts", F.col("doc_id").alias("root")))
         copies = sketches.join(originals, ["digest", "salt"]).select("doc_id", "root")
-        links = _links(_cells(distinct, similarity), texts, similarity, store)
-        components = connected_components(links.union(copies), store)
+        candidates = store(_candidates(distinct, texts, similarity), "candidates")
+        components = _Join(candidates, similarity, store).components(copies)
         component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), "doc_id")
         found = sketches.join(components, F.col("doc_id") == F.col("node"), "left").select(
             "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
@@ -118,82 +118,111 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.restore(docs.rows.join(dropped, docs.doc_id == F.col("doc_id"), "left_anti"))
 
 
-def _cells(distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """The cells of each text that could have a partner.
+def _prefix_cells(postings: DataFrame) -> DataFrame:
+    """The ``cells`` of each ``node`` that is posted in enough lists to share the ``needed`` number with another.
 
     Lists are ordered by length, and those of one text come first. A text in ``n`` longer lists therefore
-    has ``n - min_collisions + 1`` of them in its prefix.
+    has ``n - needed + 1`` of them in its prefix.
     """
-    postings = distinct.select("node", F.posexplode("signature").alias("coordinate", "value"))
-    postings = postings.select("node", F.xxhash64("coordinate", "value").alias("list"))
     length, leader = F.count("*").alias("length"), F.min("node").alias("cell")
     shared = with_group_totals(postings, ["list"], "node", length, leader, having=F.col("length") > 1)
     by_length = F.sort_array(F.collect_list(F.struct("length", "list", "cell"))).alias("lists")
-    spare = F.size("lists") - similarity.min_collisions
+    spare = F.size("lists") - F.col("needed")
     prefix = F.array_distinct(F.slice("lists.cell", 1, spare + 1)).alias("cells")
-    cells = shared.groupBy("node").agg(by_length).where(spare >= 0).select("node", prefix)
-    return cells.join(distinct, "node").select("node", "doc_id", "digest", "load", "cells")
-
-
-def _links(candidates: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Pairs of ids that connect all linked texts among the members of each cell."""
-    candidates = candidates.join(texts, ["doc_id", "digest"])
-    is_first = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("doc_id")) == 1
-    candidates = store(candidates.withColumn("is_first", is_first).where("is_first"), "candidates")
-
-    def joined(members: DataFrame) -> DataFrame:
-        tiles = members.join(candidates.select("node", "text"), "node").groupBy("cell", "low", "high")
-        schema = f"{_MEMBERS}, root long, is_hub boolean, attached boolean"
-        return store(tiles.applyInArrow(lambda tile: _join_tile(tile, similarity), schema), "links")
-
-    members = candidates.select("node", "doc_id", "load", F.explode("cells").alias("cell"))
-    bundles = math.ceil(members.agg(F.sum("load")).first()[0] or 1)
-    first = joined(_first_tiles(members, bundles))
-    rest = first.where("cell IS NOT NULL AND NOT is_hub")
-    if rest.where("NOT attached").isEmpty():
-        return first.select("doc_id", "root")
-    second = joined(into_tiles(rest, "node", ~F.col("attached"), F.col("load")))
-    return first.union(second).select("doc_id", "root")
-
-
-def _first_tiles(members: DataFrame, bundles: int) -> DataFrame:
-    """Small cells share a tile, which has no ``cell``. Each chunk of a large cell gets a tile with its chunk 0."""
-    chunks = F.ceil(F.sum(F.col("load").cast("decimal(20,9)"))).cast("long").alias("chunks")
-    is_split, chunk = F.col("chunks") > 1, bucket_of(F.col("chunks"), "node", "cell")
-    tiles = (
-        F.when(~is_split, F.array(bucket_of(bundles, "cell")))
-        .when(chunk == 0, F.sequence(F.lit(1), F.col("chunks") - 1))
-        .otherwise(F.array(chunk))
-    )
-    return (
-        with_group_totals(members, ["cell"], "node", chunks)
-        .select(
-            "node",
-            "doc_id",
-            "load",
-            F.when(is_split, F.col("cell")).alias("cell"),
-            F.lit(0).alias("low"),
-            F.explode(tiles).alias("high"),
-            (is_split & (chunk == 0)).alias("is_hub"),
-            F.lit(False).alias("attached"),
-        )
-        .distinct()
+    return shared.groupBy("node", "needed").agg(by_length).where(spare >= 0).select("node", prefix)
+
+
+def _candidates(distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct texts whose signatures allow a partner, with their ``text`` and ``cells``."""
+    postings = distinct.select("node", F.posexplode("signature").alias("coordinate", "value")).select(
+        "node", F.xxhash64("coordinate", "value").alias("list"), F.lit(similarity.min_collisions).alias("needed")
     )
+    found = _prefix_cells(postings).join(distinct.select("node", "doc_id", "digest", "load"), "node")
+    place = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("doc_id"))
+    return found.join(texts, ["doc_id", "digest"]).withColumn("place", place).where("place = 1").drop("place", "digest")
+
+
+@dataclass(frozen=True)
+class _Join:
+    """The comparisons. A member is a ``node`` in a ``cell``, with its ``load`` and a connected id, its ``root``."""
+
+    candidates: DataFrame
+    similarity: Similarity
+    store: Store
+
+    def components(self, known_links: DataFrame) -> DataFrame:
+        members = self.candidates.select("node", F.explode("cells").alias("cell"), "load", F.expr("doc_id AS root"))
+        members = self._undecided(members)
+        components = connected_components(self._links(members, _hub_tiles).union(known_links), self.store)
+        if (split := members.where("chunks > 1")).isEmpty():
+            return components
+
+        split = split.join(components.withColumnRenamed("node", "root"), "root", "left")
+        split = self._undecided(split.withColumn("root", F.coalesce("component_id", "root")))
+        if split.isEmpty():
+            return components
+        links = self._links(self._undecided(self._regrouped(split)), _outsider_tiles)
+        return connected_components(links.union(components), self.store)
+
+    def _undecided(self, members: DataFrame) -> DataFrame:
+        """The members of the cells that hold several components, with the ``chunks`` that their cell fills."""
+        chunks = F.ceil(F.sum(F.col("load").cast("decimal(20,9)"))).cast("long").alias("chunks")
+        is_mixed = (F.min("root") < F.max("root")).alias("is_mixed")
+        members = members.select("node", "cell", "load", "root")
+        members = with_group_totals(members, ["cell"], "node", chunks, is_mixed, having=F.col("is_mixed"))
+        return self.store(members, "members")
+
+    def _regrouped(self, members: DataFrame) -> DataFrame:
+        """The members in the cells of their rarest shingles, which keeps texts with different edits apart."""
+        similarity = self.similarity
+        nodes = members.select("node", "load", "root").distinct()
+        texts = self.candidates.join(nodes, "node", "semi").select("node", "text")
+        sets = map_texts(texts, lambda column: [_Shingles(column, similarity).hashed_sets()], "shingles array<long>")
+        needed = F.expr(f"INT((size(shingles) * {similarity.percent}L + 99) div 100) AS needed")
+        cells = _prefix_cells(self.store(sets, "shingles").select("node", F.explode("shingles").alias("list"), needed))
+        return nodes.join(cells, "node").withColumn("cell", F.explode("cells"))
+
+    def _links(self, members: DataFrame, split: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The links within tiles. Small cells are bundled into shared ones, and ``split`` makes those of the others."""
+        similarity, tile = self.similarity, ("cell", "low", "high")
+        bundle = bucket_of(math.ceil(members.agg(F.sum("load")).first()[0] or 1), "cell")
+        bundled = members.where("chunks = 1").select("node", "root", F.lit(None), bundle, bundle).distinct()
+        tiles = split(members.where("chunks > 1")).select("node", "root", *tile).union(bundled)
+        tiles = tiles.join(self.candidates.select("node", "text"), "node").groupBy(*tile)
+        return tiles.applyInArrow(lambda rows: _join_tile(rows, similarity), "root long, new_root long")
+
+
+def _hub_tiles(members: DataFrame) -> DataFrame:
+    """A tile for each chunk of a cell together with its chunk 0."""
+    chunk = bucket_of(F.col("chunks"), "node", "cell")
+    tiles = F.when(chunk == 0, F.sequence(F.lit(1), F.col("chunks") - 1)).otherwise(F.array(chunk))
+    return members.select("*", F.lit(0).alias("low"), F.explode(tiles).alias("high"))
+
+
+def _outsider_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which the members outside a cell's largest component meet all its other members."""
+    members = with_group_totals(members, ["cell", "root"], "node", F.count("*").alias("size"))
+    members = with_group_totals(members, ["cell"], "node", F.max(F.struct("size", "root")).alias("largest"))
+    return into_tiles(members, "node", F.col("root") != F.col("largest.root"), F.col("load"))
 
 
 class _Shingles:
     """Where the shingles of some texts lie. Texts shorter than a shingle are padded with empty words."""
 
-    def __init__(self, column: pa.Array | pa.ChunkedArray, size: int):
-        self._words, self._size = Words(Texts.of(column).lower_ascii()), size
+    def __init__(self, column: pa.Array | pa.ChunkedArray, similarity: Similarity):
+        self._size = size = similarity.shingle_words
+        self._words = Words(Texts.of(column).lower_ascii())
         words = np.diff(self._words.offsets)
         counts = np.maximum(words - size + 1, words > 0)
         padded = arrays.offsets_of(counts + size - 1)
         self._length, self._word_places = padded[-1], arrays.ranges(padded[:-1], words)
         self._starts, self.offsets = arrays.ranges(padded[:-1], counts), arrays.offsets_of(counts)
 
-    def hashes(self) -> np.ndarray:
-        return arrays.scramble(arrays.gram_hashes(self._padded(self._words.symbols()), self._size)[self._starts])
+    def hashed_sets(self) -> pa.ListArray:
+        """Each text's distinct shingles, as hashes that are the same in every task."""
+        hashes = arrays.gram_hashes(self._padded(self._words.symbols()), self._size)[self._starts]
+        sets = [pd.unique(own) for own in np.split(arrays.scramble(hashes).view(np.int64), self.offsets[1:-1])]
+        return lists(np.concatenate(sets), arrays.offsets_of([len(own) for own in sets]))
 
     def exact_sets(self) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingles, as numbers that are equal exactly where the words are, and offsets."""
@@ -211,21 +240,19 @@ class _Shingles:
         return padded
 
 
-def _signatures(hashes: np.ndarray, offsets: np.ndarray, coordinates: int) -> np.ndarray:
+def _signatures(sets: pa.ListArray, coordinates: int) -> np.ndarray:
     """Per text and coordinate, the least of its shingle hashes once they are permuted by an odd multiplier."""
-    filled = np.flatnonzero(np.diff(offsets))
-    signatures = np.zeros((len(offsets) - 1, coordinates), np.uint64)
+    hashes, offsets = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy()
+    filled, signatures = np.flatnonzero(np.diff(offsets)), np.zeros((len(sets), coordinates), np.uint64)
     for coordinate, multiplier in enumerate(arrays.scramble(np.arange(1, coordinates + 1)) | 1):
         signatures[filled, coordinate] = np.minimum.reduceat(hashes * multiplier, offsets[filled])
     return signatures.view(np.int64)
 
 
-def _sketch(column: pa.Array, similarity: Similarity) -> tuple[np.ndarray, pa.Array]:
-    shingles = _Shingles(column, similarity.shingle_words)
-    hashes = shingles.hashes()
-    signatures = _signatures(hashes, shingles.offsets, similarity.coordinates)
-    sizes = [len(arrays.run_offsets(np.sort(own))) - 1 for own in np.split(hashes, shingles.offsets[1:-1])]
-    return np.array(sizes, np.int64), lists(signatures.ravel(), np.arange(len(column) + 1) * similarity.coordinates)
+def _sketch(column: pa.Array, similarity: Similarity) -> tuple[pa.Array, pa.Array]:
+    sets = _Shingles(column, similarity).hashed_sets()
+    signatures = _signatures(sets, similarity.coordinates).ravel()
+    return sets.value_lengths().cast(pa.int64()), lists(signatures, np.arange(len(sets) + 1) * similarity.coordinates)
 
 
 def colliding_texts(signatures: np.ndarray, min_collisions: int, roots: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -272,17 +299,11 @@ class _Sets:
 
 
 def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Each member with the smallest id it reaches in the tile, and whether it reaches the hub's main component.
-
-    Members that come in ``attached`` are known to be connected.
-    """
-    tile = tile.sort_by([("is_hub", "descending"), ("node", "ascending")])
-    shingles = _Shingles(tile["text"], similarity.shingle_words)
-    signatures = _signatures(shingles.hashes(), shingles.offsets, similarity.coordinates)
-    sets = _Sets(*shingles.exact_sets(), similarity.percent)
-    attached, hubs = tile["attached"].to_numpy(), tile["is_hub"].to_numpy().sum()
-    roots = np.where(attached, attached.argmax(), np.arange(len(tile)))
-    hub_roots = roots[:hubs].copy()
+    """Each ``root`` of a tile that its links connect to a smaller one, with the smallest."""
+    tile = tile.sort_by([("root", "ascending"), ("node", "ascending")])
+    shingles = _Shingles(tile["text"], similarity)
+    signatures = _signatures(shingles.hashed_sets(), similarity.coordinates)
+    sets, roots = _Sets(*shingles.exact_sets(), similarity.percent), tile["root"].to_numpy().copy()
     for text, candidates in colliding_texts(signatures, similarity.min_collisions, roots):
         tried = 1
         while len(candidates := candidates[roots[candidates] != roots[text]]):
@@ -290,11 +311,4 @@ def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
                 united = np.append(roots[partners], roots[text])
                 roots[np.isin(roots, united, kind="sort")] = united.min()
             candidates, tried = candidates[tried:], 16 * tried
-        if text < hubs:
-            hub_roots = roots[:hubs].copy()
-    # The hub's own links come first and are the same in every tile, so all tiles pick the same text.
-    main = roots[np.bincount(hub_roots).argmax()] if hubs else -1
-    smallest = tile["doc_id"].to_numpy().copy()
-    np.minimum.at(smallest, roots, tile["doc_id"].to_numpy())
-    found = {"root": smallest[roots], "is_hub": tile["is_hub"], "attached": roots == main}
-    return pa.table({name: tile[name] for name in ("cell", "node", "doc_id", "load")} | found)
+    return pa.table({"root": tile["root"], "new_root": roots}).filter(roots < tile["root"].to_numpy())
