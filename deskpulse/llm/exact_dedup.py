@@ -8,7 +8,7 @@ carries no text.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.llm.tables import Shielded, document_texts, per_salt, salted, salts_seen
@@ -43,14 +43,13 @@ def find_exact_copies(docs: DataFrame, merge_salts: int = 16, digest: Digest = s
 def drop_exact_copies(docs: DataFrame, merge_salts: int = 16) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns: exactly one per text.
 
-    Among rows that tie in id and text, the first in the order of their other values stays.
+    Among rows that tie in id and text, a hash of their other values decides.
     """
     winners = materialize(_combine(_digested(docs, sha256), merge_salts).select("keep_id", "digest"), "copy-winners")
     docs = Shielded(docs)
     rows = docs.rows.withColumn("key", F.struct(docs.doc_id.alias("keep_id"), sha256(docs.text).alias("digest")))
     kept = rows.join(winners.select(F.struct("keep_id", "digest").alias("key")), "key", "left_semi")
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.struct(*docs.columns).cast("string")))
-    return docs.restore(kept.withColumn("place", place).where("place = 1"))
+    return docs.restore(docs.one_per(kept, "key"))
 
 
 def _digested(docs: DataFrame, digest: Digest) -> DataFrame:

@@ -79,15 +79,13 @@ def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as ``mix_sources`` takes it.
 
     Texts stay whole: the one document per source in which the target ends counts if half of it is taken.
-    Rows equal in id, source and text are all represented by the first in the order of their other values.
+    Rows equal in id, source and text are all represented by one of them.
     """
     times = F.sum(F.round(F.try_divide("taken", "size"))).cast("int").alias("times")
-    taken = mix_sources(docs, recipe).documents.groupBy(F.struct("doc_id", "fingerprint").alias("key")).agg(times)
+    taken = mix_sources(docs, recipe).documents.groupBy(F.concat_ws(":", "doc_id", "fingerprint").alias("key"))
     docs = Shielded(docs)
-    key = F.struct(docs.doc_id.alias("doc_id"), _fingerprint(docs).alias("fingerprint"))
-    rows = docs.rows.withColumn("key", key).join(taken.where("times > 0"), "key")
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.struct(*docs.columns).cast("string")))
-    rows = rows.withColumn("place", place).where("place = 1")
+    rows = docs.rows.withColumn("key", F.concat_ws(":", docs.doc_id, _fingerprint(docs)))
+    rows = docs.one_per(rows.join(taken.agg(times).where("times > 0"), "key"), "key")
     return docs.restore(rows.withColumn("turn", F.explode(F.sequence(F.lit(1), "times"))))
 
 

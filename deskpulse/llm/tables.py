@@ -43,6 +43,11 @@ class Shielded:
     def text(self) -> Column:
         return F.coalesce(self["text"].cast("string"), F.lit(""))
 
+    def one_per(self, rows: DataFrame, key: str) -> DataFrame:
+        """One of the rows with each key, chosen by a hash of the caller's columns."""
+        by_content = Window.partitionBy(key).orderBy(F.xxhash64(F.struct(*self.columns).cast("string")))
+        return rows.withColumn("place", F.row_number().over(by_content)).where("place = 1")
+
     def restore(self, rows: DataFrame) -> DataFrame:
         """Just the caller's columns, under their own names again."""
         return rows.select(self.columns).toDF(*self._names)
