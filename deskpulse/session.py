@@ -17,6 +17,9 @@ RECOMMENDED_SETTINGS = {
     # Enough for the roster and the threshold periods of an operation with some hundred thousand agents.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application runs one session, and generated code compiles faster without a class loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
