@@ -7,6 +7,7 @@ exactly one path of the result, whose labels are its encoding.
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -69,25 +70,39 @@ class TokenAutomaton:
                 arcs[pending] = self._shorter[arcs[pending]]
             at, ends = at[at + 1 < ends] + 1, ends[at + 1 < ends]
             states[at] = self._targets[arcs[at - 1]]
-        for first, end in zip(at, ends):
-            for byte in range(first, end):
-                while self._is_barred(byte, arcs[byte], states):
-                    arcs[byte] = self._shorter[arcs[byte]]
-                if byte + 1 < end:
-                    states[byte + 1] = self._targets[arcs[byte]]
-
-        on_path, starts, at = np.zeros(len(arcs), bool), words.offsets[:-1], words.offsets[1:] - 1
-        while len(at):
+        for first, end in zip(at.tolist(), ends.tolist()):
+            self._finish_alone(arcs.data, states.data, first, end)
+        on_path = self._path_ends(arcs, words.offsets)
+        return arcs[on_path], arrays.offsets_of(arrays.row_sums(on_path, words.offsets))
+
+    def _finish_alone(self, arcs: memoryview, states: memoryview, first: int, end: int) -> None:
+        """The same steps for the rest of one long word."""
+        lengths, shorter, targets = self._lengths.data, self._shorter.data, self._targets.data
+        has_arc = lru_cache(1 << 16)(self._has_arc)
+        for byte in range(first, end):
+            while not has_arc(states[byte + 1 - lengths[arcs[byte]]], arcs[byte]):
+                arcs[byte] = shorter[arcs[byte]]
+            if byte + 1 < end:
+                states[byte + 1] = targets[arcs[byte]]
+
+    def _path_ends(self, arcs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """A mask of the bytes at which a token of their word's whole path ends."""
+        on_path, lengths, starts, at = np.zeros(len(arcs), bool), self._lengths[arcs], offsets[:-1], offsets[1:] - 1
+        while len(at) > _FEW_WORDS:
             on_path[at] = True
-            at = at - self._lengths[arcs[at]]
+            at = at - lengths[at]
             at, starts = at[at >= starts], starts[at >= starts]
-        return arcs[on_path], arrays.offsets_of(arrays.row_sums(on_path, words.offsets))
+        for start, byte in zip(starts, at):
+            while byte >= start:
+                on_path[byte] = True
+                byte -= lengths[byte]
+        return on_path
 
-    def _has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    def _has_arc(self, states: np.ndarray | int, tokens: np.ndarray | int) -> np.ndarray:
         page = self._rows[states, tokens >> _PAGE_BITS]
         return self._pages[page * (_PAGE // 8) + ((tokens & _PAGE - 1) >> 3)] >> (tokens & 7) & 1
 
-    def _is_barred(self, last_bytes: np.ndarray | int, tokens: np.ndarray, states: np.ndarray) -> np.ndarray:
+    def _is_barred(self, last_bytes: np.ndarray, tokens: np.ndarray, states: np.ndarray) -> np.ndarray:
         return self._has_arc(states[last_bytes + 1 - self._lengths[tokens]], tokens) == 0
 
     def _index_labels(self, numbers: dict[bytes, int]) -> None:
