@@ -28,6 +28,7 @@ class QualitySettings:
 
     sample: SampleBound = SampleBound(rows=5_000, text_bytes=20 << 20)
     ngram_sizes: tuple[int, ...] = (3, 4)
+    repeat_weight: int = 4
     bucket_bits: int = 18
     dimensions: int = 8
     updates: int = 15_000
@@ -40,7 +41,8 @@ class QualityModel:
     """Vectors for the hash buckets and two reserved tokens, and the weights of the softmax layer.
 
     One reserved token ends every text, which lets the average tell short texts from long ones. The other
-    stands for any word bigram that is one word twice, which lets it tell stuttering from prose.
+    stands for any word bigram that is one word twice, which lets it tell stuttering from prose. It
+    counts ``repeat_weight`` times, as each word brings a dozen n-grams.
     """
 
     def __init__(self, settings: QualitySettings = QualitySettings()):
@@ -83,7 +85,7 @@ class QualityModel:
         hashed = [words, *characters.ngrams(self.settings.ngram_sizes)]
         is_repeat = np.append(np.diff(words.hashes, prepend=np.uint64(0)) == 0, False)
         is_repeat[words.offsets] = False
-        repeats = np.flatnonzero(is_repeat)
+        repeats = np.flatnonzero(is_repeat).repeat(self.settings.repeat_weight)
         return [
             *(Features((hashes >> 64 - bits).view(np.int64), offsets) for hashes, offsets in hashed),
             Features(np.full(len(texts), 1 << bits), np.arange(len(texts) + 1)),
