@@ -103,10 +103,11 @@ class BatchedTable:
 
     def expired_folders(self) -> list[str]:
         """The folders that neither a reader nor a replay of the last batch needs, for a retention policy to clear."""
-        states = (self._pieces(None), self._pieces(self.next_batch() - 1))
+        last = self.next_batch() - 1
+        states = (self._pieces(None), self._pieces(last))
         live = {(folder, name) for pieces in states for name, folders in pieces.items() for folder in folders}
-        written = files.find(self.spark, self.path, "*/part=*")
-        return [path for path in written if tuple(path.split("/")[-2:]) not in live]
+        written = {tuple(path.split("/")[-2:]): path for path in files.find(self.spark, self.path, "*/part=*")}
+        return [path for piece, path in written.items() if piece not in live and _numbers(piece[0])[0] < last]
 
     def _read(self, pieces: Pieces) -> DataFrame:
         return self._scan(pieces, self.schema)
