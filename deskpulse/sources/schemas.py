@@ -99,6 +99,8 @@ TABLE_SCHEMAS = {
     "open_tickets": "snapshot_date DATE, site_code STRING, case_id STRING",
     "qa_reviews": """review_id BIGINT, case_id STRING, reviewed_on DATE, issue_type STRING, priority STRING,
         sla_breached INT, remark STRING""",
+    "agent_schedule": """schedule_id BIGINT, work_date DATE, agent_id STRING, site_code STRING, queue STRING,
+        start_minute INT, scheduled_minutes INT""",
 }
 
 # The tables that hold exports. They may lack their layout's optional columns; other tables need all of theirs.

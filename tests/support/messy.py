@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 from deskpulse.policy import AS_OF
 from deskpulse.sources.schemas import CASE_FILE, ROSTER_FILE
-from tests.support.tables import agent, case, csv_text, delivery, inbox_file, threshold
+from tests.support.tables import agent, case, csv_text, delivery, inbox_file, shift, threshold
 
 BLANKS = (None, "")
 ODD_SITES = (*BLANKS, " S1", "s1", 'S,"4"', "S\r\n5", "#6\\", "～", "\U0001f3e2")
@@ -119,6 +119,15 @@ class _Dice(random.Random):
             tenure_months=self.mostly(("5", "6", "17", "18", "40"), ODD_NUMBERS, 0.2),
         )
 
+    def shift(self) -> dict:
+        return shift(
+            self.mostly(_AGENTS, (*BLANKS, "A999", "gone")),
+            self.mostly((0, 20, 425, 480, 1320, 1439), (None, -1, 1440, 2**31 - 1)),
+            self.mostly((1, 20, 455, 480, 1440), (None, 0, -5, 1441, 2**31 - 1)),
+            work_date=self.mostly([self.day()], [AS_OF.date()], 0.15),
+            site_code=self.site(),
+        )
+
     def header(self, columns: tuple[str, ...]) -> list | None:
         odd = (None, [], [*columns, "extra", "extra", "", None], columns[:-1], columns[1:], [columns[0].upper()])
         return self.mostly((list(columns), list(reversed(columns))), odd)
@@ -199,4 +208,5 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
             for _ in range(400)
         ],
         "qa_reviews": reviews + dice.choices(reviews, k=40),
+        "agent_schedule": numbered("schedule_id", [dice.shift() for _ in range(300)]),
     }

@@ -65,6 +65,16 @@ def agent(agent_id: str | None = "A1", **values) -> dict:
     return {"agent_id": agent_id, "team": "care", "shift": "early", "manager": "M1", "tenure_months": "12"} | values
 
 
+def shift(agent_id: str | None, start_minute: int | None = 480, scheduled_minutes: int | None = 480, **values) -> dict:
+    return {
+        "work_date": AS_OF.date(),
+        "agent_id": agent_id,
+        "site_code": "S1",
+        "start_minute": start_minute,
+        "scheduled_minutes": scheduled_minutes,
+    } | values
+
+
 def delivery(run_at: datetime = AS_OF, **values) -> dict:
     return {
         "feed": "north",
