@@ -9,10 +9,13 @@ from pyspark.errors import StreamingQueryException
 from deskpulse.catalog import reports
 from deskpulse.errors import SchemaDriftError
 from deskpulse.plans.kpis.sla import kpi_sla_breach
+from deskpulse.plans.quality.gate import UNSOUND_DELIVERIES, kpi_schema_gate
+from deskpulse.sources.schemas import CASE_FILE
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming.kpis import SiteDayStream
+from tests.support.compare import assert_same_rows
 from tests.support.faults import session_settings
-from tests.support.tables import case, write_rows
+from tests.support.tables import case, cases_on, delivery, march, write_rows
 
 LOST_COLUMNS = {
     "cases_raw": "sla_breached",
@@ -25,6 +28,7 @@ LOST_COLUMNS = {
     "control_totals": "created_cases",
     "open_tickets": "case_id",
     "qa_reviews": "sla_breached",
+    "agent_schedule": "work_date",
 }
 
 
@@ -73,3 +77,25 @@ def test_one_drifted_file_among_sound_ones_stops_batch_and_stream(spark, tmp_pat
     with pytest.raises(StreamingQueryException, match="Schema drift in cases_raw.*sla_breached"):
         SiteDayStream(output).catch_up(running)
     assert SiteDayStream(output).result().isEmpty()
+
+
+def test_a_status_is_withheld_until_every_case_has_come_in_a_sound_delivery(spark, warehouse, output):
+    diluted = cases_on(3, 25, breached=2) + cases_on(3, 1, delivery_id=2)
+    sent_again = [case(created_at="2025-03-04", delivery_id=2), case(created_at="2025-03-04", sla_breached="1")]
+    renamed = [name.replace("sla_breached", "SLA_Breached") for name in CASE_FILE.columns]
+    tables = warehouse(
+        cases_raw=[*diluted, *sent_again, *cases_on(5, 1, delivery_id=9)],
+        deliveries=[delivery(), delivery(cases_header=renamed)],
+    )
+    assert_same_rows(
+        kpi_schema_gate(spark, tables.root, output.root),
+        [
+            (march(3), "S1", 25, 1, 8.0, "withheld", "green", True),
+            (march(4), "S1", 1, 0, 100.0, "red", "green", True),
+            (march(5), "S1", 0, 1, None, "withheld", "green", False),
+        ],
+    )
+    assert_same_rows(
+        output.read_table(UNSOUND_DELIVERIES).select("delivery_id", "missing_columns"),
+        [(2, ["sla_breached"]), (9, sorted(CASE_FILE.required))],
+    )
