@@ -1,37 +1,70 @@
 """The cleaned model and the five KPIs as SQL views, for analysts who write their own queries."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
 from deskpulse.model.cases import clean
-from deskpulse.model.thresholds import THRESHOLD_KEY, threshold_periods
-from deskpulse.plans.kpis.enrichment import enrich
+from deskpulse.plans.kpis.enrichment import stored_dimensions
+from deskpulse.policy import AS_OF
 from deskpulse.sources.warehouse import Warehouse
+from deskpulse.storage.scratch import materialize
 
-# Each KPI as a Spark SQL query on ``case_enriched``, to read, run or adapt.
+# Reports as Spark SQL queries on the views, to read, run or adapt. Each file has the name of its report.
 KPI_SQL_FOLDER = Path(__file__).with_name("spark_sql")
 
+KPI_NAMES = (
+    "kpi_sla_breach",
+    "kpi_first_response_trend",
+    "kpi_backlog_risk",
+    "kpi_productivity_rank",
+    "kpi_complexity_mix",
+)
+
+
+def packaged_sql(name: str) -> str:
+    """The Spark SQL of a report in ``KPI_SQL_FOLDER``."""
+    return (KPI_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
 
-def register_model_views(warehouse: Warehouse, as_of: datetime) -> None:
-    """Register the cleaned cases as ``fact_cases_raw``, their dimensions, their join ``case_enriched`` and the KPIs.
+
+def model_views(warehouse: Warehouse, as_of: datetime) -> dict[str, DataFrame]:
+    """The cleaned cases as ``fact_cases_raw``, their dimensions, their join ``case_enriched`` and the KPIs.
 
     Agents are unique by id and threshold ranges don't overlap, so plain joins never multiply a case.
+    The join is stored, so that a query on several KPIs doesn't repeat it for each.
     """
-    roster, thresholds = warehouse.roster(), warehouse.table("sla_thresholds")
-    cleaned = clean(warehouse.table("cases_raw"), roster, as_of)
+    spark = warehouse.spark
+    raw, raw_roster, thresholds = map(warehouse.table, ("cases_raw", "agents_raw", "sla_thresholds"))
+    roster, periods = stored_dimensions(raw_roster, thresholds)
+    ranges = periods.withColumnsRenamed({"first_day": "effective_start_dt", "last_day": "effective_end_dt"})
     views = {
-        "fact_cases_raw": cleaned,
+        "fact_cases_raw": clean(raw, roster, as_of),
         "dim_agents": roster.drop("row_id"),
-        "dim_site_sla_thresholds": threshold_periods(thresholds).selectExpr(
-            *THRESHOLD_KEY,
-            "first_day AS effective_start_dt",
-            "last_day AS effective_end_dt",
-            "warn_threshold_pct",
-            "bad_threshold_pct",
-        ),
-        "case_enriched": enrich(cleaned, roster, thresholds),
+        "dim_site_sla_thresholds": ranges,
     }
-    for name, rows in views.items():
+    views["case_enriched"] = materialize(_select(spark, packaged_sql("enrich_cases"), views), "case_enriched")
+    return views | {name: _select(spark, packaged_sql(name), views) for name in KPI_NAMES}
+
+
+def register_model_views(warehouse: Warehouse, as_of: datetime) -> None:
+    """Make the ``model_views`` temporary views of the session."""
+    for name, rows in model_views(warehouse, as_of).items():
         rows.createOrReplaceTempView(name)
-    for path in sorted(KPI_SQL_FOLDER.glob("*.sql")):
-        warehouse.spark.sql(path.read_text(encoding="utf-8")).createOrReplaceTempView(path.stem)
+
+
+def query_model(warehouse: Warehouse, query: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Answer one SQL query on the ``model_views``, leaving the session's own views as they are."""
+    return _select(warehouse.spark, query, model_views(warehouse, as_of))
+
+
+def _select(spark: SparkSession, query: str, views: Mapping[str, DataFrame]) -> DataFrame:
+    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in views)
+    literal = query.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {names} (\n{literal}\n)", **views)
+
+
+def sql_kpi_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each site's weekly count of red and alert days and its leading agent, written in SQL on the five KPIs."""
+    return query_model(Warehouse(spark, data_dir), packaged_sql("sql_kpi_scorecard"), as_of)

@@ -8,11 +8,11 @@ import pytest
 from deskpulse.catalog import definition, reports
 from deskpulse.cli import EXIT_NOT_READY, main
 from deskpulse.plans.kpis.enrichment import enrich_cases
-from deskpulse.plans.kpis.views import KPI_SQL_FOLDER, register_model_views
+from deskpulse.plans.kpis.views import KPI_NAMES, KPI_SQL_FOLDER, query_model, register_model_views
 from deskpulse.policy import AS_OF
 from deskpulse.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, assert_same_table, collected, evaluate
-from tests.support.tables import case, cases_on, delivery
+from tests.support.tables import case, cases_on, delivery, march, threshold
 
 
 def test_every_report_is_listed_with_its_purpose(capsys):
@@ -75,7 +75,15 @@ def test_plain_joins_on_the_sql_views_multiply_no_case(spark, messy_dir, tmp_pat
 
 def test_the_five_kpis_in_spark_sql_equal_their_reports(spark, messy_dir):
     register_model_views(Warehouse(spark, messy_dir), AS_OF)
-    names = [path.stem for path in KPI_SQL_FOLDER.glob("*.sql")]
-    assert len(names) == 5
-    for name in names:
-        assert_same_table(collected(spark.table(name)), evaluate(definition(reports()[name]), messy_dir))
+    statements = {path.stem: path.read_text(encoding="utf-8") for path in KPI_SQL_FOLDER.glob("*.sql")}
+    assert len(KPI_NAMES) == 5 and statements.keys() == {*KPI_NAMES, "enrich_cases", "sql_kpi_scorecard"}
+    for name, statement in statements.items():
+        rows = spark.table(name) if name in KPI_NAMES else spark.sql(statement)
+        assert_same_table(collected(rows), evaluate(definition(reports()[name]), messy_dir))
+
+
+def test_in_sql_too_a_blank_limit_stands_for_the_default_beside_a_stricter_one(warehouse):
+    overlapping = [threshold(march(1), None, 2.0, 5.0), threshold(march(4), None, None, None)]
+    tables = warehouse(cases_raw=cases_on(3, 10, breached=1) + cases_on(4, 10, breached=1), sla_thresholds=overlapping)
+    query = "SELECT '{' || sla_status || '}' FROM kpi_sla_breach ORDER BY report_date DESC;"
+    assert [band for (band,) in query_model(tables, query).collect()] == ["{yellow}", "{red}"]
