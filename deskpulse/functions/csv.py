@@ -1,4 +1,4 @@
-"""Cutting CSV text into records and fields."""
+"""Cutting CSV text into records and fields, and joining fields again."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +34,17 @@ def csv_fields(record: str) -> Column:
     )
 
 
+def csv_record(fields: str) -> Column:
+    """An array of texts as one CSV record. Nulls are empty fields, and only those that need it are quoted."""
+
+    def written(field: Column) -> Column:
+        quote = F.lit('"')
+        quoted = F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
+        return F.when(field.rlike(r'[,"\r\n]'), quoted).otherwise(field)
+
+    return F.array_join(F.transform(fields, written), ",", "")
+
+
 def leaves_quote_open(content: str) -> Column:
     """Whether CSV text ends inside a quoted value."""
     return F.expr(rf"""contains({content}, '"') AND {content} RLIKE r'^(?:{_FIELD}[,\r\n])*+"{_QUOTED_TEXT}\z'""")

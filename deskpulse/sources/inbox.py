@@ -69,11 +69,11 @@ def refused_files(inbox: DataFrame, layout: FileLayout) -> DataFrame:
     return checked_files(inbox, layout).where("NOT accepted").drop("content", "header", "first_record").distinct()
 
 
-def accepted_records(inbox: DataFrame, layout: FileLayout) -> DataFrame:
+def accepted_records(inbox: DataFrame, layout: FileLayout, with_fields: bool = False) -> DataFrame:
     """One row per data record of the accepted files: ``RECORD_ORDER`` and the layout's columns.
 
     A column is found by its last mention in the file's header. Values stay untrimmed text, and
-    empty or absent ones are null.
+    empty or absent ones are null. ``with_fields`` adds all of a record's ``fields``, as delivered.
     """
     places = {
         f"{column}_place": F.expr(
@@ -94,5 +94,6 @@ def accepted_records(inbox: DataFrame, layout: FileLayout) -> DataFrame:
             "file_id",
             "CAST(first_record + record_no AS BIGINT) AS record_no",
             *[f"nullif(get(fields, {column}_place), '') AS {column}" for column in layout.columns],
+            *(["fields"] if with_fields else []),
         )
     )

@@ -67,6 +67,12 @@ class OutputFolder:
         writer.mode("overwrite").options(**CSV_OPTIONS).csv(self.path(name))
         return self.path(name)
 
+    def write_texts(self, name: str, lines: DataFrame, key: str, order: str) -> None:
+        """Write the ``line`` column in order as one UTF-8 file per ``key``, each in a folder ``<key>=<value>``."""
+        _log.info("Exporting %s", self.path(name))
+        writer = lines.repartition(key).sortWithinPartitions(key, order).select(key, "line").write.partitionBy(key)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").text(self.path(name))
+
     def write_document(self, name: str, document: Any) -> None:
         """Write a small JSON document as a single file."""
         _log.info("Writing document %s", self.path(name))
