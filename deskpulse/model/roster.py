@@ -37,6 +37,13 @@ def with_agent_attributes(rows: DataFrame, roster: DataFrame, *attributes: str)
     return joined.fillna({attribute: AGENT_DEFAULTS[attribute] for attribute in attributes})
 
 
+def with_attributes_of_day(rows: DataFrame, exports: DataFrame, *attributes: str) -> DataFrame:
+    """Add attributes from the agent's latest entry on or before each row's ``report_date``, or else the defaults."""
+    in_force = "valid_from <= report_date AND (is_current OR report_date <= valid_to)"
+    joined = join_on(rows, agent_versions(exports, attributes), ["agent_id"], also=in_force)
+    return joined.select(*rows.columns, *attributes).fillna({name: AGENT_DEFAULTS[name] for name in attributes})
+
+
 def agent_versions(exports: DataFrame, attributes: Sequence[str] = VERSIONED_ATTRIBUTES) -> DataFrame:
     """Collapse entries per ``export_date`` into versions with gapless validity dates.
 

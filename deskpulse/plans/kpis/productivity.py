@@ -20,17 +20,18 @@ def agent_loads(facts: DataFrame, roster: DataFrame) -> DataFrame:
 
 def productivity_rank(facts: DataFrame, roster: DataFrame) -> DataFrame:
     """Per day, site and agent: cases, handle time, breach rate, and the gapless rank by cases in the team."""
-    agents = (
-        agent_loads(facts, roster)
-        .withColumnRenamed("total_cases", "handled_cases")
-        .select(
-            *PEER_GROUP,
-            tenure_segment().alias("tenure_segment"),
-            "agent_id",
-            "handled_cases",
-            rounded_mean("handle_sum", "handle_count", Halves.AWAY_FROM_ZERO).alias("avg_handle_sec"),
-            rounded_percent("breached_cases", "handled_cases", Halves.AWAY_FROM_ZERO).alias("sla_breach_pct"),
-        )
+    return rank_agents(agent_loads(facts, roster))
+
+
+def rank_agents(loads: DataFrame) -> DataFrame:
+    """The rows of ``productivity_rank``, from tallies that already have each agent's team and tenure."""
+    agents = loads.withColumnRenamed("total_cases", "handled_cases").select(
+        *PEER_GROUP,
+        tenure_segment().alias("tenure_segment"),
+        "agent_id",
+        "handled_cases",
+        rounded_mean("handle_sum", "handle_count", Halves.AWAY_FROM_ZERO).alias("avg_handle_sec"),
+        rounded_percent("breached_cases", "handled_cases", Halves.AWAY_FROM_ZERO).alias("sla_breach_pct"),
     )
     stored = materialize(agents, "agent_loads")
     return dense_rank_by_count(stored, PEER_GROUP, "handled_cases", "handled_rank_in_team_site")

@@ -26,6 +26,11 @@ def control_figures(control_totals: DataFrame) -> DataFrame:
 
 def reconcile_totals(facts: DataFrame, control_totals: DataFrame) -> DataFrame:
     """Per site-day of either side: case and breach counts, their differences, and an ``outcome``."""
+    return reconcile_figures(facts, control_figures(control_totals))
+
+
+def reconcile_figures(facts: DataFrame, figures: DataFrame) -> DataFrame:
+    """Like ``reconcile_totals``, for totals that are already reduced to their ``control_figures``."""
     extract = tally(facts, *SITE_DAY).selectExpr(
         *SITE_DAY, "total_cases AS extract_cases", "breached_cases AS extract_breached"
     )
@@ -34,7 +39,7 @@ def reconcile_totals(facts: DataFrame, control_totals: DataFrame) -> DataFrame:
                       WHEN extract_cases != control_cases OR extract_breached != control_breached THEN 'mismatch'
                       ELSE 'match' END"""
     return (
-        join_on(extract, control_figures(control_totals), SITE_DAY, "full")
+        join_on(extract, figures, SITE_DAY, "full")
         .fillna(0, ["extract_cases", "extract_breached"])
         .selectExpr(
             *SITE_DAY,

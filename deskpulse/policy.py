@@ -28,6 +28,9 @@ RESPONSE_ALERT_RATIO = Decimal("1.2")
 # Handle times above this quantile are escalations or idle sessions, and are capped.
 HANDLE_CAP_QUANTILE = Decimal("0.99")
 
+# Streams and incremental jobs never see all handle times, so they are told their cap. This is its default.
+FIXED_HANDLE_CAP_SECONDS = 10_800
+
 # What a delivery must meet to count as fresh, complete and legible.
 MAX_FILE_LAG_HOURS = 30
 MIN_SHARE_OF_EXPECTED_ROWS = Decimal("0.9")

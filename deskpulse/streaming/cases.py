@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.model.cases import CASE_KEY, CASE_TYPES, cap_handle_at, case_schema, first_pulls, typed
 from deskpulse.model.facts import dated, with_day
 from deskpulse.model.roster import with_agent_attributes
+from deskpulse.policy import FIXED_HANDLE_CAP_SECONDS
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
 from deskpulse.storage.tables import KeyedTable, by_day
 from deskpulse.streaming.job import StreamJob
 
-# A stream never sees all handle times, so it is told its cap: normally that of the last daily run.
-DEFAULT_CAP_SECONDS = 10_800
-
 _CLEANED_COLUMNS = (
     "site_code",
     "channel",
@@ -72,7 +70,7 @@ class DatedCaseStream(StreamJob, ABC):
 class CleanCaseStream(StreamJob):
     """Keeps the cleaned case table current, with team and manager from a fixed roster."""
 
-    def __init__(self, output: OutputFolder, roster: DataFrame, cap_seconds: int = DEFAULT_CAP_SECONDS):
+    def __init__(self, output: OutputFolder, roster: DataFrame, cap_seconds: int = FIXED_HANDLE_CAP_SECONDS):
         super().__init__(output)
         self.roster = roster
         self.cap_seconds = cap_seconds
@@ -91,7 +89,7 @@ class CleanCaseStream(StreamJob):
 
 
 def stream_clean_cases(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cap_seconds: int = DEFAULT_CAP_SECONDS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cap_seconds: int = FIXED_HANDLE_CAP_SECONDS
 ) -> DataFrame:
     """Clean case rows as their files land, dropping repeats across batches and adding team and manager."""
     warehouse = Warehouse(spark, data_dir)
