@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from deskpulse.model.deliveries import delivery_runs
 from deskpulse.operators.joins import join_on, restrict_to
+from deskpulse.operators.sieve import outside
 from deskpulse.storage.outputs import OutputFolder
+from deskpulse.storage.scratch import materialize
 from deskpulse.storage.tables import KeyedTable
 
 # For each table that comes in parcels: its id column, and SQL for the number of a row's parcel.
@@ -59,11 +61,22 @@ class NightlyInputs(NamedTuple):
         return join_on(parcels, runs, ["parcel"]).select(*parcels.columns, due_date.alias("due_date"))
 
     def rows_of(self, source: str, parcels: DataFrame) -> DataFrame:
-        """A table's rows in the given parcels. The range of their ids lets the scan skip earlier nights."""
+        """A table's rows in the given parcels. The range of their ids lets the scan skip earlier nights.
+
+        Where most rows of that range are wanted, the others are sifted out, so that a large load is not shuffled.
+        """
         (row_id, parcel), rows = _PARCELLED[source], getattr(self, source)
         wanted = parcels.where(F.col("source") == source)
-        recent = rows.where(F.col(row_id).between(*wanted.agg(F.min("first_id"), F.max("last_id")).first()))
-        return restrict_to(recent.withColumn("parcel", F.expr(parcel)), wanted.select("parcel")).drop("parcel")
+        first_id, last_id, row_count = wanted.agg(F.min("first_id"), F.max("last_id"), F.sum("row_count")).first()
+        if first_id is None:
+            return rows.limit(0)
+        recent = rows.where(F.col(row_id).between(first_id, last_id)).withColumn("parcel", F.expr(parcel))
+        others = materialize(join_on(recent.groupBy("parcel").count(), wanted, ["parcel"], "anti"), "other_parcels")
+        if not (other_rows := others.agg(F.sum("count")).first()[0]):
+            return recent.drop("parcel")
+        if other_rows < row_count:
+            return outside(recent, others.select("parcel")).drop("parcel")
+        return restrict_to(recent, wanted.select("parcel")).drop("parcel")
 
 
 class IntakeLedger(KeyedTable):

@@ -79,7 +79,8 @@ class NightlyStore:
     def __init__(self, output: OutputFolder, buckets: int = CASE_BUCKETS):
         self.spark = output.spark
         self.ledger = IntakeLedger(output)
-        self.facts = KeyedTable(output, "case_facts", _FACT_SCHEMA, ["case_id"], by_bucket("case_id", buckets))
+        id_buckets = by_bucket("case_id", buckets, packed=True)
+        self.facts = KeyedTable(output, "case_facts", _FACT_SCHEMA, ["case_id"], id_buckets)
         self.agent_history = KeyedTable(
             output, "agent_history", _HISTORY_SCHEMA, ["agent_id", "export_date"], by_month("export_date")
         )
@@ -133,7 +134,7 @@ class NightlyStore:
             raw, updates, exports = (
                 inputs.rows_of(source, parcels) for source in ("cases_raw", "case_updates", "roster_history")
             )
-            versions = cap_handle_at(with_day(current_versions(raw, updates)), cap_seconds)
+            versions = cap_handle_at(with_day(current_versions(raw, updates, sift=True)), cap_seconds)
             facts, entries, periods, controls = in_parallel(
                 self.spark,
                 lambda: self.facts.merge(versions, batch, update_if=_IS_NOT_OLDER),
@@ -186,6 +187,8 @@ class NightlyStore:
         recounted, to_reconcile = _site_days(changed), _site_days(changed, controls)
 
         def reconcile() -> DataFrame:
+            if self.reconciliation.is_new(batch):
+                return self.reconciliation.upsert(reconcile_figures(tallies.read(), self.controls.read()), batch)
             rows = reconcile_figures(tallies.lookup(to_reconcile), self.controls.lookup(to_reconcile))
             return self.reconciliation.replace(rows, batch, to_reconcile)
 

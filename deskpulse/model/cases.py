@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.text import blank_to, blank_to_null, read_number, read_time
 from deskpulse.functions.times import seconds_between, time_literal
 from deskpulse.model.roster import with_agent_attributes
-from deskpulse.operators.dedupe import first_per_key, last_per_key
+from deskpulse.operators.dedupe import first_per_key, last_per_key, may_repeat
 from deskpulse.operators.quantiles import group_quantiles, overall_quantile
 from deskpulse.policy import HANDLE_CAP_QUANTILE, UNASSIGNED_AGENT, UNKNOWN
 from deskpulse.sources.schemas import CASE_FILE, CASE_NUMBER_COLUMNS
@@ -153,11 +153,18 @@ def clean(
     return staffed.select(*passed, *CLEANING_COLUMNS)
 
 
-def last_versions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Per non-blank case id, typed: the row that is highest in ``order``."""
-    return typed(last_per_key(rows.where("case_id != ''"), ["case_id"], order))
+def last_versions(rows: DataFrame, order: Sequence[str], sift: bool = False) -> DataFrame:
+    """Per non-blank case id, typed: the row that is highest in ``order``.
+
+    :param sift: find the repeated ids first, and shuffle only their rows. It pays where whole rows are kept.
+    """
+    named = rows.where("case_id != ''")
+    if not sift:
+        return typed(last_per_key(named, ["case_id"], order))
+    caught = may_repeat(named, ["case_id"])
+    return typed(named.where(~caught).union(last_per_key(named.where(caught), ["case_id"], order)))
 
 
-def current_versions(raw: DataFrame, updates: DataFrame) -> DataFrame:
+def current_versions(raw: DataFrame, updates: DataFrame, sift: bool = False) -> DataFrame:
     """Per non-blank case id, typed: its latest correction or, without one, its last exported row."""
-    return last_versions(raw.unionByName(updates, allowMissingColumns=True), [*UPDATE_ORDER, *LOAD_ORDER])
+    return last_versions(raw.unionByName(updates, allowMissingColumns=True), [*UPDATE_ORDER, *LOAD_ORDER], sift)

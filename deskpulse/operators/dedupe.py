@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.operators.joins import restrict_to
+from deskpulse.operators.sieve import sieve
+
+# A sieve of this size catches at most one row by chance for every eight that do repeat.
+_ROWS_PER_REPEATED_KEY = 16
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -24,6 +28,15 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return first_per_key(rows, keys, [F.desc(column) for column in order])
 
 
+def _repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().where("count > 1").select("_key_hash")
+
+
+def may_repeat(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """True for all rows whose keys occur more than once in ``rows``, and for few others. Only hashes are shuffled."""
+    return sieve(_repeated_hashes(rows, keys), F.xxhash64(*keys), rows.count() // _ROWS_PER_REPEATED_KEY)
+
+
 def without_unique_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """All rows whose keys occur more than once, and rarely one whose keys only hash like another's.
 

@@ -6,7 +6,7 @@ from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from deskpulse.errors import NotReadyError
@@ -58,6 +58,11 @@ def read_parquet(spark: SparkSession, schema: StructType | str | None, *paths: s
     return (spark.read.schema(schema) if schema else spark.read).parquet(*map(escape_glob, paths))
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that compresses with Zstandard, which packs ids and times far tighter than Spark's default."""
+    return rows.write.option("compression", "zstd")
+
+
 def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
     """The column names of a Parquet file, or of one file in a folder; None if the folder holds none yet."""
     file_system, location = resolve(spark, path)

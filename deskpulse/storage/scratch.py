@@ -75,7 +75,7 @@ def _single_machine_root() -> str:
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    files.parquet_writer(rows).parquet(folder)
     return files.read_parquet(rows.sparkSession, rows.schema, folder)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskpulse.operators.dedupe import last_per_key
+from deskpulse.operators.gather import gather_packed
 from deskpulse.operators.joins import join_on, restrict_to
 from deskpulse.storage import files
 from deskpulse.storage.outputs import OutputFolder
@@ -38,10 +39,16 @@ Pieces = dict[str, list[str]]
 
 
 class Partitioning(NamedTuple):
-    """A column, and SQL for the partition that its value belongs to. The calendar or a constant bounds their number."""
+    """A column, and SQL for the partition that its value belongs to. The calendar or a constant bounds their number.
+
+    :param gathered: whether a write first shuffles each partition's rows together, for the sake of fewer files.
+    :param packed: whether they travel as compressed columns, which saves disk and network and costs some CPU.
+    """
 
     column: str
     sql: str
+    gathered: bool = True
+    packed: bool = False
 
 
 def by_day(column: str) -> Partitioning:
@@ -49,13 +56,16 @@ def by_day(column: str) -> Partitioning:
 
 
 def by_month(column: str) -> Partitioning:
-    """For tallies, whose days are too small for files of their own."""
-    return Partitioning(column, f"trunc({column}, 'month')")
+    """For tallies, whose days are too small for files of their own.
+
+    They come out of a shuffle in tasks of a good size, and a task writes few months, so they are not shuffled again.
+    """
+    return Partitioning(column, f"trunc({column}, 'month')", gathered=False)
 
 
-def by_bucket(column: str, buckets: int) -> Partitioning:
+def by_bucket(column: str, buckets: int, packed: bool = False) -> Partitioning:
     """For ids. The number of buckets must stay the same for the life of a table."""
-    return Partitioning(column, f"pmod(xxhash64({column}), {buckets:d})")
+    return Partitioning(column, f"pmod(xxhash64({column}), {buckets:d})", packed=packed)
 
 
 class BatchedTable:
@@ -144,7 +154,9 @@ class BatchedTable:
         path = f"{self.path}/{folder}"
         _log.info("Writing %s", path)
         rows = rows.withColumn("part", F.expr(self._partition))
-        (rows.hint("rebalance", "part") if self.partitioning else rows).write.partitionBy("part").parquet(path)
+        if self.partitioning and self.partitioning.gathered:
+            rows = gather_packed(rows, "part") if self.partitioning.packed else rows.hint("rebalance", "part")
+        files.parquet_writer(rows).partitionBy("part").parquet(path)
         return {found.rsplit("/", 1)[1]: [folder] for found in files.find(self.spark, path, "part=*")}
 
     def _scan(self, pieces: Pieces, schema: str, which: slice = slice(None)) -> DataFrame:
