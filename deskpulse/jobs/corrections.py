@@ -32,7 +32,7 @@ class CaseVersions(KeyedTable):
     def start(self, raw: DataFrame) -> DataFrame:
         """Write the first batch: the last exported row of each case id."""
         origin = {"pulled_at": F.lit(None), "update_id": F.lit(None), "in_extract": F.lit(True)}
-        return self.upsert(with_day(last_versions(raw, LOAD_ORDER)).withColumns(origin), batch=0)
+        return self.upsert(with_day(last_versions(raw, LOAD_ORDER, sift=True)).withColumns(origin), batch=0)
 
     def correct(self, updates: DataFrame, batch: int) -> DataFrame:
         """Let each case's latest update replace it whole, unless a later one already has. Returns the changes."""

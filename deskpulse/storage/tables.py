@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from deskpulse.operators.dedupe import last_per_key
 from deskpulse.operators.gather import gather_packed
 from deskpulse.operators.joins import join_on, restrict_to
+from deskpulse.operators.sieve import may_match, outside
 from deskpulse.storage import files
 from deskpulse.storage.outputs import OutputFolder
 from deskpulse.storage.scratch import materialized
@@ -43,12 +44,14 @@ class Partitioning(NamedTuple):
 
     :param gathered: whether a write first shuffles each partition's rows together, for the sake of fewer files.
     :param packed: whether they travel as compressed columns, which saves disk and network and costs some CPU.
+    :param scattered: whether a batch touches few rows in each partition. Those are then sifted out before a join.
     """
 
     column: str
     sql: str
     gathered: bool = True
     packed: bool = False
+    scattered: bool = False
 
 
 def by_day(column: str) -> Partitioning:
@@ -65,7 +68,7 @@ def by_month(column: str) -> Partitioning:
 
 def by_bucket(column: str, buckets: int, packed: bool = False) -> Partitioning:
     """For ids. The number of buckets must stay the same for the life of a table."""
-    return Partitioning(column, f"pmod(xxhash64({column}), {buckets:d})", packed=packed)
+    return Partitioning(column, f"pmod(xxhash64({column}), {buckets:d})", packed=packed, scattered=True)
 
 
 class BatchedTable:
@@ -84,6 +87,7 @@ class BatchedTable:
         self.schema = schema
         self.partitioning = partitioning
         self._partition = f"coalesce(STRING({partitioning.sql}), 'none')" if partitioning else "'all'"
+        self._scattered = bool(partitioning and partitioning.scattered)
         self._compact_after = compact_after
         self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
         self.columns = list(self._types)
@@ -225,7 +229,9 @@ class KeyedTable(BatchedTable):
         if self.is_new(batch):
             return self.upsert(rows, batch)
         with materialized(self._conform(rows), "merge_source") as incoming:
-            stored = self.lookup(incoming.select(*self.keys), batch)
+            stored = self.lookup(keys := incoming.select(*self.keys), batch)
+            if self._scattered:
+                stored = stored.where(may_match(keys))
             pairs = self._pair(incoming, stored, "left").where(f"old IS NULL OR ({update_if})")
             for column in keep:
                 kept = F.expr(f"IF(old IS NULL, new.{column}, old.{column})")
@@ -266,7 +272,8 @@ class KeyedTable(BatchedTable):
             return base
         later = self._scan(pieces, f"{self.schema}, {REMOVED} BOOLEAN, {_BATCH} BIGINT", slice(1, None))
         standing = last_per_key(later.withColumn("stands", ~F.col(REMOVED)), self.keys, [_BATCH, "stands"])
-        untouched = join_on(base, later.select(*self.keys), self.keys, "anti")
+        touched = later.select(*self.keys)
+        untouched = outside(base, touched) if self._scattered else join_on(base, touched, self.keys, "anti")
         return untouched.unionByName(standing.where("stands").select(*self.columns))
 
     def _pair(self, rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from deskpulse.jobs.corrections import merge_case_updates
 from deskpulse.jobs.nightly import warehouse_nightly_run
 from tests.support.costs import recorded_costs
 from tests.support.faults import session_settings
@@ -52,3 +53,9 @@ def test_the_warehouse_shuffles_its_cases_once_and_packed(measured, last_day, ex
     cases, costs = measured(warehouse_nightly_run, "total_cases", NO_BROADCAST, last_day=last_day)
     assert cases == expected
     assert costs["shuffled"] < 0.9 * ALL_CASES_BYTES
+
+
+def test_corrections_shuffle_no_untouched_case_again(measured):
+    updated, costs = measured(merge_case_updates, "INT(merge_action = 'updated')", NO_BROADCAST)
+    assert updated == CASES // 40
+    assert costs["shuffled"] < 1.3 * ALL_CASES_BYTES
