@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.jobs.site_days import SiteDayCounts
-from deskpulse.model.cases import CASE_KEY, CASE_TYPES, case_schema, first_pulls, typed
+from deskpulse.model.cases import CASE_KEY, CASE_TYPES, case_schema, sifted_first_pulls, typed
 from deskpulse.model.deliveries import delivery_runs
 from deskpulse.model.facts import SITE_DAY, as_facts, tally, with_day
-from deskpulse.operators.joins import join_on
 from deskpulse.session import in_parallel
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.storage.outputs import OutputFolder
@@ -23,6 +22,9 @@ LATE_DELIVERIES = "late_deliveries"
 # A case normally arrives the morning after its day. From this many days on it counts as late.
 LATE_AFTER_DAYS = 2
 
+# A delivery's id and run date take about 50 bytes in a broadcast. Beyond so many, the cases are shuffled instead.
+MAX_BROADCAST_DELIVERIES = 5_000_000
+
 _LEDGER_SCHEMA = """run_date DATE, raw_rows BIGINT, new_cases BIGINT, repeat_rows BIGINT, undated_cases BIGINT,
     late_cases BIGINT, touched_site_days BIGINT"""
 
@@ -52,13 +54,16 @@ class IncrementalStore:
 
         due = runs.where(f"run_date <= DATE '{until}'")
         pending = due.join(finished, "run_date", "anti").select("delivery_id", "run_date")
-        first_id, last_id = pending.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        extent = (F.min, F.max, F.count, F.count_distinct)
+        first_id, last_id, entries, ids = pending.agg(*[measure("delivery_id") for measure in extent]).first()
         if first_id is None:
             return
         # Deliveries are numbered as they come, so this filter lets the scan skip the nights before.
         recent = raw.where(F.col("delivery_id").between(first_id, last_id))
-        rows = join_on(recent, pending, ["delivery_id"], "inner")
-        arrived = with_day(typed(first_pulls(rows, order=["run_date", "row_id"])))
+        rows = recent.join(F.broadcast(pending) if entries <= MAX_BROADCAST_DELIVERIES else pending, "delivery_id")
+        # A delivery that is logged twice repeats its rows in the join.
+        source = recent if entries == ids else rows
+        arrived = with_day(typed(sifted_first_pulls(rows, order=["run_date", "row_id"], source=source)))
         added = self.cases.append_unseen(arrived, batch, [*CASE_KEY, "report_date"])
         in_parallel(
             self.output.spark, lambda: self.site_days.add(added, batch), lambda: self.deliveries.append(pending, batch)

@@ -51,6 +51,10 @@ def case_schema(*columns: str) -> str:
     return ", ".join(f"{column} {CASE_TYPES[column]}" for column in columns)
 
 
+def _keyed(raw: DataFrame) -> DataFrame:
+    return raw.withColumns({column: blank_to_null(column) for column in CASE_KEY})
+
+
 def first_pulls(
     raw: DataFrame, order: Sequence[str] = LOAD_ORDER, within: Sequence[str] = (), across_formats: bool = False
 ) -> DataFrame:
@@ -59,13 +63,25 @@ def first_pulls(
     :param within: columns that split the rows into extracts of their own.
     :param across_formats: whether creation texts that state the same moment count as equal.
     """
-    keyed = raw.withColumns({column: blank_to_null(column) for column in CASE_KEY})
+    keyed = _keyed(raw)
     if not across_formats:
         return first_per_key(keyed, [*within, *CASE_KEY], order)
     moment = F.coalesce(read_time("created_at").cast("string"), F.concat(F.lit("unreadable "), "created_at"))
     return first_per_key(keyed.withColumn("_moment", moment), [*within, "case_id", "_moment"], order).drop("_moment")
 
 
+def sifted_first_pulls(
+    raw: DataFrame, order: Sequence[str] = LOAD_ORDER, across_formats: bool = False, source: DataFrame | None = None
+) -> DataFrame:
+    """The ``first_pulls``, for jobs that keep whole rows: only those that may be repeats are sorted and shuffled.
+
+    :param source: a table that holds every row of ``raw`` at least as often, and whose keys are cheaper to read.
+    """
+    caught = may_repeat(_keyed(raw if source is None else source), ["case_id"] if across_formats else CASE_KEY)
+    keyed = _keyed(raw)
+    return keyed.where(~caught).union(first_pulls(keyed.where(caught), order, across_formats=across_formats))
+
+
 def first_row_ids(raw: DataFrame) -> DataFrame:
     """The ``row_id`` of each case. A report on a few wide rows joins these, instead of shuffling all rows."""
     return raw.groupBy(*map(blank_to_null, CASE_KEY)).agg(F.min("row_id").alias("row_id")).select("row_id")

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from deskpulse.jobs.corrections import merge_case_updates
+from deskpulse.jobs.incremental import incremental_daily_load
 from deskpulse.jobs.nightly import warehouse_nightly_run
 from tests.support.costs import recorded_costs
 from tests.support.faults import session_settings
@@ -59,3 +60,12 @@ def test_corrections_shuffle_no_untouched_case_again(measured):
     updated, costs = measured(merge_case_updates, "INT(merge_action = 'updated')", NO_BROADCAST)
     assert updated == CASES // 40
     assert costs["shuffled"] < 1.3 * ALL_CASES_BYTES
+
+
+@pytest.mark.parametrize("too_many_deliveries", [False, True])
+def test_a_load_shuffles_its_cases_by_day_and_only_if_need_be_by_delivery(measured, monkeypatch, too_many_deliveries):
+    if too_many_deliveries:
+        monkeypatch.setattr("deskpulse.jobs.incremental.MAX_BROADCAST_DELIVERIES", 1)
+    cases, costs = measured(incremental_daily_load, "new_cases", NO_BROADCAST)
+    assert cases == CASES
+    assert costs["shuffled"] < (1.3 + too_many_deliveries) * ALL_CASES_BYTES

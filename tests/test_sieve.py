@@ -31,3 +31,10 @@ def test_sifting_changes_no_current_version(spark, messy_dir, any_sieve):
     tables = list(map(Warehouse(spark, messy_dir).table, ("cases_raw", "case_updates")))
     expected = [tuple(row) for row in cases.current_versions(*tables).collect()]
     assert_same_rows(cases.current_versions(*tables, sift=True), expected)
+
+
+@pytest.mark.parametrize("across_formats", [False, True])
+def test_sifting_changes_no_first_pull(spark, messy_dir, any_sieve, across_formats):
+    raw = Warehouse(spark, messy_dir).table("cases_raw")
+    expected = [tuple(row) for row in cases.first_pulls(raw, across_formats=across_formats).collect()]
+    assert_same_rows(cases.sifted_first_pulls(raw, across_formats=across_formats), expected)
