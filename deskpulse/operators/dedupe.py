@@ -41,7 +41,7 @@ def without_unique_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """All rows whose keys occur more than once, and rarely one whose keys only hash like another's.
 
     Where most keys are unique, counting hashes sheds them for a fraction of what comparing their texts costs.
+    They are sifted out before the join, which would shuffle them all once the repeats are too many to broadcast.
     """
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
-    repeated = hashed.groupBy("_key_hash").count().where("count > 1").select("_key_hash")
-    return restrict_to(hashed, repeated).drop("_key_hash")
+    hashed = rows.where(may_repeat(rows, keys)).withColumn("_key_hash", F.xxhash64(*keys))
+    return restrict_to(hashed, _repeated_hashes(rows, keys)).drop("_key_hash")

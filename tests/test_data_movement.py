@@ -8,6 +8,7 @@ import pytest
 from deskpulse.jobs.corrections import merge_case_updates
 from deskpulse.jobs.incremental import incremental_daily_load
 from deskpulse.jobs.nightly import warehouse_nightly_run
+from deskpulse.plans.quality.duplicates import repeated_pull_report
 from tests.support.costs import recorded_costs
 from tests.support.faults import session_settings
 from tests.support.tables import agent, case, delivery, march, update, write_warehouse
@@ -69,3 +70,9 @@ def test_a_load_shuffles_its_cases_by_day_and_only_if_need_be_by_delivery(measur
     cases, costs = measured(incremental_daily_load, "new_cases", NO_BROADCAST)
     assert cases == CASES
     assert costs["shuffled"] < (1.3 + too_many_deliveries) * ALL_CASES_BYTES
+
+
+def test_the_report_on_repeats_leaves_single_pulls_unshuffled(measured):
+    repeats, costs = measured(repeated_pull_report, "copies - 1", NO_BROADCAST)
+    assert repeats == REPEATS
+    assert costs["shuffled"] < 0.3 * ALL_CASES_BYTES
