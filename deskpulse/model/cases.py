@@ -160,7 +160,7 @@ def clean(
         stored in the scratch folder, so that repeats are dropped once for the cap and for the result.
     """
     passed = [f"`{column.replace('`', '``')}`" for column in raw.columns if column.lower() not in CLEANING_COLUMNS]
-    cases = typed(first_pulls(raw.select(*passed), order, across_formats=across_formats))
+    cases = typed(sifted_first_pulls(raw.select(*passed), order, across_formats=across_formats))
     if cap_seconds is None:
         cases = materialize(cases, "cases")
         cap_seconds = handle_cap(cases)

@@ -8,6 +8,7 @@ import pytest
 from deskpulse.jobs.corrections import merge_case_updates
 from deskpulse.jobs.incremental import incremental_daily_load
 from deskpulse.jobs.nightly import warehouse_nightly_run
+from deskpulse.plans.kpis.daily import clean_cases
 from deskpulse.plans.quality.duplicates import repeated_pull_report
 from tests.support.costs import recorded_costs
 from tests.support.faults import session_settings
@@ -76,3 +77,9 @@ def test_the_report_on_repeats_leaves_single_pulls_unshuffled(measured):
     repeats, costs = measured(repeated_pull_report, "copies - 1", NO_BROADCAST)
     assert repeats == REPEATS
     assert costs["shuffled"] < 0.3 * ALL_CASES_BYTES
+
+
+def test_cleaning_holds_no_whole_input_file_in_a_task(measured):
+    cases, costs = measured(clean_cases, "1")
+    assert cases == CASES
+    assert costs["task_memory"] < ALL_CASES_BYTES
