@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from deskpulse.jobs.corrections import merge_case_updates
+from deskpulse.jobs.daily_run import daily_kpi_run
 from deskpulse.jobs.incremental import incremental_daily_load
 from deskpulse.jobs.nightly import warehouse_nightly_run
 from deskpulse.plans.kpis.daily import clean_cases
@@ -83,3 +84,9 @@ def test_cleaning_holds_no_whole_input_file_in_a_task(measured):
     cases, costs = measured(clean_cases, "1")
     assert cases == CASES
     assert costs["task_memory"] < ALL_CASES_BYTES
+
+
+def test_the_daily_run_holds_no_whole_input_file_in_a_task(measured):
+    cases, costs = measured(daily_kpi_run, "total_cases")
+    assert cases == CASES
+    assert costs["task_memory"] < ALL_CASES_BYTES
