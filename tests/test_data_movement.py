@@ -10,6 +10,7 @@ from deskpulse.jobs.daily_run import daily_kpi_run
 from deskpulse.jobs.incremental import incremental_daily_load
 from deskpulse.jobs.nightly import warehouse_nightly_run
 from deskpulse.plans.kpis.daily import clean_cases
+from deskpulse.plans.kpis.views import sql_kpi_scorecard
 from deskpulse.plans.quality.duplicates import repeated_pull_report
 from tests.support.costs import recorded_costs
 from tests.support.faults import session_settings
@@ -90,3 +91,9 @@ def test_the_daily_run_holds_no_whole_input_file_in_a_task(measured):
     cases, costs = measured(daily_kpi_run, "total_cases")
     assert cases == CASES
     assert costs["task_memory"] < ALL_CASES_BYTES
+
+
+def test_the_scorecard_leaves_single_pulls_unshuffled(measured):
+    cases, costs = measured(sql_kpi_scorecard, "total_cases")
+    assert cases == CASES
+    assert costs["shuffled"] < 0.3 * ALL_CASES_BYTES
