@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskpulse.errors import SchemaDriftError
-from deskpulse.model.cases import CASE_TYPES, cap_handle, current_versions, first_pulls, typed, with_durations
+from deskpulse.model.cases import (
+    CASE_TYPES,
+    cap_handle,
+    current_versions,
+    first_pulls,
+    sifted_first_pulls,
+    typed,
+    with_durations,
+)
 from deskpulse.model.facts import as_facts, dated, dated_facts, with_day
 from deskpulse.model.roster import roster_entries
 from deskpulse.sources.schemas import TABLE_LAYOUTS, TABLE_SCHEMAS, require_columns
@@ -68,7 +76,7 @@ class Warehouse:
 
         They are stored first, so that repeats are dropped once for the cap and for the result.
         """
-        cases = materialize(self.cases().select("row_id", *CASE_TYPES), "cases")
+        cases = materialize(typed(sifted_first_pulls(self.table("cases_raw"))).select("row_id", *CASE_TYPES), "cases")
         return with_durations(cap_handle(cases), as_of)
 
     def facts(self) -> DataFrame:

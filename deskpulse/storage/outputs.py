@@ -49,7 +49,10 @@ class OutputFolder:
         For a partitioned table the rows are rebalanced, which merges small partitions and splits large ones.
         """
         _log.info("Writing table %s", self.path(name))
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+        if partition_by:
+            writer = files.parquet_writer(rows.hint("rebalance", partition_by)).partitionBy(partition_by)
+        else:
+            writer = files.parquet_writer(rows)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
         return self.read_table(name, rows.schema)
 

@@ -8,6 +8,7 @@ import pytest
 from deskpulse.jobs.corrections import merge_case_updates
 from deskpulse.jobs.daily_run import daily_kpi_run
 from deskpulse.jobs.incremental import incremental_daily_load
+from deskpulse.jobs.kpi_layer import kpi_layer_refresh
 from deskpulse.jobs.nightly import warehouse_nightly_run
 from deskpulse.plans.kpis.daily import clean_cases
 from deskpulse.plans.kpis.views import sql_kpi_scorecard
@@ -97,3 +98,10 @@ def test_the_scorecard_leaves_single_pulls_unshuffled(measured):
     cases, costs = measured(sql_kpi_scorecard, "total_cases")
     assert cases == CASES
     assert costs["shuffled"] < 0.3 * ALL_CASES_BYTES
+
+
+def test_the_kpi_layer_leaves_single_pulls_unshuffled_and_packs_its_tables(measured):
+    cases, costs = measured(kpi_layer_refresh, "IF(kpi_table = 'kpi_sla_breach', case_total, 0)")
+    assert cases == CASES
+    assert costs["shuffled"] < 0.3 * ALL_CASES_BYTES
+    assert costs["written"] < 1.3 * ALL_CASES_BYTES
