@@ -10,6 +10,7 @@ from deskpulse.jobs.daily_run import daily_kpi_run
 from deskpulse.jobs.incremental import incremental_daily_load
 from deskpulse.jobs.kpi_layer import kpi_layer_refresh
 from deskpulse.jobs.nightly import warehouse_nightly_run
+from deskpulse.jobs.quarantine import strict_load_with_quarantine
 from deskpulse.plans.kpis.daily import clean_cases
 from deskpulse.plans.kpis.views import sql_kpi_scorecard
 from deskpulse.plans.quality.duplicates import repeated_pull_report
@@ -105,3 +106,9 @@ def test_the_kpi_layer_leaves_single_pulls_unshuffled_and_packs_its_tables(measu
     assert cases == CASES
     assert costs["shuffled"] < 0.3 * ALL_CASES_BYTES
     assert costs["written"] < 1.3 * ALL_CASES_BYTES
+
+
+def test_a_strict_load_holds_no_whole_input_file_in_a_task(measured):
+    loaded, costs = measured(strict_load_with_quarantine, "loaded_rows")
+    assert loaded == CASES
+    assert costs["task_memory"] < ALL_CASES_BYTES
