@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.text import blank_to, read_number
 from deskpulse.operators.dedupe import last_per_key
-from deskpulse.operators.joins import join_on
+from deskpulse.operators.joins import as_lookup, join_on
 from deskpulse.policy import UNASSIGNED_AGENT, UNKNOWN
 
 # What is assumed where the roster says nothing, and always for the unassigned bucket.
@@ -33,7 +33,7 @@ def roster_entries(rows: DataFrame, order: Sequence[str] = ("row_id",), within:
 
 def with_agent_attributes(rows: DataFrame, roster: DataFrame, *attributes: str) -> DataFrame:
     """Add attributes from the roster entries; an agent without one keeps the id and gets the defaults."""
-    joined = join_on(rows, roster.select("agent_id", *attributes), ["agent_id"])
+    joined = join_on(rows, as_lookup(roster.select("agent_id", *attributes)), ["agent_id"])
     return joined.fillna({attribute: AGENT_DEFAULTS[attribute] for attribute in attributes})
 
 

@@ -26,6 +26,17 @@ def join_on(
     return joined.drop(*twins.values())
 
 
+def as_lookup(dimension: DataFrame) -> DataFrame:
+    """A table with few rows per key, marked so that a join with it never sorts the other side.
+
+    One that Spark will broadcast stays as it is. Of a larger one, each task holds only its own share,
+    and the other side's rows stream past that instead of piling up in memory and spilling.
+    """
+    size = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_broadcast = size <= dimension.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return dimension if is_broadcast else dimension.hint("shuffle_hash")
+
+
 def restrict_to(rows: DataFrame, scope: DataFrame) -> DataFrame:
     """The rows that match some row of ``scope`` in all of its columns."""
     return join_on(rows, scope, scope.columns, "semi")

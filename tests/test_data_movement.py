@@ -95,6 +95,12 @@ def test_the_daily_run_holds_no_whole_input_file_in_a_task(measured):
     assert costs["task_memory"] < ALL_CASES_BYTES
 
 
+def test_the_daily_run_holds_no_agents_cases_in_a_task_when_the_roster_is_large(measured):
+    cases, costs = measured(daily_kpi_run, "total_cases", NO_BROADCAST)
+    assert cases == CASES
+    assert costs["task_memory"] < ALL_CASES_BYTES
+
+
 def test_the_scorecard_leaves_single_pulls_unshuffled(measured):
     cases, costs = measured(sql_kpi_scorecard, "total_cases")
     assert cases == CASES
