@@ -1,5 +1,6 @@
 """The cleaned model and the five KPIs as SQL views, for analysts who write their own queries."""
 
+import re
 from collections.abc import Mapping
 from datetime import datetime
 from pathlib import Path
@@ -7,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.model.cases import clean
+from deskpulse.operators.joins import as_lookup
 from deskpulse.plans.kpis.enrichment import stored_dimensions
 from deskpulse.policy import AS_OF
 from deskpulse.sources.warehouse import Warehouse
@@ -23,6 +25,23 @@ KPI_NAMES = (
     "kpi_complexity_mix",
 )
 
+# The columns of ``case_enriched`` that the five KPIs read.
+_KPI_INPUTS = (
+    "created_ts",
+    "site_code",
+    "issue_type",
+    "priority",
+    "first_response_seconds",
+    "handle_seconds_capped",
+    "sla_breached",
+    "is_open_case",
+    "agent_id",
+    "team",
+    "priority_segment",
+    "channel_segment",
+    "tenure_segment",
+)
+
 
 def packaged_sql(name: str) -> str:
     """The Spark SQL of a report in ``KPI_SQL_FOLDER``."""
@@ -33,19 +52,33 @@ def model_views(warehouse: Warehouse, as_of: datetime) -> dict[str, DataFrame]:
     """The cleaned cases as ``fact_cases_raw``, their dimensions, their join ``case_enriched`` and the KPIs.
 
     Agents are unique by id and threshold ranges don't overlap, so plain joins never multiply a case.
-    The join is stored, so that a query on several KPIs doesn't repeat it for each.
+    What the KPIs read of the join is stored, so that a query on several of them doesn't repeat it for each.
+    The other columns, such as the ids, are joined only for a query that asks for them.
     """
     spark = warehouse.spark
     raw, raw_roster, thresholds = map(warehouse.table, ("cases_raw", "agents_raw", "sla_thresholds"))
     roster, periods = stored_dimensions(raw_roster, thresholds)
     ranges = periods.withColumnsRenamed({"first_day": "effective_start_dt", "last_day": "effective_end_dt"})
+    cases = clean(raw, roster, as_of)
     views = {
-        "fact_cases_raw": clean(raw, roster, as_of),
+        "fact_cases_raw": cases,
         "dim_agents": roster.drop("row_id"),
         "dim_site_sla_thresholds": ranges,
+        "case_enriched": _enriched(cases, roster, ranges),
+    }
+    inputs = views | {"case_enriched": materialize(views["case_enriched"].select(*_KPI_INPUTS), "kpi_inputs")}
+    return views | {name: _select(spark, packaged_sql(name), inputs) for name in KPI_NAMES}
+
+
+def _enriched(cases: DataFrame, roster: DataFrame, ranges: DataFrame) -> DataFrame:
+    tables = {
+        "fact_cases_raw": cases,
+        "dim_agents": as_lookup(roster.select("agent_id", "tenure_months")),
+        "dim_site_sla_thresholds": as_lookup(ranges.drop("warn_limit", "bad_limit")),
     }
-    views["case_enriched"] = materialize(_select(spark, packaged_sql("enrich_cases"), views), "case_enriched")
-    return views | {name: _select(spark, packaged_sql(name), views) for name in KPI_NAMES}
+    # The tables take the place of their names, since a join hint doesn't reach out of a WITH clause.
+    statement = re.sub(rf"\b({'|'.join(tables)})\b", r"{\1}", packaged_sql("enrich_cases"))
+    return cases.sparkSession.sql(statement, **tables)
 
 
 def register_model_views(warehouse: Warehouse, as_of: datetime) -> None:

@@ -12,8 +12,9 @@ from deskpulse.jobs.kpi_layer import kpi_layer_refresh
 from deskpulse.jobs.nightly import warehouse_nightly_run
 from deskpulse.jobs.quarantine import strict_load_with_quarantine
 from deskpulse.plans.kpis.daily import clean_cases
-from deskpulse.plans.kpis.views import sql_kpi_scorecard
+from deskpulse.plans.kpis.views import query_model, sql_kpi_scorecard
 from deskpulse.plans.quality.duplicates import repeated_pull_report
+from deskpulse.sources.warehouse import Warehouse
 from tests.support.costs import recorded_costs
 from tests.support.faults import session_settings
 from tests.support.tables import agent, case, delivery, march, update, write_warehouse
@@ -107,6 +108,22 @@ def test_the_scorecard_leaves_single_pulls_unshuffled(measured):
     assert costs["shuffled"] < 0.3 * ALL_CASES_BYTES
 
 
+def test_the_scorecard_stores_whole_cases_once_and_shuffles_none_when_the_dimensions_are_large(measured):
+    cases, costs = measured(sql_kpi_scorecard, "total_cases", NO_BROADCAST)
+    assert cases == CASES
+    assert costs["shuffled"] < 0.3 * ALL_CASES_BYTES
+    assert costs["written"] < 0.7 * ALL_CASES_BYTES
+
+
+def test_a_query_on_the_enriched_view_holds_no_agents_or_sites_cases_in_a_task(measured):
+    def customers(spark, data_dir):
+        return query_model(Warehouse(spark, data_dir), "SELECT customer_id FROM case_enriched")
+
+    id_bytes, costs = measured(customers, "length(customer_id)", NO_BROADCAST)
+    assert id_bytes == ALL_CASES_BYTES
+    assert costs["task_memory"] < ALL_CASES_BYTES
+
+
 def test_the_kpi_layer_leaves_single_pulls_unshuffled_and_packs_its_tables(measured):
     cases, costs = measured(kpi_layer_refresh, "IF(kpi_table = 'kpi_sla_breach', case_total, 0)")
     assert cases == CASES
